@@ -50,7 +50,7 @@ def strongest_components(
             images = graph.to_movies(users, _weighted_sum(width).alias("image"))
             state = materialize(images.join(basis, "movie_id"))
             energies, errors, directions, successors = _rotate(gram_matrix(state, both, 2 * width))
-            found = min(count, np.count_nonzero(energies))
+            found = min(count, int(np.count_nonzero(energies)))
             if np.all(errors[:found] <= 2 * tolerance * energies[:found]):
                 break
             basis = materialize(state.select("movie_id", times_matrix(both, successors).alias("vector")))

@@ -148,7 +148,8 @@ class UserIndex:
         )
 
         lowest_dot = (F.col("floor") - 2 / SCORE_STEPS) * _length(F.col("size"))
-        last_band = F.when(lowest_dot > 0, _band(F.col("highest_dot") / lowest_dot))
+        longest = F.col("highest_dot") / lowest_dot
+        last_band = F.when(lowest_dot > 0, _band(longest)).otherwise(_BANDS - 1)
         last_shard = F.least(F.floor((edges[last_band + 1] - 1) / shard_rows), F.lit(wave[-1]))
         target_rows = expand_range(
             targets.join(profiles.withColumn("last_shard", last_shard), "target_id"),

@@ -28,4 +28,6 @@ def by_tile(rows: DataFrame, tile: Column, num_tiles: int) -> GroupedData:
     Hashing a few tile numbers would put several in one task and leave other tasks empty.
     """
     numbered = rows.withColumn("tile", tile.cast("int"))
-    return numbered.repartitionById(min(num_tiles, _MOST_TASKS), "tile").groupBy("tile")
+    # Renaming gives the columns new identities, so that both sides of a cogroup may share a source.
+    renamed = numbered.toDF(*numbered.columns)
+    return renamed.repartitionById(min(num_tiles, _MOST_TASKS), "tile").groupBy("tile")

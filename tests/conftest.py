@@ -12,11 +12,15 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """A local session, in a time zone far from UTC so that reliance on it shows."""
+    """A local session, in a time zone far from UTC so that reliance on it shows.
+
+    The tests run thousands of tiny stages, for which the JVM's quick compiler is the faster one.
+    """
     session = (
         session_builder("tastemesh tests")
         .master("local[4]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.ui.enabled", "false")
