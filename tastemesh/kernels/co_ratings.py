@@ -1,8 +1,8 @@
 """Sums over the users who rated both of two movies, one square tile of movie pairs at a time.
 
 Movies are numbered, and movie ``n`` is at place ``n // blocks`` of block ``n % blocks``. Tile
-``left * blocks + right`` pairs two blocks, with ``left <= right``. A partial sum lists the tile's
-occupied cells with their dot products and user counts.
+``right * (right + 1) / 2 + left`` pairs two blocks, with ``left <= right``. A partial sum lists the
+tile's occupied cells with their dot products and user counts.
 """
 
 from collections.abc import Iterable, Iterator
@@ -119,7 +119,7 @@ def sum_shard(batches: Iterable[pa.RecordBatch], blocks: int, side: int) -> Iter
     sums = _Sums(side)
     for left, right in islice(combinations_with_replacement(rated, 2), part, None, parts):
         sums.add_ratings(rated[left], rated[right], len(distinct))
-        yield sums.drain(left * blocks + right, shard, diagonal=left == right)
+        yield sums.drain(right * (right + 1) // 2 + left, shard, diagonal=left == right)
 
 
 def merge_partials(
@@ -137,16 +137,15 @@ def score_tile(
     """Add up a tile's partial sums, score its pairs and return the selected ones."""
     sums = _Sums(side)
     sums.add_partials(partials.to_batches())
-    left_block, right_block = divmod(movies["tile"][0].as_py(), blocks)
     numbers, ids, totals, squares = arrays.columns(
         movies.sort_by("number"), "number", "movie_id", "total", "squares"
     )
-    lefts = np.flatnonzero(numbers % blocks == left_block)
-    rights = np.flatnonzero(numbers % blocks == right_block)
+    block = numbers % blocks
+    lefts, rights = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
     if selection.at_least is None:
         wanted = np.zeros((side, side), bool)
         wanted[: len(lefts), : len(rights)] = True
-        cells = np.flatnonzero(np.triu(wanted, 1) if left_block == right_block else wanted)
+        cells = np.flatnonzero(np.triu(wanted, 1) if block.min() == block.max() else wanted)
     else:
         cells = np.flatnonzero(sums.counts > 0)
     left, right = lefts[cells // side], rights[cells % side]

@@ -1,9 +1,9 @@
 """Dense linear algebra on factor vectors."""
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
 from tastemesh.functions.scores import SCORE_STEPS
@@ -14,8 +14,8 @@ BEST_MOVIES = "target_id bigint, rank int, movie_id bigint, score double"
 # Scores worked on at a time.
 _CELLS = 1 << 19
 
-# A target's floor is taken from this many times n of the movies that score best on average.
-_LEADERS = 32
+# The movies are dealt into this many times n piles. The n-th best pile top is a target's floor.
+_PILES = 8
 
 
 def best_movies(targets: pa.Table, movies: pa.Table, n: int) -> pa.Table:
@@ -29,27 +29,29 @@ def best_movies(targets: pa.Table, movies: pa.Table, n: int) -> pa.Table:
 
 def _rank_chunks(targets: pa.Table, movies: pa.Table, n: int) -> Iterator[tuple[np.ndarray, ...]]:
     target_ids, tastes = np.asarray(targets["target_id"]), arrays.to_matrix(targets["vector"])
-    traits = arrays.to_matrix(movies["vector"])
-    by_appeal = np.argsort(-(traits @ tastes.mean(axis=0)))
-    movie_ids, traits = np.asarray(movies["movie_id"])[by_appeal], traits[by_appeal].T.copy()
+    movies = movies.sort_by("movie_id")
+    movie_ids, traits = np.asarray(movies["movie_id"]), arrays.to_matrix(movies["vector"]).T.copy()
 
     seen = targets["seen"].combine_chunks()
     seen_rows = np.asarray(seen.value_parent_indices())
-    seen_columns = pd.Index(movie_ids).get_indexer(np.asarray(seen.flatten()))
-
-    step, places = max(_CELLS // len(movie_ids), 1), min(n, len(movie_ids))
-    buffer = np.empty((step, len(movie_ids)))
-    for first in range(0, len(target_ids), step):
-        chunk = tastes[first : first + step]
-        scores = np.matmul(chunk, traits, out=buffer[: len(chunk)])
-        hidden = slice(*seen_rows.searchsorted([first, first + step]))
+    seen_columns = movie_ids.searchsorted(np.asarray(seen.flatten()))
+
+    piles = _PILES * n
+    width = math.ceil(len(movie_ids) / piles) * piles
+    buffer = np.full((max(_CELLS // width, 1), width), -np.inf)
+    for first in range(0, len(target_ids), len(buffer)):
+        chunk = tastes[first : first + len(buffer)]
+        scores = buffer[: len(chunk)]
+        np.matmul(chunk, traits, out=scores[:, : len(movie_ids)])
+        hidden = slice(*seen_rows.searchsorted([first, first + len(chunk)]))
         scores[seen_rows[hidden] - first, seen_columns[hidden]] = -np.inf
-        floors = np.partition(scores[:, : _LEADERS * n], -places, axis=1)[:, -places, None]
-        row, column = np.divmod(np.flatnonzero(scores > floors - 2 / SCORE_STEPS), len(movie_ids))
+
+        tops = scores.reshape(len(chunk), -1, piles).max(axis=1)
+        floors = np.partition(tops, -n, axis=1)[:, -n, None] - 2 / SCORE_STEPS
+        row, column = np.divmod(np.flatnonzero(scores > floors), width)
         score = arrays.comparable(scores[row, column]) / SCORE_STEPS
-        order = np.lexsort((movie_ids[column], -score, row))
         rank = (np.arange(len(row)) - row.searchsorted(row) + 1).astype(np.int32)
-        kept = order[rank <= n]
+        kept = np.lexsort((-score, row))[rank <= n]
         yield target_ids[first + row[kept]], rank[rank <= n], movie_ids[column[kept]], score[kept]
 
 

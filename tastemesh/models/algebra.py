@@ -1,7 +1,8 @@
 """Linear algebra on tables with one short vector per row."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -9,15 +10,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh.functions.arrays import array_of
 from tastemesh.kernels import factors as kernel
 from tastemesh.operators.ordering import expand_range, top_k
-from tastemesh.operators.tiles import by_tile, count_parts, hash_part
+from tastemesh.operators.tiles import apply_to_tiles, count_parts, hash_part
 from tastemesh.sources.scratch import materialize_and_measure
 
 # The most movie vectors, and the most target vectors, that one task holds.
 BLOCK_MOVIES = 50_000
 BATCH_TARGETS = 100_000
 
+# Scoring this many targets is already worth a task.
+_FEWEST_TARGETS = 500
+
 
 def gram_matrix(rows: DataFrame, vector: Column, size: int) -> np.ndarray:
     """The sum of all vectors' outer products. Only its ``size`` squared cells are collected."""
@@ -49,11 +54,8 @@ def ridge_per_key(
     are plain sums, so the rows of a huge key are combined before the shuffle.
     """
     indices = range(len(penalties))
-    products = (f"x[{i}] * x[{j}]" for i, j in combinations_with_replacement(indices, 2))
-    moments = (f"x[{i}] * y" for i in indices)
-
-    def sums(terms: Iterable[str]) -> Column:
-        return F.expr(f"array({', '.join(f'sum({term})' for term in terms)})")
+    products = (f"sum(x[{i}] * x[{j}])" for i, j in combinations_with_replacement(indices, 2))
+    moments = (f"sum(x[{i}] * y)" for i in indices)
 
     @F.arrow_udf("array<float>")
     def solve(products: pa.Array, moments: pa.Array, counts: pa.Array) -> pa.Array:
@@ -64,8 +66,8 @@ def ridge_per_key(
         *keys, x.alias("x"), F.coalesce("y", F.lit(0.0)).alias("y"), F.isnotnull("y").alias("counts")
     )
     equations = counted.groupBy(*keys).agg(
-        sums(products).alias("products"),
-        sums(moments).alias("moments"),
+        array_of(products).alias("products"),
+        array_of(moments).alias("moments"),
         F.count_if("counts").alias("counts"),
     )
     return equations.select(*keys, solve("products", "moments", "counts").alias("solution"))
@@ -79,7 +81,7 @@ def highest_products(targets: DataFrame, movies: DataFrame, seen: DataFrame, n:
     """
     movies, counted = materialize_and_measure(movies.select("movie_id", "vector"), movies=F.count("*"))
     blocks = max(math.ceil(counted["movies"] / BLOCK_MOVIES), 1)
-    batches = count_parts(targets.sparkSession, targets.count(), BATCH_TARGETS)
+    batches = count_parts(targets.sparkSession, targets.count(), BATCH_TARGETS, _FEWEST_TARGETS)
     block = hash_part("movie_id", blocks).alias("block")
 
     # A list holds movies of one block, so its length is bounded.
@@ -95,9 +97,6 @@ def highest_products(targets: DataFrame, movies: DataFrame, seen: DataFrame, n:
     )
     movie_rows = expand_range(movies.select("*", block), F.lit(0), F.lit(batches - 1), "batch")
     tile = F.col("block") * batches + F.col("batch")
-    best = (
-        by_tile(target_rows, tile, blocks * batches)
-        .cogroup(by_tile(movie_rows, tile, blocks * batches))
-        .applyInArrow(lambda batch, block: kernel.best_movies(batch, block, n), kernel.BEST_MOVIES)
-    )
+    task = partial(kernel.best_movies, n=n)
+    best = apply_to_tiles(target_rows, movie_rows, tile, blocks * batches, task, kernel.BEST_MOVIES)
     return best if blocks == 1 else top_k(best, ["target_id"], [F.desc("score"), "movie_id"], n)

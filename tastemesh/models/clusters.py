@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh import defaults
+from tastemesh.functions.arrays import array_of, dot
 from tastemesh.operators.genres import movie_genres
 from tastemesh.sources.scratch import materialize, materialize_and_measure
 
@@ -33,9 +34,9 @@ def taste_groups(
     names, indices = F.lit(genres).cast("array<string>"), range(len(genres))
     numbered = listed.select("movie_id", (F.array_position(names, F.col("genre")) - 1).alias("index"))
 
-    shares = F.array(*(F.count_if(F.col("index") == index) / F.count("*") for index in indices))
+    shares = array_of(f"count_if(index = {index}) / count(*)" for index in indices)
     profiles, counted = materialize_and_measure(
-        cells.join(numbered, "movie_id").groupBy("user_id").agg(shares.cast("array<double>").alias("profile")),
+        cells.join(numbered, "movie_id").groupBy("user_id").agg(shares.alias("profile")),
         users=F.count("*"),
     )
     if counted["users"]:
@@ -45,10 +46,10 @@ def taste_groups(
     else:
         assigned = profiles.withColumn("cluster", F.lit(0))
 
-    mean = F.array(*(F.avg(F.col("profile")[index]) for index in indices)).cast("array<double>")
+    mean = array_of(f"avg(profile[{index}])" for index in indices)
     centres = materialize(assigned.groupBy("cluster").agg(F.count("*").alias("size"), mean.alias("centre")))
-    squares = F.zip_with("profile", "centre", lambda own, centre: (own - centre) * (own - centre))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    gap = F.zip_with("profile", "centre", lambda own, centre: own - centre)
+    distance = F.sqrt(dot(gap, gap))
     return TasteGroups(
         assigned.join(centres, "cluster").select("user_id", "cluster", distance.alias("distance")),
         centres.withColumn("centre", F.map_from_arrays(names, "centre")),

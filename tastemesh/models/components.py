@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh import defaults
+from tastemesh.functions.arrays import array_of
 from tastemesh.models.algebra import gram_matrix, times_matrix
 from tastemesh.operators.graph import rating_graph
 from tastemesh.operators.movie_pairs import movie_moments
@@ -71,8 +72,7 @@ def strongest_components(
 
 
 def _weighted_sum(width: int) -> Column:
-    terms = ", ".join(f"sum(rating * vector[{index}])" for index in range(width))
-    return F.expr(f"array({terms})").cast("array<double>")
+    return array_of(f"sum(rating * vector[{index}])" for index in range(width))
 
 
 def _rotate(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh import defaults
+from tastemesh.functions.arrays import dot
 from tastemesh.functions.ratings import clip_to_scale
 from tastemesh.models.algebra import gram_matrix, highest_products, ridge_per_key
 from tastemesh.operators.neighbours import as_targets
@@ -25,7 +26,7 @@ from tastemesh.sources.scratch import materialize, materialize_and_measure, scra
 BLOCK_ROWS = 2_000_000
 
 # A movie is a hit when it has more raters than this and more than this share of all ratings.
-HIT_RATERS = 250_000
+HIT_RATERS = BLOCK_ROWS
 HIT_SHARE = 0.02
 
 
@@ -74,7 +75,7 @@ class FactorModel:
 
     def similar_movies(self, candidates: DataFrame, n: int) -> DataFrame:
         """Rank, for each candidate, the ``n`` others whose factors have the highest cosine."""
-        length = F.sqrt(_dot("factors", "factors"))
+        length = F.sqrt(dot("factors", "factors"))
         movies = (
             self.movies.join(candidates, "movie_id", "left_semi")
             .withColumn("length", length)
@@ -87,7 +88,9 @@ class FactorModel:
 
     def fit_users(self, ratings: DataFrame, *extra_keys: str) -> DataFrame:
         """The best offset and factors for each user of ``ratings``, with the movies held fixed."""
-        return self._fit(ratings, ["user_id", *extra_keys], self.movies, "movie_id")
+        # A user's sums are far wider than a rating, so the ratings are brought together first.
+        together = ratings.hint("rebalance", "user_id")
+        return self._fit(together, ["user_id", *extra_keys], self.movies, "movie_id")
 
     def fit_movies(self, ratings: DataFrame) -> DataFrame:
         """The best offset and factors for each movie of ``ratings``, with the users held fixed."""
@@ -147,7 +150,7 @@ class Trainer:
 
     MLlib takes 32-bit ids, so users and movies are numbered densely. It also keeps all ratings of
     a movie in one block. Hits therefore sit out its iterations: they are fitted afterwards from
-    sums, and the users are then fitted once more to all their ratings.
+    sums, before and after the users are fitted once more to all their ratings.
     """
 
     def __init__(self, cells: DataFrame, settings: FactorSettings):
@@ -179,12 +182,13 @@ class Trainer:
             _with_factors(self._users, "user", user_factors, settings.num_factors),
             _with_factors(self._movies, "movie", movie_factors, settings.num_factors),
         )
-        if not hits:
-            return model
-        hit_ids = self._movies.where(self._is_hit).select("movie_id")
-        fitted = model.fit_movies(self._cells.join(hit_ids, "movie_id"))
-        movies = model.movies.join(hit_ids, "movie_id", "left_anti").unionByName(fitted)
-        return replace(model, movies=materialize(movies)).fold_in(self._cells)
+        return self._fit_hits(self._fit_hits(model).fold_in(self._cells)) if hits else model
+
+    def _fit_hits(self, model: FactorModel) -> FactorModel:
+        hits = self._movies.where(self._is_hit).select("movie_id")
+        fitted = model.fit_movies(self._cells.join(hits, "movie_id"))
+        others = model.movies.join(hits, "movie_id", "left_anti")
+        return replace(model, movies=materialize(others.unionByName(fitted)))
 
     def _offsets(self, rows: DataFrame, entity: str, surplus: Column) -> DataFrame:
         offset = F.sum(surplus) / (F.count("*") + self._settings.damping)
@@ -192,8 +196,8 @@ class Trainer:
             F.count("*").alias(f"{entity}_ratings"),
             (F.lit(0.0) if self._settings.implicit else offset).alias(f"{entity}_offset"),
         )
-        numbered = number_rows(offsets, [], [f"{entity}_id"], entity)
-        return materialize(numbered.withColumn(entity, F.col(entity).cast("int")))
+        numbered, _ = number_rows(offsets, [f"{entity}_id"], entity)
+        return numbered.withColumn(entity, F.col(entity).cast("int"))
 
     def _factorise(self, settings: FactorSettings) -> tuple[DataFrame, DataFrame]:
         spark = self._cells.sparkSession
@@ -223,7 +227,7 @@ def packed(side: DataFrame, entity: str) -> DataFrame:
 
 def predicted_rating(mean: float) -> Column:
     """The rating that follows from the ``packed`` columns, either of which may be null."""
-    terms = (F.col("user.offset"), F.col("movie.offset"), _dot("user.factors", "movie.factors"))
+    terms = (F.col("user.offset"), F.col("movie.offset"), dot("user.factors", "movie.factors"))
     return clip_to_scale(mean + sum(F.coalesce(term, F.lit(0.0)) for term in terms))
 
 
@@ -238,8 +242,3 @@ def _with_factors(numbered: DataFrame, entity: str, learned: DataFrame | None, s
 
 def _vector(*leading: Column) -> Column:
     return F.concat(F.array(*leading), F.col("factors").cast("array<double>"))
-
-
-def _dot(left: str, right: str) -> Column:
-    products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

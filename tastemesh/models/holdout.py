@@ -57,7 +57,7 @@ def hit_rates(lists: DataFrame, training: DataFrame, held_out: DataFrame, n: int
     the user's own movies ahead of it.
     """
     counts = training.groupBy("movie_id").count()
-    places = materialize(number_rows(counts, [], [F.desc("count"), "movie_id"], "place").drop("count"))
+    places, _ = number_rows(counts, [F.desc("count"), "movie_id"], "place")
     hidden = held_out.join(places, "movie_id").select("user_id", F.col("place").alias("hidden_place"))
     popular_hits = (
         training.join(places, "movie_id")

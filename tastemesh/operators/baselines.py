@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh import defaults
+from tastemesh.functions.arrays import long_array
 from tastemesh.functions.ratings import known_rating
 from tastemesh.functions.scores import SCORE_STEPS
 from tastemesh.operators.history import distinct_users
@@ -55,7 +56,7 @@ def lowest_id_lists(
 ) -> DataFrame:
     """For each visitor, the ``n`` best movies of the ``k`` lowest user ids other than their own."""
     lowest = [row.user_id for row in distinct_users(pool).orderBy("user_id").take(k + 1)]
-    ids = F.lit(lowest).cast("array<bigint>")
+    ids = long_array(lowest)
     # Of the k + 1 lowest ids a visitor leaves out their own, or else the last.
     left_out = F.coalesce(F.nullif(F.array_position(ids, F.col("target_id")), F.lit(0)), F.lit(k + 1))
     targets, fills = materialize_and_measure(

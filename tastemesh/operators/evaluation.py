@@ -41,7 +41,7 @@ def hidden_favourites(index: UserIndex, targets: DataFrame, k: int, n: int) -> D
         .where(F.col("movies") > 1)
         .select("target_id", "favourite.movie_id", "favourite.rating")
     )
-    shown = exclude_seen(targets.join(hidden, "target_id", "left_semi"), hidden)
+    shown = materialize(exclude_seen(targets.join(hidden, "target_id", "left_semi"), hidden))
     scores = neighbour_movie_scores(index.pool, index.nearest(shown, k))
     standing = F.struct((-comparable("score")).alias("order"), "movie_id")
     scores = materialize(exclude_seen(scores, shown).withColumn("standing", standing))

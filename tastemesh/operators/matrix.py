@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tastemesh.functions.ratings import in_scale
 from tastemesh.operators.history import highest_ratings
 from tastemesh.operators.ordering import number_rows
-from tastemesh.sources.scratch import materialize_and_measure
 
 MOST_COLUMNS = 1_000
 
@@ -45,9 +44,7 @@ def sparse_vectors(ratings: DataFrame) -> DataFrame:
     Positions number the rated movies from 0 by id. A row has one entry per movie at most.
     """
     movies = ratings.where(in_scale()).select("movie_id").distinct()
-    numbered, counted = materialize_and_measure(
-        number_rows(movies, [], ["movie_id"], "number"), movies=F.count("*")
-    )
+    numbered, num_movies = number_rows(movies, ["movie_id"], "number")
     entry = F.struct((F.col("number") - 1).cast("int").alias("position"), "rating")
     return (
         highest_ratings(ratings)
@@ -59,7 +56,7 @@ def sparse_vectors(ratings: DataFrame) -> DataFrame:
         )
         .select(
             "user_id",
-            F.lit(counted["movies"]).cast("int").alias("vector_size"),
+            F.lit(num_movies).cast("int").alias("vector_size"),
             F.col("entries.position").alias("positions"),
             F.col("entries.rating").alias("stars"),
             "norm",

@@ -9,6 +9,7 @@ with the users.
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ from tastemesh.kernels import co_ratings as kernel
 from tastemesh.kernels.co_ratings import Selection
 from tastemesh.operators.history import distinct_users
 from tastemesh.operators.ordering import expand_range, number_rows, top_k
-from tastemesh.operators.tiles import by_tile, count_parts, hash_part
+from tastemesh.operators.tiles import apply_to_tiles, by_tile, count_parts, hash_part
 from tastemesh.sources.scratch import materialize, materialize_and_measure
 
 # Movies along one side of a tile, ratings in a shard of users, and products summed by one task.
@@ -28,6 +29,10 @@ TILE_SIDE = 2048
 SHARD_ROWS = 2_000_000
 TASK_PRODUCTS = 50_000_000
 
+# More than a few movies are cut into at least this many blocks, so that several tasks score them.
+_FEW_MOVIES = 500
+_FEWEST_BLOCKS = 3
+
 # Partial sums of a tile that are held at once to score it, and that one task adds up in turn.
 MOST_PARTIALS = 8
 MERGE_FAN_IN = 32
@@ -162,39 +167,33 @@ def scored_pairs(ratings: DataFrame, movies: DataFrame, selection: Selection) ->
     ``ratings`` is a stored table with one row per user and movie. A ``top`` selection applies per
     tile, so the caller ranks once more.
     """
-    numbered = number_rows(movies, [], ["movie_id"], "number")
-    movies, counted = materialize_and_measure(
-        numbered.withColumn("number", F.col("number") - 1), movies=F.count("*")
-    )
-    blocks = max(math.ceil(counted["movies"] / TILE_SIDE), min(counted["movies"] // 256, 4), 1)
-    side = max(math.ceil(counted["movies"] / blocks), 1)
+    movies, num_movies = number_rows(movies, ["movie_id"], "number")
+    movies = movies.withColumn("number", F.col("number") - 1)
+    blocks = max(math.ceil(num_movies / TILE_SIDE), _FEWEST_BLOCKS if num_movies > _FEW_MOVIES else 1)
+    side = max(math.ceil(num_movies / blocks), 1)
+    num_tiles = math.comb(blocks + 1, 2)
 
     rows = ratings.join(movies.select("movie_id", "number"), "movie_id", "left")
     shards = count_parts(ratings.sparkSession, ratings.count(), SHARD_ROWS)
     rows = rows.select(hash_part("user_id", shards).alias("shard"), "user_id", "number", "rating")
-    loads, counted = materialize_and_measure(_shard_loads(rows, blocks), users=F.sum("users"))
+    loads, counted = materialize_and_measure(_shard_loads(rows, num_tiles), users=F.sum("users"))
     users = counted["users"] or 0
     partials = _partial_sums(rows.dropna(subset="number"), loads, shards, blocks, side)
 
     own = F.col("number") % blocks
-    tile = F.least(own, "partner") * blocks + F.greatest(own, "partner")
+    left, right = F.least(own, "partner"), F.greatest(own, "partner")
     members = expand_range(movies, F.lit(0), F.lit(blocks - 1), "partner")
-    return (
-        by_tile(partials, F.col("tile"), blocks * blocks)
-        .cogroup(by_tile(members, tile, blocks * blocks))
-        .applyInArrow(
-            lambda sums, moments: kernel.score_tile(sums, moments, blocks, side, users, selection),
-            kernel.RESULT,
-        )
-    )
+    members = members.withColumn("tile", right * (right + 1) / 2 + left)
+    task = partial(kernel.score_tile, blocks=blocks, side=side, users=users, selection=selection)
+    return apply_to_tiles(partials, members, F.col("tile"), num_tiles, task, kernel.RESULT)
 
 
-def _shard_loads(rows: DataFrame, blocks: int) -> DataFrame:
+def _shard_loads(rows: DataFrame, num_tiles: int) -> DataFrame:
     """Each shard's users, and between how many tasks its products have to be split."""
     per_user = rows.groupBy("shard", "user_id").agg(F.count("number").alias("movies"))
     parts = F.floor(F.sum(F.pow("movies", 2)) / 2 / TASK_PRODUCTS) + 1
     return per_user.groupBy("shard").agg(
-        F.count("*").alias("users"), F.least(parts, F.lit(math.comb(blocks + 1, 2))).alias("parts")
+        F.count("*").alias("users"), F.least(parts, F.lit(num_tiles)).alias("parts")
     )
 
 

@@ -10,19 +10,21 @@ shards whose users are too long to reach it.
 """
 
 import math
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 from itertools import accumulate
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh import defaults
+from tastemesh.functions.arrays import long_array
 from tastemesh.functions.ratings import HIGHEST_RATING
 from tastemesh.functions.scores import SCORE_STEPS, comparable
 from tastemesh.kernels import neighbours as kernel
 from tastemesh.operators.ordering import expand_range, top_k
-from tastemesh.operators.tiles import by_tile, count_parts, hash_part
+from tastemesh.operators.tiles import apply_to_tiles, count_parts, hash_part
 from tastemesh.sources.scratch import materialize, materialize_and_measure
 
 Measure = Literal["cosine", "pearson"]
@@ -38,10 +40,24 @@ _WAVE_GROWTH = 8
 _BAND_FACTOR = 1.05
 _BANDS = 256
 
+# Users with equal vectors are thinned out once they make up this share of the pool.
+_MANY_COPIES = 0.08
+
 # Sending a target to one more shard costs about as much as sending this many pool ratings.
 _ROWS_PER_TARGET = 150
 
 
+@dataclass(frozen=True)
+class _Search:
+    """What stays the same over all waves of one search."""
+
+    targets: DataFrame
+    k: int
+    others_only: bool
+    shards: int
+    batches: int
+
+
 class UserIndex:
     """A pool of users, prepared once for any number of searches.
 
@@ -50,7 +66,7 @@ class UserIndex:
     """
 
     def __init__(self, pool: DataFrame, measure: Measure = "cosine"):
-        if measure not in ("cosine", "pearson"):
+        if measure not in get_args(Measure):
             raise ValueError(f"the measure is cosine or pearson, got {measure!r}")
         self.pool = pool
         self._spark = pool.sparkSession
@@ -60,10 +76,14 @@ class UserIndex:
             movies = pool.select("movie_id").distinct()
             self._movies, counted = materialize_and_measure(movies, movies=F.count("*"))
             self._size = max(counted["movies"], 1)
-        self._users = materialize(pool.groupBy("user_id").agg(*self._moments()))
-        self._band = _band(_length(F.lit(self._size)))
-        band_rows = dict(self._users.groupBy(self._band).agg(F.sum("num_ratings")).collect())
-        self._band_edges = [0, *accumulate(band_rows.get(band, 0) for band in range(_BANDS))]
+        self._users, counted = materialize_and_measure(
+            pool.groupBy("user_id").agg(*self._moments(), _fingerprint().alias("fingerprint")),
+            rows=F.sum("num_ratings"),
+            users=F.count("*"),
+            vectors=F.approx_count_distinct("fingerprint.low", 0.02),
+        )
+        self._rows = counted["rows"] or 0
+        self._has_many_copies = counted["vectors"] < (1 - _MANY_COPIES) * counted["users"]
 
     def nearest(
         self, targets: DataFrame, k: int = defaults.NEIGHBOURS, others_only: bool = True
@@ -75,23 +95,24 @@ class UserIndex:
         of the pool and of that one target. With ``others_only`` a target is not matched to the user
         of the same id. Returns ``target_id``, ``other_id``, ``similarity`` and ``rank``.
         """
-        targets = materialize(targets.select("target_id", "movie_id", "rating"))
+        if k < 1:
+            raise ValueError(f"at least one neighbour is needed, got {k}")
         profiles, counted = materialize_and_measure(
             self._profiles(targets), targets=F.count("*"), rows=F.sum("num_ratings")
         )
         shards, batches = self._layout(counted["targets"], counted["rows"] or 0)
-        search = partial(self._search, targets, shards, batches, k, others_only)
-
-        done = min(shards, math.ceil(self._spark.sparkContext.defaultParallelism / batches))
-        best = top_k_neighbours(search(profiles.withColumn("floor", F.lit(0.0)), range(done)), k)
-        while done < shards:
-            best = materialize(best)
-            floors = best.where(F.col("rank") == k).select("target_id", best.similarity.alias("floor"))
-            wave = range(done, min(shards, done * (1 + _WAVE_GROWTH)))
-            found = search(profiles.join(floors, "target_id", "left").fillna({"floor": 0.0}), wave)
-            best = top_k_neighbours(best.drop("rank").unionByName(found), k)
-            done = wave.stop
-        return best
+        search = _Search(targets, k, others_only, shards, batches)
+
+        cores = self._spark.sparkContext.defaultParallelism
+        wave = range(min(shards, math.ceil(cores / batches)))
+        found = self._search_wave(search, wave, profiles.withColumn("floor", F.lit(0.0)))
+        while wave.stop < shards:
+            best = materialize(top_k_neighbours(found, k))
+            floors = best.where(best["rank"] == k).selectExpr("target_id", "similarity AS floor")
+            floored = profiles.join(floors, "target_id", "left").fillna({"floor": 0.0})
+            wave = range(wave.stop, min(shards, wave.stop * (1 + _WAVE_GROWTH)))
+            found = best.drop("rank").unionByName(self._search_wave(search, wave, floored))
+        return top_k_neighbours(found, k)
 
     def _moments(self) -> list[Column]:
         return [
@@ -103,8 +124,9 @@ class UserIndex:
     def _profiles(self, targets: DataFrame) -> DataFrame:
         size = F.lit(self._size)
         if self._centred:
-            targets = targets.join(self._movies.withColumn("known", F.lit(True)), "movie_id", "left")
-            size += F.count_if(F.col("known").isNull())
+            known = self._movies.withColumn("known", F.lit(True))
+            targets = targets.join(known, "movie_id", "left")
+            size += F.count_if(F.isnull("known"))
         return targets.groupBy("target_id").agg(
             *self._moments(),
             size.cast("double").alias("size"),
@@ -113,60 +135,63 @@ class UserIndex:
 
     def _layout(self, num_targets: int, target_rows: int) -> tuple[int, int]:
         """Count shards and batches: enough to bound a task, then enough to use every core."""
-        pool_rows, target_cost = self._band_edges[-1], num_targets * _ROWS_PER_TARGET
-        shards = max(math.ceil(pool_rows / SHARD_ROWS), 1)
+        shards = max(math.ceil(self._rows / SHARD_ROWS), 1)
         batches = max(math.ceil(target_rows / BATCH_ROWS), 1)
-        while shards * batches < count_parts(self._spark, pool_rows + target_rows, SHARD_ROWS):
-            if pool_rows / shards > target_cost / batches:
+        tasks = count_parts(self._spark, self._rows + target_rows, SHARD_ROWS + BATCH_ROWS)
+        while shards * batches < tasks:
+            if self._rows / shards > num_targets * _ROWS_PER_TARGET / batches:
                 shards *= 2
             else:
                 batches *= 2
         return shards, batches
 
-    def _search(
-        self,
-        targets: DataFrame,
-        shards: int,
-        batches: int,
-        k: int,
-        others_only: bool,
-        profiles: DataFrame,
-        wave: range,
-    ) -> DataFrame:
-        edges = F.expr(f"array({', '.join(f'{edge}L' for edge in self._band_edges)})")
-        shard_rows = max(math.ceil(self._band_edges[-1] / shards), 1)
-        targets = targets.withColumn("batch", hash_part("target_id", batches))
-
-        # A band's users are hashed over its share of the shards, so equal vectors do not pile up.
-        band_start, band_end = edges[self._band], edges[self._band + 1]
-        place = band_start + F.pmod(F.xxhash64("user_id"), band_end - band_start)
-        users = self._users.withColumn("shard", F.floor(place / shard_rows))
+    def _search_wave(self, search: _Search, wave: range, profiles: DataFrame) -> DataFrame:
+        """Each target's best users in each shard of the wave that it can still gain from."""
+        if len(wave) == search.shards:
+            shard, last_shard = hash_part("user_id", search.shards), F.lit(wave[-1])
+        else:
+            shard, last_shard = self._shards_by_length(search.shards)
+        targets = search.targets.select(
+            "target_id", "movie_id", "rating", hash_part("target_id", search.batches).alias("batch")
+        )
+        users = self._users
+        if self._has_many_copies:
+            # Equal vectors tie for every target, so only their lowest ids can be neighbours.
+            users = top_k(users, ["fingerprint"], ["user_id"], search.k + 1)
+        users = users.withColumn("shard", shard).where(shard.between(wave[0], wave[-1]))
         pool_rows = (
-            self.pool.join(users.where(F.col("shard").between(wave[0], wave[-1])), "user_id")
+            self.pool.join(users, "user_id")
             .join(targets.select("batch", "movie_id").distinct(), "movie_id")
             .select("shard", "batch", "user_id", "movie_id", "rating", "total", "squares")
         )
+        profiles = profiles.withColumn("last", F.least(last_shard, F.lit(wave[-1])))
+        target_rows = expand_range(
+            targets.join(profiles, "target_id"), F.lit(wave[0]), F.col("last"), "shard"
+        ).drop("num_ratings", "highest_dot", "last")
+
+        tile = (F.col("shard") - wave[0]) * search.batches + F.col("batch")
+        task = partial(kernel.nearest_in_tile, k=search.k, others_only=search.others_only)
+        num_tiles = len(wave) * search.batches
+        return apply_to_tiles(target_rows, pool_rows, tile, num_tiles, task, kernel.RESULT)
+
+    def _shards_by_length(self, shards: int) -> tuple[Column, Column]:
+        """A user's shard, and the last shard with users short enough for a target's floor."""
+        edges, shard_rows = self._band_edges, math.ceil(self._rows / shards)
+        # A band's users are hashed over its share of the shards, so equal vectors do not pile up.
+        band = _band(_length(F.lit(self._size)))
+        place = edges[band] + F.pmod(F.xxhash64("user_id"), edges[band + 1] - edges[band])
 
         lowest_dot = (F.col("floor") - 2 / SCORE_STEPS) * _length(F.col("size"))
         longest = F.col("highest_dot") / lowest_dot
         last_band = F.when(lowest_dot > 0, _band(longest)).otherwise(_BANDS - 1)
-        last_shard = F.least(F.floor((edges[last_band + 1] - 1) / shard_rows), F.lit(wave[-1]))
-        target_rows = expand_range(
-            targets.join(profiles.withColumn("last_shard", last_shard), "target_id"),
-            F.lit(wave[0]),
-            F.col("last_shard"),
-            "shard",
-        ).drop("num_ratings", "highest_dot", "last_shard")
-
-        tile = (F.col("shard") - wave[0]) * batches + F.col("batch")
-        return (
-            by_tile(target_rows, tile, len(wave) * batches)
-            .cogroup(by_tile(pool_rows, tile, len(wave) * batches))
-            .applyInArrow(
-                lambda batch, shard: kernel.nearest_in_tile(batch, shard, k, others_only),
-                kernel.RESULT,
-            )
-        )
+        return F.floor(place / shard_rows), F.floor((edges[last_band + 1] - 1) / shard_rows)
+
+    @cached_property
+    def _band_edges(self) -> Column:
+        """For each band of lengths, how many ratings the users of all shorter bands have."""
+        bands = self._users.groupBy(_band(_length(F.lit(self._size))))
+        rows = dict(bands.agg(F.sum("num_ratings")).collect())
+        return long_array(accumulate((rows.get(band, 0) for band in range(_BANDS)), initial=0))
 
 
 def as_targets(ratings: DataFrame, key: str = "user_id") -> DataFrame:
@@ -199,6 +224,14 @@ def count_shared_movies(neighbours: DataFrame, pool: DataFrame, targets: DataFra
     )
 
 
+def _fingerprint() -> Column:
+    """Aggregate: 128 bits that are equal for equal vectors."""
+    halves = ("low", "high")
+    return F.struct(
+        *(F.bit_xor(F.xxhash64(F.lit(half), "movie_id", "rating")).alias(half) for half in halves)
+    )
+
+
 def _length(size: Column) -> Column:
     return F.sqrt(F.greatest(F.col("squares") - F.col("total") * F.col("total") / size, F.lit(0.0)))
 

@@ -5,18 +5,23 @@ size instead. Each slice is scanned by its own task, and only one summary row pe
 passes between slices.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tastemesh.sources.scratch import materialize
+from tastemesh.functions.arrays import long_array
+from tastemesh.sources.scratch import materialize, materialize_and_measure
 
 Order = Sequence[Column | str]
 
 # Ranges are expanded in steps of this many numbers, so that no long array is ever built.
 _RANGE_STEP = 4096
 
+# Spark's increasing ids hold the partition above this many bits, and the row's index below.
+_INDEX_BITS = 33
+
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
     """Keep the first ``k`` rows of each group and number them in a ``rank`` column.
@@ -28,8 +33,23 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFra
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number all rows of each group from 1. Without keys the whole table is one group."""
+def number_rows(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
+    """Number a whole table from 1. Returns it as a stored table, and how many rows it has."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored, seen = materialize_and_measure(
+        in_order.withColumn(name, F.monotonically_increasing_id()), rows=F.count("*"), last=F.max(name)
+    )
+    if not seen["rows"] or seen["last"] < seen["rows"]:
+        return stored.withColumn(name, F.col(name) + 1), seen["rows"]
+    slice_number = F.shiftright(name, _INDEX_BITS)
+    sizes = dict(stored.groupBy(slice_number).count().collect())
+    starts = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes))), initial=1)
+    number = long_array(starts)[slice_number] + F.col(name) % (1 << _INDEX_BITS)
+    return stored.withColumn(name, number), seen["rows"]
+
+
+def number_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Number all rows of each group from 1."""
     return running_sum(rows, keys, order, F.lit(1), name)
 
 
@@ -37,15 +57,10 @@ def running_sum(
     rows: DataFrame, keys: Sequence[str], order: Order, amount: Column, name: str
 ) -> DataFrame:
     """Add up ``amount`` over each row and the rows before it in its group."""
-    sliced = _slices(rows, keys, order)
-    carried = (
-        sliced.groupBy("_group", "_slice")
-        .agg(F.sum(amount).alias("_carried"))
-        .withColumn("_carried", F.sum("_carried").over(_earlier_slices()))
-    )
+    sliced = _slices_with_carry(rows, keys, order, F.sum(amount), F.sum)
     so_far = _within_slice(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     total = F.sum(amount).over(so_far) + F.coalesce("_carried", F.lit(0))
-    return _join_carried(sliced, carried).select(*rows.columns, total.alias(name))
+    return sliced.select(*rows.columns, total.alias(name))
 
 
 def previous_value(
@@ -55,14 +70,9 @@ def previous_value(
 
     ``order`` is unique within a group, and ``column`` holds no nulls.
     """
-    sliced = _slices(rows, keys, [order])
-    carried = (
-        sliced.groupBy("_group", "_slice")
-        .agg(F.max_by(column, order).alias("_carried"))
-        .withColumn("_carried", F.last("_carried").over(_earlier_slices()))
-    )
+    sliced = _slices_with_carry(rows, keys, [order], F.max_by(column, order), F.last)
     value = F.coalesce(F.lag(column).over(_within_slice([order])), "_carried")
-    return _join_carried(sliced, carried).select(*rows.columns, value.alias(name))
+    return sliced.select(*rows.columns, value.alias(name))
 
 
 def expand_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
@@ -95,24 +105,31 @@ def first_free_places(requests: DataFrame, blocked: DataFrame, key: str, most: i
     )
 
 
-def _slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def _slices_with_carry(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    summary: Column,
+    combine: Callable[[str], Column],
+) -> DataFrame:
+    """Slice the rows, and give each the combined summaries of its group's earlier slices."""
     # Range bounds come from a sample, so the slices are written down before they are used twice.
-    return materialize(
-        rows.repartitionByRange(*keys, *order).withColumns(
-            {"_group": F.struct(*keys) if keys else F.lit(0), "_slice": F.spark_partition_id()}
-        )
+    labels = {"_group": F.struct(*keys), "_slice": F.spark_partition_id()}
+    sliced, seen = materialize_and_measure(
+        rows.repartitionByRange(*keys, *order).withColumns(labels), last_slice=F.max("_slice")
     )
+    if not seen["last_slice"]:
+        return sliced.withColumn("_carried", F.lit(None))
+    earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        sliced.groupBy("_group", "_slice")
+        .agg(summary.alias("_carried"))
+        .withColumn("_carried", combine("_carried").over(earlier))
+        .where(F.isnotnull("_carried"))
+    )
+    # Only a slice's first group can have begun earlier: at most one row per slice is broadcast.
+    return sliced.join(F.broadcast(carried), ["_group", "_slice"], "left")
 
 
 def _within_slice(order: Order) -> WindowSpec:
     return Window.partitionBy("_group", "_slice").orderBy(*order)
-
-
-def _earlier_slices() -> WindowSpec:
-    return Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _join_carried(sliced: DataFrame, carried: DataFrame) -> DataFrame:
-    # Only a slice's first group can have begun earlier: at most one row per slice is broadcast.
-    continued = carried.where(F.col("_carried").isNotNull())
-    return sliced.join(F.broadcast(continued), ["_group", "_slice"], "left")

@@ -54,8 +54,9 @@ def popular_catalog(
 
 
 def rank_by_popularity(stats: DataFrame, name: str) -> DataFrame:
-    """Number all movies from 1 in the order of popularity."""
-    return number_rows(stats, [], popularity_order(), name)
+    """Number all movies from 1 in the order of popularity, as a stored table."""
+    ranked, _ = number_rows(stats, popularity_order(), name)
+    return ranked
 
 
 def damped_ranking(cells: DataFrame, movies: DataFrame, prior_weight: float) -> DataFrame:
@@ -73,7 +74,8 @@ def damped_ranking(cells: DataFrame, movies: DataFrame, prior_weight: float) ->
         ((F.col("total") + prior) / (F.col("num_known") + prior_weight)).alias("damped_rating"),
         "imdb_score",
     )
-    return number_rows(scored, [], [comparable("damped_rating").desc(), "movie_id"], "rank")
+    ranked, _ = number_rows(scored, [comparable("damped_rating").desc(), "movie_id"], "rank")
+    return ranked
 
 
 def monthly_history(ratings: DataFrame, min_ratings: int = defaults.MIN_RATINGS) -> DataFrame:

@@ -25,9 +25,14 @@ def recommend(
     k: int = defaults.NEIGHBOURS,
     n: int = defaults.LIST_LENGTH,
     others_only: bool = True,
+    min_support: int = 1,
+    only_unseen: bool = False,
 ) -> DataFrame:
     """The ``n`` movies that each target's ``k`` nearest users rate highest, ready for display."""
     scores = neighbour_movie_scores(index.pool, index.nearest(targets, k, others_only))
+    scores = scores.where(F.col("support") >= min_support)
+    if only_unseen:
+        scores = exclude_seen(scores, targets)
     return attach_movie_details(top_n_movies(scores, n), movies)
 
 
@@ -93,7 +98,7 @@ def fill_with_popular(
     """Lengthen the list of every ``target_id`` to ``n`` with the most rated movies it lacks."""
     lists = materialize(lists)
     stock = popular.select("movie_id", "num_ratings")
-    stock = materialize(number_rows(stock, [], [F.desc("num_ratings"), "movie_id"], "place"))
+    stock, _ = number_rows(stock, [F.desc("num_ratings"), "movie_id"], "place")
     requests = (
         everyone.join(lists.groupBy("target_id").count(), "target_id", "left")
         .select("target_id", (n - F.coalesce("count", F.lit(0))).alias("wanted"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tastemesh.functions.dates import utc_date_of
 from tastemesh.functions.ratings import label_to_rating, spread
 from tastemesh.operators.history import next_user_id
-from tastemesh.operators.ordering import expand_range, number_rows, previous_value, running_sum
+from tastemesh.operators.ordering import expand_range, number_within, previous_value, running_sum
 from tastemesh.sources.scratch import materialize
 
 
@@ -137,7 +137,7 @@ def shown_cards(answers: DataFrame, cards: DataFrame) -> DataFrame:
     catalogued = shown.join(cards, "movie_id", "left_semi")
     details = [name for name in cards.columns if name != "movie_id"]
     return (
-        number_rows(catalogued, ["session_id"], ["seq"], "card_no")
+        number_within(catalogued, ["session_id"], ["seq"], "card_no")
         .join(cards, "movie_id")
         .select("session_id", "movie_id", F.col("card_no").cast("int"), *details)
     )

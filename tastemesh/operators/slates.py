@@ -12,7 +12,7 @@ from tastemesh.functions.draws import draw_position
 from tastemesh.operators.genres import movies_mentioning
 from tastemesh.operators.ordering import first_free_places, number_rows, top_k
 from tastemesh.operators.popularity import popularity_order, rank_by_popularity
-from tastemesh.sources.scratch import materialize, materialize_and_measure
+from tastemesh.sources.scratch import materialize
 
 
 def page_loads(actions: DataFrame) -> DataFrame:
@@ -24,13 +24,11 @@ def sample_genres(
     slates: DataFrame, genres: DataFrame, size: int = defaults.SLATE_SIZE, seed: int = defaults.SEED
 ) -> DataFrame:
     """Draw different genres into the columns ``genre_1`` to ``genre_<size>``, null once none is left."""
-    numbered, counted = materialize_and_measure(
-        number_rows(genres.select("genre"), [], ["genre"], "number"), genres=F.count("*")
-    )
+    numbered, num_genres = number_rows(genres.select("genre"), ["genre"], "number")
     numbers = []
     for slot in _slots(size):
         taken = [F.struct(F.col(number).alias("first"), F.lit(1)) for number in numbers]
-        drawn = draw_position(F.lit(1), F.lit(counted["genres"]), taken, _luck(seed, "genre", slot))
+        drawn = draw_position(F.lit(1), F.lit(num_genres), taken, _luck(seed, "genre", slot))
         numbers.append(f"number_{slot}")
         names = numbered.toDF(f"genre_{slot}", numbers[-1])
         slates = slates.withColumn(numbers[-1], drawn).join(names, numbers[-1], "left")
@@ -51,7 +49,7 @@ def random_slates(
     """
     # A struct makes missing titles equal to each other in joins.
     stock = movies_mentioning(popular, genres).withColumn("name", F.struct("title"))
-    stock = materialize(number_rows(stock, [], ["genre", "title", "movie_id"], "number"))
+    stock, _ = number_rows(stock, ["genre", "title", "movie_id"], "number")
     span = F.struct(F.min("number").alias("first"), F.count("*").alias("size"))
     genre_spans = materialize(stock.groupBy("genre").agg(span.alias("span")))
     title_spans = materialize(stock.groupBy("genre", "name").agg(span.alias("span")))
@@ -94,7 +92,7 @@ def unshown_titles(answers: DataFrame, movies: DataFrame, popular: DataFrame, n:
     """Rank, for each session, the ``n`` most popular movies whose titles it has not been shown."""
     # Namesakes are blocked or free together, so only the first n of a title can ever be offered.
     stock = top_k(popular.withColumn("name", F.struct("title")), ["name"], popularity_order(), n)
-    stock = materialize(rank_by_popularity(stock.drop("rank"), "place"))
+    stock = rank_by_popularity(stock.drop("rank"), "place")
     names = movies.select("movie_id", F.struct("title").alias("name"))
     blocked = (
         answers.join(names.join(stock.select("name", "place"), "name"), "movie_id")

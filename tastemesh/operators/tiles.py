@@ -1,19 +1,18 @@
 """Spreading numbered tiles of work evenly over tasks."""
 
 import math
+from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 _MOST_TASKS = 100_000
 
-# Below this many rows, another task costs more than it saves.
-_FEWEST_ROWS = 5_000
 
-
-def count_parts(spark: SparkSession, rows: int, most_rows: int) -> int:
-    """Into how many parts to cut rows so that none is too large and no core stays idle."""
-    busy = min(spark.sparkContext.defaultParallelism, rows // _FEWEST_ROWS)
+def count_parts(spark: SparkSession, rows: int, most_rows: int, fewest_rows: int = 10_000) -> int:
+    """Into how many parts to cut rows: none too large, and one per core unless they get tiny."""
+    busy = min(spark.sparkContext.defaultParallelism, rows // fewest_rows)
     return max(math.ceil(rows / most_rows), busy, 1)
 
 
@@ -28,6 +27,19 @@ def by_tile(rows: DataFrame, tile: Column, num_tiles: int) -> GroupedData:
     Hashing a few tile numbers would put several in one task and leave other tasks empty.
     """
     numbered = rows.withColumn("tile", tile.cast("int"))
-    # Renaming gives the columns new identities, so that both sides of a cogroup may share a source.
-    renamed = numbered.toDF(*numbered.columns)
-    return renamed.repartitionById(min(num_tiles, _MOST_TASKS), "tile").groupBy("tile")
+    return numbered.repartitionById(min(num_tiles, _MOST_TASKS), "tile").groupBy("tile")
+
+
+def apply_to_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    tile: Column,
+    num_tiles: int,
+    task: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Bring together the rows of two tables that belong to the same tile, and run a task on them."""
+    # Renaming gives the columns new identities, so that both tables may come from one source.
+    right = right.toDF(*right.columns)
+    tiles = by_tile(left, tile, num_tiles).cogroup(by_tile(right, tile, num_tiles))
+    return tiles.applyInArrow(lambda left_rows, right_rows: task(left_rows, right_rows), schema)

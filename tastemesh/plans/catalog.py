@@ -21,7 +21,7 @@ def genre_counts(
     """Count and rank the catalog's genres, marking those frequent enough for starter slates."""
     counts = genres.count_genres(read_table(spark, source, "movies"))
     counts = counts.withColumn("frequent", genres.is_frequent(more_than))
-    ranked = number_rows(counts, [], [F.desc("num_movies"), "genre"], "rank")
+    ranked, _ = number_rows(counts, [F.desc("num_movies"), "genre"], "rank")
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 

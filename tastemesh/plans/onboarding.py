@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastemesh import defaults
 from tastemesh.operators import catalog, genres, history, sessions, slates
-from tastemesh.operators.ordering import number_rows
+from tastemesh.operators.ordering import number_within
 from tastemesh.operators.popularity import popular_catalog, popularity_order
 from tastemesh.sources.outputs import Output
 from tastemesh.sources.scratch import materialize
@@ -20,7 +20,7 @@ def genre_candidates(
     """Rank the popular movies that mention each genre: the stock that slates are filled from."""
     ratings, movies = read_tables(spark, source, "ratings", "movies")
     stock = genres.movies_mentioning(_popular(ratings, movies, min_ratings), genres.count_genres(movies))
-    return number_rows(stock, ["genre"], popularity_order(), "rank").select(
+    return number_within(stock, ["genre"], popularity_order(), "rank").select(
         "genre", F.col("rank").cast("int"), "movie_id", "title", "num_ratings", "avg_rating"
     )
 

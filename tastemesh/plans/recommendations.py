@@ -30,15 +30,26 @@ def recommend_cosine(
     seed: int = defaults.SEED,
     neighbours: int = defaults.NEIGHBOURS,
     list_length: int = defaults.LIST_LENGTH,
+    min_support: int = 1,
+    only_unseen: bool = False,
 ) -> DataFrame:
     """Recommend to every visitor from their nearest users by cosine, within an exact sample.
 
-    Publishes the lists as CSV files. They may hold movies that the visitor has rated.
+    Publishes the lists as CSV files. By default one neighbour is enough for a movie, and it may be
+    one that the visitor has rated.
     """
     targets = visitor_targets(spark, source)
     ratings, movies = read_tables(spark, source, "ratings", "movies")
     pool = materialize(highest_ratings(sampling.exact_pool(ratings, pool_share, seed)))
-    lists = recommend.recommend(UserIndex(pool, "cosine"), targets, movies, neighbours, list_length)
+    lists = recommend.recommend(
+        UserIndex(pool, "cosine"),
+        targets,
+        movies,
+        neighbours,
+        list_length,
+        min_support=min_support,
+        only_unseen=only_unseen,
+    )
     return _publish_csv(lists, Output(spark, output))
 
 
@@ -50,15 +61,26 @@ def recommend_pearson(
     seed: int = defaults.SEED,
     neighbours: int = defaults.NEIGHBOURS,
     list_length: int = defaults.LIST_LENGTH,
+    min_support: int = 1,
+    only_unseen: bool = False,
 ) -> DataFrame:
     """Recommend to every visitor from their most correlated users, within a coin-toss sample.
 
-    Publishes the lists as CSV files. They may hold movies that the visitor has rated.
+    Publishes the lists as CSV files. By default one neighbour is enough for a movie, and it may be
+    one that the visitor has rated.
     """
     targets = visitor_targets(spark, source)
     ratings, movies = read_tables(spark, source, "ratings", "movies")
     pool = materialize(highest_ratings(sampling.bernoulli_pool(ratings, pool_share, seed)))
-    lists = recommend.recommend(UserIndex(pool, "pearson"), targets, movies, neighbours, list_length)
+    lists = recommend.recommend(
+        UserIndex(pool, "pearson"),
+        targets,
+        movies,
+        neighbours,
+        list_length,
+        min_support=min_support,
+        only_unseen=only_unseen,
+    )
     return _publish_csv(lists, Output(spark, output))
 
 

@@ -16,11 +16,12 @@ STATEMENTS = {
 }
 
 
+@pytest.mark.exhaustive
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_data(spark, small, name):
-    expected = run_sql(small, STATEMENTS[name])
+def test_sample_data(spark, medium, name):
+    expected = run_sql(medium, STATEMENTS[name])
     assert expected.num_rows
-    assert_same_table(jobs()[name](spark, small), expected)
+    assert_same_table(jobs()[name](spark, medium), expected)
 
 
 @pytest.mark.usefixtures("many_partitions")

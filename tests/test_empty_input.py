@@ -13,6 +13,7 @@ def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(COLUMNS, []))
 
 
+@pytest.mark.exhaustive
 @pytest.mark.parametrize("name", jobs())
 def test_empty_tables_give_an_empty_result(spark, empty, name):
     assert len(jobs()[name](spark, empty).collect()) == SUMMARY_ROWS.get(name, 0)

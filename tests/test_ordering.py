@@ -48,8 +48,9 @@ def test_previous_value_reaches_into_the_slice_before(rows):
     assert rows_of(lagged, "step", "before") == sorted(expected)
 
 
-def test_number_rows_without_keys_numbers_the_whole_table(rows):
-    numbered = ordering.number_rows(rows, [], [F.desc("step")], "number")
+def test_number_rows_numbers_the_whole_table(rows):
+    numbered, count = ordering.number_rows(rows, [F.desc("step")], "number")
+    assert count == 400
     assert rows_of(numbered, "step", "number") == [(step, 400 - step) for step in range(400)]
 
 
