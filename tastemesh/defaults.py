@@ -36,3 +36,6 @@ NEIGHBOUR_QUALITY = 0.925
 
 # A movie is only recommended as new if this many neighbours rated it.
 MIN_SUPPORT = 2
+
+# Hidden factors per user and per movie in a factor model.
+FACTORS = 10

@@ -103,7 +103,9 @@ class _Sums:
         return partial
 
 
-def sum_shard(batches: Iterable[pa.RecordBatch], blocks: int, side: int) -> Iterator[pa.RecordBatch]:
+def sum_shard(
+    batches: Iterable[pa.RecordBatch], blocks: int, side: int
+) -> Iterator[pa.RecordBatch]:
     """Partial sums of a shard of users, for every ``parts``-th tile starting at ``part``."""
     rows = pa.Table.from_batches(batches)
     shard, part, parts = (rows[name][0].as_py() for name in ("shard", "part", "parts"))

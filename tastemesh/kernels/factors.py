@@ -19,7 +19,7 @@ _PILES = 8
 
 
 def best_movies(targets: pa.Table, movies: pa.Table, n: int) -> pa.Table:
-    """Rank each target's ``n`` movies with the highest dot product, except those it has ``seen``."""
+    """Rank each target's ``n`` movies with the highest dot product, except its ``seen`` ones."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0))]
     if targets.num_rows and movies.num_rows:
         found.extend(_rank_chunks(targets, movies, n))
@@ -56,7 +56,11 @@ def _rank_chunks(targets: pa.Table, movies: pa.Table, n: int) -> Iterator[tuple[
 
 
 def solve_normal_equations(
-    products: pa.Array, moments: pa.Array, counts: pa.Array, penalties: list[float], shared: np.ndarray
+    products: pa.Array,
+    moments: pa.Array,
+    counts: pa.Array,
+    penalties: list[float],
+    shared: np.ndarray,
 ) -> pa.Array:
     """Solve one small system per row, rounded to single precision.
 

@@ -6,10 +6,11 @@ totals of 0 that is the cosine. Either way it is at most the dot product over bo
 The search is MaxScore (Turtle and Flood, 1995) over slices of users of similar length, shortest
 first. Each target has a floor: the similarity of its k-th best user so far. Its most common movies
 are passed over for as long as they alone cannot lift a user of the slice to that floor. Only the
-raters of its rarer movies become candidates, so the raters of a hit are hardly ever listed.
+raters of its other, essential movies become candidates, so a hit's raters are hardly ever listed.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -24,9 +25,12 @@ RESULT = "target_id bigint, other_id bigint, similarity double"
 _FIRST_SLICE = 256
 _WIDEST_SLICE = 4096
 
-# Movies rated by this share of a slice's users get a dense row, for direct lookups.
+# Movies rated by this share of a slice's users are common: they get a dense row for lookups.
 _COMMON_SHARE = 1 / 24
 
+# One lookup costs about as much as this many cells of a matrix product.
+_LOOKUP_COST = 3
+
 # Dot products worked on at a time.
 _CELLS = 1 << 19
 
@@ -36,28 +40,41 @@ _BOUND_STEP = 2.0**-20
 # A ranking key holds the compared similarity above 32 bits that count the user down from here.
 _LAST_USER = 2**32 - 1
 
-_Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
+class _Pairs(NamedTuple):
+    """Targets in ascending order, each with a user of the shard and their dot product."""
+
+    target: np.ndarray
+    user: np.ndarray
+    dot: np.ndarray
+
+
+class _Ratings(NamedTuple):
+    """Ratings of a chunk of targets. ``row`` is the target's place in the chunk."""
 
-def nearest_in_tile(target_rows: pa.Table, user_rows: pa.Table, k: int, others_only: bool) -> pa.Table:
+    row: np.ndarray
+    movie: np.ndarray
+    stars: np.ndarray
+
+
+def nearest_in_tile(batch: pa.Table, shard: pa.Table, k: int, others_only: bool) -> pa.Table:
     """Each target's ``k`` most similar users, leaving out those below its given ``floor``."""
-    if not target_rows.num_rows or not user_rows.num_rows:
+    if not batch.num_rows or not shard.num_rows:
         return _result(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-    pool = _Pool(user_rows, smallest_size=np.asarray(target_rows["size"]).min())
-    targets = _Targets(target_rows, pool, k)
+    pool = _Pool(shard, smallest_size=np.asarray(batch["size"]).min())
+    targets = _Targets(batch, pool)
+    leaders = _Leaders(targets.given_floors, k)
     for users in pool.slices():
-        for target, position, dots in users.candidates(targets):
-            user = users.members[position]
+        for target, user, dot in users.candidates(targets, leaders.floors):
             size, totals = targets.sizes[target], pool.totals[user]
             spreads = targets.spreads[target] * arrays.spread(size, totals, pool.squares[user])
-            similarity = (size * dots - targets.totals[target] * totals) / np.sqrt(spreads)
+            similarity = (size * dot - targets.totals[target] * totals) / np.sqrt(spreads)
             valid = arrays.comparable(similarity) > 0
             if others_only:
                 valid &= pool.ids[user] != targets.ids[target]
-            targets.offer(target[valid], user[valid], similarity[valid])
-    target, place = np.nonzero(targets.best_keys)
-    user = _LAST_USER - (targets.best_keys[target, place] & _LAST_USER)
-    return _result(targets.ids[target], pool.ids[user], targets.best[target, place])
+            leaders.offer(target[valid], user[valid], similarity[valid])
+    target, user, similarity = leaders.winners()
+    return _result(targets.ids[target], pool.ids[user], similarity)
 
 
 class _Pool:
@@ -73,23 +90,24 @@ class _Pool:
         self.movie, self.movie_ids = by_raters.argsort()[movie], pd.Index(movie_ids[by_raters])
 
     def slices(self) -> Iterator["_Slice"]:
-        by_length = self.lengths.argsort(kind="stable")
-        position = by_length.argsort()[self.user]
         edges = [0]
         while edges[-1] < len(self.ids):
             edges.append(edges[-1] + min(max(edges[-1], _FIRST_SLICE), _WIDEST_SLICE))
+        by_length = self.lengths.argsort(kind="stable")
+        position = by_length.argsort()[self.user]
         number = np.arange(len(edges) - 1).repeat(np.diff(edges))[position]
-        order = np.argsort(number * len(self.movie_ids) + self.movie)
-        for first, end, rows in zip(edges, edges[1:], np.split(order, np.bincount(number).cumsum())):
+        by_slice_and_movie = np.argsort(number * len(self.movie_ids) + self.movie)
+        sliced_rows = np.split(by_slice_and_movie, np.bincount(number).cumsum())
+        for first, end, rows in zip(edges, edges[1:], sliced_rows):
             yield _Slice(self, by_length[first:end], position[rows] - first, rows)
 
 
 class _Targets:
-    """The targets' ratings, common movies first, and the best users found so far."""
+    """The targets, and their ratings of the shard's movies with the most common first."""
 
-    def __init__(self, rows: pa.Table, pool: _Pool, k: int):
+    def __init__(self, rows: pa.Table, pool: _Pool):
         owner, self.ids = pd.factorize(np.asarray(rows["target_id"]))
-        self.sizes, self.totals, squares, given_floors = _per_owner(
+        self.sizes, self.totals, squares, self.given_floors = _per_owner(
             owner, rows, "size", "total", "squares", "floor"
         )
         self.spreads = arrays.spread(self.sizes, self.totals, squares)
@@ -100,126 +118,155 @@ class _Targets:
         self.owner, self.movie = owner[usable], movie[usable]
         self.stars = np.asarray(rows["rating"])[usable]
 
-        self.floors = _below(given_floors)
-        self.best = np.zeros((len(self.ids), k))
-        self.best_keys = np.zeros((len(self.ids), k), np.int64)
 
-    def entries(self, chosen: np.ndarray) -> "_Entries":
-        return _Entries(self.owner[chosen], self.movie[chosen], self.stars[chosen], len(self.ids))
+class _Subset:
+    """Some of the targets' ratings, addressable by target."""
+
+    def __init__(self, targets: _Targets, chosen: np.ndarray):
+        self._owner = targets.owner[chosen]
+        self._movie = targets.movie[chosen]
+        self._stars = targets.stars[chosen]
+        self.counts = np.bincount(self._owner, minlength=len(targets.ids))
+        self._starts = self.counts.cumsum() - self.counts
+
+    def of(self, chunk: np.ndarray) -> _Ratings:
+        picks = arrays.spans(self._starts[chunk], self.counts[chunk])
+        row = np.arange(len(chunk)).repeat(self.counts[chunk])
+        return _Ratings(row, self._movie[picks], self._stars[picks])
+
+    def sum_per_target(self, per_movie: np.ndarray) -> np.ndarray:
+        return np.bincount(self._owner, per_movie[self._movie], len(self.counts))
+
+
+class _Leaders:
+    """Each target's best users so far, and the floor that another has to reach."""
+
+    def __init__(self, given_floors: np.ndarray, k: int):
+        self.floors = _just_below(given_floors)
+        self._k = k
+        self._keys = np.zeros((len(given_floors), k), np.int64)
+        self._values = np.zeros(self._keys.shape)
 
     def offer(self, target: np.ndarray, user: np.ndarray, similarity: np.ndarray) -> None:
-        """Merge new users, given in the order of their targets, into the best ones."""
-        if not len(target):
-            return
-        k = self.best.shape[1]
+        """Merge in new users, given in the order of their targets."""
         first = np.flatnonzero(np.diff(target, prepend=-1))
-        counts = np.diff(first, append=len(target))
-        touched = target[first]
-        slots = np.arange(len(first)).repeat(counts), np.arange(len(target)) - first.repeat(counts)
-        keys = np.zeros((len(touched), counts.max() + k), np.int64)
+        touched, counts, k = target[first], np.diff(first, append=len(target)), self._k
+        keys = np.zeros((len(touched), counts.max(initial=0) + k), np.int64)
         values = np.zeros(keys.shape)
-        keys[:, -k:], values[:, -k:] = self.best_keys[touched], self.best[touched]
+        keys[:, -k:], values[:, -k:] = self._keys[touched], self._values[touched]
+
+        slots = np.arange(len(first)).repeat(counts), np.arange(len(target)) - first.repeat(counts)
         keys[slots] = arrays.comparable(similarity).astype(np.int64) << 32 | (_LAST_USER - user)
         values[slots] = similarity
-        winners = keys.argpartition(-k, axis=1)[:, -k:]
-        self.best_keys[touched] = np.take_along_axis(keys, winners, axis=1)
-        self.best[touched] = np.take_along_axis(values, winners, axis=1)
-        self.floors[touched] = np.maximum(self.floors[touched], _below(self.best[touched, 0]))
-
-
-class _Entries:
-    """Some of the targets' ratings, addressable by target."""
-
-    def __init__(self, owner: np.ndarray, movie: np.ndarray, stars: np.ndarray, num_targets: int):
-        self.owner, self.movie, self.stars = owner, movie, stars
-        self.counts = np.bincount(owner, minlength=num_targets)
-        self.starts = self.counts.cumsum() - self.counts
 
-    def of(self, targets: np.ndarray) -> _Pairs:
-        """For each rating of these targets: its target's index among them, movie and stars."""
-        counts = self.counts[targets]
-        picks = arrays.spans(self.starts[targets], counts)
-        return np.arange(len(targets)).repeat(counts), self.movie[picks], self.stars[picks]
+        # Partitioning leaves the k-th best in the first of the kept columns.
+        kept = keys.argpartition(-k, axis=1)[:, -k:]
+        self._keys[touched] = np.take_along_axis(keys, kept, axis=1)
+        self._values[touched] = np.take_along_axis(values, kept, axis=1)
+        reached = _just_below(self._values[touched, 0])
+        self.floors[touched] = np.maximum(self.floors[touched], reached)
 
-    def per_target(self, per_movie: np.ndarray) -> np.ndarray:
-        return np.bincount(self.owner, per_movie[self.movie], len(self.counts))
+    def winners(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Target, user and similarity of every filled place."""
+        filled = np.nonzero(self._keys)
+        return filled[0], _LAST_USER - (self._keys[filled] & _LAST_USER), self._values[filled]
 
 
 class _Slice:
-    """Users of similar length, with the list of raters of each movie."""
+    """Users of similar length, shortest first, with the list of raters of each movie."""
 
     def __init__(self, pool: _Pool, members: np.ndarray, raters: np.ndarray, rows: np.ndarray):
-        self.members, self.width, self.lengths = members, len(members), pool.lengths[members]
-        movie, self.raters, self.stars = pool.movie[rows], raters, pool.stars[rows]
-        self.counts = np.bincount(movie, minlength=len(pool.movie_ids))
-        self.starts = self.counts.cumsum() - self.counts
-        self.top_weights = np.zeros(len(self.counts))
-        np.maximum.at(self.top_weights, movie, self.stars / self.lengths[raters])
-
-        self.is_common = self.counts >= _COMMON_SHARE * self.width
-        self.dense_row = self.is_common.cumsum() - 1
-        self.dense = np.zeros((self.is_common.sum(), self.width))
-        common = self.is_common[movie]
-        self.dense[self.dense_row[movie[common]], raters[common]] = self.stars[common]
-
-    def candidates(self, targets: _Targets) -> Iterator[_Pairs]:
-        """Target, user position and dot product of every pair that may reach the target's floor."""
-        common = targets.entries(self.is_common[targets.movie])
-        rare = targets.entries(~self.is_common[targets.movie])
-        essential = targets.entries(self._is_essential(targets))
-        needed = targets.floors * targets.lengths
-        lookups = essential.per_target(self.counts) * (1 + common.counts)
-        costs = self.width + rare.per_target(self.counts)
-        dots = np.zeros(_CELLS + 2 * self.width)
-
-        few = np.flatnonzero((lookups > 0) & (lookups * 3 <= self.width))
-        for chunk in arrays.chunks(few, costs[few], _CELLS):
-            touched = self._add_products(dots, *rare.of(chunk))
-            row, movie, _ = essential.of(chunk)
-            row, user = row.repeat(self.counts[movie]), self.raters[self._lists(movie)]
-            cells = row * self.width + user
-            pair, movie, stars = common.of(chunk[row])
-            looked_up = stars * self.dense.ravel()[self.dense_row[movie] * self.width + user[pair]]
-            found = dots[cells] + np.bincount(pair, looked_up, len(cells))
-            dots[touched] = 0
-            hopeful = np.flatnonzero(found > needed[chunk][row] * self.lengths[user])
-            hopeful = hopeful[np.unique(cells[hopeful], return_index=True)[1]]
-            yield chunk[row[hopeful]], user[hopeful], found[hopeful]
-
-        # Where most of the slice is a candidate, one matrix product is cheaper than the lookups.
-        many = np.flatnonzero(lookups * 3 > self.width)
-        for chunk in arrays.chunks(many, costs[many] + len(self.dense), _CELLS):
-            row, movie, stars = common.of(chunk)
-            weights = np.zeros((len(chunk), len(self.dense)))
-            weights[row, self.dense_row[movie]] = stars
-            block = dots[: len(chunk) * self.width].reshape(len(chunk), self.width)
-            np.matmul(weights, self.dense, out=block)
-            self._add_products(dots, *rare.of(chunk))
-            cells = np.flatnonzero(block > needed[chunk, None] * self.lengths[0])
-            row, user = np.divmod(cells, self.width)
-            hopeful = dots[cells] > needed[chunk][row] * self.lengths[user]
-            yield chunk[row[hopeful]], user[hopeful], dots[cells[hopeful]]
-
-    def _is_essential(self, targets: _Targets) -> np.ndarray:
-        gains = targets.stars / targets.lengths[targets.owner] * self.top_weights[targets.movie]
+        self._members, self._width, self._lengths = members, len(members), pool.lengths[members]
+        movie, self._raters, self._stars = pool.movie[rows], raters, pool.stars[rows]
+        self._counts = np.bincount(movie, minlength=len(pool.movie_ids))
+        self._starts = self._counts.cumsum() - self._counts
+        self._top_weights = np.zeros(len(self._counts))
+        np.maximum.at(self._top_weights, movie, self._stars / self._lengths[raters])
+
+        self._is_common = self._counts >= _COMMON_SHARE * self._width
+        self._dense_row = self._is_common.cumsum() - 1
+        self._dense = np.zeros((self._is_common.sum(), self._width))
+        common = self._is_common[movie]
+        self._dense[self._dense_row[movie[common]], raters[common]] = self._stars[common]
+
+    def candidates(self, targets: _Targets, floors: np.ndarray) -> Iterator[_Pairs]:
+        """Every pair with a user of this slice that may reach its target's floor."""
+        common = _Subset(targets, self._is_common[targets.movie])
+        rare = _Subset(targets, ~self._is_common[targets.movie])
+        essential = _Subset(targets, self._is_essential(targets, floors))
+        needed = floors * targets.lengths
+        effort = essential.sum_per_target(self._counts) * (1 + common.counts) * _LOOKUP_COST
+        memory = self._width + len(self._dense) + rare.sum_per_target(self._counts)
+
+        few = np.flatnonzero((effort > 0) & (effort <= self._width))
+        many = np.flatnonzero(effort > self._width)
+        dots = np.zeros(_CELLS + self._width)
+        for chunk in arrays.chunks(few, memory[few], _CELLS):
+            cells, found = self._look_up(chunk, essential, common, rare, dots)
+            yield self._hopeful(chunk, cells, found, needed)
+        for chunk in arrays.chunks(many, memory[many], _CELLS):
+            block = self._multiply(chunk, common, rare, dots)
+            cells = np.flatnonzero(block > needed[chunk, None] * self._lengths[0])
+            yield self._hopeful(chunk, cells, dots[cells], needed)
+
+    def _is_essential(self, targets: _Targets, floors: np.ndarray) -> np.ndarray:
+        """Whether a rating, with the target's more common ones, can lift a user to the floor."""
+        gains = targets.stars / targets.lengths[targets.owner] * self._top_weights[targets.movie]
         steps = np.ceil(np.minimum(gains, 1) / _BOUND_STEP)
-        per_target = np.bincount(targets.owner, steps, len(targets.ids))
+        per_target = np.bincount(targets.owner, steps, len(floors))
         reach = steps.cumsum() - (per_target.cumsum() - per_target)[targets.owner]
-        return reach * _BOUND_STEP > targets.floors[targets.owner]
-
-    def _lists(self, movie: np.ndarray) -> np.ndarray:
-        return arrays.spans(self.starts[movie], self.counts[movie])
-
-    def _add_products(
-        self, dots: np.ndarray, row: np.ndarray, movie: np.ndarray, stars: np.ndarray
+        return reach * _BOUND_STEP > floors[targets.owner]
+
+    def _look_up(
+        self,
+        chunk: np.ndarray,
+        essential: _Subset,
+        common: _Subset,
+        rare: _Subset,
+        zeros: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Cells and dot products of just the raters of essential movies, some more than once."""
+        row, movie, _ = essential.of(chunk)
+        row, rater = row.repeat(self._counts[movie]), self._raters[self._lists(movie)]
+        cells = row * self._width + rater
+        touched = self._add_products(zeros, rare.of(chunk))
+        rare_dots = zeros[cells]
+        zeros[touched] = 0
+        pair, movie, stars = common.of(chunk[row])
+        theirs = self._dense.ravel()[self._dense_row[movie] * self._width + rater[pair]]
+        return cells, rare_dots + np.bincount(pair, stars * theirs, len(cells))
+
+    def _multiply(
+        self, chunk: np.ndarray, common: _Subset, rare: _Subset, dots: np.ndarray
     ) -> np.ndarray:
-        counts, picks = self.counts[movie], self._lists(movie)
-        cells = (row * self.width).repeat(counts) + self.raters[picks]
-        np.add.at(dots, cells, stars.repeat(counts) * self.stars[picks])
+        """Dot products with the whole slice, for targets to whom much of it is a candidate."""
+        row, movie, stars = common.of(chunk)
+        weights = np.zeros((len(chunk), len(self._dense)))
+        weights[row, self._dense_row[movie]] = stars
+        block = dots[: len(chunk) * self._width].reshape(len(chunk), self._width)
+        np.matmul(weights, self._dense, out=block)
+        self._add_products(dots, rare.of(chunk))
+        return block
+
+    def _hopeful(
+        self, chunk: np.ndarray, cells: np.ndarray, dots: np.ndarray, needed: np.ndarray
+    ) -> _Pairs:
+        row, rater = np.divmod(cells, self._width)
+        kept = np.flatnonzero(dots > needed[chunk][row] * self._lengths[rater])
+        kept = kept[np.unique(cells[kept], return_index=True)[1]]
+        return _Pairs(chunk[row[kept]], self._members[rater[kept]], dots[kept])
+
+    def _add_products(self, dots: np.ndarray, ratings: _Ratings) -> np.ndarray:
+        counts, picks = self._counts[ratings.movie], self._lists(ratings.movie)
+        cells = (ratings.row * self._width).repeat(counts) + self._raters[picks]
+        np.add.at(dots, cells, ratings.stars.repeat(counts) * self._stars[picks])
         return cells
 
+    def _lists(self, movie: np.ndarray) -> np.ndarray:
+        return arrays.spans(self._starts[movie], self._counts[movie])
+
 
-def _below(similarity: np.ndarray) -> np.ndarray:
+def _just_below(similarity: np.ndarray) -> np.ndarray:
     """A floor just low enough to let through everything that ties with this similarity."""
     return np.maximum(similarity - 2 / SCORE_STEPS, 0)
 

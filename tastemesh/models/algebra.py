@@ -61,9 +61,13 @@ def ridge_per_key(
     def solve(products: pa.Array, moments: pa.Array, counts: pa.Array) -> pa.Array:
         return kernel.solve_normal_equations(products, moments, counts, penalties, shared)
 
-    x = F.when(F.isnull("y"), F.array_repeat(F.lit(0.0), len(indices))).otherwise(F.col("x"))
-    counted = rows.select(
-        *keys, x.alias("x"), F.coalesce("y", F.lit(0.0)).alias("y"), F.isnotnull("y").alias("counts")
+    zeros = F.array_repeat(F.lit(0.0), len(indices))
+    counted = rows.withColumns(
+        {
+            "counts": F.isnotnull("y"),
+            "x": F.when(F.isnull("y"), zeros).otherwise(F.col("x")),
+            "y": F.coalesce("y", F.lit(0.0)),
+        }
     )
     equations = counted.groupBy(*keys).agg(
         array_of(products).alias("products"),
@@ -79,7 +83,8 @@ def highest_products(targets: DataFrame, movies: DataFrame, seen: DataFrame, n:
     Batches of targets meet blocks of movies as matrix products, and a task returns only its
     winners. The work grows linearly with the targets. Scores have nine decimals.
     """
-    movies, counted = materialize_and_measure(movies.select("movie_id", "vector"), movies=F.count("*"))
+    movies = movies.select("movie_id", "vector")
+    movies, counted = materialize_and_measure(movies, movies=F.count("*"))
     blocks = max(math.ceil(counted["movies"] / BLOCK_MOVIES), 1)
     batches = count_parts(targets.sparkSession, targets.count(), BATCH_TARGETS, _FEWEST_TARGETS)
     block = hash_part("movie_id", blocks).alias("block")

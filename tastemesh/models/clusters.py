@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tastemesh import defaults
 from tastemesh.functions.arrays import array_of, dot
 from tastemesh.operators.genres import movie_genres
-from tastemesh.sources.scratch import materialize, materialize_and_measure
+from tastemesh.operators.ordering import number_rows
+from tastemesh.sources.scratch import materialize
 
 # Profiles and centres are dense vectors with one entry per genre.
 MOST_GENRES = 2_000
@@ -28,29 +29,32 @@ def taste_groups(
 ) -> TasteGroups:
     """Sort the users who rated any genre into ``count`` groups."""
     listed = movie_genres(movies)
-    genres = [row.genre for row in listed.select("genre").distinct().sort("genre").take(MOST_GENRES + 1)]
-    if len(genres) > MOST_GENRES:
-        raise ValueError(f"the catalog has more than {MOST_GENRES} genres; clean its genre lists first")
-    names, indices = F.lit(genres).cast("array<string>"), range(len(genres))
-    numbered = listed.select("movie_id", (F.array_position(names, F.col("genre")) - 1).alias("index"))
-
-    shares = array_of(f"count_if(index = {index}) / count(*)" for index in indices)
-    profiles, counted = materialize_and_measure(
-        cells.join(numbered, "movie_id").groupBy("user_id").agg(shares.alias("profile")),
-        users=F.count("*"),
+    genres, width = number_rows(listed.select("genre").distinct(), ["genre"], "number")
+    if width > MOST_GENRES:
+        raise ValueError(f"{width} genres are too many to cluster by; clean the genre lists first")
+    shares = array_of(f"count_if(number = {index + 1}) / count(*)" for index in range(width))
+    rated = cells.join(materialize(listed.join(genres, "genre").drop("genre")), "movie_id")
+    profiles = materialize(rated.groupBy("user_id").agg(shares.alias("profile")))
+    assigned = materialize(_assign(profiles, count, iterations, seed))
+
+    mean = array_of(f"avg(profile[{index}])" for index in range(width)).alias("centre")
+    centres = materialize(assigned.groupBy("cluster").agg(F.count("*").alias("size"), mean))
+    users = (
+        assigned.join(centres, "cluster")
+        .withColumn("gap", F.zip_with("profile", "centre", lambda own, centre: own - centre))
+        .select("user_id", "cluster", F.sqrt(dot("gap", "gap")).alias("distance"))
     )
-    if counted["users"]:
-        points = profiles.withColumn("features", array_to_vector("profile"))
-        solver = KMeans(k=count, maxIter=iterations, tol=1e-3, seed=seed, predictionCol="cluster")
-        assigned = materialize(solver.fit(points).transform(points).drop("features"))
-    else:
-        assigned = profiles.withColumn("cluster", F.lit(0))
-
-    mean = array_of(f"avg(profile[{index}])" for index in indices)
-    centres = materialize(assigned.groupBy("cluster").agg(F.count("*").alias("size"), mean.alias("centre")))
-    gap = F.zip_with("profile", "centre", lambda own, centre: own - centre)
-    distance = F.sqrt(dot(gap, gap))
-    return TasteGroups(
-        assigned.join(centres, "cluster").select("user_id", "cluster", distance.alias("distance")),
-        centres.withColumn("centre", F.map_from_arrays(names, "centre")),
+    by_genre = (
+        centres.select("cluster", "size", F.posexplode("centre").alias("index", "share"))
+        .join(genres, F.col("index") + 1 == F.col("number"))
+        .select("cluster", "size", "genre", "share")
     )
+    return TasteGroups(users, by_genre)
+
+
+def _assign(profiles: DataFrame, count: int, iterations: int, seed: int) -> DataFrame:
+    if profiles.isEmpty():
+        return profiles.withColumn("cluster", F.lit(0))
+    points = profiles.withColumn("features", array_to_vector("profile"))
+    solver = KMeans(k=count, maxIter=iterations, tol=1e-3, seed=seed, predictionCol="cluster")
+    return solver.fit(points).transform(points).drop("features")

@@ -1,10 +1,11 @@
-"""The strongest directions of the zero-filled rating matrix: a truncated singular value decomposition.
+"""The strongest directions of the zero-filled rating matrix: its leading singular vectors.
 
 Subspace iteration (Halko, Martinsson and Tropp, 2011) moves a whole block of vectors through the
-ratings at once and so needs a handful of passes, where a single-vector method needs about a hundred.
-The vectors stay in a table; only square matrices of the block's width are collected.
+ratings at once, and so needs far fewer passes than a method that moves one. The vectors stay in a
+table; only square matrices of the block's width are collected.
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tastemesh import defaults
 from tastemesh.functions.arrays import array_of
 from tastemesh.models.algebra import gram_matrix, times_matrix
-from tastemesh.operators.graph import rating_graph
+from tastemesh.operators.graph import MOST_PASSES, RatingGraph, rating_graph
 from tastemesh.operators.movie_pairs import movie_moments
 from tastemesh.sources.scratch import materialize, materialize_and_measure
 
@@ -33,59 +34,75 @@ class Components(NamedTuple):
     movies: DataFrame
 
 
+class _RitzStep(NamedTuple):
+    """The best directions within the span of a block of vectors, strongest first."""
+
+    # Squared singular values, 0 for noise, and how far each may be from a true one.
+    energies: np.ndarray
+    errors: np.ndarray
+    # The mix of vectors that gives each direction.
+    directions: np.ndarray
+    # The mix of vectors and images that gives the next block.
+    successors: np.ndarray
+
+
 def strongest_components(
     cells: DataFrame, count: int, tolerance: float, seed: int = defaults.SEED
 ) -> Components:
     """The ``count`` largest positive singular values, each to a relative ``tolerance``."""
-    width = count * _OVERSAMPLING
-    both = F.concat("vector", "image")
     with rating_graph(cells) as graph:
-        movies, overall = materialize_and_measure(movie_moments(graph.edges), energy=F.sum("squares"))
+        moments = movie_moments(graph.edges)
+        moments, overall = materialize_and_measure(moments, energy=F.sum("squares"))
+        # Much-rated movies dominate the strong directions, so the random start leans towards them.
         start = F.transform(
-            F.sequence(F.lit(1), F.lit(width)),
+            F.sequence(F.lit(1), F.lit(count * _OVERSAMPLING)),
             lambda index: F.xxhash64(F.lit(seed), "movie_id", index) / 2.0**63 * F.col("squares"),
         )
-        basis = movies.select("movie_id", start.alias("vector"))
-        while True:
-            users = graph.to_users(basis, _weighted_sum(width).alias("vector"))
-            images = graph.to_movies(users, _weighted_sum(width).alias("image"))
-            state = materialize(images.join(basis, "movie_id"))
-            energies, errors, directions, successors = _rotate(gram_matrix(state, both, 2 * width))
-            found = min(count, int(np.count_nonzero(energies)))
-            if np.all(errors[:found] <= 2 * tolerance * energies[:found]):
-                break
-            basis = materialize(state.select("movie_id", times_matrix(both, successors).alias("vector")))
-
-        axes = F.slice(times_matrix(F.col("vector"), directions), 1, found)
-        movies = materialize(state.select("movie_id", axes.alias("vector")))
-        users = materialize(graph.to_users(movies, _weighted_sum(found).alias("coordinates")))
-    values = [
-        (index + 1, float(np.sqrt(energy)), float(energy / overall["energy"]))
-        for index, energy in enumerate(energies[:found])
-    ]
-    schema = "component int, singular_value double, energy_share double"
-    return Components(
-        cells.sparkSession.createDataFrame(values, schema).coalesce(1),
-        users,
-        movies.withColumnRenamed("vector", "coordinates"),
+        block = moments.select("movie_id", start.alias("vector"))
+        energies, movies = _iterate(graph, block, count, tolerance)
+        users = graph.to_users(movies, _weighted_sum(len(energies)).alias("coordinates"))
+        users = materialize(users)
+    values = cells.sparkSession.createDataFrame(
+        [
+            (number, math.sqrt(energy), energy / overall["energy"])
+            for number, energy in enumerate(energies, 1)
+        ],
+        "component int, singular_value double, energy_share double",
     )
+    return Components(values, users, movies.withColumnRenamed("vector", "coordinates"))
+
+
+def _iterate(
+    graph: RatingGraph, block: DataFrame, count: int, tolerance: float
+) -> tuple[list[float], DataFrame]:
+    """Improve a block of movie vectors. Returns the leading energies and their directions."""
+    width, both = count * _OVERSAMPLING, F.concat("vector", "image")
+    for _ in range(MOST_PASSES):
+        users = graph.to_users(block, _weighted_sum(width).alias("vector"))
+        images = graph.to_movies(users, _weighted_sum(width).alias("image"))
+        state = materialize(images.join(block, "movie_id"))
+        step = _ritz_step(gram_matrix(state, both, 2 * width))
+        found = min(count, int(np.count_nonzero(step.energies)))
+        if np.all(step.errors[:found] <= 2 * tolerance * step.energies[:found]):
+            axes = F.slice(times_matrix(F.col("vector"), step.directions), 1, found)
+            directions = materialize(state.select("movie_id", axes.alias("vector")))
+            return step.energies[:found].tolist(), directions
+        successor = times_matrix(both, step.successors)
+        block = materialize(state.select("movie_id", successor.alias("vector")))
+    raise ArithmeticError(f"the tolerance was not met in {MOST_PASSES} passes")
 
 
 def _weighted_sum(width: int) -> Column:
     return array_of(f"sum(rating * vector[{index}])" for index in range(width))
 
 
-def _rotate(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """One Rayleigh-Ritz step, from the Gram matrix of the vectors followed by their images.
-
-    Returns the squared singular values, largest first and 0 for noise; their error bounds; the
-    mix of vectors that gives each direction; and the mix of both that gives the next vectors.
-    """
+def _ritz_step(gram: np.ndarray) -> _RitzStep:
+    """One Rayleigh-Ritz step, from the Gram matrix of the vectors followed by their images."""
     width = len(gram) // 2
     own, mixed, imaged = gram[:width, :width], gram[:width, width:], gram[width:, width:]
     lengths, axes = np.linalg.eigh(own)
-    real = lengths > _NOISE * lengths[-1]
-    whitening = axes * real / np.sqrt(np.where(real, lengths, 1))
+    independent = lengths > _NOISE * lengths[-1]
+    whitening = axes * independent / np.sqrt(np.where(independent, lengths, 1))
     energies, rotation = np.linalg.eigh(whitening.T @ mixed @ whitening)
     energies, directions = energies[::-1], whitening @ rotation[:, ::-1]
     real = energies > _NOISE * energies[0]
@@ -96,4 +113,4 @@ def _rotate(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     shift = max(energies[-1], 0) / 2
     scale = real / np.where(real, energies - shift, 1)
     successors = np.vstack([-shift * directions * scale, directions * scale])
-    return energies * real, np.sqrt(np.maximum(excess, 0)), directions, successors
+    return _RitzStep(energies * real, np.sqrt(np.maximum(excess, 0)), directions, successors)

@@ -1,8 +1,8 @@
 """A factor model with one version for every day of the rating feed.
 
 Each day, the users who rated, changed or withdrew something are fitted again to their current
-ratings. Each Sunday the movies are fitted again too. All tables only grow, and a row says from
-which ``day`` on it holds, so every version can still be loaded.
+ratings. Each Sunday after a change the movies are fitted again too. All tables only grow, and a row
+says from which ``day`` on it holds, so every version can still be loaded.
 
 Between Sundays the movies stand still and the days do not depend on each other. A backlog is
 therefore worked off a week at a time, with the same result as one run per day.
@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemesh.functions.dates import utc_date_of
-from tastemesh.models.factors import FactorModel, FactorSettings, Trainer, packed, predicted_rating
-from tastemesh.models.holdout import rmse
-from tastemesh.operators.feed import PRECEDENCE, latest_changes
-from tastemesh.operators.history import latest_ratings
+from tastemesh.functions.scores import rmse
+from tastemesh.models.factors import FactorModel, FactorSettings, packed, predicted_rating
+from tastemesh.models.training import Trainer
+from tastemesh.operators.feed import PRECEDENCE, as_statements, latest_changes
 from tastemesh.sources.outputs import Output, Table
 from tastemesh.sources.scratch import materialize, materialize_and_measure
 
@@ -32,7 +32,8 @@ STATEMENTS = Table(
 USERS = Table("users", "user_id bigint, day date, offset double, factors array<float>")
 MOVIES = Table("movies", "movie_id bigint, day date, offset double, factors array<float>")
 
-_SUNDAY = 6
+# One row with the model's mean and settings, and the last day that is published.
+_STATUS = "status"
 
 
 class DailyFactors:
@@ -43,35 +44,34 @@ class DailyFactors:
 
     def start(self, ratings: DataFrame, settings: FactorSettings) -> None:
         """Train the first version on the history's current ratings."""
-        origin = F.lit(ORIGIN)
-        history = latest_ratings(ratings).withColumns({"day": origin, "feed_id": F.lit(None).cast("bigint")})
         with self._output.publish() as version:
-            cells = version.write(STATEMENTS.name, history).select("user_id", "movie_id", "rating")
-            model = Trainer(cells, settings).train()
-            version.write(USERS.name, model.users.withColumn("day", origin))
-            version.write(MOVIES.name, model.movies.withColumn("day", origin))
-            version.write("settings", model.describe(self._output.spark).withColumn("day", origin))
+            history = version.write(STATEMENTS.name, _dated(as_statements(ratings), ORIGIN))
+            model = Trainer(history.select("user_id", "movie_id", "rating"), settings).train()
+            version.write(USERS.name, _dated(model.users, ORIGIN))
+            version.write(MOVIES.name, _dated(model.movies, ORIGIN))
+            version.write(_STATUS, _dated(model.describe(), ORIGIN))
 
     def catch_up(self, feed: DataFrame, before: date) -> None:
-        """Publish a version for each day of the feed after the last version and before ``before``."""
-        done = self._output.current("settings").first().day
-        day = utc_date_of("received_at").alias("day")
+        """Publish a version for each day of the feed between the last version and ``before``."""
+        done = self._output.current(_STATUS).first().day
+        received = utc_date_of("received_at").alias("day")
+        unseen = feed.where((received > done) & (received < before))
         changes, pending = materialize_and_measure(
-            latest_changes(feed.where((day > done) & (day < before)), day), days=F.collect_set("day")
+            latest_changes(unseen, received), days=F.collect_set("day")
         )
-        sundays = {day + timedelta(_SUNDAY - day.weekday()) for day in {done, *pending["days"]} - {ORIGIN}}
-        latest = max(pending["days"], default=done)
-        for last_day in sorted(min(sunday, latest) for sunday in sundays):
-            if last_day > done:
-                self._publish_days(changes.where(F.col("day").between(done + timedelta(1), last_day)), last_day)
-                done = last_day
+        for last_day in _commit_days(done, pending["days"]):
+            due = (F.col("day") > done) & (F.col("day") <= last_day)
+            self._publish_days(changes.where(due), last_day)
+            done = last_day
 
     def load(self, day: date = date.max) -> FactorModel:
         """The model as it stood at the end of a day, by default the latest."""
-        users = self._output.read(USERS).where(F.col("day") <= day)
-        movies = self._output.read(MOVIES).where(F.col("day") <= day)
-        description = self._output.current("settings").first()
-        return FactorModel.assemble(description, _newest(users, "user_id"), _newest(movies, "movie_id"))
+        by_then = F.col("day") <= day
+        return FactorModel.assemble(
+            self._output.current(_STATUS).first(),
+            _newest(self._output.read(USERS).where(by_then), "user_id"),
+            _newest(self._output.read(MOVIES).where(by_then), "movie_id"),
+        )
 
     def report(self) -> DataFrame:
         """Per day with changes: what came in, and how well the version before predicted it.
@@ -81,14 +81,8 @@ class DailyFactors:
         """
         first = self.load(ORIGIN)
         changes = first.predict(self._output.read(STATEMENTS).where(F.col("day") > ORIGIN))
-        for entity, table in (("user", USERS), ("movie", MOVIES)):
-            replaced = F.lead("day", default=None).over(Window.partitionBy(f"{entity}_id").orderBy("day"))
-            history = packed(self._output.read(table), entity).select(
-                F.col(f"{entity}_id").alias("id"), F.col("day").alias("since"), replaced.alias("until"), entity
-            )
-            held = (F.col("since") < F.col("day")) & (F.col("day") <= F.coalesce("until", "day"))
-            changes = changes.join(materialize(history), (F.col(f"{entity}_id") == F.col("id")) & held, "left")
-            changes = changes.drop("id", "since", "until")
+        changes = _join_day_before(changes, self._output.read(USERS), "user")
+        changes = _join_day_before(changes, self._output.read(MOVIES), "movie")
         return (
             changes.withColumn("stars", F.nullif("rating", F.lit(0.0)))
             .groupBy(F.col("day").alias("version_date"))
@@ -111,11 +105,28 @@ class DailyFactors:
             known = statements.join(active, "user_id").where(F.col("day") <= F.col("as_of"))
             users = model.fit_users(_standing(known, "as_of"), "as_of")
             users = version.write(USERS.name, users.withColumnRenamed("as_of", "day"))
-            if last_day.weekday() == _SUNDAY:
+
+            if last_day == _sunday_of(last_day):
                 everyone = _newest(self._output.read(USERS).unionByName(users), "user_id")
-                movies = replace(model, users=materialize(everyone)).fit_movies(_standing(statements))
-                version.write(MOVIES.name, movies.withColumn("day", F.lit(last_day)))
-            version.write("settings", model.describe(self._output.spark).withColumn("day", F.lit(last_day)))
+                model = replace(model, users=materialize(everyone))
+                movies = model.fit_movies(_standing(statements))
+                version.write(MOVIES.name, _dated(movies, last_day))
+            version.write(_STATUS, _dated(model.describe(), last_day))
+
+
+def _commit_days(done: date, pending: list[date]) -> list[date]:
+    """The Sundays that end a week with changes, and the last pending day."""
+    changed = {done, *pending} - {ORIGIN}
+    ends = {min(_sunday_of(day), max(changed)) for day in changed}
+    return sorted(day for day in ends if day > done)
+
+
+def _sunday_of(day: date) -> date:
+    return day + timedelta(days=7 - day.isoweekday())
+
+
+def _dated(rows: DataFrame, day: date) -> DataFrame:
+    return rows.withColumn("day", F.lit(day))
 
 
 def _standing(statements: DataFrame, *extra_keys: str) -> DataFrame:
@@ -128,3 +139,14 @@ def _standing(statements: DataFrame, *extra_keys: str) -> DataFrame:
 def _newest(side: DataFrame, key: str) -> DataFrame:
     newest = F.max_by(F.struct("offset", "factors"), "day")
     return side.groupBy(key).agg(newest.alias("newest")).select(key, "newest.*")
+
+
+def _join_day_before(changes: DataFrame, side: DataFrame, entity: str) -> DataFrame:
+    """Add the ``packed`` user or movie as it stood before each change's day."""
+    key, day = F.col(f"{entity}_id"), F.col("day")
+    replaced_on = F.lead(day).over(Window.partitionBy(key).orderBy(day))
+    periods = packed(side, entity).select(
+        key.alias("id"), day.alias("since"), replaced_on.alias("until"), entity
+    )
+    holds = (key == F.col("id")) & (F.col("since") < day) & (day <= F.coalesce("until", day))
+    return changes.join(materialize(periods), holds, "left").drop("id", "since", "until")

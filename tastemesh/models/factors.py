@@ -1,15 +1,15 @@
-"""Matrix factorisation: training, saving, predicting, folding in and recommending.
+"""A trained matrix factorisation: predicting, recommending, folding in, saving and loading.
 
 A rating is the overall mean, plus a user's and a movie's offset, plus the dot product of their
-factors. MLlib's alternating least squares learns the factors. An implicit model learns which cells
-exist rather than their stars, and has neither mean nor offsets.
+factors. An implicit model learns which cells exist rather than their stars, and its mean and
+offsets are 0.
 """
 
 from dataclasses import asdict, dataclass, fields, replace
+from typing import Self
 
 import numpy as np
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tastemesh import defaults
@@ -17,24 +17,15 @@ from tastemesh.functions.arrays import dot
 from tastemesh.functions.ratings import clip_to_scale
 from tastemesh.models.algebra import gram_matrix, highest_products, ridge_per_key
 from tastemesh.operators.neighbours import as_targets
-from tastemesh.operators.ordering import number_rows
-from tastemesh.operators.tiles import count_parts
 from tastemesh.sources.outputs import Output, Version
-from tastemesh.sources.scratch import materialize, materialize_and_measure, scratch_path
-
-# Ratings per block of users, and per block of movies, in MLlib's solver.
-BLOCK_ROWS = 2_000_000
-
-# A movie is a hit when it has more raters than this and more than this share of all ratings.
-HIT_RATERS = BLOCK_ROWS
-HIT_SHARE = 0.02
+from tastemesh.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class FactorSettings:
     """How a factor model is trained."""
 
-    num_factors: int = 10
+    num_factors: int = defaults.FACTORS
     # Penalty on a factor vector's squared length, per rating that it takes part in.
     penalty: float = 0.15
     # An offset is shrunk as if it had this many more ratings that need none.
@@ -57,34 +48,40 @@ class FactorModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the ``predicted`` rating. An unknown user or movie has no offset and no factors."""
-        joined = pairs.join(packed(self.users, "user"), "user_id", "left")
-        joined = joined.join(packed(self.movies, "movie"), "movie_id", "left")
-        return joined.select(*pairs.columns, predicted_rating(self.mean).alias("predicted"))
+        return (
+            pairs.join(packed(self.users, "user"), "user_id", "left")
+            .join(packed(self.movies, "movie"), "movie_id", "left")
+            .select(*pairs.columns, predicted_rating(self.mean).alias("predicted"))
+        )
 
     def recommend(self, candidates: DataFrame, seen: DataFrame, n: int) -> DataFrame:
-        """Rank each user's ``n`` candidates with the highest unclipped score that they have not seen."""
+        """Rank each user's ``n`` unseen candidates with the highest unclipped prediction."""
         users = self.users.select(
             F.col("user_id").alias("target_id"),
-            _vector(self.mean + F.col("offset"), F.lit(1.0)).alias("vector"),
+            _before_factors(self.mean + F.col("offset"), F.lit(1.0)).alias("vector"),
         )
         movies = self.movies.join(candidates, "movie_id", "left_semi").select(
-            "movie_id", _vector(F.lit(1.0), F.col("offset")).alias("vector")
+            "movie_id", _before_factors(F.lit(1.0), F.col("offset")).alias("vector")
         )
         lists = highest_products(users, movies, as_targets(seen), n)
         return lists.withColumnRenamed("target_id", "user_id")
 
     def similar_movies(self, candidates: DataFrame, n: int) -> DataFrame:
         """Rank, for each candidate, the ``n`` others whose factors have the highest cosine."""
-        length = F.sqrt(dot("factors", "factors"))
-        movies = (
+        unit = F.transform("factors", lambda factor: factor / F.col("length"))
+        movies = materialize(
             self.movies.join(candidates, "movie_id", "left_semi")
-            .withColumn("length", length)
+            .withColumn("length", F.sqrt(dot("factors", "factors")))
             .where(F.col("length") > 0)
-            .select("movie_id", F.transform("factors", lambda x: x / F.col("length")).alias("vector"))
+            .select("movie_id", F.col("movie_id").alias("target_id"), unit.alias("vector"))
+        )
+        nearest = highest_products(movies, movies, seen=movies.drop("vector"), n=n)
+        return nearest.select(
+            F.col("target_id").alias("movie_id"),
+            "rank",
+            F.col("movie_id").alias("other_id"),
+            F.col("score").alias("similarity"),
         )
-        targets = materialize(movies).withColumn("target_id", F.col("movie_id"))
-        nearest = highest_products(targets, targets, targets.drop("vector"), n)
-        return nearest.toDF("movie_id", "rank", "other_id", "similarity")
 
     def fit_users(self, ratings: DataFrame, *extra_keys: str) -> DataFrame:
         """The best offset and factors for each user of ``ratings``, with the movies held fixed."""
@@ -96,128 +93,71 @@ class FactorModel:
         """The best offset and factors for each movie of ``ratings``, with the users held fixed."""
         return self._fit(ratings, ["movie_id"], self.users, "user_id")
 
-    def fold_in(self, ratings: DataFrame) -> "FactorModel":
+    def fold_in(self, ratings: DataFrame) -> Self:
         """The same movies with the users of ``ratings`` in place of those it was trained on."""
         return replace(self, users=materialize(self.fit_users(ratings)))
 
-    def save(self, version: Version) -> "FactorModel":
+    def save(self, version: Version) -> Self:
         """Write the model into a version of an output, and return the saved copy."""
-        version.write("model_settings", self.describe(self.users.sparkSession))
-        users, movies = version.write("model_users", self.users), version.write("model_movies", self.movies)
-        return replace(self, users=users, movies=movies)
+        version.write("model_settings", self.describe())
+        return replace(
+            self,
+            users=version.write("model_users", self.users),
+            movies=version.write("model_movies", self.movies),
+        )
 
     @classmethod
-    def load(cls, output: Output) -> "FactorModel":
+    def load(cls, output: Output) -> Self:
         """The model that was last saved to an output."""
-        description = output.current("model_settings").first()
-        return cls.assemble(description, output.current("model_users"), output.current("model_movies"))
+        return cls.assemble(
+            output.current("model_settings").first(),
+            output.current("model_users"),
+            output.current("model_movies"),
+        )
 
-    def describe(self, spark: SparkSession) -> DataFrame:
+    def describe(self) -> DataFrame:
         """One row with the mean and the settings."""
         values = {"mean": self.mean, **asdict(self.settings)}
-        return spark.range(1, numPartitions=1).select(*(F.lit(v).alias(k) for k, v in values.items()))
+        one_row = self.users.sparkSession.range(1, numPartitions=1)
+        return one_row.select(*(F.lit(value).alias(name) for name, value in values.items()))
 
     @classmethod
-    def assemble(cls, description: Row, users: DataFrame, movies: DataFrame) -> "FactorModel":
+    def assemble(cls, description: Row, users: DataFrame, movies: DataFrame) -> Self:
         """Put a model together from the row that ``describe`` gives and its two tables."""
         settings = {field.name: description[field.name] for field in fields(FactorSettings)}
         return cls(FactorSettings(**settings), description["mean"], users, movies)
 
     def _fit(self, ratings: DataFrame, keys: list[str], fixed: DataFrame, on: str) -> DataFrame:
-        settings, size = self.settings, self.settings.num_factors
-        zeros = F.array_repeat(F.lit(0.0), size)
-        rows = ratings.join(fixed, on, "left").withColumn("factors", F.coalesce("factors", zeros))
-        penalties = [settings.penalty] * size
-        if settings.implicit:
-            # Empty cells pull every vector towards 0 alike, through the fixed side's Gram matrix.
-            weight = settings.confidence
-            rows = rows.withColumns({"x": F.col("factors"), "y": F.lit((1 + weight) / weight)})
-            shared = gram_matrix(fixed, F.col("factors"), size) / weight
-            fitted = ridge_per_key(rows, keys, [penalty / weight for penalty in penalties], shared)
-            return fitted.select(*keys, F.lit(0.0).alias("offset"), F.col("solution").alias("factors"))
-        surplus = F.col("rating") - self.mean - F.coalesce("offset", F.lit(0.0))
-        rows = rows.withColumns({"x": _vector(F.lit(1.0)), "y": surplus})
-        shared = np.diag([settings.damping] + [0.0] * size)
-        return ridge_per_key(rows, keys, [0.0, *penalties], shared).select(
-            *keys,
-            F.col("solution")[0].cast("double").alias("offset"),
-            F.slice("solution", 2, size).alias("factors"),
+        zeros = F.array_repeat(F.lit(0.0), self.settings.num_factors)
+        rows = ratings.join(fixed, on, "left").withColumns(
+            {"offset": F.coalesce("offset", F.lit(0.0)), "factors": F.coalesce("factors", zeros)}
         )
-
-
-class Trainer:
-    """Rating cells prepared once for training models of any size.
-
-    MLlib takes 32-bit ids, so users and movies are numbered densely. It also keeps all ratings of
-    a movie in one block. Hits therefore sit out its iterations: they are fitted afterwards from
-    sums, before and after the users are fitted once more to all their ratings.
-    """
-
-    def __init__(self, cells: DataFrame, settings: FactorSettings):
-        self._cells, self._settings = cells, settings
-        self._rows, mean = cells.agg(F.count("*"), F.avg("rating")).first()
-        self._mean = 0.0 if settings.implicit or mean is None else mean
-
-        surplus = F.col("rating") - self._mean
-        self._movies = self._offsets(cells, "movie", surplus)
-        rows = cells.join(self._movies, "movie_id")
-        self._users = self._offsets(rows, "user", surplus - F.col("movie_offset"))
-
-        self._is_hit = F.col("movie_ratings") > max(HIT_RATERS, HIT_SHARE * self._rows)
-        residual = surplus - F.col("movie_offset") - F.col("user_offset")
-        self._residuals = (
-            rows.where(~self._is_hit)
-            .join(self._users, "user_id")
-            .select("user", "movie", (F.lit(1.0) if settings.implicit else residual).alias("rating"))
-        )
-
-    def train(self, num_factors: int | None = None) -> FactorModel:
-        """Learn a model, by default with the number of factors in the settings."""
-        settings = replace(self._settings, num_factors=num_factors or self._settings.num_factors)
-        hits, others = self._movies.agg(F.count_if(self._is_hit), F.count_if(~self._is_hit)).first()
-        user_factors, movie_factors = self._factorise(settings) if others else (None, None)
-        model = FactorModel(
-            settings,
-            self._mean,
-            _with_factors(self._users, "user", user_factors, settings.num_factors),
-            _with_factors(self._movies, "movie", movie_factors, settings.num_factors),
+        if self.settings.implicit:
+            return self._fit_presence(rows, keys, fixed)
+        return self._fit_stars(rows, keys)
+
+    def _fit_stars(self, rows: DataFrame, keys: list[str]) -> DataFrame:
+        size = self.settings.num_factors
+        surplus = F.col("rating") - self.mean - F.col("offset")
+        fitted = ridge_per_key(
+            rows.withColumns({"x": _before_factors(F.lit(1.0)), "y": surplus}),
+            keys,
+            penalties=[0.0] + [self.settings.penalty] * size,
+            shared=np.diag([self.settings.damping] + [0.0] * size),
         )
-        return self._fit_hits(self._fit_hits(model).fold_in(self._cells)) if hits else model
-
-    def _fit_hits(self, model: FactorModel) -> FactorModel:
-        hits = self._movies.where(self._is_hit).select("movie_id")
-        fitted = model.fit_movies(self._cells.join(hits, "movie_id"))
-        others = model.movies.join(hits, "movie_id", "left_anti")
-        return replace(model, movies=materialize(others.unionByName(fitted)))
-
-    def _offsets(self, rows: DataFrame, entity: str, surplus: Column) -> DataFrame:
-        offset = F.sum(surplus) / (F.count("*") + self._settings.damping)
-        offsets = rows.groupBy(f"{entity}_id").agg(
-            F.count("*").alias(f"{entity}_ratings"),
-            (F.lit(0.0) if self._settings.implicit else offset).alias(f"{entity}_offset"),
-        )
-        numbered, _ = number_rows(offsets, [f"{entity}_id"], entity)
-        return numbered.withColumn(entity, F.col(entity).cast("int"))
-
-    def _factorise(self, settings: FactorSettings) -> tuple[DataFrame, DataFrame]:
-        spark = self._cells.sparkSession
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(scratch_path(spark))
-        blocks = count_parts(spark, self._rows, BLOCK_ROWS)
-        solver = ALS(
-            userCol="user",
-            itemCol="movie",
-            rank=settings.num_factors,
-            maxIter=settings.iterations,
-            regParam=settings.penalty,
-            implicitPrefs=settings.implicit,
-            alpha=settings.confidence,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            seed=settings.seed,
+        offset = F.col("solution")[0].cast("double").alias("offset")
+        return fitted.select(*keys, offset, F.slice("solution", 2, size).alias("factors"))
+
+    def _fit_presence(self, rows: DataFrame, keys: list[str], fixed: DataFrame) -> DataFrame:
+        size, weight = self.settings.num_factors, self.settings.confidence
+        fitted = ridge_per_key(
+            rows.withColumns({"x": F.col("factors"), "y": F.lit((1 + weight) / weight)}),
+            keys,
+            penalties=[self.settings.penalty / weight] * size,
+            # Empty cells pull every vector towards 0 alike, through the fixed side's Gram matrix.
+            shared=gram_matrix(fixed, F.col("factors"), size) / weight,
         )
-        solved = solver.fit(self._residuals)
-        return solved.userFactors, solved.itemFactors
+        return fitted.select(*keys, F.lit(0.0).alias("offset"), F.col("solution").alias("factors"))
 
 
 def packed(side: DataFrame, entity: str) -> DataFrame:
@@ -231,14 +171,5 @@ def predicted_rating(mean: float) -> Column:
     return clip_to_scale(mean + sum(F.coalesce(term, F.lit(0.0)) for term in terms))
 
 
-def _with_factors(numbered: DataFrame, entity: str, learned: DataFrame | None, size: int) -> DataFrame:
-    factors = F.array_repeat(F.lit(0).cast("float"), size)
-    if learned is not None:
-        numbered = numbered.join(learned.withColumnRenamed("id", entity), entity, "left")
-        factors = F.coalesce("features", factors)
-    offset = F.col(f"{entity}_offset").alias("offset")
-    return materialize(numbered.select(f"{entity}_id", offset, factors.alias("factors")))
-
-
-def _vector(*leading: Column) -> Column:
+def _before_factors(*leading: Column) -> Column:
     return F.concat(F.array(*leading), F.col("factors").cast("array<double>"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.ratings import in_scale
+from tastemesh.functions.scores import rmse
 from tastemesh.operators.ordering import number_rows
 from tastemesh.sources.scratch import materialize
 
@@ -19,9 +20,10 @@ def split_latest(ratings: DataFrame, min_movies: int) -> tuple[DataFrame, DataFr
         .groupBy("user_id", "movie_id")
         .agg(F.max("rating").alias("rating"), F.min("rated_epoch").alias("rated_epoch"))
     )
+    latest = F.max(F.struct("rated_epoch", "movie_id", "rating"))
     held_out = materialize(
         cells.groupBy("user_id")
-        .agg(F.max(F.struct("rated_epoch", "movie_id", "rating")).alias("latest"), F.count("*").alias("movies"))
+        .agg(latest.alias("latest"), F.count("*").alias("movies"))
         .where(F.col("movies") >= min_movies)
         .select("user_id", "latest.movie_id", "latest.rating")
     )
@@ -29,11 +31,6 @@ def split_latest(ratings: DataFrame, min_movies: int) -> tuple[DataFrame, DataFr
     return materialize(training), held_out
 
 
-def rmse(predicted: Column, actual: str = "rating") -> Column:
-    """Aggregate: the root mean squared error, null without rows."""
-    return F.sqrt(F.avg((predicted - F.col(actual)) ** 2))
-
-
 def error_summary(predictions: DataFrame, baseline: float, actual: str = "rating") -> DataFrame:
     """One row that sets the error of ``predicted`` against that of a constant."""
     return predictions.agg(
@@ -58,7 +55,7 @@ def hit_rates(lists: DataFrame, training: DataFrame, held_out: DataFrame, n: int
     """
     counts = training.groupBy("movie_id").count()
     places, _ = number_rows(counts, [F.desc("count"), "movie_id"], "place")
-    hidden = held_out.join(places, "movie_id").select("user_id", F.col("place").alias("hidden_place"))
+    hidden = held_out.join(places, "movie_id").selectExpr("user_id", "place AS hidden_place")
     popular_hits = (
         training.join(places, "movie_id")
         .join(hidden, "user_id")

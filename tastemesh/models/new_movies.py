@@ -15,7 +15,9 @@ _GENRE_FEATURES = 512
 _NUMERIC_FEATURES = ("score", "score_missing", "year", "year_missing")
 
 
-def labelled_catalog(cells: DataFrame, movies: DataFrame, min_raters: int, test_every: int) -> DataFrame:
+def labelled_catalog(
+    cells: DataFrame, movies: DataFrame, min_raters: int, test_every: int
+) -> DataFrame:
     """Each movie's features, its observed mean and its ``split``: new, train or test."""
     stats = cells.groupBy("movie_id").agg(
         F.count("*").alias("num_raters"), F.avg("rating").alias("avg_rating")

@@ -29,11 +29,12 @@ def adjusted_means(cells: DataFrame, penalty: float, tolerance: float) -> DataFr
             # This is the residual left by an error of the whole tolerance in every offset.
             (tolerance * (penalty + F.sum("slack"))).alias("allowed"),
         )
-        movies = solve_for_movies(graph, system, F.lit(1.0), 1 / damped_count)
+        movies = solve_for_movies(graph, system, weight=F.lit(1.0), user_scale=1 / damped_count)
         users = graph.to_users(
             movies.select("movie_id", "solution"),
             F.count("*").alias("num_ratings"),
             (F.sum(surplus - F.col("solution")) / damped_count).alias("solution"),
         )
-        offsets = as_entities(materialize(users), movies.select("movie_id", "num_ratings", "solution"))
+        users = materialize(users)
+    offsets = as_entities(users, movies.select("movie_id", "num_ratings", "solution"))
     return offsets.withColumn("adjusted_mean", mean + F.col("solution")).drop("solution")

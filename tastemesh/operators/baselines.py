@@ -8,7 +8,6 @@ could win for anybody and joins the visitors only to that.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh import defaults
 from tastemesh.functions.arrays import long_array
 from tastemesh.functions.ratings import known_rating
 from tastemesh.functions.scores import SCORE_STEPS
@@ -19,7 +18,7 @@ from tastemesh.operators.recommend import top_n_movies
 from tastemesh.sources.scratch import materialize, materialize_and_measure
 
 
-def value_neighbours(pool: DataFrame, visitors: DataFrame, k: int = defaults.NEIGHBOURS) -> DataFrame:
+def value_neighbours(pool: DataFrame, visitors: DataFrame, k: int) -> DataFrame:
     """Each visitor's ``k`` nearest users by the mean cosine between single rating values.
 
     The cosine of two numbers is the product of their signs. So the mean over all pairs of rows is
@@ -44,21 +43,22 @@ def value_neighbours(pool: DataFrame, visitors: DataFrame, k: int = defaults.NEI
         .withColumn("merit", F.col("sign") * F.col("kind.direction"))
     )
     users = top_k(users, ["kind", "merit"], ["other_id"], k + 1).drop("rank")
+    # Merits this close can still tie once they are scaled by a visitor's own sign and rounded.
     tie_width = 2 / SCORE_STEPS / (seen["weakest"] or 1)
     shortlist = _may_place(users, "kind", F.col("merit"), F.col("merit") + tie_width, k + 1)
+    # Adding zero turns -0.0 into 0.0.
     similarity = (F.col("own_sign") * F.col("sign") + 0.0).alias("similarity")
     pairs = targets.join(shortlist, "kind").select("target_id", "other_id", similarity, "num_rows")
     return top_k_neighbours(exclude_self(pairs), k)
 
 
-def lowest_id_lists(
-    pool: DataFrame, visitors: DataFrame, k: int = defaults.NEIGHBOURS, n: int = defaults.LIST_LENGTH
-) -> DataFrame:
+def lowest_id_lists(pool: DataFrame, visitors: DataFrame, k: int, n: int) -> DataFrame:
     """For each visitor, the ``n`` best movies of the ``k`` lowest user ids other than their own."""
     lowest = [row.user_id for row in distinct_users(pool).orderBy("user_id").take(k + 1)]
     ids = long_array(lowest)
     # Of the k + 1 lowest ids a visitor leaves out their own, or else the last.
-    left_out = F.coalesce(F.nullif(F.array_position(ids, F.col("target_id")), F.lit(0)), F.lit(k + 1))
+    own_place = F.array_position(ids, F.col("target_id"))
+    left_out = F.when(own_place > 0, own_place).otherwise(k + 1)
     targets, fills = materialize_and_measure(
         _visitor_fills(pool, visitors).select("target_id", "fill", left_out.alias("left_out")),
         lowest=F.min("fill"),
@@ -71,6 +71,7 @@ def lowest_id_lists(
         .groupBy("left_out", "movie_id")
         .agg(*_row_totals())
     )
+    # Movies with equal totals tie for every visitor, so only their lowest ids can place.
     alike = ["left_out", "total", "num_missing", "num_rows"]
     movies = top_k(movies, alike, ["movie_id"], n).drop("rank")
     worst = _filled_mean("total", F.lit(fills["lowest"] or 0.0))
@@ -105,5 +106,6 @@ def _visitor_fills(pool: DataFrame, visitors: DataFrame) -> DataFrame:
 def _may_place(rows: DataFrame, group: str, worst: Column, best: Column, places: int) -> DataFrame:
     """Keep the rows whose best case reaches the worst case of their group's last sure place."""
     rows = materialize(rows)
-    bars = top_k(rows, [group], [worst.desc()], places).groupBy(group).agg(F.min(worst).alias("bar"))
+    leaders = top_k(rows, [group], [worst.desc()], places)
+    bars = leaders.groupBy(group).agg(F.min(worst).alias("bar"))
     return materialize(rows.join(bars, group).where(best >= F.col("bar")).drop("bar"))

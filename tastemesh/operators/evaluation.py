@@ -1,12 +1,13 @@
 """Offline measures of the neighbourhood recommenders."""
 
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.draws import wins_with_chance
-from tastemesh.functions.scores import comparable
+from tastemesh.functions.scores import comparable, rmse
 from tastemesh.operators.neighbours import UserIndex, neighbour_ratings
 from tastemesh.operators.ordering import top_k
 from tastemesh.operators.recommend import exclude_seen, neighbour_movie_scores
@@ -63,12 +64,12 @@ def holdout_summary(outcomes: DataFrame) -> DataFrame:
         F.count("*").alias("num_visitors"),
         F.avg(F.col("hit").cast("int")).alias("hit_rate"),
         F.avg(F.isnotnull("predicted").cast("int")).alias("share_predicted"),
-        F.sqrt(F.avg((F.col("predicted") - F.col("rating")) ** 2)).alias("rmse"),
+        rmse(F.col("predicted")).alias("rmse"),
     )
 
 
 def neighbour_agreement(everyone: DataFrame, cosine: DataFrame, pearson: DataFrame) -> DataFrame:
-    """Per ``target_id``: the sizes of two neighbour sets, of their overlap, and their Jaccard index."""
+    """Per ``target_id``: the sizes of both neighbour sets and of their overlap, and its share."""
     key = ["target_id", "other_id"]
     either = cosine.select(*key, F.lit(True).alias("cosine")).join(
         pearson.select(*key, F.lit(True).alias("pearson")), key, "full"
@@ -87,24 +88,30 @@ def neighbour_agreement(everyone: DataFrame, cosine: DataFrame, pearson: DataFra
 
 
 def compare_pool_sizes(
-    pool: DataFrame, targets: DataFrame, everyone: DataFrame, percents: tuple[int, ...], k: int, seed: int
+    pool: DataFrame,
+    targets: DataFrame,
+    everyone: DataFrame,
+    percents: tuple[int, ...],
+    k: int,
+    seed: int,
 ) -> DataFrame:
     """Describe each target's neighbours within samples of the pool, and within all of it.
 
     The samples are nested. So each user is searched once, in the ring of the smallest sample that
     holds them, and a sample's neighbours are the best of its rings.
     """
-    percents = sorted({*percents, 100})
+    edges = sorted({*percents, 100})
     rings = []
-    for inner, outer in zip([0, *percents], percents):
+    for inner, outer in pairwise([0, *edges]):
         inside, within = (wins_with_chance(edge / 100, seed, "user_id") for edge in (inner, outer))
         found = UserIndex(pool.where(within & ~inside)).nearest(targets, k)
         rings.append(found.drop("rank").withColumn("ring", F.lit(outer)))
-    each_pool = F.explode(F.lit(percents)).alias("pool_percent")
+    each_pool = F.explode(F.lit(edges)).alias("pool_percent")
     offered = reduce(DataFrame.unionByName, rings).select("*", each_pool)
+    offered = offered.where(F.col("ring") <= F.col("pool_percent"))
     key = ["target_id", "pool_percent"]
     order = [comparable("similarity").desc(), "other_id"]
-    chosen = materialize(top_k(offered.where(F.col("ring") <= F.col("pool_percent")), key, order, k))
+    chosen = materialize(top_k(offered, key, order, k))
 
     in_full = chosen.where(F.col("pool_percent") == 100).select(
         "target_id", "other_id", F.lit(True).alias("in_full")

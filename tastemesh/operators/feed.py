@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.dates import SECONDS_PER_DAY, seconds_after, utc_date_of
 from tastemesh.functions.ratings import HIGHEST_RATING, in_scale, is_half_star
+from tastemesh.operators.history import latest_ratings
 from tastemesh.sources.scratch import materialize
 
 # The order in which statements about one user and movie overrule each other. The history has no
@@ -48,8 +49,18 @@ def unusable_messages(feed: DataFrame) -> DataFrame:
 
 def latest_changes(feed: DataFrame, *extra_keys: Column | str) -> DataFrame:
     """Each user's last word on each movie, withdrawals included. Works on a stream too."""
-    grouped = feed.where(is_change()).groupBy("user_id", "movie_id", *extra_keys)
-    return grouped.agg(F.max(F.struct(*PRECEDENCE)).alias("last")).select("*", "last.*").drop("last")
+    return (
+        feed.where(is_change())
+        .groupBy("user_id", "movie_id", *extra_keys)
+        .agg(F.max(F.struct(*PRECEDENCE)).alias("last"))
+        .select("*", "last.*")
+        .drop("last")
+    )
+
+
+def as_statements(ratings: DataFrame) -> DataFrame:
+    """The history's latest ratings, with the columns of ``latest_changes``."""
+    return latest_ratings(ratings).withColumn("feed_id", F.lit(None).cast("bigint"))
 
 
 def overruling_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -66,7 +77,7 @@ def overruling_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
 def classify_messages(
     feed: DataFrame, movies: DataFrame, late_after: int = SECONDS_PER_DAY
 ) -> DataFrame:
-    """Give each message a ``status``, and mark it ``late`` if it took over ``late_after`` seconds."""
+    """Give each message a ``status``, and mark those that took over ``late_after`` seconds."""
     withdrawn = F.col("rating") == 0
     status = (
         F.when(~is_complete(), "incomplete")
@@ -91,11 +102,12 @@ def classify_messages(
 
 def windowed_stats(ratings: DataFrame, window_hours: int, step_hours: int) -> DataFrame:
     """Count and mean per movie and sliding window of rating time. Works on a stream too."""
-    window = F.window(F.timestamp_seconds("rated_epoch"), f"{window_hours} hours", f"{step_hours} hours")
+    rated_at = F.timestamp_seconds("rated_epoch")
+    window = F.window(rated_at, f"{window_hours} hours", f"{step_hours} hours")
     return (
         ratings.groupBy(window, "movie_id")
         .agg(F.count("*").alias("num_ratings"), F.avg("rating").alias("avg_rating"))
-        .select(F.col("window.start").alias("window_start"), "movie_id", "num_ratings", "avg_rating")
+        .selectExpr("window.start AS window_start", "movie_id", "num_ratings", "avg_rating")
     )
 
 

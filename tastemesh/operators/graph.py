@@ -1,8 +1,9 @@
 """Iterative computations on the graph of users and the movies they rated.
 
-The ratings are partitioned by user once and kept. All state lies on the movie side, and a pass
-sends it to the users and back. While the state is small Spark broadcasts it, and only partial sums
-per movie are shuffled. Each pass ends in a written table, so a lost executor costs one pass.
+The ratings are partitioned by user once and kept; a user has one edge per movie at most. All state
+lies on the movie side, and a pass sends it to the users and back. While the state is small Spark
+broadcasts it, and only partial sums per movie are shuffled. Each pass ends in a written table, so
+a lost executor never costs the passes before.
 """
 
 from collections.abc import Iterator
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 from tastemesh.operators.ordering import top_k
 from tastemesh.sources.scratch import materialize, materialize_and_measure
 
+# A numerical method that has not converged after this many passes fails instead of running on.
+MOST_PASSES = 500
+
 
 @dataclass(frozen=True)
 class RatingGraph:
@@ -43,6 +47,16 @@ def rating_graph(cells: DataFrame) -> Iterator[RatingGraph]:
         edges.unpersist()
 
 
+def as_entities(users: DataFrame, movies: DataFrame) -> DataFrame:
+    """Stack a table of users on one of movies, told apart by ``entity`` and ``entity_id``."""
+
+    def labelled(rows: DataFrame, entity: str) -> DataFrame:
+        renamed = rows.withColumnRenamed(f"{entity}_id", "entity_id")
+        return renamed.select(F.lit(entity).alias("entity"), "*")
+
+    return labelled(users, "user").unionByName(labelled(movies, "movie"))
+
+
 def peel_to_core(cells: DataFrame, min_links: int) -> DataFrame:
     """Remove users and movies with too few links, step by step, until all that remain have enough.
 
@@ -51,53 +65,29 @@ def peel_to_core(cells: DataFrame, min_links: int) -> DataFrame:
     describe the state, and one pass decides two steps.
     """
     removed = F.col("removed_round")
-
-    def left_after(step: int) -> Column:
-        return removed.isNull() | (removed > step)
-
     with rating_graph(cells) as graph:
-        links = F.count("*")
-        movies = materialize(
-            graph.edges.groupBy("movie_id").agg(F.when(links < min_links, 1).alias("removed_round"))
-        )
+        at_once = F.when(F.count("*") < min_links, 1).alias("removed_round")
+        movies = materialize(graph.edges.groupBy("movie_id").agg(at_once))
         for step in count(1, 2):
-            users = graph.to_users(
-                movies,
-                (F.count_if(left_after(step - 1)) >= min_links).alias("stays_once"),
-                (F.count_if(left_after(step)) >= min_links).alias("stays_twice"),
-            )
-            counted = graph.to_movies(
-                users,
-                F.count_if("stays_once").alias("links"),
-                F.count_if("stays_twice").alias("core_links"),
-            )
-            fate = F.when(F.col("links") < min_links, step + 1)
-            fate = fate.when(F.col("core_links") < min_links, step + 2)
             movies, latest = materialize_and_measure(
-                counted.join(movies.select("movie_id", removed), "movie_id").select(
-                    "movie_id", F.coalesce(removed, fate).alias("removed_round"), "core_links"
-                ),
+                _peel_twice(graph, movies.drop("core_links"), step, min_links),
                 removals=F.count_if(removed > step),
             )
             if not latest["removals"]:
                 break
-
-        # A user goes one step after the movie that was their last sufficient link.
-        fates = graph.edges.join(movies.select("movie_id", removed), "movie_id")
-        lasting = top_k(fates, ["user_id"], [removed.desc_nulls_first()], min_links)
-        fate = F.when(links < min_links, 1).otherwise(F.min(removed) + 1)
-        users = lasting.groupBy("user_id").agg(fate.alias("removed_round"))
-        users = users.join(graph.to_users(movies, F.count_if(removed.isNull()).alias("core_links")), "user_id")
-        core_links = F.when(removed.isNull(), F.col("core_links")).otherwise(0)
-        return as_entities(materialize(users), movies).withColumn("core_links", core_links)
+        users = materialize(_user_fates(graph, movies.drop("core_links"), min_links))
+    core_links = F.when(removed.isNull(), F.col("core_links")).otherwise(0)
+    return as_entities(users, movies).withColumn("core_links", core_links)
 
 
 def walk_shares(cells: DataFrame, jump_chance: float, tolerance: float) -> DataFrame:
     """The long-run share of a walk between movies and raters that is spent at each movie.
 
-    The walker follows ratings in proportion to their stars, or jumps to any movie. Each share is
-    within a relative ``tolerance`` of the true one.
+    The walker follows ratings in proportion to their stars, or jumps to any movie. The visits per
+    star of a movie solve a symmetric system, and each share is within a relative ``tolerance``.
     """
+    if not 0 < jump_chance <= 1:
+        raise ValueError(f"the chance of a jump lies above 0 and up to 1, got {jump_chance}")
     with rating_graph(cells) as graph:
         system = graph.edges.groupBy("movie_id").agg(
             F.count("*").alias("num_raters"),
@@ -105,26 +95,28 @@ def walk_shares(cells: DataFrame, jump_chance: float, tolerance: float) -> DataF
             F.lit(1.0).alias("wanted"),
             F.lit(tolerance / 2).alias("allowed"),
         )
-        solved = solve_for_movies(graph, system, F.col("rating"), (1 - jump_chance) / F.sum("rating"))
+        onward = (1 - jump_chance) / F.sum("rating")
+        solved = solve_for_movies(graph, system, weight=F.col("rating"), user_scale=onward)
     visits = F.col("solution") * F.col("diagonal")
     share = visits / solved.agg(F.sum(visits)).scalar()
     return solved.select("movie_id", share.alias("visit_share"), "num_raters")
 
 
-def solve_for_movies(graph: RatingGraph, system: DataFrame, weight: Column, user_scale: Column) -> DataFrame:
+def solve_for_movies(
+    graph: RatingGraph, system: DataFrame, weight: Column, user_scale: Column
+) -> DataFrame:
     """Solve ``diagonal * x - A' S A x = wanted`` for one ``solution`` per movie.
 
     ``A`` holds each edge's ``weight``, and ``S`` the aggregate ``user_scale`` of each user. The
     matrix must be positive definite. Conjugate gradients, scaled by the diagonal, take one pass
     per step and stop once no movie's residual exceeds what ``system`` has ``allowed``.
     """
-    solution, residual, direction, image, diagonal = map(
-        F.col, ("solution", "residual", "direction", "image", "diagonal")
-    )
+    solution, residual, direction = F.col("solution"), F.col("residual"), F.col("direction")
+    image, diagonal, wanted = F.col("image"), F.col("diagonal"), F.col("wanted")
     state = materialize(system).withColumns(
-        {"solution": F.lit(0.0), "residual": F.col("wanted"), "direction": F.col("wanted") / diagonal}
+        {"solution": F.lit(0.0), "residual": wanted, "direction": wanted / diagonal}
     )
-    while True:
+    for _ in range(MOST_PASSES):
         users = graph.to_users(state, (F.sum(weight * direction) * user_scale).alias("sent"))
         returned = graph.to_movies(users, F.sum(weight * F.col("sent")).alias("returned"))
         stepped = returned.join(state, "movie_id")
@@ -139,63 +131,47 @@ def solve_for_movies(graph: RatingGraph, system: DataFrame, weight: Column, user
         if not sums["unsettled"]:
             return state.select(*system.columns, "solution")
         step = sums["residuals"] / sums["curvature"]
-        kept = 1 - step * (2 * sums["mixed"] - step * sums["images"]) / sums["residuals"]
+        next_residuals = sums["residuals"] - 2 * step * sums["mixed"] + step**2 * sums["images"]
+        momentum = next_residuals / sums["residuals"]
         state = state.withColumns(
             {
                 "solution": solution + step * direction,
                 "residual": residual - step * image,
-                "direction": (residual - step * image) / diagonal + kept * direction,
+                "direction": (residual - step * image) / diagonal + momentum * direction,
             }
         )
+    raise ArithmeticError(f"the tolerance was not met in {MOST_PASSES} passes")
 
 
-def connected_groups(movies: DataFrame, links: DataFrame) -> DataFrame:
-    """Give each movie the lowest id that chains of links tie it to, as ``group_id``.
+def _peel_twice(graph: RatingGraph, movies: DataFrame, step: int, min_links: int) -> DataFrame:
+    """Carry the movies' fates, known up to ``step``, two steps further."""
+    removed = F.col("removed_round")
 
-    Alternating large-star and small-star steps (Kiveris et al., 2014) shrink every chain to a star
-    in a logarithmic number of passes. The number of links never grows.
-    """
-    pairs = links.select(
-        F.greatest("movie_id", "other_id").alias("high"), F.least("movie_id", "other_id").alias("low")
+    def keeps_enough(after: int) -> Column:
+        return F.count_if(removed.isNull() | (removed > after)) >= min_links
+
+    users = graph.to_users(
+        movies, keeps_enough(step - 1).alias("stays_once"), keeps_enough(step).alias("stays_twice")
     )
-    while not _are_stars(pairs):
-        both_ways = pairs.toDF("node", "next").union(pairs.select("low", "high"))
-        lowest = both_ways.groupBy("node").agg(F.least(F.min("next"), "node").alias("low"))
-        upward = both_ways.where(F.col("next") > F.col("node")).join(materialize(lowest), "node")
-        pairs = materialize(upward.select(F.col("next").alias("high"), "low").distinct())
-
-        lowest = materialize(pairs.groupBy("high").agg(F.min("low").alias("lowest")))
-        downward = pairs.join(lowest, "high").where(F.col("low") != F.col("lowest"))
-        pairs = materialize(lowest.union(downward.select("low", "lowest")).toDF("high", "low").distinct())
-    groups = movies.join(pairs.withColumnRenamed("high", "movie_id"), "movie_id", "left")
-    return groups.select("movie_id", F.coalesce("low", "movie_id").alias("group_id"))
-
-
-def describe_groups(movies: DataFrame, links: DataFrame) -> DataFrame:
-    """``connected_groups`` with the size of each group and each movie's own number of links."""
-    links = materialize(links)
-    groups = connected_groups(movies, links)
-    sizes = materialize(groups.groupBy("group_id").agg(F.count("*").alias("group_size")))
-    ends = links.select(F.explode(F.array("movie_id", "other_id")).alias("movie_id"))
-    return (
-        groups.join(sizes, "group_id")
-        .join(ends.groupBy("movie_id").agg(F.count("*").alias("num_links")), "movie_id", "left")
-        .fillna({"num_links": 0})
-        .select("movie_id", "group_id", "group_size", "num_links")
+    counted = graph.to_movies(
+        users,
+        F.count_if("stays_once").alias("links"),
+        F.count_if("stays_twice").alias("core_links"),
     )
-
-
-def as_entities(users: DataFrame, movies: DataFrame) -> DataFrame:
-    """Stack a table of users on one of movies, told apart by ``entity`` and ``entity_id``."""
-    users, movies = (
-        rows.withColumnRenamed(f"{entity}_id", "entity_id").select(F.lit(entity).alias("entity"), "*")
-        for entity, rows in (("user", users), ("movie", movies))
+    fate = (
+        F.when(removed.isNotNull(), removed)
+        .when(F.col("links") < min_links, step + 1)
+        .when(F.col("core_links") < min_links, step + 2)
     )
-    return users.unionByName(movies)
+    fates = counted.join(movies, "movie_id")
+    return fates.select("movie_id", fate.alias("removed_round"), "core_links")
 
 
-def _are_stars(pairs: DataFrame) -> bool:
-    """Whether every movie that links to a lower one has no other link."""
-    ends = pairs.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    tangled = (F.max("is_high") == 1) & (F.count("*") > 1)
-    return ends.groupBy("node").agg(tangled.alias("tangled")).where("tangled").isEmpty()
+def _user_fates(graph: RatingGraph, movies: DataFrame, min_links: int) -> DataFrame:
+    """A user goes one step after the first of their ``min_links`` longest lasting movies."""
+    removed = F.col("removed_round")
+    links = graph.edges.join(movies, "movie_id")
+    lasting = top_k(links, ["user_id"], [removed.desc_nulls_first()], min_links)
+    fate = F.when(F.count("*") < min_links, 1).otherwise(F.min(removed) + 1)
+    in_core = graph.to_users(movies, F.count_if(removed.isNull()).alias("core_links"))
+    return lasting.groupBy("user_id").agg(fate.alias("removed_round")).join(in_core, "user_id")

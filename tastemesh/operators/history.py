@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh import defaults
 from tastemesh.functions.ratings import in_scale, is_half_star, known_rating
 from tastemesh.sources.scratch import materialize
 
@@ -38,7 +37,7 @@ def ratings_of_users(ratings: DataFrame, users: DataFrame) -> DataFrame:
     return ratings.join(users, "user_id", "left_semi")
 
 
-def of_established_users(cells: DataFrame, min_movies: int = defaults.ESTABLISHED_MOVIES) -> DataFrame:
+def of_established_users(cells: DataFrame, min_movies: int) -> DataFrame:
     """The rows of users with enough movies, from a table with one row per user and movie."""
     users = cells.groupBy("user_id").count().where(F.col("count") >= min_movies)
     return ratings_of_users(cells, materialize(users.select("user_id")))

@@ -65,6 +65,6 @@ def sparse_vectors(ratings: DataFrame) -> DataFrame:
 
 
 def as_ml_vectors(vectors: DataFrame) -> DataFrame:
-    """Turn ``sparse_vectors`` into a ``features`` column for MLlib, which has no built-in for it."""
+    """Turn ``sparse_vectors`` into MLlib ``features``. No built-in makes sparse ones."""
     pack = F.udf(SparseVector, VectorUDT(), useArrow=False)
     return vectors.select("user_id", pack("vector_size", "positions", "stars").alias("features"))

@@ -97,8 +97,8 @@ def screened_movie_pairs(
         .withColumnRenamed("bucket", "user_id")
     )
     close = similar_movie_pairs(sketch, movies, at_least - _SCREEN_MARGIN)
-    shortlist = close.select(F.explode(F.array("movie_id", "other_id")).alias("movie_id")).distinct()
-    return similar_movie_pairs(ratings, movies.join(shortlist, "movie_id"), at_least)
+    shortlist = close.select(F.explode(F.array("movie_id", "other_id")).alias("movie_id"))
+    return similar_movie_pairs(ratings, movies.join(shortlist.distinct(), "movie_id"), at_least)
 
 
 def similarities_of(ratings: DataFrame, movie_id: int | None = None) -> DataFrame:
@@ -169,7 +169,8 @@ def scored_pairs(ratings: DataFrame, movies: DataFrame, selection: Selection) ->
     """
     movies, num_movies = number_rows(movies, ["movie_id"], "number")
     movies = movies.withColumn("number", F.col("number") - 1)
-    blocks = max(math.ceil(num_movies / TILE_SIDE), _FEWEST_BLOCKS if num_movies > _FEW_MOVIES else 1)
+    fewest_blocks = _FEWEST_BLOCKS if num_movies > _FEW_MOVIES else 1
+    blocks = max(math.ceil(num_movies / TILE_SIDE), fewest_blocks)
     side = max(math.ceil(num_movies / blocks), 1)
     num_tiles = math.comb(blocks + 1, 2)
 
@@ -197,7 +198,11 @@ def _shard_loads(rows: DataFrame, num_tiles: int) -> DataFrame:
     )
 
 
-def _partial_sums(rows: DataFrame, loads: DataFrame, shards: int, blocks: int, side: int) -> DataFrame:
+def _partial_sums(
+    rows: DataFrame, loads: DataFrame, shards: int, blocks: int, side: int
+) -> DataFrame:
+    """Sum each shard per tile, and merge until a tile has few enough partial sums."""
+
     def sum_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return kernel.sum_shard(batches, blocks, side)
 
@@ -206,7 +211,8 @@ def _partial_sums(rows: DataFrame, loads: DataFrame, shards: int, blocks: int, s
     ) -> Iterator[pa.RecordBatch]:
         return kernel.merge_partials(batches, key[0].as_py(), key[1].as_py(), side)
 
-    copies = expand_range(rows.join(loads.drop("users"), "shard"), F.lit(0), F.col("parts") - 1, "part")
+    rows = rows.join(loads.select("shard", "parts"), "shard")
+    copies = expand_range(rows, F.lit(0), F.col("parts") - 1, "part")
     # With an odd number of tasks, the parts of one shard fall into different ones.
     tasks = by_tile(copies, F.col("part") * shards + F.col("shard"), 2 * shards + 1)
     partials = tasks.applyInArrow(sum_shard, kernel.PARTIAL)

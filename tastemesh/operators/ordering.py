@@ -36,10 +36,10 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFra
 def number_rows(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
     """Number a whole table from 1. Returns it as a stored table, and how many rows it has."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    stored, seen = materialize_and_measure(
-        in_order.withColumn(name, F.monotonically_increasing_id()), rows=F.count("*"), last=F.max(name)
-    )
+    indexed = in_order.withColumn(name, F.monotonically_increasing_id())
+    stored, seen = materialize_and_measure(indexed, rows=F.count("*"), last=F.max(name))
     if not seen["rows"] or seen["last"] < seen["rows"]:
+        # The ids of a single slice have no gaps.
         return stored.withColumn(name, F.col(name) + 1), seen["rows"]
     slice_number = F.shiftright(name, _INDEX_BITS)
     sizes = dict(stored.groupBy(slice_number).count().collect())
@@ -120,7 +120,8 @@ def _slices_with_carry(
     )
     if not seen["last_slice"]:
         return sliced.withColumn("_carried", F.lit(None))
-    earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    by_slice = Window.partitionBy("_group").orderBy("_slice")
+    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy("_group", "_slice")
         .agg(summary.alias("_carried"))

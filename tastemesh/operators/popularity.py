@@ -82,11 +82,12 @@ def monthly_history(ratings: DataFrame, min_ratings: int = defaults.MIN_RATINGS)
     """Each movie's count and mean at the end of every month in which it was rated."""
     month = F.trunc(utc_date(F.col("rated_epoch")), "month").alias("month_start")
     so_far = Window.partitionBy("movie_id").orderBy("month_start")
+    running = {name: F.sum(name).over(so_far) for name in ("num_ratings", "num_known", "total")}
     return (
         ratings.groupBy("movie_id", month)
         .agg(*rating_totals())
         .withColumn("added", F.col("num_ratings"))
-        .withColumns({name: F.sum(name).over(so_far) for name in ("num_ratings", "num_known", "total")})
+        .withColumns(running)
         .select(
             "movie_id",
             "month_start",
@@ -124,8 +125,7 @@ def crossed_threshold(min_ratings: int) -> Column:
 
 def hit_movies(ratings: DataFrame, min_share: float) -> DataFrame:
     """The movies that hold at least ``min_share`` of all rating rows."""
-    counts, overall = materialize_and_measure(
-        ratings.groupBy("movie_id").agg(F.count("*").alias("num_ratings")), rows=F.sum("num_ratings")
-    )
+    counts = ratings.groupBy("movie_id").agg(F.count("*").alias("num_ratings"))
+    counts, overall = materialize_and_measure(counts, rows=F.sum("num_ratings"))
     counts = counts.withColumn("total_rows", F.lit(overall["rows"]).cast("bigint"))
     return counts.where(F.col("num_ratings") / F.col("total_rows") >= min_share)

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemesh import defaults
 from tastemesh.functions.dates import utc_date
 from tastemesh.functions.ratings import in_scale, spread
 from tastemesh.functions.text import lower_case, named_genres, release_year
@@ -18,7 +17,7 @@ _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 10_000
 
 
-def rating_habits(ratings: DataFrame, established_from: int = defaults.ESTABLISHED_MOVIES) -> DataFrame:
+def rating_habits(ratings: DataFrame, established_from: int) -> DataFrame:
     """Per user: all rows and their time span, and count, mean and spread of the matrix cells."""
     cells = ratings.groupBy("user_id", "movie_id").agg(
         F.count("*").alias("rows"),

@@ -37,7 +37,7 @@ def recommend(
 
 
 def neighbour_movie_scores(pool: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Per target and movie: the plain mean rating of the neighbours who rated it, and their number."""
+    """Per target and movie: the plain mean of the neighbours who rated it, and their number."""
     return (
         neighbour_ratings(pool, neighbours.select("target_id", "other_id"))
         .groupBy("target_id", "movie_id")
@@ -50,7 +50,9 @@ def exclude_seen(scores: DataFrame, seen: DataFrame) -> DataFrame:
     return scores.join(seen.select("target_id", "movie_id"), ["target_id", "movie_id"], "left_anti")
 
 
-def new_candidates(scores: DataFrame, seen: DataFrame, movies: DataFrame, min_support: int) -> DataFrame:
+def new_candidates(
+    scores: DataFrame, seen: DataFrame, movies: DataFrame, min_support: int = 1
+) -> DataFrame:
     """Keep catalog movies that are new to the target and have enough neighbours behind them."""
     supported = scores.where(F.col("support") >= min_support)
     return exclude_seen(supported, seen).join(movies.select("movie_id"), "movie_id", "left_semi")
@@ -80,7 +82,7 @@ def top_n_per_genre(scores: DataFrame, movies: DataFrame, n: int) -> DataFrame:
 
 
 def item_based_scores(targets: DataFrame, correlated: DataFrame) -> DataFrame:
-    """Score movies by the sum of stars times correlation over the target's movies that list them."""
+    """Score a movie by summing stars times correlation over the target's movies that list it."""
     needed = correlated.join(targets.select("movie_id").distinct(), "movie_id", "left_semi")
     return (
         targets.join(materialize(needed), "movie_id")

@@ -68,9 +68,10 @@ def submitted_ratings(answers: DataFrame, presses: DataFrame) -> DataFrame:
     numbered = timeline.where(F.col("is_submit") == 1).select(
         "session_id", F.col("ahead").alias("number"), F.col("seq").alias("submit_seq")
     )
+    # Spark cannot know how far the runs expand. The hint keeps it from broadcasting them.
     return (
         expand_range(drop_unseen(runs), first, F.col("ahead"), "number")
-        .join(numbered, ["session_id", "number"])
+        .join(numbered.hint("shuffle_hash"), ["session_id", "number"])
         .select("session_id", "submit_seq", "movie_id", "rating")
     )
 
@@ -105,13 +106,9 @@ def daily_funnel(answers: DataFrame, actions: DataFrame) -> DataFrame:
     states = answers.select("session_id", "seq", "ts", "movie_id", rated).distinct()
     states = previous_value(states, ["session_id", "movie_id"], "seq", "is_rated", "was_rated")
     change = F.col("is_rated") - F.coalesce("was_rated", F.lit(0))
-    timeline = (
-        actions.distinct()
-        .withColumn("change", F.lit(0))
-        .unionByName(
-            states.select("session_id", "seq", "ts", change.alias("change")), allowMissingColumns=True
-        )
-    )
+    changes = states.select("session_id", "seq", "ts", change.alias("change"))
+    clicks = actions.distinct().withColumn("change", F.lit(0))
+    timeline = clicks.unionByName(changes, allowMissingColumns=True)
     order = ["seq", F.asc_nulls_last("kind")]
     is_submit = F.col("kind") == "submit"
     sessions = (

@@ -17,13 +17,14 @@ from tastemesh.sources.scratch import materialize
 
 def page_loads(actions: DataFrame) -> DataFrame:
     """The ``session_id`` and ``seq`` of every page load or refresh, each of which gets a slate."""
-    return actions.where(F.col("kind").isin("open", "refresh")).select("session_id", "seq").distinct()
+    loads = actions.where(F.col("kind").isin("open", "refresh"))
+    return loads.select("session_id", "seq").distinct()
 
 
 def sample_genres(
     slates: DataFrame, genres: DataFrame, size: int = defaults.SLATE_SIZE, seed: int = defaults.SEED
 ) -> DataFrame:
-    """Draw different genres into the columns ``genre_1`` to ``genre_<size>``, null once none is left."""
+    """Draw different genres into ``genre_1``, ``genre_2`` and so on, null once none is left."""
     numbered, num_genres = number_rows(genres.select("genre"), ["genre"], "number")
     numbers = []
     for slot in _slots(size):
@@ -63,7 +64,8 @@ def random_slates(
             names = title_spans.toDF(genre, f"name_{earlier}", f"taken_{slot}_{earlier}")
             drawn = drawn.join(names, [genre, f"name_{earlier}"], "left")
             taken.append(F.col(f"taken_{slot}_{earlier}"))
-        pick = draw_position(F.col("span.first"), F.col("span.size"), taken, _luck(seed, "movie", slot))
+        luck = _luck(seed, "movie", slot)
+        pick = draw_position(F.col("span.first"), F.col("span.size"), taken, luck)
         picks = stock.select("number", "name").toDF(f"number_{slot}", f"name_{slot}")
         drawn = drawn.withColumn(f"number_{slot}", pick).drop("span")
         drawn = drawn.join(picks, f"number_{slot}", "left")

@@ -38,7 +38,7 @@ def apply_to_tiles(
     task: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Bring together the rows of two tables that belong to the same tile, and run a task on them."""
+    """Run a task on the rows of both tables that belong to each tile."""
     # Renaming gives the columns new identities, so that both tables may come from one source.
     right = right.toDF(*right.columns)
     tiles = by_tile(left, tile, num_tiles).cogroup(by_tile(right, tile, num_tiles))

@@ -33,9 +33,10 @@ def filter_genre(
     All three searches share one scan, and ``match_mode`` tells their results apart.
     """
     searches = {"token": genre, "substring": genre, "pattern": pattern}
-    modes = F.array(*(F.when(genres.has_genre(term, mode), mode) for mode, term in searches.items()))
+    modes = [F.when(genres.has_genre(term, mode), mode) for mode, term in searches.items()]
     movies = catalog.display_columns(read_table(spark, source, "movies"))
-    return movies.select(F.explode(modes).alias("match_mode"), "*").dropna(subset="match_mode")
+    matches = movies.select(F.explode(F.array(*modes)).alias("match_mode"), "*")
+    return matches.where(F.isnotnull("match_mode"))
 
 
 def catalog_link_fill(
@@ -49,8 +50,9 @@ def catalog_link_fill(
     Publishes the completed catalog as ``movies``. A conflicting link is reported, not changed.
     """
     movies, links = read_tables(spark, source, "movies", "movie_links")
-    completed = Output(spark, output).replace("movies", catalog.fill_links(movies, links, link_prefix))
-    return completed.select("movie_id", "imdb_link", "tmdb_id", "status")
+    completed = catalog.fill_links(movies, links, link_prefix)
+    stored = Output(spark, output).replace("movies", completed)
+    return stored.select("movie_id", "imdb_link", "tmdb_id", "status")
 
 
 def movie_id_audit(spark: SparkSession, source: str) -> DataFrame:

@@ -27,7 +27,7 @@ lines AS (
         [nullif(CASE WHEN field[1] = '"' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
             FOR field IN regexp_extract_all(text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] AS fields
     FROM texts),
-judged AS (
+checked AS (
     SELECT line.file_id, line.line_no, header.fields AS names,
         coalesce(line.well_quoted AND len(line.fields) = len(names) AND regexp_full_match(
             line.fields[list_position(names, 'movieId')], '\d{1,18}'), false) AS accepted,
@@ -42,7 +42,7 @@ SELECT file_id, line_no, accepted,
     try_cast(regexp_extract(kept[list_position(names, 'IMDB Score')], '^\d+(\.\d+)?$') AS DOUBLE)
         AS imdb_score,
     kept[list_position(names, 'Poster')] AS poster
-FROM judged"""
+FROM checked"""
 
 _LAST_SUPPLIED = ", ".join(
     f"coalesce(arg_max(line.{name}, (file_id, line_no)), any_value(movies.{name})) AS {name}"

@@ -77,7 +77,8 @@ def neighbours(
     similarity = {
         "cosine": "dot / sqrt(own.squares * other.squares)",
         "pearson": """(size * dot - own.total * other.total) / sqrt(nullif(
-            (size * own.squares - own.total ** 2) * (size * other.squares - other.total ** 2), 0))""",
+            (size * own.squares - own.total ** 2)
+            * (size * other.squares - other.total ** 2), 0))""",
     }[measure]
     return f"""{name} AS (
     SELECT target_id, user_id AS neighbour_id, {similarity} AS similarity, shared_movies,

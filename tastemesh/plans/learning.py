@@ -1,7 +1,6 @@
 """Jobs that learn a model from the history, measure it, save it and recommend with it."""
 
 from datetime import UTC, date, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,8 @@ from pyspark.sql import functions as F
 from tastemesh import defaults
 from tastemesh.models import clusters, components, holdout, new_movies, offsets
 from tastemesh.models.daily_factors import DailyFactors
-from tastemesh.models.factors import FactorModel, FactorSettings, Trainer
+from tastemesh.models.factors import FactorModel, FactorSettings
+from tastemesh.models.training import Trainer
 from tastemesh.operators.history import distinct_users, highest_ratings
 from tastemesh.operators.popularity import popular_catalog
 from tastemesh.plans.inputs import history_cells
@@ -49,7 +49,7 @@ def rating_matrix_components(
 
 
 def factor_rating_predictions(
-    spark: SparkSession, source: str, output: str | None = None, num_factors: int = 10
+    spark: SparkSession, source: str, output: str | None = None, num_factors: int = defaults.FACTORS
 ) -> DataFrame:
     """Learn a factor model without each user's latest rating, and predict that rating.
 
@@ -61,7 +61,8 @@ def factor_rating_predictions(
         model = Trainer(training, FactorSettings(num_factors)).train().save(version)
         trained = model.movies.select("movie_id", F.lit(False).alias("cold"))
         pairs = held_out.join(trained, "movie_id", "left").fillna({"cold": True})
-        predictions = version.write("predictions", model.predict(pairs.select(*held_out.columns, "cold")))
+        predictions = model.predict(pairs.select("user_id", "movie_id", "rating", "cold"))
+        predictions = version.write("predictions", predictions)
         version.write("errors", holdout.error_summary(predictions, model.mean))
     return predictions
 
@@ -74,23 +75,20 @@ def factor_model_selection(
 ) -> DataFrame:
     """Compare factor models of several sizes on held-out ratings, and keep the best.
 
-    Publishes every model's ``predictions``, the ``comparison`` and the chosen model.
+    Publishes each model's ``predictions_<size>``, the ``comparison`` and the chosen model.
     """
     training, held_out = holdout.split_latest(read_table(spark, source, "ratings"), _HOLDOUT_FROM)
     trainer = Trainer(training, FactorSettings())
-    models = {size: trainer.train(size) for size in sorted(sizes)}
-    predictions = reduce(
-        DataFrame.unionByName,
-        (model.predict(held_out).withColumn("num_factors", F.lit(size)) for size, model in models.items()),
-    )
+    models, errors = {}, {}
     with Output(spark, output).publish() as version:
-        predictions = version.write("predictions", predictions)
-        errors = {
-            size: holdout.error_summary(predictions.where(F.col("num_factors") == size), model.mean).first()
-            for size, model in models.items()
-        }
-        best, num_train = min(errors, key=lambda size: errors[size].rmse or 0), training.count()
+        for size in sorted(set(sizes)):
+            models[size] = trainer.train(size)
+            predictions = version.write(f"predictions_{size}", models[size].predict(held_out))
+            errors[size] = holdout.error_summary(predictions, models[size].mean).first()
+        best = min(errors, key=lambda size: errors[size].rmse or 0)
         models[best].save(version)
+
+        num_train = training.count()
         comparison = spark.createDataFrame(
             [(size, num_train, *error, size == best) for size, error in errors.items()],
             "num_factors int, num_train bigint, num_test bigint, baseline_rmse double, rmse double,"
@@ -103,7 +101,7 @@ def factor_recommendations(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    num_factors: int = 10,
+    num_factors: int = defaults.FACTORS,
     min_raters: int = defaults.MIN_RATINGS,
     list_length: int = defaults.LIST_LENGTH,
 ) -> DataFrame:
@@ -122,7 +120,7 @@ def factor_visitor_fold_in(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    num_factors: int = 10,
+    num_factors: int = defaults.FACTORS,
     min_raters: int = defaults.MIN_RATINGS,
     list_length: int = defaults.LIST_LENGTH,
     retrain: bool = False,
@@ -135,19 +133,22 @@ def factor_visitor_fold_in(
     visitors, store = read_table(spark, source, "visitors"), Output(spark, output)
     if retrain or not store.versions:
         movies, cells = read_table(spark, source, "movies"), history_cells(spark, source)
+        popular = popular_catalog(cells, movies, min_raters)
         with store.publish() as version:
             Trainer(cells, FactorSettings(num_factors)).train().save(version)
-            version.write("candidates", popular_catalog(cells, movies, min_raters).select("movie_id"))
+            version.write("candidates", popular.select("movie_id"))
     rated = highest_ratings(visitors)
-    model = FactorModel.load(store).fold_in(distinct_users(visitors).join(rated, "user_id", "left"))
-    return store.replace("recommendations", model.recommend(store.current("candidates"), rated, list_length))
+    everyone = distinct_users(visitors).join(rated, "user_id", "left")
+    model = FactorModel.load(store).fold_in(everyone)
+    lists = model.recommend(store.current("candidates"), rated, list_length)
+    return store.replace("recommendations", lists)
 
 
 def implicit_recommendations(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    num_factors: int = 10,
+    num_factors: int = defaults.FACTORS,
     list_length: int = defaults.LIST_LENGTH,
 ) -> DataFrame:
     """Learn from which movies people rate, not how high, and list what each may watch next.
@@ -158,8 +159,8 @@ def implicit_recommendations(
     training, held_out = holdout.split_latest(read_table(spark, source, "ratings"), _HOLDOUT_FROM)
     with Output(spark, output).publish() as version:
         model = Trainer(training, FactorSettings(num_factors, implicit=True)).train().save(version)
-        lists = holdout.mark_held_out(model.recommend(model.movies, training, list_length), held_out)
-        lists = version.write("recommendations", lists)
+        lists = model.recommend(model.movies, training, list_length)
+        lists = version.write("recommendations", holdout.mark_held_out(lists, held_out))
         version.write("hit_rates", holdout.hit_rates(lists, training, held_out, list_length))
     return lists
 
@@ -168,7 +169,7 @@ def factor_similar_movies(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    num_factors: int = 10,
+    num_factors: int = defaults.FACTORS,
     neighbours: int = defaults.NEIGHBOURS,
 ) -> DataFrame:
     """List, for each rated catalog movie, the movies nearest to it in a learned factor space.
@@ -189,7 +190,7 @@ def factor_model_refresh(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    num_factors: int = 10,
+    num_factors: int = defaults.FACTORS,
     before: date | None = None,
 ) -> DataFrame:
     """Update a saved factor model with each day's ratings, changes and withdrawals.

@@ -19,7 +19,8 @@ def genre_candidates(
 ) -> DataFrame:
     """Rank the popular movies that mention each genre: the stock that slates are filled from."""
     ratings, movies = read_tables(spark, source, "ratings", "movies")
-    stock = genres.movies_mentioning(_popular(ratings, movies, min_ratings), genres.count_genres(movies))
+    popular = _popular(ratings, movies, min_ratings)
+    stock = genres.movies_mentioning(popular, genres.count_genres(movies))
     return number_within(stock, ["genre"], popularity_order(), "rank").select(
         "genre", F.col("rank").cast("int"), "movie_id", "title", "num_ratings", "avg_rating"
     )
@@ -62,7 +63,8 @@ def seed_movies_top(
     actions, ratings, movies = read_tables(spark, source, "page_actions", "ratings", "movies")
     every_genre, popular = genres.count_genres(movies), _popular(ratings, movies, min_ratings)
     slots = slates.top_slates(slates.page_loads(actions), every_genre, popular, slate_size, seed)
-    return _publish_slates(slots.select(*_SLOT_COLUMNS, "avg_rating"), movies, Output(spark, output))
+    slots = slots.select(*_SLOT_COLUMNS, "avg_rating")
+    return _publish_slates(slots, movies, Output(spark, output))
 
 
 def movie_cards(
@@ -122,13 +124,15 @@ def session_funnel(spark: SparkSession, source: str) -> DataFrame:
 
 
 def seed_movie_recognition(spark: SparkSession, source: str) -> DataFrame:
-    """Judge starter movies by how many visitors know them and how much their opinions differ."""
+    """Assess starter movies by how many visitors know them and how much their opinions differ."""
     answers, movies = read_tables(spark, source, "answers", "movies")
-    return movies.select("movie_id", "title").join(sessions.movie_recognition(answers), "movie_id", "right")
+    titles = movies.select("movie_id", "title")
+    return titles.join(sessions.movie_recognition(answers), "movie_id", "right")
 
 
 def _popular(ratings: DataFrame, movies: DataFrame, min_ratings: int) -> DataFrame:
-    return materialize(popular_catalog(ratings, movies.select("movie_id", "title", "genres"), min_ratings))
+    described = movies.select("movie_id", "title", "genres")
+    return materialize(popular_catalog(ratings, described, min_ratings))
 
 
 def _publish_slates(slots: DataFrame, movies: DataFrame, output: Output) -> DataFrame:

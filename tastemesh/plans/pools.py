@@ -58,9 +58,10 @@ def rating_matrix_wide(
     names = [f"m{place:02d}" for place in range(1, num_movies + 1)]
     columns = dict(zip_longest(names, matrix.most_rated_movie_ids(ratings, num_movies)))
     legend = spark.createDataFrame(list(columns.items()), "column string, movie_id bigint")
+    wide = matrix.fill_unrated(matrix.pivot_user_movie(ratings, columns))
     with Output(spark, output).publish() as version:
         version.write("columns", legend)
-        return version.write("matrix", matrix.fill_unrated(matrix.pivot_user_movie(ratings, columns)))
+        return version.write("matrix", wide)
 
 
 def user_vectors(spark: SparkSession, source: str) -> DataFrame:

@@ -12,6 +12,7 @@ from tastemesh.operators.approximate import approximate_neighbours
 from tastemesh.operators.catalog import DISPLAY_COLUMNS
 from tastemesh.operators.history import highest_ratings, of_established_users
 from tastemesh.operators.neighbours import Measure, UserIndex, as_targets
+from tastemesh.operators.ordering import number_rows
 from tastemesh.operators.popularity import popular_catalog
 from tastemesh.plans.inputs import every_visitor, history_cells, per_user, visitor_targets
 from tastemesh.sources.csv_files import scan_movies_csv, scan_ratings_csv, with_headings, write_csv
@@ -120,6 +121,28 @@ def recommend_sessions(
     return Output(spark, output).replace(_LISTS, lists.withColumnRenamed("target_id", "session_id"))
 
 
+def recommend_each_submit(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    measure: Measure = "cosine",
+    neighbours: int = defaults.NEIGHBOURS,
+    list_length: int = defaults.LIST_LENGTH,
+) -> DataFrame:
+    """Answer every press of the submit button with a list from the ratings that stood then.
+
+    This replays what the page shows: a visitor who goes on rating and submits again gets a new
+    list, and one who never submits gets none.
+    """
+    answers, actions, movies = read_tables(spark, source, "answers", "page_actions", "movies")
+    presses, _ = number_rows(sessions.submits(actions), ["session_id", "seq"], "target_id")
+    owners = presses.selectExpr("target_id", "session_id", "seq AS submit_seq")
+    rated = sessions.submitted_ratings(answers, presses).join(owners, ["session_id", "submit_seq"])
+    targets, index = materialize(rated), UserIndex(history_cells(spark, source), measure)
+    lists = recommend.recommend(index, targets, movies, neighbours, list_length, others_only=False)
+    return Output(spark, output).replace(_LISTS, owners.join(lists, "target_id").drop("target_id"))
+
+
 def recommend_csv_to_csv(
     spark: SparkSession,
     source: str,
@@ -204,10 +227,10 @@ def approx_recommend_all_users(
     """
     movies, cells = read_table(spark, source, "movies"), history_cells(spark, source)
     seen, most_rated = as_targets(cells), popular_catalog(cells, movies, min_ratings=1)
+    nearest = approximate_neighbours(cells, neighbours, quality, seed)
     with Output(spark, output).publish() as version:
-        nearest = _write_neighbours(version, approximate_neighbours(cells, neighbours, quality, seed))
-        scores = recommend.neighbour_movie_scores(cells, nearest)
-        fresh = recommend.new_candidates(scores, seen, movies, min_support=1)
+        scores = recommend.neighbour_movie_scores(cells, _write_neighbours(version, nearest))
+        fresh = recommend.new_candidates(scores, seen, movies)
         lists = recommend.top_n_movies(fresh, list_length, preferred_support=min_support)
         everyone = seen.select("target_id").distinct()
         filled = recommend.fill_with_popular(everyone, lists, seen, most_rated, list_length)
@@ -225,7 +248,7 @@ def recommend_item_based(
     targets, movies = visitor_targets(spark, source), read_table(spark, source, "movies")
     correlated = movie_pairs.most_correlated_movies(history_cells(spark, source), neighbours)
     scores = recommend.item_based_scores(targets, correlated)
-    lists = recommend.top_n_movies(recommend.new_candidates(scores, targets, movies, 1), list_length)
+    lists = recommend.top_n_movies(recommend.new_candidates(scores, targets, movies), list_length)
     return Output(spark, output).replace(_LISTS, per_user(lists))
 
 
@@ -241,7 +264,7 @@ def recommend_with_fallback(
     targets, everyone = visitor_targets(spark, source), every_visitor(spark, source)
     ratings, movies = read_tables(spark, source, "ratings", "movies")
     scores = _scores(history_cells(spark, source), targets, neighbours)
-    lists = recommend.top_n_movies(recommend.new_candidates(scores, targets, movies, 1), list_length)
+    lists = recommend.top_n_movies(recommend.new_candidates(scores, targets, movies), list_length)
     popular = popular_catalog(ratings, movies, min_ratings)
     filled = recommend.fill_with_popular(everyone, lists, targets, popular, list_length)
     return Output(spark, output).replace(_LISTS, per_user(filled.drop("support")))
@@ -253,7 +276,8 @@ def recommend_per_genre(
     """Give each visitor a varied shelf: the best unseen movies of every genre."""
     targets, movies = visitor_targets(spark, source), read_table(spark, source, "movies")
     scores = _scores(history_cells(spark, source), targets, neighbours)
-    return per_user(recommend.top_n_per_genre(recommend.exclude_seen(scores, targets), movies, shelf_length))
+    unseen = recommend.exclude_seen(scores, targets)
+    return per_user(recommend.top_n_per_genre(unseen, movies, shelf_length))
 
 
 def recommendation_exposure(
@@ -262,7 +286,7 @@ def recommendation_exposure(
     neighbours: int = defaults.NEIGHBOURS,
     list_length: int = defaults.LIST_LENGTH,
 ) -> DataFrame:
-    """Measure how often each catalog movie is recommended, to show coverage and the pull of hits."""
+    """Count how often each catalog movie is recommended, to show coverage and the pull of hits."""
     targets, movies = visitor_targets(spark, source), read_table(spark, source, "movies")
     cells = history_cells(spark, source)
     lists = recommend.top_n_movies(_scores(cells, targets, neighbours), list_length)
@@ -293,10 +317,11 @@ def neighbour_method_agreement(
     spark: SparkSession, source: str, neighbours: int = defaults.NEIGHBOURS
 ) -> DataFrame:
     """Show, per visitor, how far cosine and Pearson correlation choose the same neighbours."""
-    targets, cells = visitor_targets(spark, source), history_cells(spark, source)
+    targets, everyone = visitor_targets(spark, source), every_visitor(spark, source)
+    cells = history_cells(spark, source)
     by_cosine = UserIndex(cells, "cosine").nearest(targets, neighbours)
     by_pearson = UserIndex(cells, "pearson").nearest(targets, neighbours)
-    return per_user(evaluation.neighbour_agreement(every_visitor(spark, source), by_cosine, by_pearson))
+    return per_user(evaluation.neighbour_agreement(everyone, by_cosine, by_pearson))
 
 
 def pool_size_effect(
@@ -306,10 +331,11 @@ def pool_size_effect(
     neighbours: int = defaults.NEIGHBOURS,
     seed: int = defaults.SEED,
 ) -> DataFrame:
-    """Show what sampling costs: each visitor's neighbours from samples and from all of the users."""
+    """Show what sampling costs: each visitor's neighbours from samples and from all users."""
     targets, everyone = visitor_targets(spark, source), every_visitor(spark, source)
     cells = history_cells(spark, source)
-    return per_user(evaluation.compare_pool_sizes(cells, targets, everyone, percents, neighbours, seed))
+    effects = evaluation.compare_pool_sizes(cells, targets, everyone, percents, neighbours, seed)
+    return per_user(effects)
 
 
 def _scores(cells: DataFrame, targets: DataFrame, k: int) -> DataFrame:

@@ -7,6 +7,7 @@ from tastemesh.plans.inputs_sql import (
     LATEST_ANSWERS,
     MOVIE_GENRES,
     POPULAR,
+    SUBMITTED,
     TICKET,
     VISITOR_TARGETS,
     neighbours,
@@ -67,6 +68,13 @@ targets AS (SELECT session_id AS target_id, movie_id, rating FROM latest_answers
 {neighbours(others_only=False)}, {SCORES}
 {_displayed(top_twenty(owner="session_id"))}"""
 
+RECOMMEND_EACH_SUBMIT = f"""
+WITH {CELLS}, {SUBMITTED},
+targets AS (
+    SELECT struct_pack(session_id, submit_seq) AS target_id, movie_id, rating FROM submitted),
+{neighbours(others_only=False)}, {SCORES}
+SELECT unnest(submit), * EXCLUDE (submit) FROM ({_displayed(top_twenty(owner="submit"))})"""
+
 RECOMMEND_CSV_TO_CSV = f"""
 WITH {_VISITOR_SCORES}
 SELECT user_id, rank, nullif(title, '') AS title, nullif(genres, '') AS genres,
@@ -102,8 +110,8 @@ offers AS (
     SELECT *, 'neighbours' AS origin FROM {_UNSEEN}
     UNION ALL BY NAME SELECT *, 'popular' AS origin FROM fillers
     ANTI JOIN targets USING (target_id, movie_id) ANTI JOIN scores USING (target_id, movie_id))
-SELECT target_id AS user_id, row_number() OVER (
-        PARTITION BY target_id ORDER BY origin, score DESC, num_ratings DESC, movie_id)::INT AS rank,
+SELECT target_id AS user_id, row_number() OVER (PARTITION BY target_id
+        ORDER BY origin, score DESC, num_ratings DESC, movie_id)::INT AS rank,
     movie_id, origin, score
 FROM offers QUALIFY rank <= 20"""
 

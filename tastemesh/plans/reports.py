@@ -10,7 +10,7 @@ from tastemesh.sources.tables import read_table, read_tables
 
 
 def ratings_quality_report(spark: SparkSession, source: str) -> DataFrame:
-    """Check the history before a run: size, missing and off-scale ratings, repeats, next free id."""
+    """Check the history before a run: size, bad ratings, repeats and the next free user id."""
     return history.quality_report(read_table(spark, source, "ratings"))
 
 
@@ -21,7 +21,8 @@ def popular_movies(
     min_ratings: int = defaults.MIN_RATINGS,
 ) -> DataFrame:
     """Publish the catalog movies with at least ``min_ratings`` ratings, with count and mean."""
-    popular = popularity.popular_catalog(*read_tables(spark, source, "ratings", "movies"), min_ratings)
+    ratings, movies = read_tables(spark, source, "ratings", "movies")
+    popular = popularity.popular_catalog(ratings, movies, min_ratings)
     return Output(spark, output).replace("popular_movies", popular)
 
 

@@ -76,15 +76,7 @@ class Output:
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
         self.location = location or scratch_path(spark)
-        contents = defaultdict(set)
-        for path in filesystem.glob(spark.sparkContext, f"{self.location}/[0-9]*-*/*"):
-            folder, name = path.split("/")[-2:]
-            contents[folder].add(name)
-        self.versions = [
-            Version(int(folder.partition("-")[0]), f"{self.location}/{folder}", names - {_COMMITTED})
-            for folder, names in sorted(contents.items())
-            if _COMMITTED in names
-        ]
+        self.versions = list(self._committed_versions())
 
     @property
     def last_number(self) -> int:
@@ -124,21 +116,41 @@ class Output:
         change_sets = self._change_sets(table)
         if not change_sets:
             return whole
-        changes = self._scan(change_sets, table.changes, f"{table.schema}, _version bigint")
+        schema = f"{table.schema}, _version bigint, _removed boolean"
+        changes = self._scan(change_sets, table.changes, schema)
         if len(change_sets) > 1:
             age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("_version")))
             changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
         return _overlay(whole, changes, table.key)
 
-    def add(self, version: Version, table: Table, rows: DataFrame) -> DataFrame:
-        """Append rows to a table, or upsert them if it has a key. Returns these rows as stored."""
+    def add(
+        self, version: Version, table: Table, rows: DataFrame, removed: DataFrame | None = None
+    ) -> DataFrame:
+        """Append rows to a table, or upsert them if it has a key. Returns these rows as stored.
+
+        ``removed`` holds other keys, whose rows are taken out.
+        """
         if not table.key or not self._holding(table.name):
             return version.write(table.name, rows)
-        stamped = rows.withColumn("_version", F.lit(version.number).cast("bigint"))
-        stored = version.write(table.changes, stamped).drop("_version")
+        changes = rows.withColumn("_removed", F.lit(False))
+        if removed is not None:
+            markers = removed.select(*table.key, F.lit(True).alias("_removed"))
+            changes = changes.unionByName(markers, allowMissingColumns=True)
+        stamp = F.lit(version.number).cast("bigint")
+        changes = version.write(table.changes, changes.withColumn("_version", stamp))
         if len(self._change_sets(table)) + 1 >= MAX_CHANGE_SETS:
-            version.write(table.name, _overlay(self.read(table), stored, table.key))
-        return stored
+            version.write(table.name, _overlay(self.read(table), changes, table.key))
+        return changes.where(~F.col("_removed")).select(*rows.columns)
+
+    def _committed_versions(self) -> Iterator[Version]:
+        contents = defaultdict(set)
+        for path in filesystem.glob(self.spark.sparkContext, f"{self.location}/[0-9]*-*/*"):
+            folder, name = path.split("/")[-2:]
+            contents[folder].add(name)
+        for folder, names in sorted(contents.items()):
+            if _COMMITTED in names:
+                number = int(folder.partition("-")[0])
+                yield Version(number, f"{self.location}/{folder}", names - {_COMMITTED})
 
     def _holding(self, name: str) -> list[Version]:
         return [version for version in self.versions if name in version.names]
@@ -155,4 +167,4 @@ class Output:
 
 def _overlay(rows: DataFrame, changes: DataFrame, key: tuple[str, ...]) -> DataFrame:
     untouched = rows.join(changes, list(key), "left_anti")
-    return untouched.unionByName(changes.select(*rows.columns)).select(*rows.columns)
+    return changes.where(~F.col("_removed")).select(*rows.columns).unionByName(untouched)

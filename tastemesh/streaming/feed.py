@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from tastemesh import defaults
 from tastemesh.operators import feed, popularity
-from tastemesh.operators.history import distinct_users, ratings_of_users
 from tastemesh.operators.ordering import top_k
 from tastemesh.plans.ingest import MOVIE_TOTALS
 from tastemesh.sources.outputs import Output, Table, Version
-from tastemesh.sources.scratch import materialize
+from tastemesh.sources.scratch import materialize, materialize_and_measure
 from tastemesh.sources.tables import SCHEMAS, read_table, stream_table
 from tastemesh.streaming.runner import run_stream, upsert_stream
 
@@ -39,7 +38,7 @@ SITTINGS = Table(
     "sittings",
     "user_id bigint, first_epoch bigint, last_epoch bigint, num_ratings bigint, num_movies bigint,"
     " avg_rating double",
-    key=("user_id",),
+    key=("user_id", "first_epoch"),
 )
 
 
@@ -78,7 +77,8 @@ def stream_ratings_upsert(
     """Keep each user's last word on each movie, so that no late message undoes a change."""
     latest = feed.latest_changes(stream_table(spark, source, "rating_feed", files_per_batch))
     withdrawn = F.col("rating") == 0
-    latest = latest.withColumns({"withdrawn": withdrawn, "rating": F.when(~withdrawn, F.col("rating"))})
+    stars = F.when(~withdrawn, F.col("rating"))
+    latest = latest.withColumns({"withdrawn": withdrawn, "rating": stars})
     return upsert_stream(latest, Output(spark, output), LAST_WORDS, poll_seconds)
 
 
@@ -98,7 +98,8 @@ def stream_popular_movies(
     movies, store = read_table(spark, source, "movies"), Output(spark, output)
 
     def publish_totals(totals: DataFrame, version: Version) -> None:
-        popular = popularity.filter_min_ratings(store.add(version, MOVIE_TOTALS, totals), min_ratings)
+        totals = store.add(version, MOVIE_TOTALS, totals)
+        popular = popularity.filter_min_ratings(totals, min_ratings)
         counts = ["num_ratings", F.col("added").alias("num_new"), popularity.mean_of_totals()]
         listed = movies.join(popular, "movie_id").select("movie_id", "title", "genres", *counts)
         store.add(version, POPULAR, listed)
@@ -155,16 +156,29 @@ def stream_rating_sittings(
     """Group each user's live ratings into sittings, which end with a long pause.
 
     Messages whose clock is off by over a day are left out. A session window would emit a sitting
-    only once it is closed. Here the ratings are logged and each batch regroups the users it
-    touches, so open sittings are current and a late rating can still join two into one.
+    only once it is closed. Here the ratings are logged, and a batch regroups each user it touches
+    from the first sitting that it can affect. So open sittings are current, and a late rating can
+    still join two into one.
     """
     messages = stream_table(spark, source, "rating_feed", files_per_batch).where(feed.is_timely())
+    ratings = feed.new_ratings(messages).drop("feed_id", "received_at")
     store = Output(spark, output)
 
     def regroup(new: DataFrame, version: Version) -> None:
-        earlier = ratings_of_users(store.read(TIMELY_RATINGS), materialize(distinct_users(new)))
-        ratings = earlier.unionByName(store.add(version, TIMELY_RATINGS, new))
-        store.add(version, SITTINGS, feed.sittings(ratings, max_pause_seconds))
-
-    run_stream(feed.new_ratings(messages).drop("feed_id", "received_at"), store, regroup, poll_seconds)
+        arrived = new.groupBy("user_id").agg(F.min("rated_epoch").alias("since"))
+        in_reach = F.col("last_epoch") + max_pause_seconds >= F.col("since")
+        reopened = materialize(store.read(SITTINGS).join(arrived, "user_id").where(in_reach))
+        starts = arrived.union(reopened.select("user_id", "first_epoch"))
+        starts, overall = materialize_and_measure(
+            starts.groupBy("user_id").agg(F.min("since").alias("since")), since=F.min("since")
+        )
+        # The bound lets the scan skip files that hold only older ratings.
+        earlier = store.read(TIMELY_RATINGS).where(F.col("rated_epoch") >= overall["since"])
+        log = earlier.unionByName(store.add(version, TIMELY_RATINGS, new))
+        recent = log.join(starts, "user_id").where(F.col("rated_epoch") >= F.col("since"))
+        sittings = feed.sittings(recent, max_pause_seconds)
+        absorbed = reopened.join(sittings, list(SITTINGS.key), "left_anti")
+        store.add(version, SITTINGS, sittings, removed=absorbed)
+
+    run_stream(ratings, store, regroup, poll_seconds)
     return store.read(SITTINGS)

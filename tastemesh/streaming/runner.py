@@ -32,13 +32,15 @@ def run_stream(
                 with output.publish(batch_id + 1) as version:
                     apply(rows, version)
 
-    trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{output.location}/progress")
-        .trigger(**trigger)
         .foreachBatch(commit)
     )
+    if poll_seconds is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
     with _state_on_disk(output.spark):
         query = writer.start()
     try:

@@ -10,7 +10,7 @@ from tastemesh.operators.neighbours import UserIndex, as_targets
 from tastemesh.operators.recommend import LIST_COLUMNS, recommend
 from tastemesh.plans.inputs import history_cells
 from tastemesh.sources.outputs import Output, Table, Version
-from tastemesh.sources.scratch import materialize
+from tastemesh.sources.scratch import materialize_and_measure
 from tastemesh.sources.tables import SCHEMAS, read_table, stream_table
 from tastemesh.streaming.runner import run_stream, upsert_stream
 
@@ -26,7 +26,7 @@ SUBMITS = Table(
     " stars array<double>",
     key=("session_id", "submit_seq"),
 )
-ANSWERED_SUBMISSIONS = Table(
+LISTS = Table(
     "recommendations",
     "submission_id bigint, rank int, movie_id bigint, score double, support bigint, title string,"
     " batch bigint",
@@ -63,8 +63,13 @@ def stream_submit_ratings(
     store = Output(spark, output)
 
     def correct_submits(new: DataFrame, version: Version) -> None:
-        log = store.read(SESSION_EVENTS).unionByName(store.add(version, SESSION_EVENTS, new))
-        touched = materialize(new.groupBy("session_id").agg(F.min("seq").alias("changed_from")))
+        touched, ids = materialize_and_measure(
+            new.groupBy("session_id").agg(F.min("seq").alias("changed_from")),
+            lowest=F.min("session_id"),
+        )
+        # The bound lets the scan skip files that hold only older sessions.
+        earlier = store.read(SESSION_EVENTS).where(F.col("session_id") >= ids["lowest"])
+        log = earlier.unionByName(store.add(version, SESSION_EVENTS, new))
         log = log.join(touched, "session_id")
         presses = sessions.submits(log.where(F.col("seq") >= F.col("changed_from")))
         store.add(version, SUBMITS, sessions.submitted_lists(log.where(F.isnull("kind")), presses))
@@ -94,8 +99,9 @@ def stream_recommend_submissions(
         records = new.select("submission_id", F.inline("records")).dropna(subset="movie_id")
         targets = as_targets(highest_ratings(records, "submission_id"), "submission_id")
         lists = recommend(index, targets, movies, neighbours, list_length, others_only=False)
-        lists = lists.select(*LIST_COLUMNS, "title", F.lit(version.number).cast("bigint").alias("batch"))
-        store.add(version, ANSWERED_SUBMISSIONS, lists.withColumnRenamed("target_id", "submission_id"))
+        batch = F.lit(version.number).cast("bigint").alias("batch")
+        lists = lists.select(*LIST_COLUMNS, "title", batch)
+        store.add(version, LISTS, lists.withColumnRenamed("target_id", "submission_id"))
 
     run_stream(submissions.dropDuplicates(["submission_id"]), store, answer, poll_seconds)
-    return store.read(ANSWERED_SUBMISSIONS).drop("batch")
+    return store.read(LISTS).drop("batch")

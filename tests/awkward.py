@@ -7,6 +7,7 @@ bits or are negative, many users are copies of each other, and values sit on eve
 from math import nan
 from random import Random
 
+from tastemesh.functions.ratings import LABELS
 from tests.support import DAY, NEW_YEAR, micros
 
 # All titles, tags and broken CSV lines below are made up for the tests.
@@ -15,12 +16,12 @@ _TITLES = [
     "",
     "  ",
     "Café Ünïon (1999)",
-    "Café ünïon (1999) ",
+    "Cafe\u0301 ünïon (1999) ",
     'The "Long", Way\\ (2004)',
     "Two\nLines\r\nMore (2010)",
     "Ends in a Break (2001)\n",
     "İZ ΟΔΟΣ (1987)",
-    "i̇z οδος (1987)",
+    "i\u0307z οδος (1987)",
     "Serial (2007–2009)",
     "#霧 🌙 (2020)",
 ]
@@ -37,7 +38,7 @@ _GENRES = [
     "A|Ｚ|🎬",
 ]
 _TAGS = [None, "", " ", "Slow", " slow ", "SLOW", "İyi", "ΟΔΟΣ", "\tslow", "ｚ", "🌙", "b", "c,\"d\""]
-_LABELS = [None, "", "good", "Good ", "Never Saw It", "Bad", "Meh", "Average", "Good", "Masterpiece"]
+_LABELS = [None, "", "good", "Good ", *LABELS]
 _RATING_LINES = [
     "1,2,3.5,4",
     "1,2,3.5,4\r",
@@ -96,8 +97,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
     tables = {
         "ratings": _ratings(random),
         "movie_tags": [
-            (_skewed(random, USER_IDS), _skewed(random, MOVIE_IDS), random.choice(_TAGS), number % 3)
-            for number in range(600)
+            (_skewed(random, USER_IDS), _skewed(random, MOVIE_IDS), random.choice(_TAGS), n % 3)
+            for n in range(600)
         ],
         "visitors": _visitors(random),
         "submissions": _submissions(random),
@@ -123,7 +124,8 @@ def _ratings(random: Random) -> list[tuple]:
     epochs = [-1, 0, NEW_YEAR - 1, NEW_YEAR, *(NEW_YEAR - 200 * DAY * back for back in range(1, 6))]
     pairs = [(USER_IDS[0], random.choice(MOVIE_IDS[:-4])) for _ in range(2500)]
     for user in USER_IDS[1:300]:
-        pairs += [(user, _skewed(random, MOVIE_IDS[:-4])) for _ in range(random.choice([1, 4, 9, 50]))]
+        count = random.choice([1, 4, 9, 50])
+        pairs += [(user, _skewed(random, MOVIE_IDS[:-4])) for _ in range(count)]
     rows = [(*pair, _stars(random), random.choice(epochs)) for pair in pairs]
     copies = [(user, movie, 4.0, 0) for user in USER_IDS[300:] for movie in MOVIE_IDS[:3]]
     return [*rows, *copies, (900, 1, None, 0), (901, 777, 5.0, 0)]
@@ -131,8 +133,9 @@ def _ratings(random: Random) -> list[tuple]:
 
 def _visitors(random: Random) -> list[tuple]:
     visitors = [USER_IDS[0], *range(1, 40), *range(1000, 1020)]
+    stars = [*_HALF_STARS, nan, -2]
     rows = [
-        (_skewed(random, visitors), _skewed(random, MOVIE_IDS), random.choice([*_HALF_STARS, nan, -2]))
+        (_skewed(random, visitors), _skewed(random, MOVIE_IDS), random.choice(stars))
         for _ in range(400)
     ]
     return [*rows, (2000, 888, 5.0), (2001, 1, 0.0), (2002, 1, -1.0), (901, 777, 5.0)]
@@ -151,7 +154,8 @@ def _submissions(random: Random) -> list[tuple]:
 def _sessions(random: Random) -> tuple[list[tuple], list[tuple]]:
     answers, actions = [], []
     for seq in range(1200):
-        event = (_skewed(random, list(range(80))), seq, micros(NEW_YEAR + random.uniform(-1, 9) * DAY))
+        session = _skewed(random, list(range(80)))
+        event = (session, seq, micros(NEW_YEAR + random.uniform(-1, 9) * DAY))
         roll = random.random()
         if roll < 0.75:
             answers.append((*event, _skewed(random, MOVIE_IDS), random.choice(_LABELS)))
@@ -175,7 +179,7 @@ def _catalog(random: Random) -> dict[str, list[tuple]]:
     movies = [
         (
             movie,
-            random.choice(["Same (2000)", random.choice(_TITLES), f"Only {movie} (19{movie % 100:02d})"]),
+            random.choice(["Same (2000)", random.choice(_TITLES), f"{movie} (19{movie % 9}5)"]),
             random.choice(_GENRES),
             random.choice([None, "", "elsewhere", f"https://films.example.org/title/tt0{movie}/"]),
             random.choice([None, 1.0, 6.3, 10.0]),
@@ -193,15 +197,16 @@ def _catalog(random: Random) -> dict[str, list[tuple]]:
 
 
 def _deliveries(random: Random) -> dict[str, list[tuple]]:
-    rating_files = [["﻿userId,movieId,rating,timestamp\r", *_RATING_LINES], ["1,2,3,4"]]
+    rating_files = [["\ufeffuserId,movieId,rating,timestamp\r", *_RATING_LINES], ["1,2,3,4"]]
     headers = [
-        "﻿movieId,title,genres,IMDB Score\r",
+        "\ufeffmovieId,title,genres,IMDB Score\r",
         '"movieId",Poster,"Imdb Link",imdbId',
         "movieId,genres,title,IMDB Score",
         "id,title,genres,IMDB Score",
     ]
+    ids = [1, 3, 4, 5, 600, 601]
     catalog_files = [
-        [header, *(line.format(id=random.choice([1, 3, 4, 5, 600, 601])) for line in _CATALOG_LINES)]
+        [header, *(line.format(id=random.choice(ids)) for line in _CATALOG_LINES)]
         for header in headers
     ]
     return {

@@ -9,18 +9,18 @@ from tastemesh.session import session_builder
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+# The tests run thousands of tiny stages, for which the JVM's quick compiler is the faster one.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
-    """A local session, in a time zone far from UTC so that reliance on it shows.
-
-    The tests run thousands of tiny stages, for which the JVM's quick compiler is the faster one.
-    """
+    """A local session, in a time zone far from UTC so that reliance on it shows."""
     session = (
         session_builder("tastemesh tests")
         .master("local[4]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g")
+        .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.shuffle.partitions", "4")

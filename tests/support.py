@@ -89,8 +89,8 @@ def assert_same_table(frame: DataFrame, expected: pa.Table) -> None:
             assert found.is_null().equals(wanted.is_null()), name
             np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-12, err_msg=name)
         else:
-            wrong = [pair for pair in zip(found.to_pylist(), wanted.to_pylist()) if pair[0] != pair[1]]
-            assert not wrong[:5], name
+            pairs = zip(found.to_pylist(), wanted.to_pylist())
+            assert not [(left, right) for left, right in pairs if left != right][:5], name
 
 
 def rating_matrix(source: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -33,10 +33,11 @@ def test_a_rerun_replaces_the_csv_lists(small, output, capsys):
 
 
 def test_a_report_is_published_under_its_name(spark, small, output, capsys):
-    cli.main(["approx_activity_quantiles", "--source", small, "--output", output, "--percentiles", "100"])
-    most = run_sql(small, "SELECT count(*) AS n FROM ratings GROUP BY user_id ORDER BY n DESC")["n"][0]
+    locations = ["--source", small, "--output", output]
+    cli.main(["approx_activity_quantiles", *locations, "--percentiles", "100"])
+    counts = run_sql(small, "SELECT count(*) AS n FROM ratings GROUP BY user_id")["n"].to_pylist()
     report = spark.read.parquet(capsys.readouterr().out.strip())
-    assert report.where("entity = 'user'").first().num_ratings == most.as_py()
+    assert report.where("entity = 'user'").first().num_ratings == max(counts)
 
 
 def test_unusable_input_ends_with_a_message(tmp_path, output, capsys):

@@ -14,7 +14,8 @@ def source(request):
 
 
 def test_genre_audiences_are_within_five_percent(spark, source):
-    exact = sorted(tuple(row.values()) for row in run_sql(source, reports_sql.EXACT_GENRE_AUDIENCE).to_pylist())
+    counted = run_sql(source, reports_sql.EXACT_GENRE_AUDIENCE).to_pylist()
+    exact = sorted(tuple(row.values()) for row in counted)
     allowed = [(*row[:3], pytest.approx(row[3], rel=0.05, abs=2)) for row in exact]
     assert rows_of(reports.approx_genre_audience(spark, source)) == allowed
 

@@ -1,12 +1,12 @@
 """The iterative jobs agree with direct computations on the dense matrix."""
 
-from itertools import count, pairwise
+from itertools import count, pairwise, product
 from random import Random
 
 import numpy as np
 import pytest
 
-from tastemesh.operators import graph
+from tastemesh.operators.groups import connected_groups
 from tastemesh.plans import learning, similarity
 from tastemesh.sources.outputs import Output
 from tests.support import rating_matrix, rows_of, write_tables
@@ -62,9 +62,10 @@ def test_offsets_equal_the_ridge_solution(spark, source):
     system[-len(rated) :, : rated.shape[1]] = rated
     system[: rated.shape[1], -len(rated) :] = rated.T
     wanted = np.append(matrix.sum(axis=0), matrix.sum(axis=1)) - mean * counts
+    expected = mean + np.linalg.solve(system, wanted)
 
     found = learning.rating_biases(spark, source).sort("entity", "entity_id").toPandas()
-    np.testing.assert_allclose(found.adjusted_mean, mean + np.linalg.solve(system, wanted), atol=4e-4)
+    np.testing.assert_allclose(found.adjusted_mean, expected, atol=4e-4)
     assert (found.num_ratings == counts).all()
 
 
@@ -77,7 +78,8 @@ def test_components_equal_the_dense_decomposition(spark, source):
 
 
 def test_a_matrix_of_low_rank_is_restored_from_its_coordinates(spark, tmp_path, output):
-    ratings = [(user, movie, 1.0 + user % 2 * (movie % 3), 0) for user in range(9) for movie in range(50)]
+    cells = product(range(9), range(50))
+    ratings = [(user, movie, 1.0 + user % 2 * (movie % 3), 0) for user, movie in cells]
     source = write_tables(tmp_path, ratings=[*ratings, (99, 99, 0.5, 0)])
     assert learning.rating_matrix_components(spark, source, output).count() == 3
     users, movies = (
@@ -90,6 +92,9 @@ def test_a_matrix_of_low_rank_is_restored_from_its_coordinates(spark, tmp_path,
 def test_long_chains_and_stars_become_groups(spark):
     chain = Random(3).sample(range(100, 160), 60)
     links = [*pairwise(chain), *((9, leaf) for leaf in range(2, 9))]
-    movies = spark.createDataFrame([(movie,) for movie in [1, *range(2, 10), *chain]], "movie_id long")
-    groups = graph.connected_groups(movies, spark.createDataFrame(links, "movie_id long, other_id long"))
-    assert dict(groups.collect()) == {1: 1, **dict.fromkeys(range(2, 10), 2), **dict.fromkeys(chain, 100)}
+    expected = {1: 1, **dict.fromkeys(range(2, 10), 2), **dict.fromkeys(chain, 100)}
+    groups = connected_groups(
+        spark.createDataFrame([(movie,) for movie in expected], "movie_id long"),
+        spark.createDataFrame(links, "movie_id long, other_id long"),
+    )
+    assert rows_of(groups) == sorted(expected.items())

@@ -1,15 +1,16 @@
-"""Learned models beat their baselines on held-out data, and their saved copies explain their results."""
+"""Learned models beat their baselines, and their saved copies explain their results."""
 
-from dataclasses import replace
 from datetime import date
+from itertools import filterfalse, islice
 from random import Random
 
 import numpy as np
 import pytest
 
-from tastemesh.models import algebra, factors
+from tastemesh.models import algebra
 from tastemesh.models.daily_factors import ORIGIN, DailyFactors
-from tastemesh.models.factors import FactorModel, FactorSettings, Trainer
+from tastemesh.models.factors import FactorModel, FactorSettings
+from tastemesh.models.training import Trainer
 from tastemesh.plans import learning
 from tastemesh.plans.inputs import history_cells
 from tastemesh.sources.outputs import Output
@@ -31,7 +32,8 @@ def _two_camps() -> list[tuple]:
     for user in range(2**33, 2**33 + 200):
         own, other = (range(parity % 2, 40, 2) for parity in (user, user + 1))
         for movie in [HIT, *random.sample(own, 10), *random.sample(other, 3)]:
-            ratings.append((user, movie, 4.5 if (user - movie) % 2 == 0 else 1.5, random.randrange(99)))
+            stars = 4.5 if (user - movie) % 2 == 0 else 1.5
+            ratings.append((user, movie, stars, random.randrange(99)))
     return ratings
 
 
@@ -66,7 +68,8 @@ def test_held_out_ratings_are_predicted_better_than_by_the_mean(spark, small, ou
 
 
 def test_selection_keeps_the_model_with_the_lowest_error(spark, camps, output):
-    compared = learning.factor_model_selection(spark, camps, output, sizes=(3, 1)).sort("rmse").collect()
+    comparison = learning.factor_model_selection(spark, camps, output, sizes=(3, 1))
+    compared = comparison.sort("rmse").collect()
     assert [(row.chosen, row.num_train, row.num_test) for row in compared] == [
         (True, 2600, 200),
         (False, 2600, 200),
@@ -74,7 +77,10 @@ def test_selection_keeps_the_model_with_the_lowest_error(spark, camps, output):
     assert compared[0].rmse < 0.5 * compared[0].baseline_rmse
     store = Output(spark, output)
     assert FactorModel.load(store).settings.num_factors == compared[0].num_factors
-    assert store.current("predictions").count() == 400
+    for row in compared:
+        stored = store.current(f"predictions_{row.num_factors}").toPandas()
+        assert len(stored) == 200
+        assert row.rmse == pytest.approx(_rmse(stored.predicted - stored.rating))
 
 
 def test_lists_are_the_best_unseen_scores_of_the_saved_model(spark, awkward, output, monkeypatch):
@@ -102,7 +108,9 @@ def test_visitors_are_folded_into_the_saved_model(spark, tmp_path, output):
     visitors = [(user, *rating) for user, ratings in rated.items() for rating in ratings]
     movies = [(movie,) for movie in range(40)]
     source = write_tables(tmp_path / "all", ratings=_two_camps(), movies=movies, visitors=visitors)
-    found = rows_of(learning.factor_visitor_fold_in(spark, source, output, min_raters=1, list_length=5))
+    found = rows_of(
+        learning.factor_visitor_fold_in(spark, source, output, min_raters=1, list_length=5)
+    )
     lists = {user: [row[1:] for row in found if row[0] == user] for user in rated}
     assert [len(own) for own in lists.values()] == [5] * 5
     assert {movie % 2 for _, movie, _ in lists[1]} == {0}
@@ -115,10 +123,10 @@ def test_visitors_are_folded_into_the_saved_model(spark, tmp_path, output):
 
 
 @pytest.mark.parametrize("implicit", [False, True])
-def test_a_hit_fitted_from_sums_scores_as_if_it_had_been_trained(spark, camps, monkeypatch, implicit):
+def test_a_hit_fitted_from_sums_is_as_good_as_a_trained_one(spark, camps, monkeypatch, implicit):
     cells, settings = history_cells(spark, camps), FactorSettings(2, implicit=implicit)
     direct = Trainer(cells, settings).train()
-    monkeypatch.setattr(factors, "HIT_RATERS", 150)
+    monkeypatch.setattr("tastemesh.models.training.HIT_RATERS", 150)
     split = Trainer(cells, settings).train()
 
     def scores(model: FactorModel) -> np.ndarray:
@@ -131,7 +139,7 @@ def test_a_hit_fitted_from_sums_scores_as_if_it_had_been_trained(spark, camps, m
 
 def test_fitting_users_solves_the_same_equations_as_mllib(spark, camps):
     cells = history_cells(spark, camps)
-    model = Trainer(cells, replace(FactorSettings(3), implicit=True)).train()
+    model = Trainer(cells, FactorSettings(3, implicit=True)).train()
     np.testing.assert_allclose(_side(model.fit_users(cells))[1], _side(model.users)[1], atol=1e-4)
 
 
@@ -141,7 +149,7 @@ def test_implicit_lists_find_held_out_movies(spark, medium, output):
     seen = training.groupby("user_id").movie_id.agg(set)
     by_count = training.groupby("movie_id").size().sort_values(ascending=False, kind="stable").index
     most_rated_hits = sum(
-        movie in [other for other in by_count[: 20 + len(seen[user])] if other not in seen[user]][:20]
+        movie in islice(filterfalse(seen[user].__contains__, by_count), 20)
         for user, movie in zip(held_out.user_id, held_out.movie_id)
     )
 
@@ -154,11 +162,17 @@ def test_implicit_lists_find_held_out_movies(spark, medium, output):
     assert rows_of(Output(spark, output).current("hit_rates")) == [(len(held_out), *rates)]
 
 
-def test_similar_movies_come_from_the_same_camp(spark, camps):
-    nearest = learning.factor_similar_movies(spark, camps, num_factors=2, neighbours=10).toPandas()
-    assert len(nearest) == 400 and (nearest.movie_id != nearest.other_id).all()
+def test_similar_movies_are_nearest_in_the_saved_model_and_of_one_camp(spark, camps, output):
+    nearest = learning.factor_similar_movies(spark, camps, output, num_factors=2, neighbours=10)
+    nearest = nearest.sort("movie_id", "rank").toPandas()
     assert ((nearest.movie_id - nearest.other_id) % 2 == 0).all()
-    assert nearest.similarity.between(0.5, 1).all()
+
+    traits = _side(FactorModel.load(Output(spark, output)).movies)[1][:40]
+    units = traits / np.linalg.norm(traits, axis=1, keepdims=True)
+    cosines = units @ units.T - 9 * np.eye(40)
+    best = -np.sort(-cosines)[:, :10].ravel()
+    np.testing.assert_allclose(nearest.similarity, best, atol=1e-8)
+    np.testing.assert_allclose(cosines[nearest.movie_id, nearest.other_id], best, atol=1e-8)
 
 
 def test_daily_versions_follow_the_feed_however_the_runs_are_cut(spark, tmp_path):
@@ -166,8 +180,8 @@ def test_daily_versions_follow_the_feed_however_the_runs_are_cut(spark, tmp_path
         epoch = NEW_YEAR + (day - 1) * DAY
         return number, user, movie, rating, epoch, micros(epoch)
 
-    changes = [(2, 7, 0, 4.5), (2, 7, 2, 4.5), (2, 7, 1, 1.5), (2, 8, 1, 5.0), (3, 7, 3, 1.5), (3, 8, 1, 0.0)]
-    changes += [(4, 7, 500, 5.0), (7, 7, 5, 1.5)]
+    changes = [(2, 7, 0, 4.5), (2, 7, 2, 4.5), (2, 7, 1, 1.5), (2, 8, 1, 5.0)]
+    changes += [(3, 7, 3, 1.5), (3, 8, 1, 0.0), (4, 7, 500, 5.0), (7, 7, 5, 1.5)]
     feed = [message(number, *change) for number, change in enumerate(changes)]
     source = write_tables(tmp_path / "source", ratings=_two_camps(), rating_feed=feed)
     at_once, in_steps = str(tmp_path / "at_once"), str(tmp_path / "in_steps")
@@ -194,8 +208,8 @@ def test_clusters_are_tight_and_measured_from_their_means(spark, small, output):
     counts = run_sql(
         small,
         """SELECT user_id, genre, count(DISTINCT movie_id) AS movies FROM ratings
-        JOIN (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies) USING (movie_id)
-        WHERE rating BETWEEN 0.5 AND 5 AND genre <> '' GROUP BY ALL""",
+        JOIN (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies)
+        USING (movie_id) WHERE rating BETWEEN 0.5 AND 5 AND genre <> '' GROUP BY ALL""",
     ).to_pandas()
     table = counts.pivot(index="user_id", columns="genre", values="movies").fillna(0)
     profiles = table.div(table.sum(axis=1), axis=0).to_numpy()
@@ -207,8 +221,9 @@ def test_clusters_are_tight_and_measured_from_their_means(spark, small, output):
     np.testing.assert_allclose(found.distance, distances[found.index, found.cluster], atol=1e-9)
     assert (distances.argmin(axis=1) == found.cluster).mean() >= 0.95
     assert (found.distance**2).sum() <= 0.8 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
-    sizes = rows_of(Output(spark, output).current("centres"), "cluster", "size")
-    assert sizes == list(enumerate(np.bincount(found.cluster)))
+    stored = Output(spark, output).current("centres").sort("cluster", "genre").toPandas()
+    np.testing.assert_allclose(stored.share[stored.genre.isin(table.columns)], centres.ravel())
+    assert (stored["size"] == np.bincount(found.cluster)[stored.cluster]).all()
 
 
 def test_catalog_entries_predict_the_means_of_test_movies(spark, medium):

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tastemesh.kernels import neighbours as kernel
 from tastemesh.operators import neighbours
 from tastemesh.plans import recommendations, similarity, similarity_sql
+from tastemesh.sources.outputs import Output
 from tests.support import assert_same_table, rating_matrix, rows_of, run_sql, write_tables
 
 
@@ -72,7 +73,9 @@ def test_a_tile_finds_what_dense_vectors_give(seed, movies, stars, k, centred):
     ids=["cosine", "pearson"],
 )
 @pytest.mark.parametrize(("data", "shard_rows"), [("medium", 4000), ("awkward", 150)])
-def test_many_shards_in_waves_change_nothing(spark, request, monkeypatch, job, statement, data, shard_rows):
+def test_many_shards_in_waves_change_nothing(
+    spark, request, monkeypatch, job, statement, data, shard_rows
+):
     monkeypatch.setattr(neighbours, "SHARD_ROWS", shard_rows)
     monkeypatch.setattr(neighbours, "BATCH_ROWS", 150)
     source = request.getfixturevalue(data)
@@ -81,7 +84,12 @@ def test_many_shards_in_waves_change_nothing(spark, request, monkeypatch, job, s
 
 @pytest.mark.parametrize("measure", ["cosine", "pearson"])
 def test_a_session_worked_out_by_hand(spark, tmp_path, measure):
-    stars = {1: {1: 5, 2: 4, 3: 1}, 2: {1: 4, 2: 5, 4: 3.5}, 3: {1: 1, 3: 5, 5: 4.5}, 4: {3: 4, 4: 0.5}}
+    stars = {
+        1: {1: 5, 2: 4, 3: 1},
+        2: {1: 4, 2: 5, 4: 3.5},
+        3: {1: 1, 3: 5, 5: 4.5},
+        4: {3: 4, 4: 0.5},
+    }
     answers = [(2, "Good"), (3, "Masterpiece"), (1, "Bad"), (2, "Never Saw It")]
     source = write_tables(
         tmp_path,
@@ -114,15 +122,21 @@ def test_approximate_neighbours_are_true_cosines_and_nearly_the_best(spark, medi
     assert 0.9 <= found.similarity.sum() / np.partition(cosines, -30)[:, -30:].sum(dtype=float) < 1
 
 
-def test_every_user_gets_a_full_list_of_unseen_catalog_movies(spark, small):
-    users, movies, matrix = rating_matrix(small)
-    seen = {(users[row], movies[column]) for row, column in np.argwhere(matrix)}
-    catalog = set(run_sql(small, "FROM movies")["movie_id"].to_pylist())
-
-    lists = recommendations.approx_recommend_all_users(spark, small).sort("user_id", "rank").toPandas()
-    assert lists["rank"].tolist() == list(range(1, 21)) * len(users)
-    listed = set(zip(lists.user_id, lists.movie_id))
-    assert len(listed) == len(lists) and not listed & seen
-    assert set(lists.movie_id) <= catalog
-    merit = (lists.support >= 2) * 10 + lists.score.fillna(0)
-    assert (merit.groupby(lists.user_id).diff().fillna(0) <= 0).all()
+def test_lists_for_all_users_follow_from_the_published_neighbours(spark, awkward, output):
+    lists = recommendations.approx_recommend_all_users(spark, awkward, output)
+    nearest = Output(spark, output).current("neighbours").toPandas()
+    users, movies, matrix = rating_matrix(awkward)
+    catalogued = np.isin(movies, run_sql(awkward, "FROM movies")["movie_id"])
+    raters = np.count_nonzero(matrix, axis=0)
+
+    expected = []
+    for user, own in zip(users, matrix):
+        theirs = matrix[users.searchsorted(nearest.neighbour_id[nearest.user_id == user])]
+        support = np.count_nonzero(theirs, axis=0)
+        merit = np.where(support > 0, theirs.sum(axis=0) / np.maximum(support, 1), raters)
+        order = np.lexsort((-merit, -np.minimum(support, 2)))
+        for rank, column in enumerate(order[(catalogued & (own == 0))[order]][:20], 1):
+            origin = "neighbours" if support[column] else "popular"
+            expected.append((user, rank, movies[column], origin))
+    assert rows_of(lists, "user_id", "rank", "movie_id", "origin") == expected
+    assert {origin for *_, origin in expected} == {"neighbours", "popular"}

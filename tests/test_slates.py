@@ -73,10 +73,10 @@ def test_random_slates_are_uniform_over_what_remains(spark, source):
 def test_top_slates_draw_any_genres_and_take_their_best_movie(spark, source, output):
     best = {"Music": 3, "Musical": 3, "Drama": 3, "Jazz": 5, "Western": None}
     orders = list(permutations(best, 3))
-    chances = {
-        tuple((slot, genre, best[genre]) for slot, genre in enumerate(genres, 1) if best[genre]): 1 / len(orders)
-        for genres in orders
-    }
+    chances = {}
+    for genres in orders:
+        picks = [(slot, genre, best[genre]) for slot, genre in enumerate(genres, 1) if best[genre]]
+        chances[tuple(picks)] = 1 / len(orders)
     slots = onboarding.seed_movies_top(spark, source, output, min_ratings=2)
     _assert_distributed_as(_tally(slots), chances)
     posters = Output(spark, output).current("slates").select("imdb_link", "poster").distinct()

@@ -48,7 +48,8 @@ def test_a_catalog_survives_csv_character_for_character(spark, tmp_path):
 
 
 def test_catalog_columns_are_found_by_heading(spark, tmp_path):
-    (tmp_path / "movies.csv").write_text('genres,IMDB Score,x,movieId,title\r\nWar,N/A,1,5,"B, A"\r\n')
+    text = 'genres,IMDB Score,x,movieId,title\r\nWar,N/A,1,5,"B, A"\r\n'
+    (tmp_path / "movies.csv").write_text(text)
     movies = csv_files.scan_movies_csv(spark, str(tmp_path))
     assert rows_of(movies) == [(5, "B, A", "War", None, None, None)]
 
@@ -97,7 +98,13 @@ def test_a_stopped_run_publishes_none_of_its_tables(spark, output):
 def test_keyed_and_appended_tables_across_a_rewrite(spark, output, monkeypatch):
     monkeypatch.setattr(outputs, "MAX_CHANGE_SETS", 3)
     keyed, log = Table("keyed", PAIRS, key=("id",)), Table("log", PAIRS)
-    batches = [[(1, "a"), (2, "a")], [(2, "b"), (2, "c"), (3, "b")], [(3, "d")], [(4, "e")], [(2, "f")]]
+    batches = [
+        [(1, "a"), (2, "a")],
+        [(2, "b"), (2, "c"), (3, "b")],
+        [(3, "d")],
+        [(4, "e")],
+        [(2, "f")],
+    ]
     assert Output(spark, output).read(keyed).isEmpty()
     expected = []
     for batch in batches:
