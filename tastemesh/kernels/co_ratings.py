@@ -139,46 +139,55 @@ def score_tile(
     """Add up a tile's partial sums, score its pairs and return the selected ones."""
     sums = _Sums(side)
     sums.add_partials(partials.to_batches())
-    numbers, ids, totals, squares = arrays.columns(
-        movies.sort_by("number"), "number", "movie_id", "total", "squares"
-    )
-    block = numbers % blocks
+    movies = movies.sort_by("number")
+    block = np.asarray(movies["number"]) % blocks
     lefts, rights = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+    wanted = (sums.counts > 0).reshape(side, side)
     if selection.at_least is None:
-        wanted = np.zeros((side, side), bool)
         wanted[: len(lefts), : len(rights)] = True
-        cells = np.flatnonzero(np.triu(wanted, 1) if block.min() == block.max() else wanted)
-    else:
-        cells = np.flatnonzero(sums.counts > 0)
-    left, right = lefts[cells // side], rights[cells % side]
-    dots, shared = sums.dots[cells], sums.counts[cells]
+    cells = np.flatnonzero(np.triu(wanted, 1) if block.min() == block.max() else wanted)
+    left, right, shared = lefts[cells // side], rights[cells % side], sums.counts[cells]
 
     if selection.measure == "count":
-        similarity = scores = shared.astype(float)
-        lowest = selection.at_least
+        similarity, scores, lowest = shared.astype(float), shared, selection.at_least
     else:
-        size, totals = (users, totals) if selection.measure == "pearson" else (1, totals * 0)
-        spreads = arrays.spread(size, totals, squares)
-        covariance = size * dots - totals[left] * totals[right]
-        similarity = np.clip(covariance / np.sqrt(spreads[left] * spreads[right]), -1, 1)
+        size = users if selection.measure == "pearson" else None
+        similarity = _similarity(movies, left, right, sums.dots[cells], size)
         scores, lowest = arrays.comparable(similarity), arrays.comparable(selection.at_least or 0)
     pair = np.arange(len(cells)) if selection.at_least is None else np.flatnonzero(scores >= lowest)
 
     movie, other = np.minimum(left[pair], right[pair]), np.maximum(left[pair], right[pair])
     if selection.top is not None:
         movie, other, pair = np.append(movie, other), np.append(other, movie), np.tile(pair, 2)
-        best = _is_among_top(movie, scores[pair], other, len(ids), selection.top)
+        best = _is_among_top(movie, scores[pair], other, len(block), selection.top)
         movie, other, pair = movie[best], other[best], pair[best]
     return pa.table(
         {
-            "movie_id": ids[movie],
-            "other_id": ids[other],
+            "movie_id": movies["movie_id"].take(movie),
+            "other_id": movies["movie_id"].take(other),
             "similarity": pa.array(similarity[pair], from_pandas=True),
             "shared_users": shared[pair],
         }
     )
 
 
+def _similarity(
+    movies: pa.Table, left: np.ndarray, right: np.ndarray, dots: np.ndarray, size: int | None
+) -> np.ndarray:
+    """The correlation over ``size`` users or, without a size, the cosine.
+
+    Where the movies' raters were sampled, a pair's were kept with the lower ``chance`` of the two.
+    """
+    totals, squares = arrays.columns(movies, "total", "squares")
+    if "chance" in movies.column_names:
+        chance = np.asarray(movies["chance"])
+        dots = dots / np.minimum(chance[left], chance[right])
+    if size is not None:
+        dots = size * dots - totals[left] * totals[right]
+        squares = arrays.spread(size, totals, squares)
+    return np.clip(dots / np.sqrt(squares[left] * squares[right]), -1, 1)
+
+
 def _is_among_top(
     movie: np.ndarray, scores: np.ndarray, other: np.ndarray, num_movies: int, k: int
 ) -> np.ndarray:

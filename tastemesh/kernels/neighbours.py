@@ -26,10 +26,10 @@ _FIRST_SLICE = 256
 _WIDEST_SLICE = 4096
 
 # Movies rated by this share of a slice's users are common: they get a dense row for lookups.
-_COMMON_SHARE = 1 / 24
+_COMMON_SHARE = 1 / 32
 
 # One lookup costs about as much as this many cells of a matrix product.
-_LOOKUP_COST = 3
+_LOOKUP_COST = 6
 
 # Dot products worked on at a time.
 _CELLS = 1 << 19

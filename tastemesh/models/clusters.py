@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tastemesh import defaults
 from tastemesh.functions.arrays import array_of, dot
 from tastemesh.operators.genres import movie_genres
+from tastemesh.operators.history import together_by_user
 from tastemesh.operators.ordering import number_rows
 from tastemesh.sources.scratch import materialize
 
@@ -33,7 +34,8 @@ def taste_groups(
     if width > MOST_GENRES:
         raise ValueError(f"{width} genres are too many to cluster by; clean the genre lists first")
     shares = array_of(f"count_if(number = {index + 1}) / count(*)" for index in range(width))
-    rated = cells.join(materialize(listed.join(genres, "genre").drop("genre")), "movie_id")
+    numbered = materialize(listed.join(genres, "genre").drop("genre"))
+    rated = together_by_user(cells).join(numbered, "movie_id")
     profiles = materialize(rated.groupBy("user_id").agg(shares.alias("profile")))
     assigned = materialize(_assign(profiles, count, iterations, seed))
 

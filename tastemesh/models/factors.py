@@ -16,6 +16,7 @@ from tastemesh import defaults
 from tastemesh.functions.arrays import dot
 from tastemesh.functions.ratings import clip_to_scale
 from tastemesh.models.algebra import gram_matrix, highest_products, ridge_per_key
+from tastemesh.operators.history import together_by_user
 from tastemesh.operators.neighbours import as_targets
 from tastemesh.sources.outputs import Output, Version
 from tastemesh.sources.scratch import materialize
@@ -85,9 +86,8 @@ class FactorModel:
 
     def fit_users(self, ratings: DataFrame, *extra_keys: str) -> DataFrame:
         """The best offset and factors for each user of ``ratings``, with the movies held fixed."""
-        # A user's sums are far wider than a rating, so the ratings are brought together first.
-        together = ratings.hint("rebalance", "user_id")
-        return self._fit(together, ["user_id", *extra_keys], self.movies, "movie_id")
+        keys = ["user_id", *extra_keys]
+        return self._fit(together_by_user(ratings), keys, self.movies, "movie_id")
 
     def fit_movies(self, ratings: DataFrame) -> DataFrame:
         """The best offset and factors for each movie of ``ratings``, with the users held fixed."""

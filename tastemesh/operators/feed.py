@@ -36,9 +36,9 @@ def is_timely(max_delay: int = SECONDS_PER_DAY) -> Column:
     return F.abs(seconds_after("received_at", F.col("rated_epoch"))) <= max_delay
 
 
-def new_ratings(feed: DataFrame) -> DataFrame:
-    """Each message that gives stars, once. Works on a stream too."""
-    return feed.where(is_complete() & in_scale()).dropDuplicates(["feed_id"])
+def gives_stars() -> Column:
+    """Whether the message is a usable rating, as opposed to a withdrawal."""
+    return is_complete() & in_scale()
 
 
 def unusable_messages(feed: DataFrame) -> DataFrame:

@@ -15,8 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.operators.ordering import top_k
+from tastemesh.operators.tiles import count_parts
 from tastemesh.sources.scratch import materialize, materialize_and_measure
 
+# Spark does not resize cached partitions, so they are cut to this many ratings.
+PARTITION_EDGES = 5_000_000
+
 # A numerical method that has not converged after this many passes fails instead of running on.
 MOST_PASSES = 500
 
@@ -39,8 +43,9 @@ class RatingGraph:
 
 @contextmanager
 def rating_graph(cells: DataFrame) -> Iterator[RatingGraph]:
-    """Keep the cells of the rating matrix cached for the passes of one computation."""
-    edges = cells.repartition("user_id").persist()
+    """Keep the stored cells of the rating matrix cached for the passes of one computation."""
+    partitions = count_parts(cells.sparkSession, cells.count(), PARTITION_EDGES)
+    edges = cells.repartition(partitions, "user_id").persist()
     try:
         yield RatingGraph(edges)
     finally:

@@ -32,6 +32,14 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
+def together_by_user(ratings: DataFrame) -> DataFrame:
+    """Bring each user's rows together, ahead of an aggregate that is far wider than a rating.
+
+    Unlike a plain repartition, Spark splits the partition of a hot user.
+    """
+    return ratings.hint("rebalance", "user_id")
+
+
 def ratings_of_users(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """The whole histories of the given users."""
     return ratings.join(users, "user_id", "left_semi")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh import defaults
+from tastemesh.functions.draws import uniform
 from tastemesh.functions.scores import SCORE_STEPS, comparable, pearson
 from tastemesh.kernels import co_ratings as kernel
 from tastemesh.kernels.co_ratings import Selection
@@ -37,11 +38,12 @@ _FEWEST_BLOCKS = 3
 MOST_PARTIALS = 8
 MERGE_FAN_IN = 32
 
-# Users are folded into this many signed buckets to screen pairs: cosines are off by about 0.004.
-SKETCH_WIDTH = 1 << 16
+# Pairs are screened on about this many raters per movie. That puts a cosine of 0.2 off by 0.014 or
+# so between movies of equal audience, and by 0.03 at worst.
+SCREEN_RATERS = 1024
 
 # Pairs pass the screen from this far below the wanted similarity.
-_SCREEN_MARGIN = 0.05
+_SCREEN_MARGIN = 0.09
 
 
 def movie_moments(ratings: DataFrame, min_raters: int = 1) -> DataFrame:
@@ -83,20 +85,21 @@ def similar_movie_pairs(ratings: DataFrame, movies: DataFrame, at_least: float)
 def screened_movie_pairs(
     ratings: DataFrame, movies: DataFrame, at_least: float, seed: int = defaults.SEED
 ) -> DataFrame:
-    """Nearly all of ``similar_movie_pairs``, at a cost that stops growing with the users.
+    """Nearly all of ``similar_movie_pairs``, without summing every pair over all users.
 
-    A count sketch folds all users into a fixed number of signed buckets, which preserves cosines.
-    Only movies that come close to some partner in the sketch are then compared exactly.
+    Cosines are first estimated by coordinated sampling: each movie is represented by its raters
+    with the lowest lots, and a user draws the same lot for every movie. Only movies that come close
+    to some partner are then compared exactly, over all their raters.
     """
+    chance = F.least(SCREEN_RATERS / F.col("num_raters"), F.lit(1.0))
     movies = materialize(movies)
-    luck = F.xxhash64(F.lit(seed), "user_id")
+    sampled = movies.withColumn("chance", chance)
     sketch = materialize(
-        ratings.join(movies, "movie_id", "left_semi")
-        .groupBy("movie_id", F.pmod(luck, F.lit(SKETCH_WIDTH)).alias("bucket"))
-        .agg(F.sum(F.when(luck < 0, -1).otherwise(1) * F.col("rating")).alias("rating"))
-        .withColumnRenamed("bucket", "user_id")
+        ratings.join(sampled, "movie_id")
+        .where(uniform(seed, "screen", "user_id") <= F.col("chance"))
+        .select(*ratings.columns)
     )
-    close = similar_movie_pairs(sketch, movies, at_least - _SCREEN_MARGIN)
+    close = similar_movie_pairs(sketch, sampled, at_least - _SCREEN_MARGIN)
     shortlist = close.select(F.explode(F.array("movie_id", "other_id")).alias("movie_id"))
     return similar_movie_pairs(ratings, movies.join(shortlist.distinct(), "movie_id"), at_least)
 

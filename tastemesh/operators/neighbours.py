@@ -82,8 +82,8 @@ class UserIndex:
             users=F.count("*"),
             vectors=F.approx_count_distinct("fingerprint.low", 0.02),
         )
-        self._rows = counted["rows"] or 0
-        self._has_many_copies = counted["vectors"] < (1 - _MANY_COPIES) * counted["users"]
+        self.num_users, self._rows = counted["users"], counted["rows"] or 0
+        self._has_many_copies = counted["vectors"] < (1 - _MANY_COPIES) * self.num_users
 
     def nearest(
         self, targets: DataFrame, k: int = defaults.NEIGHBOURS, others_only: bool = True

@@ -14,7 +14,7 @@ from tastemesh.operators.history import distinct_users
 from tastemesh.sources.scratch import materialize_and_measure
 
 # Tickets are counted by two more hex digits at a time, until at most this many remain to sort.
-MOST_SORTED = 10_000
+MOST_SORTED = 100_000
 _DIGITS = 2
 
 

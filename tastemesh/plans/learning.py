@@ -25,8 +25,7 @@ def rating_biases(
     spark: SparkSession, source: str, penalty: float = 5.0, tolerance: float = 0.0004
 ) -> DataFrame:
     """Separate how generous each user is from how good each movie is."""
-    cells = highest_ratings(read_table(spark, source, "ratings"))
-    return offsets.adjusted_means(cells, penalty, tolerance)
+    return offsets.adjusted_means(history_cells(spark, source), penalty, tolerance)
 
 
 def rating_matrix_components(
@@ -40,8 +39,7 @@ def rating_matrix_components(
 
     Publishes ``user_coordinates`` and ``movie_coordinates``, and returns the singular values.
     """
-    cells = highest_ratings(read_table(spark, source, "ratings"))
-    found = components.strongest_components(cells, num_components, tolerance)
+    found = components.strongest_components(history_cells(spark, source), num_components, tolerance)
     with Output(spark, output).publish() as version:
         version.write("user_coordinates", found.users)
         version.write("movie_coordinates", found.movies)

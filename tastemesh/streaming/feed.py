@@ -10,7 +10,7 @@ from tastemesh.plans.ingest import MOVIE_TOTALS
 from tastemesh.sources.outputs import Output, Table, Version
 from tastemesh.sources.scratch import materialize, materialize_and_measure
 from tastemesh.sources.tables import SCHEMAS, read_table, stream_table
-from tastemesh.streaming.runner import run_stream, upsert_stream
+from tastemesh.streaming.runner import once_each, run_stream, upsert_stream
 
 _MESSAGE = f"feed_id bigint, {SCHEMAS['ratings']}, received_date date, status string, late boolean"
 
@@ -46,6 +46,7 @@ def stream_feed_ingest(
     spark: SparkSession,
     source: str,
     output: str | None = None,
+    horizon_days: int | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
@@ -63,7 +64,7 @@ def stream_feed_ingest(
         store.add(version, LANDED, checked.where(good))
         store.add(version, QUARANTINED, checked.where(~good))
 
-    run_stream(messages.dropDuplicates(["feed_id"]), store, land, poll_seconds)
+    run_stream(once_each(messages, "feed_id", horizon_days), store, land, poll_seconds)
     return store.read(LANDED).unionByName(store.read(QUARANTINED))
 
 
@@ -87,6 +88,7 @@ def stream_popular_movies(
     source: str,
     output: str | None = None,
     min_ratings: int = defaults.MIN_RATINGS,
+    horizon_days: int | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
@@ -111,7 +113,8 @@ def stream_popular_movies(
     if not store.versions:
         with store.publish() as first:
             publish_totals(popularity.history_totals(read_table(spark, source, "ratings")), first)
-    run_stream(feed.new_ratings(messages), store, count_in, poll_seconds)
+    ratings = once_each(messages.where(feed.gives_stars()), "feed_id", horizon_days)
+    run_stream(ratings, store, count_in, poll_seconds)
     return store.read(POPULAR)
 
 
@@ -122,6 +125,7 @@ def stream_trending_movies(
     window_hours: int = 24,
     step_hours: int = 6,
     list_length: int = defaults.LIST_LENGTH,
+    horizon_days: int | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
@@ -130,8 +134,8 @@ def stream_trending_movies(
     Messages whose clock is off by over a day are left out. Counts only rise, so a window's new
     leaders are among its old leaders and the movies that a batch changed.
     """
-    messages = stream_table(spark, source, "rating_feed", files_per_batch).where(feed.is_timely())
-    stats = feed.windowed_stats(feed.new_ratings(messages), window_hours, step_hours)
+    messages = stream_table(spark, source, "rating_feed", files_per_batch)
+    stats = feed.windowed_stats(_timely_ratings(messages, horizon_days), window_hours, step_hours)
     store = Output(spark, output)
 
     def rerank(changed: DataFrame, version: Version) -> None:
@@ -150,6 +154,7 @@ def stream_rating_sittings(
     source: str,
     output: str | None = None,
     max_pause_seconds: int = 1800,
+    horizon_days: int | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
@@ -160,8 +165,7 @@ def stream_rating_sittings(
     from the first sitting that it can affect. So open sittings are current, and a late rating can
     still join two into one.
     """
-    messages = stream_table(spark, source, "rating_feed", files_per_batch).where(feed.is_timely())
-    ratings = feed.new_ratings(messages).drop("feed_id", "received_at")
+    messages = stream_table(spark, source, "rating_feed", files_per_batch)
     store = Output(spark, output)
 
     def regroup(new: DataFrame, version: Version) -> None:
@@ -180,5 +184,10 @@ def stream_rating_sittings(
         absorbed = reopened.join(sittings, list(SITTINGS.key), "left_anti")
         store.add(version, SITTINGS, sittings, removed=absorbed)
 
-    run_stream(ratings, store, regroup, poll_seconds)
+    run_stream(_timely_ratings(messages, horizon_days), store, regroup, poll_seconds)
     return store.read(SITTINGS)
+
+
+def _timely_ratings(messages: DataFrame, horizon_days: int | None) -> DataFrame:
+    usable = messages.where(feed.gives_stars() & feed.is_timely())
+    return once_each(usable, "feed_id", horizon_days).drop("feed_id", "received_at")

@@ -12,6 +12,17 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def once_each(messages: DataFrame, key: str, horizon_days: int | None = None) -> DataFrame:
+    """Drop redelivered messages, which are whole copies.
+
+    With a horizon, messages received that long before the newest are forgotten, and are left out
+    if they still arrive. Without one, every message is remembered and none is left out.
+    """
+    if horizon_days is not None:
+        messages = messages.withWatermark("received_at", f"{horizon_days} days")
+    return messages.dropDuplicates([key, "received_at"])
+
+
 def run_stream(
     stream: DataFrame,
     output: Output,

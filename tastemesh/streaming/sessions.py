@@ -12,7 +12,7 @@ from tastemesh.plans.inputs import history_cells
 from tastemesh.sources.outputs import Output, Table, Version
 from tastemesh.sources.scratch import materialize_and_measure
 from tastemesh.sources.tables import SCHEMAS, read_table, stream_table
-from tastemesh.streaming.runner import run_stream, upsert_stream
+from tastemesh.streaming.runner import once_each, run_stream, upsert_stream
 
 SESSION_RATINGS = Table(
     "session_ratings",
@@ -84,6 +84,7 @@ def stream_recommend_submissions(
     output: str | None = None,
     neighbours: int = defaults.NEIGHBOURS,
     list_length: int = defaults.LIST_LENGTH,
+    horizon_days: int | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
@@ -103,5 +104,5 @@ def stream_recommend_submissions(
         lists = lists.select(*LIST_COLUMNS, "title", batch)
         store.add(version, LISTS, lists.withColumnRenamed("target_id", "submission_id"))
 
-    run_stream(submissions.dropDuplicates(["submission_id"]), store, answer, poll_seconds)
+    run_stream(once_each(submissions, "submission_id", horizon_days), store, answer, poll_seconds)
     return store.read(LISTS).drop("batch")

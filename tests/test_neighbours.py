@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tastemesh.kernels import neighbours as kernel
-from tastemesh.operators import neighbours
+from tastemesh.operators import approximate, neighbours
 from tastemesh.plans import recommendations, similarity, similarity_sql
 from tastemesh.sources.outputs import Output
 from tests.support import assert_same_table, rating_matrix, rows_of, run_sql, write_tables
@@ -105,7 +105,8 @@ def test_a_session_worked_out_by_hand(spark, tmp_path, measure):
     ]
 
 
-def test_approximate_neighbours_are_true_cosines_and_nearly_the_best(spark, medium):
+def test_approximate_neighbours_are_true_cosines_and_nearly_the_best(spark, medium, monkeypatch):
+    monkeypatch.setattr(approximate, "SMALL_POOL", 0)
     users, _, matrix = rating_matrix(medium)
     units = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
     cosines = units @ units.T

@@ -7,8 +7,9 @@ from pyspark.errors import StreamingQueryException
 
 from tastemesh.cli import jobs
 from tastemesh.sources import filesystem
+from tastemesh.streaming import feed
 from tests.awkward import awkward_tables
-from tests.support import assert_same_table, run_sql, write_tables
+from tests.support import DAY, NEW_YEAR, assert_same_table, micros, rows_of, run_sql, write_tables
 from tests.test_against_sql import STATEMENTS
 
 STREAMED = ("answers", "page_actions", "submissions", "rating_feed")
@@ -45,3 +46,31 @@ def test_a_stream_stopped_before_and_after_a_commit_loses_and_doubles_nothing(
 
     final = job(spark, source, output, files_per_batch=1)
     assert_same_table(final, run_sql(source, STATEMENTS[name]))
+
+
+def _message(number: int, seconds: int) -> tuple:
+    return number, 1, number, 4.0, NEW_YEAR + seconds, micros(NEW_YEAR + seconds)
+
+
+def test_a_late_rating_joins_two_sittings_and_leaves_older_ones_alone(spark, tmp_path, output):
+    first = [_message(1, -9000), _message(2, 0), _message(3, 3600), _message(4, 5401)]
+    source = write_tables(tmp_path, rating_feed=first)
+    assert feed.stream_rating_sittings(spark, source, output).count() == 4
+    write_tables(tmp_path, rating_feed=[_message(5, 1800)])
+    sittings = feed.stream_rating_sittings(spark, source, output)
+    assert rows_of(sittings, "first_epoch", "num_ratings") == [
+        (NEW_YEAR - 9000, 1),
+        (NEW_YEAR, 3),
+        (NEW_YEAR + 5401, 1),
+    ]
+
+
+def test_a_horizon_keeps_late_messages_within_it_and_still_drops_copies(spark, tmp_path, output):
+    deliveries = [
+        [_message(1, 0), _message(2, 10 * DAY)],
+        [_message(1, 0), _message(2, 10 * DAY), _message(3, 8 * DAY), _message(4, 6 * DAY)],
+    ]
+    for delivery in deliveries:
+        source = write_tables(tmp_path, rating_feed=delivery)
+        trending = feed.stream_trending_movies(spark, source, output, horizon_days=3)
+    assert set(rows_of(trending, "movie_id", "num_ratings")) == {(1, 1), (2, 1), (3, 1)}
