@@ -1,12 +1,11 @@
 """Sums over the users who rated both of two movies, one square tile of movie pairs at a time.
 
-Movies are numbered, and movie ``n`` is at place ``n // blocks`` of block ``n % blocks``. Tile
-``right * (right + 1) / 2 + left`` pairs two blocks, with ``left <= right``. A partial sum lists the
-tile's occupied cells with their dot products and user counts.
+A partial sum lists a tile's occupied cells with their dot products and user counts.
 """
 
+import math
 from collections.abc import Iterable, Iterator
-from itertools import combinations_with_replacement, islice
+from itertools import combinations_with_replacement
 from typing import Literal, NamedTuple
 
 import numpy as np
@@ -26,6 +25,20 @@ _DENSE_SHARE = 1 / 256
 _DENSE_USERS_AT_A_TIME = 1024
 
 
+class Grid(NamedTuple):
+    """How numbered movies are dealt into blocks: movie ``n`` has place ``n // blocks`` in its own.
+
+    Two blocks with ``left <= right`` make up tile ``right * (right + 1) / 2 + left``.
+    """
+
+    blocks: int
+    side: int
+
+    @property
+    def num_tiles(self) -> int:
+        return math.comb(self.blocks + 1, 2)
+
+
 class Selection(NamedTuple):
     """How to score movie pairs and which to return.
 
@@ -65,13 +78,13 @@ class _Sums:
         partners = np.bincount(right.users, minlength=num_users)
         starts = partners.cumsum() - partners
         products = np.bincount(left.users, minlength=num_users) * partners
-        keen = np.flatnonzero(products > _DENSE_SHARE * len(self.dots))
-        if products[keen].sum() > len(self.dots):
-            for users in arrays.chunks(keen, np.ones(len(keen)), _DENSE_USERS_AT_A_TIME):
+        broad = np.flatnonzero(products > _DENSE_SHARE * len(self.dots))
+        if products[broad].sum() > len(self.dots):
+            for users in arrays.chunks(broad, np.ones(len(broad)), _DENSE_USERS_AT_A_TIME):
                 rows, columns = left.matrix(users, self.side).T, right.matrix(users, self.side)
                 self.dots += (rows @ columns).ravel()
-                self.counts += (np.sign(rows) ** 2 @ np.sign(columns) ** 2).ravel().astype(np.int64)
-            partners[keen] = 0
+                self.counts += (np.sign(rows) @ np.sign(columns)).ravel().astype(np.int64)
+            partners[broad] = 0
         sizes = partners[left.users]
         for chunk in arrays.chunks(np.arange(len(sizes)), sizes, _PRODUCTS_AT_A_TIME):
             picks = arrays.spans(starts[left.users[chunk]], sizes[chunk])
@@ -103,40 +116,41 @@ class _Sums:
         return partial
 
 
-def sum_shard(
-    batches: Iterable[pa.RecordBatch], blocks: int, side: int
-) -> Iterator[pa.RecordBatch]:
-    """Partial sums of a shard of users, for every ``parts``-th tile starting at ``part``."""
+def sum_shard(batches: Iterable[pa.RecordBatch], grid: Grid) -> Iterator[pa.RecordBatch]:
+    """Partial sums of a shard of users, for every tile or, if the rows name one, ``only_tile``."""
     rows = pa.Table.from_batches(batches)
-    shard, part, parts = (rows[name][0].as_py() for name in ("shard", "part", "parts"))
+    labels = rows.slice(0, 1).to_pylist()[0]
     user_ids, numbers, stars = arrays.columns(rows, "user_id", "number", "rating")
     user, distinct = pd.factorize(user_ids)
-    place, block = np.divmod(numbers, blocks)
+    place, block = np.divmod(numbers, grid.blocks)
     order = np.argsort(block * len(distinct) + user)
     rated = {
         number: _Block(user[picks], place[picks], stars[picks])
         for number, picks in enumerate(np.split(order, np.bincount(block).cumsum()))
         if len(picks)
     }
-    sums = _Sums(side)
-    for left, right in islice(combinations_with_replacement(rated, 2), part, None, parts):
-        sums.add_ratings(rated[left], rated[right], len(distinct))
-        yield sums.drain(right * (right + 1) // 2 + left, shard, diagonal=left == right)
+    sums = _Sums(grid.side)
+    for left, right in combinations_with_replacement(rated, 2):
+        tile = math.comb(right + 1, 2) + left
+        if labels.get("only_tile", tile) == tile:
+            sums.add_ratings(rated[left], rated[right], len(distinct))
+            yield sums.drain(tile, labels["shard"], diagonal=left == right)
 
 
 def merge_partials(
-    batches: Iterable[pa.RecordBatch], tile: int, shard: int, side: int
+    batches: Iterable[pa.RecordBatch], tile: int, shard: int, grid: Grid
 ) -> Iterator[pa.RecordBatch]:
     """Add up several partial sums of one tile."""
-    sums = _Sums(side)
+    sums = _Sums(grid.side)
     sums.add_partials(batches)
     yield sums.drain(tile, shard)
 
 
 def score_tile(
-    partials: pa.Table, movies: pa.Table, blocks: int, side: int, users: int, selection: Selection
+    partials: pa.Table, movies: pa.Table, grid: Grid, users: int, selection: Selection
 ) -> pa.Table:
     """Add up a tile's partial sums, score its pairs and return the selected ones."""
+    blocks, side = grid
     sums = _Sums(side)
     sums.add_partials(partials.to_batches())
     movies = movies.sort_by("number")

@@ -89,9 +89,8 @@ def namesakes(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     return titled.join(shared, "title_key").drop("title_key")
 
 
-def with_source_lines(movies: DataFrame) -> DataFrame:
+def with_source_lines(movies: DataFrame, delivered: bool) -> DataFrame:
     """Note next to each value the delivered line it is from, null for values that are from none."""
-    delivered = "file_id" in movies.columns
     line = F.struct("file_id", "line_no") if delivered else F.lit(None).cast(LINE)
     lines = (F.when(F.col(name).isNotNull(), line).alias(f"{name}_line") for name in DETAILS)
     return movies.select("movie_id", *DETAILS, *lines)

@@ -1,42 +1,19 @@
 """Similarity between movies over the zero-filled rating matrix.
 
-A self-join on the user would emit every pair of every user's movies. This is a block matrix
-product instead: each shard of users is reduced to sums per tile of movie pairs, the sums are added
-up in a tree, and each tile is scored and filtered where it is summed. A hit movie is spread over
-all shards, and a shard with very keen users is split between tasks by tile. The work grows linearly
-with the users.
+``ratings`` always holds the cells of that matrix: one row per user and movie.
 """
 
-import math
-from collections.abc import Iterator
-from functools import partial
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh import defaults
 from tastemesh.functions.draws import uniform
 from tastemesh.functions.scores import SCORE_STEPS, comparable, pearson
-from tastemesh.kernels import co_ratings as kernel
 from tastemesh.kernels.co_ratings import Selection
+from tastemesh.operators.co_ratings import scored_pairs
 from tastemesh.operators.history import distinct_users
-from tastemesh.operators.ordering import expand_range, number_rows, top_k
-from tastemesh.operators.tiles import apply_to_tiles, by_tile, count_parts, hash_part
-from tastemesh.sources.scratch import materialize, materialize_and_measure
-
-# Movies along one side of a tile, ratings in a shard of users, and products summed by one task.
-TILE_SIDE = 2048
-SHARD_ROWS = 2_000_000
-TASK_PRODUCTS = 50_000_000
-
-# More than a few movies are cut into at least this many blocks, so that several tasks score them.
-_FEW_MOVIES = 500
-_FEWEST_BLOCKS = 3
-
-# Partial sums of a tile that are held at once to score it, and that one task adds up in turn.
-MOST_PARTIALS = 8
-MERGE_FAN_IN = 32
+from tastemesh.operators.ordering import top_k
+from tastemesh.sources.scratch import materialize
 
 # Pairs are screened on about this many raters per movie. That puts a cosine of 0.2 off by 0.014 or
 # so between movies of equal audience, and by 0.03 at worst.
@@ -108,9 +85,8 @@ def similarities_of(ratings: DataFrame, movie_id: int | None = None) -> DataFram
     """One movie's correlation with every other. By default it is the movie with most raters."""
     movies = materialize(movie_moments(ratings))
     named = movies if movie_id is None else movies.where(F.col("movie_id") == movie_id)
-    anchor = named.orderBy(F.desc("num_raters"), "movie_id").first()
-    anchor_id = F.lit(anchor and anchor.movie_id).cast("bigint")
-    anchor_sums = (F.lit(anchor and anchor.total), F.lit(anchor and anchor.squares))
+    anchor = named.orderBy(F.desc("num_raters"), "movie_id").select("movie_id", "total", "squares")
+    anchor_id, total, squares = map(F.lit, anchor.first() or (None, None, None))
 
     raters = ratings.where(F.col("movie_id") == anchor_id)
     shared = (
@@ -122,13 +98,13 @@ def similarities_of(ratings: DataFrame, movie_id: int | None = None) -> DataFram
         )
     )
     users = F.lit(distinct_users(ratings).count())
-    correlation = pearson(users, F.col("dot"), anchor_sums, (F.col("total"), F.col("squares")))
+    correlation = pearson(users, F.col("dot"), (total, squares), (F.col("total"), F.col("squares")))
     return (
         movies.where(F.col("movie_id") != anchor_id)
         .join(shared, "movie_id", "left")
         .fillna(0, ["dot", "shared_users"])
         .select(
-            anchor_id.alias("movie_id"),
+            anchor_id.cast("bigint").alias("movie_id"),
             F.col("movie_id").alias("other_id"),
             correlation.alias("correlation"),
             "shared_users",
@@ -162,65 +138,3 @@ def liked_together(ratings: DataFrame, like_from: float, min_fans: int, n: int)
             (confidence / (F.col("other_fans") / all_fans)).alias("lift"),
         )
     )
-
-
-def scored_pairs(ratings: DataFrame, movies: DataFrame, selection: Selection) -> DataFrame:
-    """Score pairs of ``movies``, given with their moments, and return the selected ones.
-
-    ``ratings`` is a stored table with one row per user and movie. A ``top`` selection applies per
-    tile, so the caller ranks once more.
-    """
-    movies, num_movies = number_rows(movies, ["movie_id"], "number")
-    movies = movies.withColumn("number", F.col("number") - 1)
-    fewest_blocks = _FEWEST_BLOCKS if num_movies > _FEW_MOVIES else 1
-    blocks = max(math.ceil(num_movies / TILE_SIDE), fewest_blocks)
-    side = max(math.ceil(num_movies / blocks), 1)
-    num_tiles = math.comb(blocks + 1, 2)
-
-    rows = ratings.join(movies.select("movie_id", "number"), "movie_id", "left")
-    shards = count_parts(ratings.sparkSession, ratings.count(), SHARD_ROWS)
-    rows = rows.select(hash_part("user_id", shards).alias("shard"), "user_id", "number", "rating")
-    loads, counted = materialize_and_measure(_shard_loads(rows, num_tiles), users=F.sum("users"))
-    users = counted["users"] or 0
-    partials = _partial_sums(rows.dropna(subset="number"), loads, shards, blocks, side)
-
-    own = F.col("number") % blocks
-    left, right = F.least(own, "partner"), F.greatest(own, "partner")
-    members = expand_range(movies, F.lit(0), F.lit(blocks - 1), "partner")
-    members = members.withColumn("tile", right * (right + 1) / 2 + left)
-    task = partial(kernel.score_tile, blocks=blocks, side=side, users=users, selection=selection)
-    return apply_to_tiles(partials, members, F.col("tile"), num_tiles, task, kernel.RESULT)
-
-
-def _shard_loads(rows: DataFrame, num_tiles: int) -> DataFrame:
-    """Each shard's users, and between how many tasks its products have to be split."""
-    per_user = rows.groupBy("shard", "user_id").agg(F.count("number").alias("movies"))
-    parts = F.floor(F.sum(F.pow("movies", 2)) / 2 / TASK_PRODUCTS) + 1
-    return per_user.groupBy("shard").agg(
-        F.count("*").alias("users"), F.least(parts, F.lit(num_tiles)).alias("parts")
-    )
-
-
-def _partial_sums(
-    rows: DataFrame, loads: DataFrame, shards: int, blocks: int, side: int
-) -> DataFrame:
-    """Sum each shard per tile, and merge until a tile has few enough partial sums."""
-
-    def sum_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return kernel.sum_shard(batches, blocks, side)
-
-    def merge(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        return kernel.merge_partials(batches, key[0].as_py(), key[1].as_py(), side)
-
-    rows = rows.join(loads.select("shard", "parts"), "shard")
-    copies = expand_range(rows, F.lit(0), F.col("parts") - 1, "part")
-    # With an odd number of tasks, the parts of one shard fall into different ones.
-    tasks = by_tile(copies, F.col("part") * shards + F.col("shard"), 2 * shards + 1)
-    partials = tasks.applyInArrow(sum_shard, kernel.PARTIAL)
-    while shards > MOST_PARTIALS:
-        shards = math.ceil(shards / MERGE_FAN_IN)
-        folded = partials.withColumn("shard", F.col("shard") % shards)
-        partials = folded.groupBy("tile", "shard").applyInArrow(merge, kernel.PARTIAL)
-    return partials

@@ -7,13 +7,16 @@ one shard for one batch and returns at most ``k`` users per target, so no pair l
 Short vectors make the closest matches, so the shards are visited in growing waves, shortest first.
 The k-th similarity found so far is a floor for the next wave, and a target is no longer sent to
 shards whose users are too long to reach it.
+
+Where many vectors are equal, each is searched for once and kept in the pool only as often as it can
+place. Visitors rate the same few starter movies, so their distinct vectors grow ever more slowly.
 """
 
 import math
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import accumulate
-from typing import Literal, get_args
+from typing import Literal, Self, get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from tastemesh import defaults
 from tastemesh.functions.arrays import long_array
 from tastemesh.functions.ratings import HIGHEST_RATING
-from tastemesh.functions.scores import SCORE_STEPS, comparable
+from tastemesh.functions.scores import SCORE_STEPS, comparable, pearson
 from tastemesh.kernels import neighbours as kernel
 from tastemesh.operators.ordering import expand_range, top_k
 from tastemesh.operators.tiles import apply_to_tiles, count_parts, hash_part
@@ -33,6 +36,9 @@ Measure = Literal["cosine", "pearson"]
 SHARD_ROWS = 2_000_000
 BATCH_ROWS = 500_000
 
+# A target with more ratings than this is never held whole by one task. It is scored by a join.
+WIDE_TARGET = 50_000
+
 # Each wave covers this many times the shards of all waves before it.
 _WAVE_GROWTH = 8
 
@@ -40,13 +46,36 @@ _WAVE_GROWTH = 8
 _BAND_FACTOR = 1.05
 _BANDS = 256
 
-# Users with equal vectors are thinned out once they make up this share of the pool.
+# Equal vectors get their own treatment once they make up this share of the pool or the targets.
 _MANY_COPIES = 0.08
 
 # Sending a target to one more shard costs about as much as sending this many pool ratings.
 _ROWS_PER_TARGET = 150
 
 
+@dataclass(frozen=True)
+class _Profiles:
+    """A stored table with one row of sums per user or target, and its size."""
+
+    table: DataFrame
+    count: int
+    ratings: int
+    widest: int
+    has_many_copies: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Self:
+        table, seen = materialize_and_measure(
+            rows,
+            count=F.count("*"),
+            ratings=F.sum("num_ratings"),
+            widest=F.max("num_ratings"),
+            vectors=F.approx_count_distinct("fingerprint.low", 0.02),
+        )
+        has_many_copies = seen["vectors"] < (1 - _MANY_COPIES) * seen["count"]
+        return cls(table, seen["count"], seen["ratings"] or 0, seen["widest"] or 0, has_many_copies)
+
+
 @dataclass(frozen=True)
 class _Search:
     """What stays the same over all waves of one search."""
@@ -76,14 +105,11 @@ class UserIndex:
             movies = pool.select("movie_id").distinct()
             self._movies, counted = materialize_and_measure(movies, movies=F.count("*"))
             self._size = max(counted["movies"], 1)
-        self._users, counted = materialize_and_measure(
-            pool.groupBy("user_id").agg(*self._moments(), _fingerprint().alias("fingerprint")),
-            rows=F.sum("num_ratings"),
-            users=F.count("*"),
-            vectors=F.approx_count_distinct("fingerprint.low", 0.02),
-        )
-        self.num_users, self._rows = counted["users"], counted["rows"] or 0
-        self._has_many_copies = counted["vectors"] < (1 - _MANY_COPIES) * self.num_users
+        self._users = _Profiles.of(pool.groupBy("user_id").agg(*self._moments()))
+
+    @property
+    def num_users(self) -> int:
+        return self._users.count
 
     def nearest(
         self, targets: DataFrame, k: int = defaults.NEIGHBOURS, others_only: bool = True
@@ -97,19 +123,62 @@ class UserIndex:
         """
         if k < 1:
             raise ValueError(f"at least one neighbour is needed, got {k}")
-        profiles, counted = materialize_and_measure(
-            self._profiles(targets), targets=F.count("*"), rows=F.sum("num_ratings")
+        profiles = _Profiles.of(self._target_profiles(targets))
+        if profiles.widest <= WIDE_TARGET:
+            return self._search_distinct(targets, profiles, k, others_only)
+
+        is_wide = F.col("num_ratings") > WIDE_TARGET
+        narrow = _Profiles.of(profiles.table.where(~is_wide))
+        scored = self._score_by_join(targets, profiles.table.where(is_wide))
+        wide = top_k_neighbours(exclude_self(scored) if others_only else scored, k)
+        return self._search_distinct(targets, narrow, k, others_only).unionByName(wide)
+
+    def _score_by_join(self, targets: DataFrame, profiles: DataFrame) -> DataFrame:
+        """The similarity of a few targets to every user they share a movie with."""
+        own = targets.select("target_id", "movie_id", F.col("rating").alias("own_rating"))
+        dots = (
+            own.join(profiles, "target_id", "left_semi")
+            .join(self.pool, "movie_id")
+            .groupBy("target_id", "user_id")
+            .agg(F.sum(F.col("own_rating") * F.col("rating")).alias("dot"))
         )
-        shards, batches = self._layout(counted["targets"], counted["rows"] or 0)
-        search = _Search(targets, k, others_only, shards, batches)
+        sums = [(F.col(f"{side}.total"), F.col(f"{side}.squares")) for side in ("own", "other")]
+        similarity = pearson(F.col("size"), F.col("dot"), *sums)
+        return (
+            dots.join(profiles.alias("own"), "target_id")
+            .join(self._users.table.alias("other"), "user_id")
+            .select("target_id", F.col("user_id").alias("other_id"), similarity.alias("similarity"))
+            .where(comparable("similarity") > 0)
+        )
+
+    def _search_distinct(
+        self, targets: DataFrame, profiles: _Profiles, k: int, others_only: bool
+    ) -> DataFrame:
+        """Search for the targets that have a profile, and only once for many equal ones."""
+        if not profiles.has_many_copies:
+            return self._search(targets, profiles, k, others_only)
+        distinct = _Profiles.of(top_k(profiles.table, ["fingerprint"], ["target_id"], 1))
+        found = self._search(targets, distinct, k + 1, others_only=False).drop("rank")
+        shared = (
+            found.join(distinct.table.select("target_id", "fingerprint"), "target_id")
+            .drop("target_id")
+            .join(profiles.table.select("target_id", "fingerprint"), "fingerprint")
+            .select(*found.columns)
+        )
+        return top_k_neighbours(exclude_self(shared) if others_only else shared, k)
 
+    def _search(
+        self, targets: DataFrame, profiles: _Profiles, k: int, others_only: bool
+    ) -> DataFrame:
+        shards, batches = self._layout(profiles)
+        search = _Search(targets, k, others_only, shards, batches)
         cores = self._spark.sparkContext.defaultParallelism
         wave = range(min(shards, math.ceil(cores / batches)))
-        found = self._search_wave(search, wave, profiles.withColumn("floor", F.lit(0.0)))
+        found = self._search_wave(search, wave, profiles.table.withColumn("floor", F.lit(0.0)))
         while wave.stop < shards:
             best = materialize(top_k_neighbours(found, k))
             floors = best.where(best["rank"] == k).selectExpr("target_id", "similarity AS floor")
-            floored = profiles.join(floors, "target_id", "left").fillna({"floor": 0.0})
+            floored = profiles.table.join(floors, "target_id", "left").fillna({"floor": 0.0})
             wave = range(wave.stop, min(shards, wave.stop * (1 + _WAVE_GROWTH)))
             found = best.drop("rank").unionByName(self._search_wave(search, wave, floored))
         return top_k_neighbours(found, k)
@@ -119,9 +188,10 @@ class UserIndex:
             F.count("*").alias("num_ratings"),
             (F.sum("rating") if self._centred else F.lit(0.0)).alias("total"),
             F.sum(F.col("rating") * F.col("rating")).alias("squares"),
+            _fingerprint().alias("fingerprint"),
         ]
 
-    def _profiles(self, targets: DataFrame) -> DataFrame:
+    def _target_profiles(self, targets: DataFrame) -> DataFrame:
         size = F.lit(self._size)
         if self._centred:
             known = self._movies.withColumn("known", F.lit(True))
@@ -133,13 +203,14 @@ class UserIndex:
             (F.sum("rating") * HIGHEST_RATING).alias("highest_dot"),
         )
 
-    def _layout(self, num_targets: int, target_rows: int) -> tuple[int, int]:
+    def _layout(self, targets: _Profiles) -> tuple[int, int]:
         """Count shards and batches: enough to bound a task, then enough to use every core."""
-        shards = max(math.ceil(self._rows / SHARD_ROWS), 1)
-        batches = max(math.ceil(target_rows / BATCH_ROWS), 1)
-        tasks = count_parts(self._spark, self._rows + target_rows, SHARD_ROWS + BATCH_ROWS)
+        pool_rows = self._users.ratings
+        shards = max(math.ceil(pool_rows / SHARD_ROWS), 1)
+        batches = max(math.ceil(targets.ratings / BATCH_ROWS), 1)
+        tasks = count_parts(self._spark, pool_rows + targets.ratings, SHARD_ROWS + BATCH_ROWS)
         while shards * batches < tasks:
-            if self._rows / shards > num_targets * _ROWS_PER_TARGET / batches:
+            if pool_rows / shards > targets.count * _ROWS_PER_TARGET / batches:
                 shards *= 2
             else:
                 batches *= 2
@@ -151,11 +222,12 @@ class UserIndex:
             shard, last_shard = hash_part("user_id", search.shards), F.lit(wave[-1])
         else:
             shard, last_shard = self._shards_by_length(search.shards)
-        targets = search.targets.select(
-            "target_id", "movie_id", "rating", hash_part("target_id", search.batches).alias("batch")
-        )
-        users = self._users
-        if self._has_many_copies:
+        last = F.least(last_shard, F.lit(wave[-1]))
+        batch = hash_part("target_id", search.batches)
+        profiles = profiles.withColumns({"last": last, "batch": batch})
+        targets = search.targets.join(profiles, "target_id")
+        users = self._users.table
+        if self._users.has_many_copies:
             # Equal vectors tie for every target, so only their lowest ids can be neighbours.
             users = top_k(users, ["fingerprint"], ["user_id"], search.k + 1)
         users = users.withColumn("shard", shard).where(shard.between(wave[0], wave[-1]))
@@ -164,10 +236,9 @@ class UserIndex:
             .join(targets.select("batch", "movie_id").distinct(), "movie_id")
             .select("shard", "batch", "user_id", "movie_id", "rating", "total", "squares")
         )
-        profiles = profiles.withColumn("last", F.least(last_shard, F.lit(wave[-1])))
-        target_rows = expand_range(
-            targets.join(profiles, "target_id"), F.lit(wave[0]), F.col("last"), "shard"
-        ).drop("num_ratings", "highest_dot", "last")
+        target_rows = expand_range(targets, F.lit(wave[0]), F.col("last"), "shard").select(
+            "shard", "batch", "target_id", "movie_id", "rating", "size", "total", "squares", "floor"
+        )
 
         tile = (F.col("shard") - wave[0]) * search.batches + F.col("batch")
         task = partial(kernel.nearest_in_tile, k=search.k, others_only=search.others_only)
@@ -176,7 +247,7 @@ class UserIndex:
 
     def _shards_by_length(self, shards: int) -> tuple[Column, Column]:
         """A user's shard, and the last shard with users short enough for a target's floor."""
-        edges, shard_rows = self._band_edges, math.ceil(self._rows / shards)
+        edges, shard_rows = self._band_edges, math.ceil(self._users.ratings / shards)
         # A band's users are hashed over its share of the shards, so equal vectors do not pile up.
         band = _band(_length(F.lit(self._size)))
         place = edges[band] + F.pmod(F.xxhash64("user_id"), edges[band + 1] - edges[band])
@@ -189,7 +260,7 @@ class UserIndex:
     @cached_property
     def _band_edges(self) -> Column:
         """For each band of lengths, how many ratings the users of all shorter bands have."""
-        bands = self._users.groupBy(_band(_length(F.lit(self._size))))
+        bands = self._users.table.groupBy(_band(_length(F.lit(self._size))))
         rows = dict(bands.agg(F.sum("num_ratings")).collect())
         return long_array(accumulate((rows.get(band, 0) for band in range(_BANDS)), initial=0))
 

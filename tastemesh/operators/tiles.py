@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-_MOST_TASKS = 100_000
+# Beyond this many tiles, a task works through several in turn.
+MOST_TASKS = 100_000
 
 
 def count_parts(spark: SparkSession, rows: int, most_rows: int, fewest_rows: int = 10_000) -> int:
@@ -26,8 +27,11 @@ def by_tile(rows: DataFrame, tile: Column, num_tiles: int) -> GroupedData:
 
     Hashing a few tile numbers would put several in one task and leave other tasks empty.
     """
+    if num_tiles > MOST_TASKS:
+        numbered = rows.withColumn("tile", tile.cast("bigint"))
+        return numbered.repartition(MOST_TASKS, "tile").groupBy("tile")
     numbered = rows.withColumn("tile", tile.cast("int"))
-    return numbered.repartitionById(min(num_tiles, _MOST_TASKS), "tile").groupBy("tile")
+    return numbered.repartitionById(num_tiles, "tile").groupBy("tile")
 
 
 def apply_to_tiles(

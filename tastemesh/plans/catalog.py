@@ -11,14 +11,14 @@ from tastemesh.sources.tables import read_table, read_tables
 
 
 def movie_genre_rows(spark: SparkSession, source: str) -> DataFrame:
-    """Split the genre lists into one numbered row per movie and piece, exactly as written."""
+    """Unnest the pipe-separated genres, losslessly, so that they can be joined and counted."""
     return genres.explode_genres(read_table(spark, source, "movies"))
 
 
 def genre_counts(
     spark: SparkSession, source: str, more_than: int = defaults.FREQUENT_GENRE_MOVIES
 ) -> DataFrame:
-    """Count and rank the catalog's genres, marking those frequent enough for starter slates."""
+    """Show how common each genre is, and which are common enough to draw a slate from."""
     counts = genres.count_genres(read_table(spark, source, "movies"))
     counts = counts.withColumn("frequent", genres.is_frequent(more_than))
     ranked, _ = number_rows(counts, [F.desc("num_movies"), "genre"], "rank")
@@ -28,7 +28,7 @@ def genre_counts(
 def filter_genre(
     spark: SparkSession, source: str, genre: str = "Music", pattern: str = "Music|Sci.Fi"
 ) -> DataFrame:
-    """List the movies of a genre, matched as a whole name, as a substring and by a pattern.
+    """Browse the catalog by genre in three ways: whole name, substring and regular expression.
 
     All three searches share one scan, and ``match_mode`` tells their results apart.
     """
@@ -45,7 +45,7 @@ def catalog_link_fill(
     output: str | None = None,
     link_prefix: str = "https://films.example.org/title/tt",
 ) -> DataFrame:
-    """Complete missing links from the link table, and flag links that name another movie.
+    """Give movies without a link the one their outside id implies, and check the others.
 
     Publishes the completed catalog as ``movies``. A conflicting link is reported, not changed.
     """
@@ -56,7 +56,7 @@ def catalog_link_fill(
 
 
 def movie_id_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Check that ratings, tags, catalog and links agree on their movie ids.
+    """Trace every movie id through four tables, to find orphans and unused entries.
 
     Ratings of ``uncatalogued`` ids are those that every join with the catalog drops.
     """
@@ -65,5 +65,5 @@ def movie_id_audit(spark: SparkSession, source: str) -> DataFrame:
 
 
 def duplicate_titles(spark: SparkSession, source: str) -> DataFrame:
-    """Find catalog entries that share a title and so split its ratings between several ids."""
+    """Report namesakes in the catalog, with the most rated one as the id to merge them into."""
     return catalog.namesakes(*read_tables(spark, source, "movies", "ratings"))

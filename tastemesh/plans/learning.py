@@ -24,7 +24,7 @@ _HOLDOUT_FROM = 5
 def rating_biases(
     spark: SparkSession, source: str, penalty: float = 5.0, tolerance: float = 0.0004
 ) -> DataFrame:
-    """Separate how generous each user is from how good each movie is."""
+    """Correct each movie's mean for who rated it, and each user's for what they rated."""
     return offsets.adjusted_means(history_cells(spark, source), penalty, tolerance)
 
 
@@ -35,7 +35,7 @@ def rating_matrix_components(
     num_components: int = 10,
     tolerance: float = 0.01,
 ) -> DataFrame:
-    """Find the strongest directions of the zero-filled rating matrix, to shorten user vectors.
+    """Compress users and movies to a few coordinates by singular value decomposition.
 
     Publishes ``user_coordinates`` and ``movie_coordinates``, and returns the singular values.
     """
@@ -49,7 +49,7 @@ def rating_matrix_components(
 def factor_rating_predictions(
     spark: SparkSession, source: str, output: str | None = None, num_factors: int = defaults.FACTORS
 ) -> DataFrame:
-    """Learn a factor model without each user's latest rating, and predict that rating.
+    """Backtest a factor model on the last movie that each user rated.
 
     Publishes the model, its ``predictions`` and its ``errors`` next to those of the training mean.
     A prediction is ``cold`` if training never saw its movie.
@@ -71,7 +71,7 @@ def factor_model_selection(
     output: str | None = None,
     sizes: tuple[int, ...] = (5, 10, 20),
 ) -> DataFrame:
-    """Compare factor models of several sizes on held-out ratings, and keep the best.
+    """Choose the number of factors by backtesting several on each user's last movie.
 
     Publishes each model's ``predictions_<size>``, the ``comparison`` and the chosen model.
     """
@@ -103,7 +103,7 @@ def factor_recommendations(
     min_raters: int = defaults.MIN_RATINGS,
     list_length: int = defaults.LIST_LENGTH,
 ) -> DataFrame:
-    """Give every user the unseen popular movies with the highest predicted rating.
+    """Make lists for all users from a factor model, out of the well-known unseen movies.
 
     Publishes the ``recommendations`` together with the model that they were scored from.
     """
@@ -123,7 +123,7 @@ def factor_visitor_fold_in(
     list_length: int = defaults.LIST_LENGTH,
     retrain: bool = False,
 ) -> DataFrame:
-    """Recommend to new visitors from a saved factor model, without training it again.
+    """Place visitors in a saved factor model and make their lists from it.
 
     The first run, or one with ``retrain``, saves the model and its ``candidates``. Other runs do
     not read the history. A visitor who rated no known movie gets the best movies overall.
@@ -149,7 +149,7 @@ def implicit_recommendations(
     num_factors: int = defaults.FACTORS,
     list_length: int = defaults.LIST_LENGTH,
 ) -> DataFrame:
-    """Learn from which movies people rate, not how high, and list what each may watch next.
+    """Guess each user's next movie from what they have watched, ignoring the stars.
 
     Each user's latest movie is held out. Publishes the model, the ``recommendations``, and the
     ``hit_rates`` of the model and of simply listing the most rated movies.
@@ -170,7 +170,7 @@ def factor_similar_movies(
     num_factors: int = defaults.FACTORS,
     neighbours: int = defaults.NEIGHBOURS,
 ) -> DataFrame:
-    """List, for each rated catalog movie, the movies nearest to it in a learned factor space.
+    """Publish "more like this" lists that also work for rarely rated catalog movies.
 
     The factors describe a movie's audience, so two movies can be near without a common rater.
     Publishes the model and ``similar_movies``, with the cosine and the other movie's title.
@@ -191,7 +191,7 @@ def factor_model_refresh(
     num_factors: int = defaults.FACTORS,
     before: date | None = None,
 ) -> DataFrame:
-    """Update a saved factor model with each day's ratings, changes and withdrawals.
+    """Keep a factor model in step with the feed, with one loadable version per day.
 
     The first run trains on the history. Every run then adds a version for each day of the feed
     that is not yet published and lies ``before`` the given one, by default today. A stopped run
@@ -213,7 +213,7 @@ def user_taste_clusters(
     iterations: int = 20,
     seed: int = defaults.SEED,
 ) -> DataFrame:
-    """Sort users into taste groups by the genres they rate, as natural pools for neighbour search.
+    """Segment the audience by its mix of genres.
 
     Publishes ``user_clusters``, and each cluster's size and mean profile as ``centres``.
     """
@@ -232,7 +232,7 @@ def new_movie_rating_model(
     test_every: int = 5,
     penalty: float = 0.02,
 ) -> DataFrame:
-    """Predict a movie's mean rating from its catalog entry, for movies with too few ratings.
+    """Estimate how a barely rated movie will be received, from genres, outside score and year.
 
     Of the movies with ``min_raters``, those whose id is a multiple of ``test_every`` test the model
     and the others train it. Publishes the ``model``, the ``predictions`` and the test ``errors``.
@@ -247,7 +247,7 @@ def new_movie_rating_model(
         model = None
         if training["mean"] is not None:
             model = new_movies.fit_rating_model(labelled.where(trains), penalty)
-            model.save(version.path("model"))
+            version.write_model("model", model)
         predictions = new_movies.predict_mean_ratings(model, labelled).select(
             "movie_id", "split", "num_raters", "avg_rating", "predicted"
         )

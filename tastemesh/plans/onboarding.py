@@ -17,7 +17,7 @@ _SLOT_COLUMNS = ("session_id", "seq", "slot", "genre", "movie_id", "title", "num
 def genre_candidates(
     spark: SparkSession, source: str, min_ratings: int = defaults.MIN_RATINGS
 ) -> DataFrame:
-    """Rank the popular movies that mention each genre: the stock that slates are filled from."""
+    """Show what a slot of each genre can be filled with, most popular first."""
     ratings, movies = read_tables(spark, source, "ratings", "movies")
     popular = _popular(ratings, movies, min_ratings)
     stock = genres.movies_mentioning(popular, genres.count_genres(movies))
@@ -35,7 +35,7 @@ def seed_movies_random(
     more_than: int = defaults.FREQUENT_GENRE_MOVIES,
     seed: int = defaults.SEED,
 ) -> DataFrame:
-    """For every page load, offer a random popular movie from each of a few random genres.
+    """Deal each page load a varied slate: random genres, and a random popular movie of each.
 
     Only genres with ``more_than`` that many movies are drawn, and no title comes twice. A slot
     whose genre has nothing left stays empty. Publishes ``slates`` with title, link and poster.
@@ -55,7 +55,7 @@ def seed_movies_top(
     min_ratings: int = defaults.MIN_RATINGS,
     seed: int = defaults.SEED,
 ) -> DataFrame:
-    """For every page load, offer the most rated movie of each of a few random genres.
+    """Deal each page load a safe slate: random genres, and the best-known movie of each.
 
     Any genre may be drawn, and a slot whose genre has no popular movie stays empty. Publishes
     ``slates`` with title, link and poster.
@@ -70,7 +70,7 @@ def seed_movies_top(
 def movie_cards(
     spark: SparkSession, source: str, default_poster: str = defaults.DEFAULT_POSTER
 ) -> DataFrame:
-    """Give title, link and poster of every movie shown in a session, in the order shown."""
+    """Rebuild the cards that each session saw, in the order of their first appearance."""
     answers, movies = read_tables(spark, source, "answers", "movies")
     return sessions.shown_cards(answers, catalog.card_details(movies, default_poster))
 
@@ -81,20 +81,20 @@ def next_unshown_titles(
     slate_size: int = defaults.SLATE_SIZE,
     min_ratings: int = defaults.MIN_RATINGS,
 ) -> DataFrame:
-    """For each session, find the most popular movies whose titles it has not been shown yet."""
+    """Choose what to show a session next: popular movies that repeat no title it has seen."""
     answers, ratings, movies = read_tables(spark, source, "answers", "ratings", "movies")
     popular = popular_catalog(ratings, movies.select("movie_id", "title"), min_ratings)
     return slates.unshown_titles(answers, movies, popular, slate_size).drop("avg_rating")
 
 
 def latest_session_ratings(spark: SparkSession, source: str) -> DataFrame:
-    """Reduce the answer log to each session's last answer per movie, with its stars."""
+    """Find where each slider of a session ended up, and how often it was logged."""
     moves = F.count_distinct("seq").alias("num_answers")
     return sessions.latest_answers(read_table(spark, source, "answers"), moves)
 
 
 def submit_ratings(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Turn each press of the submit button into the ratings set by then, under a new user id.
+    """Reconstruct what each submit click sent, as ratings of a user who is new to the history.
 
     Publishes ``submitted_ratings``. The history is only read, to find the first free id.
     """
@@ -107,7 +107,7 @@ def submit_ratings(spark: SparkSession, source: str, output: str | None = None)
 
 
 def submission_records(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Check the records of submitted lists, and return each with its status.
+    """Unpack the rating lists of requests, and say of each record whether it is usable.
 
     Publishes the good ones as ``ratings``, and incomplete and off-scale ones as ``quarantine``.
     """
@@ -119,12 +119,12 @@ def submission_records(spark: SparkSession, source: str, output: str | None = No
 
 
 def session_funnel(spark: SparkSession, source: str) -> DataFrame:
-    """Count per day the sessions that refresh, rate, submit, and submit with nothing rated."""
+    """Show, day by day, how far sessions get and how often they submit empty-handed."""
     return sessions.daily_funnel(*read_tables(spark, source, "answers", "page_actions"))
 
 
 def seed_movie_recognition(spark: SparkSession, source: str) -> DataFrame:
-    """Assess starter movies by how many visitors know them and how much their opinions differ."""
+    """Find the informative starter movies: widely known ones on which opinions divide."""
     answers, movies = read_tables(spark, source, "answers", "movies")
     titles = movies.select("movie_id", "title")
     return titles.join(sessions.movie_recognition(answers), "movie_id", "right")

@@ -18,7 +18,7 @@ def sample_users_exact(
     pool_share: float = defaults.EXACT_POOL_SHARE,
     seed: int = defaults.SEED,
 ) -> DataFrame:
-    """Draw an exact share of the users and publish all their rows as ``pool``.
+    """Build a candidate pool of fixed size, and publish all rows of its users as ``pool``.
 
     Returns each drawn user's number of rows.
     """
@@ -33,7 +33,7 @@ def sample_users_bernoulli(
     pool_share: float = defaults.BERNOULLI_POOL_SHARE,
     seed: int = defaults.SEED,
 ) -> DataFrame:
-    """Keep each user by the toss of a coin and publish their ratings, without times, as ``pool``.
+    """Build a candidate pool by a coin toss per user, and publish its ratings as ``pool``.
 
     Returns each kept user's number of rows.
     """
@@ -42,7 +42,7 @@ def sample_users_bernoulli(
 
 
 def append_and_impute_ratings(spark: SparkSession, source: str) -> DataFrame:
-    """Append the visitors' ratings to the history and fill missing ones with the overall mean."""
+    """Combine history and visitors into one table in which the overall mean fills all gaps."""
     combined = history.append_ratings(*read_tables(spark, source, "ratings", "visitors"))
     return history.impute_mean_rating(combined)
 
@@ -50,7 +50,7 @@ def append_and_impute_ratings(spark: SparkSession, source: str) -> DataFrame:
 def rating_matrix_wide(
     spark: SparkSession, source: str, output: str | None = None, num_movies: int = 20
 ) -> DataFrame:
-    """Lay out every user's ratings of the most rated movies as columns, with 0 for unrated.
+    """Give spreadsheet tools a slice of the matrix: all users by the most rated movies.
 
     Publishes the ``matrix`` together with ``columns``, which says what movie each stands for.
     """
@@ -65,7 +65,7 @@ def rating_matrix_wide(
 
 
 def user_vectors(spark: SparkSession, source: str) -> DataFrame:
-    """Pack each user's ratings into one sparse vector over all rated movies."""
+    """Give vector tools the whole matrix, one sparse row per user."""
     return matrix.sparse_vectors(read_table(spark, source, "ratings"))
 
 

@@ -34,7 +34,7 @@ def recommend_cosine(
     min_support: int = 1,
     only_unseen: bool = False,
 ) -> DataFrame:
-    """Recommend to every visitor from their nearest users by cosine, within an exact sample.
+    """List what like-minded users love, found by cosine in a pool of fixed size.
 
     Publishes the lists as CSV files. By default one neighbour is enough for a movie, and it may be
     one that the visitor has rated.
@@ -65,7 +65,7 @@ def recommend_pearson(
     min_support: int = 1,
     only_unseen: bool = False,
 ) -> DataFrame:
-    """Recommend to every visitor from their most correlated users, within a coin-toss sample.
+    """List what like-minded users love, found by correlation in a coin-toss pool.
 
     Publishes the lists as CSV files. By default one neighbour is enough for a movie, and it may be
     one that the visitor has rated.
@@ -94,7 +94,7 @@ def recommend_unpersonalised(
     neighbours: int = defaults.NEIGHBOURS,
     list_length: int = defaults.LIST_LENGTH,
 ) -> DataFrame:
-    """Give every visitor the best movies of the lowest sampled user ids, as a baseline.
+    """List what the pool's lowest user ids love, as the mark for real recommenders to beat.
 
     This is what a neighbourhood recommender returns when all users seem equally similar. Publishes
     the lists as CSV files.
@@ -113,7 +113,7 @@ def recommend_sessions(
     neighbours: int = defaults.NEIGHBOURS,
     list_length: int = defaults.LIST_LENGTH,
 ) -> DataFrame:
-    """Score every session of the answer log in one run, from slider labels to a list each."""
+    """Make a list for each browser session from where its sliders ended up."""
     answers, movies = read_tables(spark, source, "answers", "movies")
     targets = as_targets(sessions.drop_unseen(sessions.latest_answers(answers)), "session_id")
     index = UserIndex(history_cells(spark, source), measure)
@@ -152,7 +152,7 @@ def recommend_csv_to_csv(
     neighbours: int = defaults.NEIGHBOURS,
     list_length: int = defaults.LIST_LENGTH,
 ) -> DataFrame:
-    """Run the cosine recommender from CSV files to downloadable CSV lists, and read those back.
+    """Serve teams that exchange files: CSV history and catalog in, CSV lists out, read back.
 
     ``ratings_csv`` and ``movies_csv`` are the folders of the input files. Where one is not given,
     the source's table is first laid out in that format.
@@ -174,7 +174,7 @@ def recommend_new_movies(
     list_length: int = defaults.LIST_LENGTH,
     min_support: int = defaults.MIN_SUPPORT,
 ) -> DataFrame:
-    """Recommend only catalog movies that several neighbours rated and the visitor has not.
+    """List discoveries only: movies new to the visitor that several neighbours vouch for.
 
     A visitor who is also a user of the history has seen the movies rated there too.
     """
@@ -195,7 +195,7 @@ def recommend_existing_users(
     list_length: int = defaults.LIST_LENGTH,
     min_support: int = defaults.MIN_SUPPORT,
 ) -> DataFrame:
-    """Give every established user unseen movies from their nearest established users.
+    """Make lists for the site's regulars, using only other regulars as their neighbours.
 
     Publishes ``neighbours`` and ``recommendations`` together.
     """
@@ -219,7 +219,7 @@ def approx_recommend_all_users(
     quality: float = defaults.NEIGHBOUR_QUALITY,
     seed: int = defaults.SEED,
 ) -> DataFrame:
-    """Give every user, however light, a full list of unseen movies from approximate neighbours.
+    """Make a full list of unseen movies for the entire user base, from approximate neighbours.
 
     Movies that ``min_support`` neighbours rated come first, then those with fewer, each by score.
     A list that is still short is filled with the most rated movies; ``origin`` tells them apart.
@@ -244,7 +244,7 @@ def recommend_item_based(
     neighbours: int = defaults.NEIGHBOURS,
     list_length: int = defaults.LIST_LENGTH,
 ) -> DataFrame:
-    """Recommend unseen catalog movies that are correlated with those the visitor rated."""
+    """List movies that go with the visitor's own, which needs no search among users."""
     targets, movies = visitor_targets(spark, source), read_table(spark, source, "movies")
     correlated = movie_pairs.most_correlated_movies(history_cells(spark, source), neighbours)
     scores = recommend.item_based_scores(targets, correlated)
@@ -260,7 +260,7 @@ def recommend_with_fallback(
     list_length: int = defaults.LIST_LENGTH,
     min_ratings: int = defaults.MIN_RATINGS,
 ) -> DataFrame:
-    """Give every visitor a full list of unseen movies, filled up with popular ones if need be."""
+    """Never leave a visitor with a short list: top it up with popular unseen movies."""
     targets, everyone = visitor_targets(spark, source), every_visitor(spark, source)
     ratings, movies = read_tables(spark, source, "ratings", "movies")
     scores = _scores(history_cells(spark, source), targets, neighbours)
@@ -273,7 +273,7 @@ def recommend_with_fallback(
 def recommend_per_genre(
     spark: SparkSession, source: str, neighbours: int = defaults.NEIGHBOURS, shelf_length: int = 3
 ) -> DataFrame:
-    """Give each visitor a varied shelf: the best unseen movies of every genre."""
+    """Sort the neighbours' favourites that a visitor has not seen onto one shelf per genre."""
     targets, movies = visitor_targets(spark, source), read_table(spark, source, "movies")
     scores = _scores(history_cells(spark, source), targets, neighbours)
     unseen = recommend.exclude_seen(scores, targets)
@@ -286,7 +286,7 @@ def recommendation_exposure(
     neighbours: int = defaults.NEIGHBOURS,
     list_length: int = defaults.LIST_LENGTH,
 ) -> DataFrame:
-    """Count how often each catalog movie is recommended, to show coverage and the pull of hits."""
+    """Show which parts of the catalog the lists reach, and which they never do."""
     targets, movies = visitor_targets(spark, source), read_table(spark, source, "movies")
     cells = history_cells(spark, source)
     lists = recommend.top_n_movies(_scores(cells, targets, neighbours), list_length)
@@ -300,7 +300,7 @@ def recommendation_holdout_hits(
     neighbours: int = defaults.NEIGHBOURS,
     list_length: int = defaults.LIST_LENGTH,
 ) -> DataFrame:
-    """Test the recommender offline: hide each visitor's favourite and see whether it comes back.
+    """Measure accuracy by leaving out each visitor's best rated movie and looking for it.
 
     Publishes the ``outcomes`` and a ``summary`` with hit rate, share predicted and error.
     """
@@ -316,7 +316,7 @@ def recommendation_holdout_hits(
 def neighbour_method_agreement(
     spark: SparkSession, source: str, neighbours: int = defaults.NEIGHBOURS
 ) -> DataFrame:
-    """Show, per visitor, how far cosine and Pearson correlation choose the same neighbours."""
+    """Measure whether the choice between cosine and correlation matters to each visitor."""
     targets, everyone = visitor_targets(spark, source), every_visitor(spark, source)
     cells = history_cells(spark, source)
     by_cosine = UserIndex(cells, "cosine").nearest(targets, neighbours)
@@ -331,7 +331,7 @@ def pool_size_effect(
     neighbours: int = defaults.NEIGHBOURS,
     seed: int = defaults.SEED,
 ) -> DataFrame:
-    """Show what sampling costs: each visitor's neighbours from samples and from all users."""
+    """Measure how much closer neighbours get as the pool grows, to choose a pool share."""
     targets, everyone = visitor_targets(spark, source), every_visitor(spark, source)
     cells = history_cells(spark, source)
     effects = evaluation.compare_pool_sizes(cells, targets, everyone, percents, neighbours, seed)

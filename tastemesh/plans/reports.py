@@ -10,7 +10,7 @@ from tastemesh.sources.tables import read_table, read_tables
 
 
 def ratings_quality_report(spark: SparkSession, source: str) -> DataFrame:
-    """Check the history before a run: size, bad ratings, repeats and the next free user id."""
+    """Sum up the history's health in one row, to be read before trusting a run on it."""
     return history.quality_report(read_table(spark, source, "ratings"))
 
 
@@ -20,21 +20,21 @@ def popular_movies(
     output: str | None = None,
     min_ratings: int = defaults.MIN_RATINGS,
 ) -> DataFrame:
-    """Publish the catalog movies with at least ``min_ratings`` ratings, with count and mean."""
+    """Select the well-known part of the catalog: movies with ``min_ratings`` rows or more."""
     ratings, movies = read_tables(spark, source, "ratings", "movies")
     popular = popularity.popular_catalog(ratings, movies, min_ratings)
     return Output(spark, output).replace("popular_movies", popular)
 
 
 def movie_rating_stats(spark: SparkSession, source: str) -> DataFrame:
-    """Give every rated movie its rating count, audience, mean and place by popularity."""
+    """Chart all rated movies by rows and then by mean, with their number of distinct raters."""
     audience = F.count_distinct("user_id").alias("num_users")
     stats = popularity.movie_stats(read_table(spark, source, "ratings"), audience)
     return popularity.rank_by_popularity(stats, "popularity_rank")
 
 
 def damped_movie_ranking(spark: SparkSession, source: str, prior_weight: float = 50.0) -> DataFrame:
-    """Rank the catalog by a mean that a few enthusiastic raters cannot dominate."""
+    """Chart movies by quality, pulling those with few raters towards the overall mean."""
     ratings, movies = read_tables(spark, source, "ratings", "movies")
     return popularity.damped_ranking(history.highest_ratings(ratings), movies, prior_weight)
 
@@ -42,12 +42,12 @@ def damped_movie_ranking(spark: SparkSession, source: str, prior_weight: float =
 def popularity_history(
     spark: SparkSession, source: str, min_ratings: int = defaults.MIN_RATINGS
 ) -> DataFrame:
-    """Replay each movie's count and mean month by month, showing when it became popular."""
+    """Trace how each movie's count and mean built up, and the month it passed the threshold."""
     return popularity.monthly_history(read_table(spark, source, "ratings"), min_ratings)
 
 
 def approx_hit_movies(spark: SparkSession, source: str, min_share: float = 0.005) -> DataFrame:
-    """Spot the hits that hold a large share of all ratings and so dominate similarity work.
+    """Name the hot keys of the history: movies with ``min_share`` of all rows or more.
 
     Counting per movie takes one scan, as a sketch would, so the counts are exact.
     """
@@ -57,33 +57,33 @@ def approx_hit_movies(spark: SparkSession, source: str, min_share: float = 0.005
 def approx_activity_quantiles(
     spark: SparkSession, source: str, percentiles: tuple[int, ...] = (10, 25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Estimate how ratings per user and per movie are spread, to choose thresholds and see skew."""
+    """Give percentiles of activity per user and per movie, as a guide for setting thresholds."""
     return profiles.activity_quantiles(read_table(spark, source, "ratings"), percentiles)
 
 
 def user_rating_profiles(
     spark: SparkSession, source: str, established_from: int = defaults.ESTABLISHED_MOVIES
 ) -> DataFrame:
-    """Describe each user's habits: how much, how high, how varied and when they rate."""
+    """Sum up each user in one row: activity, time span, generosity and spread of opinion."""
     return profiles.rating_habits(read_table(spark, source, "ratings"), established_from)
 
 
 def user_genre_profiles(spark: SparkSession, source: str) -> DataFrame:
-    """Give each user's share and mean rating per genre, ranked by how much they watch it."""
+    """Break each user's viewing down by genre, favourites first."""
     ratings, movies = read_tables(spark, source, "ratings", "movies")
     return profiles.genre_tastes(history.highest_ratings(ratings), movies)
 
 
 def genre_yearly_trend(spark: SparkSession, source: str) -> DataFrame:
-    """Follow each genre's volume and mean from year to year, apart for each decade of release."""
+    """Show how interest in a genre's older and newer movies moves from year to year."""
     return profiles.genre_trends(*read_tables(spark, source, "ratings", "movies"))
 
 
 def approx_genre_audience(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate how many different users rate each genre, per year and overall."""
+    """Size each genre's audience with sketches, yearly and for all time."""
     return profiles.genre_audience(*read_tables(spark, source, "ratings", "movies"))
 
 
 def movie_top_tags(spark: SparkSession, source: str, num_tags: int = 5) -> DataFrame:
-    """List each movie's most used tags, with the mean rating given by those who used them."""
+    """Show what people call a movie, and how those who call it so rate it."""
     return profiles.top_tags(*read_tables(spark, source, "movie_tags", "ratings"), num_tags)

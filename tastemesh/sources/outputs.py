@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,20 +56,27 @@ class Version:
     names: set[str] = field(default_factory=set)
 
     def path(self, name: str) -> str:
-        """Claim the path of a table or model in this version."""
-        self.names.add(name)
+        """Where a table or model of this version lies."""
         return f"{self.folder}/{name}"
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as stored."""
-        rows.write.parquet(self.path(name))
+        rows.write.parquet(self._claim(name))
         return rows.sparkSession.read.schema(rows.schema).parquet(self.path(name))
 
     def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Write headed CSV files and return them as stored, with empty text as null."""
-        write_csv(rows, self.path(name))
+        write_csv(rows, self._claim(name))
         return read_csv(rows.sparkSession, self.path(name), rows.schema)
 
+    def write_model(self, name: str, model: MLWritable) -> None:
+        """Save an MLlib model."""
+        model.save(self._claim(name))
+
+    def _claim(self, name: str) -> str:
+        self.names.add(name)
+        return self.path(name)
+
 
 class Output:
     """The published tables of one job. Without a location they last until the application ends."""

@@ -50,7 +50,7 @@ def stream_feed_ingest(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Land the feed exactly once: drop redeliveries, check each message and mark late ones.
+    """Take in the raw feed: one checked row per message, flagged if it came late.
 
     Ratings and withdrawals are appended to ``ratings``, all other messages to ``quarantine``.
     Returns both.
@@ -75,7 +75,7 @@ def stream_ratings_upsert(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep each user's last word on each movie, so that no late message undoes a change."""
+    """Track live what each user currently thinks of each movie, by the user's own clock."""
     latest = feed.latest_changes(stream_table(spark, source, "rating_feed", files_per_batch))
     withdrawn = F.col("rating") == 0
     stars = F.when(~withdrawn, F.col("rating"))
@@ -92,7 +92,7 @@ def stream_popular_movies(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep the table of popular movies current while new ratings arrive on top of the history.
+    """Let movies enter the popular table as soon as live ratings lift them over the bar.
 
     The history is read once, when the job first starts. A batch writes only the movies it touches.
     """
@@ -129,7 +129,7 @@ def stream_trending_movies(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Rank the most rated movies of every sliding window of rating time.
+    """Chart what is being rated right now, in sliding windows of rating time.
 
     Messages whose clock is off by over a day are left out. Counts only rise, so a window's new
     leaders are among its old leaders and the movies that a batch changed.
@@ -158,7 +158,7 @@ def stream_rating_sittings(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Group each user's live ratings into sittings, which end with a long pause.
+    """Detect the bursts in which users rate, each ending with a long pause.
 
     Messages whose clock is off by over a day are left out. A session window would emit a sitting
     only once it is closed. Here the ratings are logged, and a batch regroups each user it touches

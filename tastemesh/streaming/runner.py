@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemesh.sources.outputs import Output, Table, Version
 from tastemesh.sources.scratch import materialize, scratch_scope
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Unless the session says otherwise, state lies on disk and a batch uploads only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def once_each(messages: DataFrame, key: str, horizon_days: int | None = None) -> DataFrame:
@@ -36,6 +41,8 @@ def run_stream(
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
+        if batch_id + 1 < output.last_number:
+            raise RuntimeError(f"{output.location} is ahead of this stream's recorded progress")
         with scratch_scope(output.spark):
             # Stateful steps must run exactly once per batch, even if the batch is then skipped.
             rows = materialize(batch, output.spark)
@@ -70,11 +77,11 @@ def upsert_stream(
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)

@@ -40,7 +40,7 @@ def stream_session_ratings(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep each session's current answer per movie up to date as slider changes arrive."""
+    """Mirror every slider of every session in a table, live."""
     latest = sessions.latest_answers(stream_table(spark, source, "answers", files_per_batch))
     return upsert_stream(latest, Output(spark, output), SESSION_RATINGS, poll_seconds)
 
@@ -52,7 +52,7 @@ def stream_submit_ratings(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Join live submit clicks with live slider changes to give the ratings of each click.
+    """Record live what each submit click sent, and amend it when an earlier answer turns up.
 
     A stream-stream join could not take back what a late answer changes. Both streams are logged
     instead, and each batch works out again the submits from its sessions' earliest new event on.
@@ -88,7 +88,7 @@ def stream_recommend_submissions(
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Answer each arriving submission once with a list from the stored history.
+    """Serve requests for a list as they come in, each exactly once.
 
     The history is indexed when the job starts. The stored lists also say which ``batch`` made them.
     """

@@ -21,7 +21,6 @@ def spark():
         .master("local[4]")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")

@@ -1,19 +1,22 @@
 """Learned models beat their baselines, and their saved copies explain their results."""
 
 from datetime import date
-from itertools import filterfalse, islice
+from itertools import filterfalse, islice, product
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 
 from tastemesh.models import algebra
 from tastemesh.models.daily_factors import ORIGIN, DailyFactors
 from tastemesh.models.factors import FactorModel, FactorSettings
+from tastemesh.models.new_movies import catalog_features, predict_mean_ratings
 from tastemesh.models.training import Trainer
 from tastemesh.plans import learning
 from tastemesh.plans.inputs import history_cells
 from tastemesh.sources.outputs import Output
+from tastemesh.sources.tables import read_table
 from tests.support import DAY, NEW_YEAR, micros, rating_matrix, rows_of, run_sql, write_tables
 
 _SPLIT = """
@@ -34,7 +37,8 @@ def _two_camps() -> list[tuple]:
         for movie in [HIT, *random.sample(own, 10), *random.sample(other, 3)]:
             stars = 4.5 if (user - movie) % 2 == 0 else 1.5
             ratings.append((user, movie, stars, random.randrange(99)))
-    return ratings
+    odd = [(2**33, 1, None, 999), (2**33, 77, np.nan, 999), (1, 1, 0.0, 999), (1, 2, 9.0, 999)]
+    return ratings + ratings[:50] + odd
 
 
 @pytest.fixture(scope="module")
@@ -52,10 +56,11 @@ def _side(frame) -> tuple[np.ndarray, np.ndarray]:
     return np.array(offsets), np.array(vectors)
 
 
-def test_held_out_ratings_are_predicted_better_than_by_the_mean(spark, small, output):
-    cells = run_sql(small, _SPLIT).to_pandas()
+def test_held_out_ratings_are_predicted_better_than_by_the_mean(spark, tmp_path, output):
+    source = write_tables(tmp_path, ratings=[*_two_camps(), (2**33, 88, 3.0, 999), (5, 1, 2.0, 0)])
+    cells = run_sql(source, _SPLIT).to_pandas()
     training, held_out = cells[~cells.held_out], cells[cells.held_out]
-    found = learning.factor_rating_predictions(spark, small, output).sort("user_id").toPandas()
+    found = learning.factor_rating_predictions(spark, source, output).sort("user_id").toPandas()
     for column in ("user_id", "movie_id", "rating"):
         assert found[column].tolist() == held_out[column].tolist()
     assert (found.cold == ~found.movie_id.isin(training.movie_id)).all() and found.cold.any()
@@ -143,8 +148,10 @@ def test_fitting_users_solves_the_same_equations_as_mllib(spark, camps):
     np.testing.assert_allclose(_side(model.fit_users(cells))[1], _side(model.users)[1], atol=1e-4)
 
 
-def test_implicit_lists_find_held_out_movies(spark, medium, output):
-    cells = run_sql(medium, _SPLIT).to_pandas()
+@pytest.mark.parametrize("data", ["camps", pytest.param("medium", marks=pytest.mark.exhaustive)])
+def test_implicit_lists_find_held_out_movies(spark, request, output, data):
+    source = request.getfixturevalue(data)
+    cells = run_sql(source, _SPLIT).to_pandas()
     training, held_out = cells[~cells.held_out], cells[cells.held_out]
     seen = training.groupby("user_id").movie_id.agg(set)
     by_count = training.groupby("movie_id").size().sort_values(ascending=False, kind="stable").index
@@ -153,7 +160,7 @@ def test_implicit_lists_find_held_out_movies(spark, medium, output):
         for user, movie in zip(held_out.user_id, held_out.movie_id)
     )
 
-    lists = learning.implicit_recommendations(spark, medium, output).toPandas()
+    lists = learning.implicit_recommendations(spark, source, output).toPandas()
     assert len(lists) == 20 * len(seen)
     assert lists.merge(training, on=["user_id", "movie_id"]).empty
     hits = len(lists.merge(held_out, on=["user_id", "movie_id"]))
@@ -204,9 +211,11 @@ def test_daily_versions_follow_the_feed_however_the_runs_are_cut(spark, tmp_path
     assert not daily.load(date(2025, 1, 5)).movies.where("movie_id = 500").isEmpty()
 
 
-def test_clusters_are_tight_and_measured_from_their_means(spark, small, output):
+@pytest.mark.parametrize("data", ["awkward", pytest.param("small", marks=pytest.mark.exhaustive)])
+def test_clusters_are_tight_and_measured_from_their_means(spark, request, output, data):
+    source = request.getfixturevalue(data)
     counts = run_sql(
-        small,
+        source,
         """SELECT user_id, genre, count(DISTINCT movie_id) AS movies FROM ratings
         JOIN (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies)
         USING (movie_id) WHERE rating BETWEEN 0.5 AND 5 AND genre <> '' GROUP BY ALL""",
@@ -214,7 +223,7 @@ def test_clusters_are_tight_and_measured_from_their_means(spark, small, output):
     table = counts.pivot(index="user_id", columns="genre", values="movies").fillna(0)
     profiles = table.div(table.sum(axis=1), axis=0).to_numpy()
 
-    found = learning.user_taste_clusters(spark, small, output).sort("user_id").toPandas()
+    found = learning.user_taste_clusters(spark, source, output).sort("user_id").toPandas()
     assert found.user_id.tolist() == table.index.tolist()
     centres = np.array([profiles[found.cluster == cluster].mean(axis=0) for cluster in range(8)])
     distances = np.linalg.norm(profiles[:, None] - centres, axis=2)
@@ -226,6 +235,24 @@ def test_clusters_are_tight_and_measured_from_their_means(spark, small, output):
     assert (stored["size"] == np.bincount(found.cluster)[stored.cluster]).all()
 
 
+def test_the_saved_regression_recovers_a_planted_rule_for_unrated_movies(spark, tmp_path, output):
+    kinds = product(["Drama", "War|War|", None], [4.0, 8.0, None], ["(1980)", "(2020) ", None])
+    movies, means = [], []
+    for movie, (genres, score, title) in enumerate(list(kinds) * 6):
+        movies.append((movie, title, genres, None, score))
+        means.append((score or 6) / 4 + (genres == "Drama") + 0.5 * (title == "(1980)"))
+    ratings = [(user, movie, means[movie], 0) for movie in range(135) for user in range(10)]
+    source = write_tables(tmp_path, movies=movies, ratings=[*ratings, (1, 140, np.nan, 0)])
+
+    found = learning.new_movie_rating_model(spark, source, output).sort("movie_id").toPandas()
+    assert found.split.tolist() == ["test", *["train"] * 4] * 27 + ["new"] * 27
+    np.testing.assert_allclose(found.predicted, means, atol=0.25)
+    saved = PipelineModel.load(Output(spark, output).current_path("model"))
+    again = predict_mean_ratings(saved, catalog_features(read_table(spark, source, "movies")))
+    assert rows_of(again, "movie_id", "predicted") == list(enumerate(found.predicted))
+
+
+@pytest.mark.exhaustive
 def test_catalog_entries_predict_the_means_of_test_movies(spark, medium):
     found = learning.new_movie_rating_model(spark, medium).toPandas()
     assert len(found) == run_sql(medium, "FROM movies").num_rows

@@ -12,8 +12,14 @@ from tastemesh.kernels import neighbours as kernel
 from tastemesh.operators import approximate, neighbours
 from tastemesh.plans import recommendations, similarity, similarity_sql
 from tastemesh.sources.outputs import Output
+from tests.awkward import MOVIE_IDS, awkward_tables
 from tests.support import assert_same_table, rating_matrix, rows_of, run_sql, write_tables
 
+MEASURES = {
+    "cosine": (similarity.cosine_neighbours, similarity_sql.COSINE_NEIGHBOURS),
+    "pearson": (similarity.pearson_neighbours, similarity_sql.PEARSON_NEIGHBOURS),
+}
+
 
 def _dense_similarity(target: np.ndarray, user: np.ndarray, centred: bool) -> float:
     if centred and (np.ptp(target) == 0 or np.ptp(user) == 0):
@@ -64,14 +70,7 @@ def test_a_tile_finds_what_dense_vectors_give(seed, movies, stars, k, centred):
     assert pairs == pytest.approx(expected)
 
 
-@pytest.mark.parametrize(
-    ("job", "statement"),
-    [
-        (similarity.cosine_neighbours, similarity_sql.COSINE_NEIGHBOURS),
-        (similarity.pearson_neighbours, similarity_sql.PEARSON_NEIGHBOURS),
-    ],
-    ids=["cosine", "pearson"],
-)
+@pytest.mark.parametrize(("job", "statement"), MEASURES.values(), ids=MEASURES)
 @pytest.mark.parametrize(("data", "shard_rows"), [("medium", 4000), ("awkward", 150)])
 def test_many_shards_in_waves_change_nothing(
     spark, request, monkeypatch, job, statement, data, shard_rows
@@ -82,6 +81,20 @@ def test_many_shards_in_waves_change_nothing(
     assert_same_table(job(spark, source), run_sql(source, statement))
 
 
+@pytest.mark.parametrize(("job", "statement"), MEASURES.values(), ids=MEASURES)
+def test_very_wide_visitors_are_scored_by_a_join(spark, awkward, monkeypatch, job, statement):
+    monkeypatch.setattr(neighbours, "WIDE_TARGET", 5)
+    assert_same_table(job(spark, awkward), run_sql(awkward, statement))
+
+
+def test_visitors_with_equal_ratings_share_one_search(spark, tmp_path):
+    tables = awkward_tables()
+    copies = [(user, movie, 4.0) for user in range(290, 340) for movie in MOVIE_IDS[:3]]
+    source = write_tables(tmp_path, ratings=tables["ratings"], visitors=tables["visitors"] + copies)
+    expected = run_sql(source, similarity_sql.PEARSON_NEIGHBOURS)
+    assert_same_table(similarity.pearson_neighbours(spark, source), expected)
+
+
 @pytest.mark.parametrize("measure", ["cosine", "pearson"])
 def test_a_session_worked_out_by_hand(spark, tmp_path, measure):
     stars = {
@@ -105,14 +118,22 @@ def test_a_session_worked_out_by_hand(spark, tmp_path, measure):
     ]
 
 
-def test_approximate_neighbours_are_true_cosines_and_nearly_the_best(spark, medium, monkeypatch):
+@pytest.mark.parametrize(
+    ("data", "sample"),
+    [("awkward", 180), pytest.param("medium", 500, marks=pytest.mark.exhaustive)],
+)
+def test_approximate_neighbours_are_true_cosines_and_nearly_the_best(
+    spark, request, monkeypatch, data, sample
+):
+    monkeypatch.setattr(approximate, "SAMPLE_USERS", sample)
     monkeypatch.setattr(approximate, "SMALL_POOL", 0)
-    users, _, matrix = rating_matrix(medium)
+    source = request.getfixturevalue(data)
+    users, _, matrix = rating_matrix(source)
     units = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
     cosines = units @ units.T
     np.fill_diagonal(cosines, 0)
 
-    found = similarity.approx_user_neighbours(spark, medium).sort("user_id", "rank").toPandas()
+    found = similarity.approx_user_neighbours(spark, source).sort("user_id", "rank").toPandas()
     own, other = users.searchsorted(found.user_id), users.searchsorted(found.neighbour_id)
     np.testing.assert_allclose(found.similarity, cosines[own, other], rtol=1e-5)
     assert not found.duplicated(["user_id", "neighbour_id"]).any()
