@@ -18,6 +18,7 @@ from tastemesh.models.algebra import gram_matrix, times_matrix
 from tastemesh.operators.graph import MOST_PASSES, RatingGraph, rating_graph
 from tastemesh.operators.movie_pairs import movie_moments
 from tastemesh.sources.scratch import materialize, materialize_and_measure
+from tastemesh.sources.tables import small_table
 
 # Vectors carried per wanted component. Spare ones speed up convergence.
 _OVERSAMPLING = 3
@@ -62,7 +63,8 @@ def strongest_components(
         energies, movies = _iterate(graph, block, count, tolerance)
         users = graph.to_users(movies, _weighted_sum(len(energies)).alias("coordinates"))
         users = materialize(users)
-    values = cells.sparkSession.createDataFrame(
+    values = small_table(
+        cells.sparkSession,
         [
             (number, math.sqrt(energy), energy / overall["energy"])
             for number, energy in enumerate(energies, 1)

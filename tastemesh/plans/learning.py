@@ -15,7 +15,7 @@ from tastemesh.operators.popularity import popular_catalog
 from tastemesh.plans.inputs import history_cells
 from tastemesh.sources.outputs import Output
 from tastemesh.sources.scratch import materialize_and_measure
-from tastemesh.sources.tables import read_table, read_tables
+from tastemesh.sources.tables import read_table, read_tables, small_table
 
 # Users give up their latest rating for testing from this many rated movies on.
 _HOLDOUT_FROM = 5
@@ -87,7 +87,8 @@ def factor_model_selection(
         models[best].save(version)
 
         num_train = training.count()
-        comparison = spark.createDataFrame(
+        comparison = small_table(
+            spark,
             [(size, num_train, *error, size == best) for size, error in errors.items()],
             "num_factors int, num_train bigint, num_test bigint, baseline_rmse double, rmse double,"
             " chosen boolean",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tastemesh import defaults
 from tastemesh.operators import history, matrix, sampling
 from tastemesh.sources.outputs import Output
-from tastemesh.sources.tables import read_table, read_tables
+from tastemesh.sources.tables import read_table, read_tables, small_table
 
 
 def sample_users_exact(
@@ -57,7 +57,7 @@ def rating_matrix_wide(
     ratings = read_table(spark, source, "ratings")
     names = [f"m{place:02d}" for place in range(1, num_movies + 1)]
     columns = dict(zip_longest(names, matrix.most_rated_movie_ids(ratings, num_movies)))
-    legend = spark.createDataFrame(list(columns.items()), "column string, movie_id bigint")
+    legend = small_table(spark, columns.items(), "column string, movie_id bigint")
     wide = matrix.fill_unrated(matrix.pivot_user_movie(ratings, columns))
     with Output(spark, output).publish() as version:
         version.write("columns", legend)

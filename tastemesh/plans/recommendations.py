@@ -15,9 +15,9 @@ from tastemesh.operators.neighbours import Measure, UserIndex, as_targets
 from tastemesh.operators.ordering import number_rows
 from tastemesh.operators.popularity import popular_catalog
 from tastemesh.plans.inputs import every_visitor, history_cells, per_user, visitor_targets
-from tastemesh.sources.csv_files import scan_movies_csv, scan_ratings_csv, with_headings, write_csv
+from tastemesh.sources.csv_files import scan_movies_csv, scan_ratings_csv, with_headings
 from tastemesh.sources.outputs import Output, Version
-from tastemesh.sources.scratch import materialize, scratch_path
+from tastemesh.sources.scratch import materialize
 from tastemesh.sources.tables import read_table, read_tables
 
 _LISTS = "recommendations"
@@ -155,14 +155,15 @@ def recommend_csv_to_csv(
     """Serve teams that exchange files: CSV history and catalog in, CSV lists out, read back.
 
     ``ratings_csv`` and ``movies_csv`` are the folders of the input files. Where one is not given,
-    the source's table is first laid out in that format.
+    the source's table is exported in that format and published with the lists, so that the
+    recipient can run them again.
     """
     targets = visitor_targets(spark, source)
-    ratings = scan_ratings_csv(spark, ratings_csv or _lay_out_as_csv(spark, source, "ratings"))
-    movies = scan_movies_csv(spark, movies_csv or _lay_out_as_csv(spark, source, "movies"))
-    index = UserIndex(materialize(highest_ratings(ratings)))
-    lists = per_user(recommend.recommend(index, targets, movies, neighbours, list_length))
     with Output(spark, output).publish() as version:
+        ratings = scan_ratings_csv(spark, ratings_csv or _export(spark, source, "ratings", version))
+        movies = scan_movies_csv(spark, movies_csv or _export(spark, source, "movies", version))
+        index = UserIndex(materialize(highest_ratings(ratings)))
+        lists = per_user(recommend.recommend(index, targets, movies, neighbours, list_length))
         return version.write_csv(_LISTS, lists.select("user_id", "rank", *DISPLAY_COLUMNS))
 
 
@@ -354,7 +355,6 @@ def _write_neighbours(version: Version, nearest: DataFrame) -> DataFrame:
     return version.write("neighbours", per_user(nearest)).toDF(*nearest.columns)
 
 
-def _lay_out_as_csv(spark: SparkSession, source: str, table: str) -> str:
-    folder = scratch_path(spark)
-    write_csv(with_headings(read_table(spark, source, table), table), folder)
-    return folder
+def _export(spark: SparkSession, source: str, table: str, version: Version) -> str:
+    version.write_csv(table, with_headings(read_table(spark, source, table), table))
+    return version.path(table)

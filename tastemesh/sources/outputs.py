@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tastemesh.sources import filesystem
 from tastemesh.sources.csv_files import read_csv, write_csv
 from tastemesh.sources.scratch import scratch_path
+from tastemesh.sources.tables import small_table
 
 _COMMITTED = "_COMMITTED"
 
@@ -169,7 +170,7 @@ class Output:
 
     def _scan(self, versions: list[Version], name: str, schema: str) -> DataFrame:
         if not versions:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*(version.path(name) for version in versions))
 
 

@@ -3,7 +3,11 @@
 A source is a folder that holds each table as ``<name>.parquet``, either one file or a folder.
 """
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
 SCHEMAS = {
@@ -81,7 +85,14 @@ def require_columns(found: StructType, declared: StructType, name: str) -> None:
 def ratings_from_records(spark: SparkSession, records: list[dict]) -> DataFrame:
     """Turn the ``{userId, movieId, rating}`` records of a web request into visitor ratings."""
     rows = [(record["userId"], record["movieId"], float(record["rating"])) for record in records]
-    return spark.createDataFrame(rows, SCHEMAS["visitors"])
+    return small_table(spark, rows, SCHEMAS["visitors"])
+
+
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows as a table. Passing them through Arrow spares Spark a job on Python workers."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
 def _can_read(stored: DataType, declared: DataType) -> bool:

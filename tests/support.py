@@ -56,7 +56,10 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
         table_folder = folder / f"{name}.parquet"
         table_folder.mkdir(parents=True, exist_ok=True)
         table = pa.Table.from_pylist(records, pa.schema(COLUMNS[name]))
-        pq.write_table(table, table_folder / f"{uuid.uuid4().hex}.parquet")
+        # Spark skips hidden files, so a running stream never sees half of one.
+        draft = table_folder / ".draft"
+        pq.write_table(table, draft)
+        draft.rename(table_folder / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

@@ -12,7 +12,7 @@ from tastemesh.sources.outputs import Output
 from tests.support import rating_matrix, rows_of, write_tables
 
 
-@pytest.fixture(params=["small", "awkward"])
+@pytest.fixture(params=["awkward", pytest.param("small", marks=pytest.mark.exhaustive)])
 def source(request):
     return request.getfixturevalue(request.param)
 

@@ -71,7 +71,10 @@ def test_a_tile_finds_what_dense_vectors_give(seed, movies, stars, k, centred):
 
 
 @pytest.mark.parametrize(("job", "statement"), MEASURES.values(), ids=MEASURES)
-@pytest.mark.parametrize(("data", "shard_rows"), [("medium", 4000), ("awkward", 150)])
+@pytest.mark.parametrize(
+    ("data", "shard_rows"),
+    [("awkward", 150), pytest.param("medium", 4000, marks=pytest.mark.exhaustive)],
+)
 def test_many_shards_in_waves_change_nothing(
     spark, request, monkeypatch, job, statement, data, shard_rows
 ):
@@ -95,8 +98,9 @@ def test_visitors_with_equal_ratings_share_one_search(spark, tmp_path):
     assert_same_table(similarity.pearson_neighbours(spark, source), expected)
 
 
-@pytest.mark.parametrize("measure", ["cosine", "pearson"])
-def test_a_session_worked_out_by_hand(spark, tmp_path, measure):
+@pytest.fixture
+def hand_sized(tmp_path):
+    """A visitor, and a session with the same stars, whose two nearest users are 4 and 3."""
     stars = {
         1: {1: 5, 2: 4, 3: 1},
         2: {1: 4, 2: 5, 4: 3.5},
@@ -104,13 +108,18 @@ def test_a_session_worked_out_by_hand(spark, tmp_path, measure):
         4: {3: 4, 4: 0.5},
     }
     answers = [(2, "Good"), (3, "Masterpiece"), (1, "Bad"), (2, "Never Saw It")]
-    source = write_tables(
+    return write_tables(
         tmp_path,
         ratings=[(user, *rating, 0) for user, rated in stars.items() for rating in rated.items()],
         movies=[(movie,) for movie in range(1, 7)],
         answers=[(4, seq, 0, *answer) for seq, answer in enumerate(answers)],
+        visitors=[(5, 1, 1.0), (5, 3, 5.0)],
     )
-    lists = recommendations.recommend_sessions(spark, source, None, measure, 2, 3)
+
+
+@pytest.mark.parametrize("measure", MEASURES)
+def test_a_session_worked_out_by_hand(spark, hand_sized, measure):
+    lists = recommendations.recommend_sessions(spark, hand_sized, None, measure, 2, 3)
     assert rows_of(lists, "rank", "movie_id", "score", "support") == [
         (1, 3, 4.5, 2),
         (2, 5, 4.5, 1),
@@ -118,6 +127,24 @@ def test_a_session_worked_out_by_hand(spark, tmp_path, measure):
     ]
 
 
+@pytest.mark.parametrize(
+    ("settings", "expected"),
+    [({"only_unseen": True}, [(1, 5), (2, 4)]), ({"min_support": 2}, [(1, 3)])],
+)
+def test_lists_can_be_narrowed(spark, hand_sized, settings, expected):
+    job = recommendations.recommend_cosine
+    lists = job(spark, hand_sized, pool_share=1, neighbours=2, **settings)
+    assert rows_of(lists, "rank", "movie_id") == expected
+
+
+def test_given_csv_files_take_the_place_of_the_tables(spark, hand_sized, tmp_path):
+    ratings, movies = tmp_path / "ratings.csv", tmp_path / "movies.csv"
+    ratings.write_text("userId,movieId,rating,timestamp\n9,3,2.0,0\n9,8,4.5,0\n")
+    movies.write_text('movieId,title,genres\n8,"Eighth, The",War\n')
+    lists = recommendations.recommend_csv_to_csv(spark, hand_sized, None, str(ratings), str(movies))
+    assert rows_of(lists) == [(5, 1, "Eighth, The", "War", None, None)]
+
+
 @pytest.mark.parametrize(
     ("data", "sample"),
     [("awkward", 180), pytest.param("medium", 500, marks=pytest.mark.exhaustive)],

@@ -14,6 +14,15 @@ UNSCALABLE = re.compile(
 )
 
 
+@pytest.mark.parametrize(
+    "query",
+    ["SELECT * FROM range(9), range(9)", "SELECT row_number() OVER (ORDER BY id) FROM range(9)"],
+)
+def test_the_pattern_spots_such_steps(spark, capsys, query):
+    spark.sql(query).explain()
+    assert UNSCALABLE.search(capsys.readouterr().out)
+
+
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", jobs())
 def test_no_cross_join_row_udf_or_global_window(spark, awkward, monkeypatch, capsys, name):

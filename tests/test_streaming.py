@@ -1,6 +1,8 @@
 """Streams reach the batch result through shuffled deliveries, stops and replays."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from time import sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -74,3 +76,18 @@ def test_a_horizon_keeps_late_messages_within_it_and_still_drops_copies(spark, t
         source = write_tables(tmp_path, rating_feed=delivery)
         trending = feed.stream_trending_movies(spark, source, output, horizon_days=3)
     assert set(rows_of(trending, "movie_id", "num_ratings")) == {(1, 1), (2, 1), (3, 1)}
+
+
+def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path, output):
+    source = write_tables(tmp_path, rating_feed=[_message(1, 0)])
+    with ThreadPoolExecutor() as threads:
+        running = threads.submit(feed.stream_ratings_upsert, spark, source, output, poll_seconds=1)
+        while not spark.streams.active and not running.done():
+            sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            write_tables(tmp_path, rating_feed=[_message(2, 0)])
+            query.processAllAvailable()
+            query.stop()
+    assert rows_of(running.result(), "feed_id") == [(1,), (2,)]
+    assert list(Path(output, "progress", "state").rglob("*.changelog"))
