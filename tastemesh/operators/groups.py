@@ -27,12 +27,20 @@ def describe_groups(movies: DataFrame, links: DataFrame) -> DataFrame:
 
 def connected_groups(movies: DataFrame, links: DataFrame) -> DataFrame:
     """Give each movie the lowest id that chains of links tie it to, as ``group_id``."""
-    ends = ("movie_id", "other_id")
+    pairs = lowest_reachable(links, "movie_id", "other_id")
+    groups = movies.join(pairs.withColumnRenamed("high", "movie_id"), "movie_id", "left")
+    return groups.select("movie_id", F.coalesce("low", "movie_id").alias("group_id"))
+
+
+def lowest_reachable(links: DataFrame, *ends: str) -> DataFrame:
+    """Pair every id (``high``) with the lowest id (``low``) that chains of links tie it to.
+
+    A link joins two different ids. The lowest id of a group gets no row of its own.
+    """
     pairs = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     while not _are_stars(pairs):
         pairs = _small_star(_large_star(pairs))
-    groups = movies.join(pairs.withColumnRenamed("high", "movie_id"), "movie_id", "left")
-    return groups.select("movie_id", F.coalesce("low", "movie_id").alias("group_id"))
+    return pairs
 
 
 def _large_star(pairs: DataFrame) -> DataFrame:

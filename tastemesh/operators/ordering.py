@@ -114,7 +114,7 @@ def _slices_with_carry(
 ) -> DataFrame:
     """Slice the rows, and give each the combined summaries of its group's earlier slices."""
     # Range bounds come from a sample, so the slices are written down before they are used twice.
-    labels = {"_group": F.struct(*keys), "_slice": F.spark_partition_id()}
+    labels = {"_group": F.struct(*keys or [F.lit(0)]), "_slice": F.spark_partition_id()}
     sliced, seen = materialize_and_measure(
         rows.repartitionByRange(*keys, *order).withColumns(labels), last_slice=F.max("_slice")
     )

@@ -17,11 +17,16 @@ def count_parts(spark: SparkSession, rows: int, most_rows: int, fewest_rows: int
     return max(math.ceil(rows / most_rows), busy, 1)
 
 
-def hash_part(key: str, parts: int) -> Column:
+def hash_part(key: str, parts: Column | int) -> Column:
     """The part, from 0, that a key falls into."""
     return F.pmod(F.xxhash64(key), F.lit(parts))
 
 
+def every_part(parts: Column | int) -> Column:
+    """Repeat a row for each part, from 0."""
+    return F.explode(F.sequence(F.lit(0), F.lit(parts) - 1))
+
+
 def by_tile(rows: DataFrame, tile: Column, num_tiles: int) -> GroupedData:
     """Group rows by a tile number, one tile to a task.
 

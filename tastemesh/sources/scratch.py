@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tastemesh.sources.filesystem import TemporaryFolder
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -27,7 +29,8 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """
     spark = reader or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    with releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -40,6 +43,17 @@ def materialize_and_measure(
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query in the block as soon as it has ended."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that every executor can reach. It is removed when the application ends."""
     folder = _scope.get() or _application_folder(spark.sparkContext, _shared_folder(spark))

@@ -47,8 +47,13 @@ class SchemaError(ValueError):
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read the declared columns of an input table, refusing it if any is missing or mistyped."""
+    return read_declared(spark, source, name, SCHEMAS[name])
+
+
+def read_declared(spark: SparkSession, source: str, name: str, schema: str) -> DataFrame:
+    """Like ``read_table``, for a table whose schema the caller declares."""
     path = f"{source}/{name}.parquet"
-    declared = StructType.fromDDL(SCHEMAS[name])
+    declared = StructType.fromDDL(schema)
     require_columns(spark.read.parquet(path).schema, declared, name)
     return spark.read.schema(declared).parquet(path).select(*declared.names)
 
