@@ -28,6 +28,7 @@ _KEPT_BITS = _RANGE_BITS - 32
 
 _PAIR_SLOTS = 1 << 17
 _MIXERS = 32
+_CREDIT = 256
 _STEPS_PER_REFRESH = 32
 
 # The number of ids, and the size of the compressed list of the different ones.
@@ -107,9 +108,8 @@ class _Model:
         self._first, self._second = _Successors(alphabet), _Successors(_PAIR_SLOTS)
         self._last = self._before = np.zeros(lanes, np.int32)
         self._counts = np.ones(alphabet, np.int64)
-        # Per mixer, how often no guess, only the first, only the second or both were right.
-        self._outcomes = np.tile([16, 1, 1, 0], (_MIXERS, 1))
-        self._uncounted: list[tuple[np.ndarray, np.ndarray]] = []
+        # Per mixer, how much of the intervals of past symbols each order has contributed.
+        self._credits = np.tile([8 * _CREDIT, _CREDIT, _CREDIT], (_MIXERS, 1))
         self._steps = 0
         self._refresh()
 
@@ -139,31 +139,29 @@ class _Model:
         right1, right2 = guess1 == symbols, guess2 == symbols
         starts = self._weight0 * self._starts.take(places)
         starts += self._mass1 * (guess1 < symbols) + self._mass2 * (guess2 < symbols)
-        widths = self._weight0 * self._widths.take(places)
-        widths += self._mass1 * right1 + self._mass2 * right2
+        base = self._weight0 * self._widths.take(places)
+        extra1, extra2 = self._mass1 * right1, self._mass2 * right2
+        widths = base + extra1 + extra2
 
         self._first.learn(symbols, right1)
         self._second.learn(symbols, right2)
         self._before, self._last = self._last, symbols
-        outcome = right1.view(np.uint8) + (right2.view(np.uint8) << 1)
-        self._uncounted.append((places, (self._mixer << 2) + outcome))
+        np.add.at(self._counts, places, 1)
         self._steps += 1
         if self._steps % _STEPS_PER_REFRESH == 0 or self._steps.bit_count() == 1:
+            parts = np.column_stack([base, extra1, extra2]).astype(np.int64)
+            np.add.at(self._credits, self._mixer, parts * _CREDIT // widths[:, None])
             self._refresh()
         return starts, widths
 
     def _refresh(self) -> None:
         """Turn the counts so far into order-0 intervals and mixing weights."""
-        while self._uncounted:
-            symbols, outcomes = self._uncounted.pop()
-            np.add.at(self._counts, symbols, 1)
-            np.add.at(self._outcomes.ravel(), outcomes, 1)
         spare = (1 << _FREQUENCY_BITS) - len(self._counts)
         self._widths = (self._counts * spare // self._counts.sum() + 1).astype(np.int32)
         self._starts = self._widths.cumsum(dtype=np.int32) - self._widths
         self._symbols = np.arange(len(self._widths), dtype=np.int32).repeat(self._widths)
-        shares = self._outcomes * ((1 << _WEIGHT_BITS) - 1) // self._outcomes.sum(1, keepdims=True)
-        self._weights = (shares[:, 1] + (shares[:, 2:].sum(1) << 16)).astype(np.int32)
+        shares = self._credits * ((1 << _WEIGHT_BITS) - 1) // self._credits.sum(1, keepdims=True)
+        self._weights = (shares[:, 1] + (shares[:, 2] << 16)).astype(np.int32)
 
 
 class _Encoder:
