@@ -3,17 +3,22 @@
 A hidden label produces the votes. Each voter has its own rate of voting under either label, which
 is its accuracy, and may depend on one other voter, so that voters who repeat each other are not
 counted twice. Expectation-maximisation fits the rates, and in every round picks the dependencies
-as the tree of highest mutual information given the label (Chow and Liu, 1968).
+under either label as the tree of highest mutual information (Chow and Liu, 1968).
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-_ROUNDS = 50
+# The least correlation that counts as a dependency, round by round. Weak ones are admitted only
+# after the label has had its chance to explain them.
+_LEAST_CORRELATIONS = [0.9] * 25 + [0.3] * 25
+
+# A document of unknown label counts this much, so that known labels steer the fit.
+_UNLABELLED_WEIGHT = 0.1
 
 # Before any data, voters are taken to vote for these shares of clean and of toxic texts. The belief
-# is worth only a few documents, but without any known label it tells which label is which.
+# is worth only a few documents.
 _PRIOR_RATES = np.array([0.002, 0.3])
 _PRIOR_SHARES = np.array([0.9, 0.1])
 _PRIOR_DOCUMENTS = 4
@@ -23,7 +28,8 @@ _PRIOR_DOCUMENTS = 4
 class LabelModel:
     """``rates[label, voter, vote]`` is the chance that a voter votes, given its parent's vote.
 
-    ``accuracies[label, voter]`` is that chance regardless of the parent. A root's parent is -1.
+    ``accuracies[label, voter]`` is that chance regardless of the parent, and ``parents[label,
+    voter]`` is -1 for a root.
     """
 
     shares: np.ndarray
@@ -33,12 +39,11 @@ class LabelModel:
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that each row of votes belongs to a toxic text."""
-        odds = np.full(len(votes), np.log(self.shares[1] / self.shares[0]))
-        for voter, parent in enumerate(self.parents):
-            rates = self.rates[:, voter, votes[:, parent].astype(np.intp)]
-            clean, toxic = np.where(votes[:, voter], rates, 1 - rates)
-            odds += np.log(toxic / clean)
-        return logistic(odds)
+        logs = np.log(self.shares)[:, None].repeat(len(votes), 1)
+        for (label, voter), parent in np.ndenumerate(self.parents):
+            rates = self.rates[label, voter, votes[:, parent].astype(np.intp)]
+            logs[label] += np.log(np.where(votes[:, voter], rates, 1 - rates))
+        return logistic(logs[1] - logs[0])
 
 
 def logistic(odds: np.ndarray) -> np.ndarray:
@@ -48,16 +53,24 @@ def logistic(odds: np.ndarray) -> np.ndarray:
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) -> LabelModel:
     """Fit rows of votes that occur ``counts`` times. ``known`` holds their label, or NaN."""
-    voters = votes.shape[1]
-    believed = _PRIOR_RATES[:, None].repeat(voters, 1)
-    model = LabelModel(_PRIOR_SHARES, believed, np.full(voters, -1), np.stack([believed] * 2, -1))
-    for _ in range(_ROUNDS):
-        toxic = np.where(np.isnan(known), model.posterior(votes), known)
-        model = _maximise(votes.astype(float), counts * np.stack([1 - toxic, toxic]))
+    toxic = _first_guess(votes.astype(float), counts)
+    counts = np.where(np.isnan(known), _UNLABELLED_WEIGHT, 1) * counts
+    for least_correlation in _LEAST_CORRELATIONS:
+        toxic = np.where(np.isnan(known), toxic, known)
+        weights = counts * np.stack([1 - toxic, toxic])
+        model = _maximise(votes.astype(float), weights, least_correlation)
+        toxic = model.posterior(votes)
     return model
 
 
-def _maximise(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
+def _first_guess(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A text is probably toxic if it has votes, where voters that are alike share one voice."""
+    together = votes.T * counts @ votes + np.eye(votes.shape[1])
+    likeness = together**2 / np.outer(together.diagonal(), together.diagonal())
+    return logistic(10 * (votes @ (1 / likeness.sum(1)) - 0.3))
+
+
+def _maximise(votes: np.ndarray, weights: np.ndarray, least_correlation: float) -> LabelModel:
     """The likeliest model, if each row counts as ``weights[label]`` documents of either label."""
     prior = _PRIOR_DOCUMENTS * _PRIOR_RATES[:, None, None]
     totals = (weights.sum(1) + _PRIOR_DOCUMENTS)[:, None, None]
@@ -68,11 +81,14 @@ def _maximise(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
 
     joint = np.maximum([both, alone - both, other - both, 1 - alone - other + both], 1e-18)
     apart = [alone * other, alone * (1 - other), (1 - alone) * other, (1 - alone) * (1 - other)]
-    parents = _spanning_tree((totals * joint * np.log(joint / apart)).sum((0, 1)))
+    parents = np.stack(list(map(_spanning_tree, (joint * np.log(joint / apart)).sum(0))))
+    correlations = np.abs(both - apart[0]) / np.sqrt(apart[0] * apart[3])
+    with_parent = np.take_along_axis(correlations, parents[:, :, None], 2)[:, :, 0]
+    parents[with_parent < least_correlation] = -1
 
     given_parent = np.stack([joint[1] / (1 - other), joint[0] / other], -1)
-    rates = given_parent[:, np.arange(len(parents)), parents]
-    rates[:, parents < 0] = alone[:, parents < 0]
+    rates = np.take_along_axis(given_parent, parents[:, :, None, None], 2)[:, :, 0]
+    rates[parents < 0] = alone[parents < 0]
     sizes = weights.sum(1) + _PRIOR_DOCUMENTS * _PRIOR_SHARES
     return LabelModel(sizes / sizes.sum(), alone[:, :, 0], parents, rates)
 

@@ -5,7 +5,7 @@
 3. A linear classifier over terms and votes is trained on that model's posterior labels. It also
    learns terms that no voter knows, from the company they keep.
 
-Weights are never negative, so no amount of harmless text can dilute an insult.
+Weights are never negative, so harmless words cannot outvote an insult.
 """
 
 import math
@@ -40,7 +40,6 @@ MOST_TERMS = 1024
 
 # A term is telling from this log-likelihood ratio on, which takes about five toxic mentions.
 _LEAST_EVIDENCE = 9.0
-_LEXICONS_PER_FORM = 4
 
 _SWEEPS = 60
 _L1_PENALTY, _L2_PENALTY = 0.1, 0.01
@@ -76,7 +75,7 @@ def train_toxicity_model(
     known = labels.groupBy("doc_id").agg((F.max("toxic") > 0).cast("double").alias("toxic"))
     texts = texts_of(docs)
     labelled = texts.join(lookup_side(known.dropna()), "doc_id", "left")
-    voters = standard_voters(_mine_lexicons(labelled.where(F.isnotnull("toxic"))))
+    voters = standard_voters(_mine_terms(labelled.where(F.isnotnull("toxic"))))
     label_model, documents = _fit_votes(labelled, voters)
 
     def posterior(_: pa.RecordBatch, batch: Terms) -> np.ndarray:
@@ -127,15 +126,15 @@ def _telling_terms(
     return [row["term"] for row in strongest.collect()]
 
 
-def _mine_lexicons(labelled: DataFrame) -> dict[str, list[str]]:
-    """Lexicons of words and of stems, in tiers of falling evidence.
+def _mine_terms(labelled: DataFrame) -> list[str]:
+    """The words and stems that labels mark as toxic, strongest evidence first.
 
     A term has to be the strongest of its form in some toxic document. That leaves out the rare
     words that only stand beside an insult in a much copied text.
     """
     documents, toxic = labelled.agg(F.count("*"), F.sum("toxic")).first()
     if not toxic:
-        return {}
+        return []
     share = (toxic + 1) / (documents + 2)
     telling = _telling_terms(labelled, lambda rows, _: rows["toxic"].to_numpy(), share)
     is_stem = np.array([term.endswith("*") for term in telling], bool)
@@ -147,14 +146,7 @@ def _mine_lexicons(labelled: DataFrame) -> dict[str, list[str]]:
                 yield [places[of_form][opens_run(rows[of_form])]]
 
     strongest = map_batches(labelled.where(F.col("toxic") == 1), task, "place int").distinct()
-    chosen = np.sort(strongest.toArrow()["place"].to_numpy())
-    forms = {"stems": chosen[is_stem[chosen]], "words": chosen[~is_stem[chosen]]}
-    return {
-        f"mined_{form}_{tier}": [telling[place] for place in places]
-        for form, own in forms.items()
-        for tier, places in enumerate(np.array_split(own, _LEXICONS_PER_FORM), 1)
-        if len(places)
-    }
+    return [telling[place] for (place,) in sorted(strongest.collect())]
 
 
 def _fit_votes(labelled: DataFrame, voters: Voters) -> tuple[LabelModel, int]:

@@ -42,17 +42,25 @@ class Terms:
         self.texts = texts
         spaced = pc.replace_substring_regex(texts, _OTHER_PUNCTUATION, " ")
         vocabulary, self._ids, bounds = split_words(spaced, NOT_ALPHANUMERIC)
-        self._rows, words = owners_of(bounds), pc.utf8_lower(vocabulary)
+        self.lengths, self._rows = np.diff(bounds), owners_of(bounds)
+        words = pc.utf8_lower(vocabulary)
         self._forms = [words, *(_stems(words, length) for length in STEM_LENGTHS)]
 
-    def find(self, terms: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Which text has which of these different terms, as pairs of their numbers."""
+    def mentions(self, terms: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The different words of each text that have one of these different terms.
+
+        Returns each such word's text, and per form of the word the term's number or -1.
+        """
         wanted = pa.array(terms, pa.string())
         places = np.column_stack([places_in(form, wanted) for form in self._forms])
         hits = np.flatnonzero((places >= 0).any(1)[self._ids])
-        found = places[self._ids[hits]].ravel()
-        rows = self._rows[hits].repeat(len(self._forms))
-        return distinct_pairs(rows[found >= 0], found[found >= 0])
+        rows, words = distinct_pairs(self._rows[hits], self._ids[hits])
+        return rows, places[words]
+
+    def find(self, terms: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Which text has which of the terms, as ascending pairs of their numbers."""
+        rows, places = self.mentions(terms)
+        return distinct_pairs(rows[np.nonzero(places >= 0)[0]], places[places >= 0])
 
     def tally(self, toxic: np.ndarray) -> Columns:
         """Each term's toxic and clean mentions: one per different word of a text that has it."""
@@ -65,11 +73,20 @@ class Terms:
         return [sums[name].combine_chunks() for name in ("term", "toxic_sum", "clean_sum")]
 
 
+@dataclass(frozen=True)
+class Lexicon:
+    """Votes for a text that mentions its terms this often, and in this share of its words."""
+
+    terms: list[str]
+    least_mentions: int = 1
+    least_share: float = 0.0
+
+
 @dataclass(frozen=True)
 class Voters:
-    """Named lexicons and RE2 patterns. Each votes for the texts that it matches."""
+    """Named lexicons and RE2 patterns."""
 
-    lexicons: dict[str, list[str]]
+    lexicons: dict[str, Lexicon]
     patterns: dict[str, str]
 
     @property
@@ -78,22 +95,41 @@ class Voters:
 
     @property
     def terms(self) -> list[str]:
-        return sorted({term for lexicon in self.lexicons.values() for term in lexicon})
+        return sorted({term for lexicon in self.lexicons.values() for term in lexicon.terms})
 
     def vote(self, batch: Terms) -> np.ndarray:
         """Whether each voter (column) votes for each text (row)."""
-        votes, terms = np.zeros((len(self.names), len(batch.texts)), bool), self.terms
-        rows, places = batch.find(terms)
-        for own, lexicon in zip(votes, self.lexicons.values()):
-            own[rows[np.isin(terms, lexicon)[places]]] = True
-        for own, pattern in zip(votes[len(self.lexicons) :], self.patterns.values()):
-            own[:] = pc.match_substring_regex(batch.texts, pattern).to_numpy(zero_copy_only=False)
-        return votes.T
-
-
-def standard_voters(learned: dict[str, list[str]]) -> Voters:
-    """The built-in voters and the given further lexicons."""
-    return Voters({name: terms.split() for name, terms in LEXICONS.items()} | learned, PATTERNS)
+        terms, votes = self.terms, []
+        rows, places = batch.mentions(terms)
+        for lexicon in self.lexicons.values():
+            is_own = np.append(np.isin(terms, lexicon.terms), False)[places].any(1)
+            needed = np.maximum(lexicon.least_mentions, lexicon.least_share * batch.lengths)
+            votes.append(np.bincount(rows[is_own], minlength=len(needed)) >= needed)
+        for pattern in self.patterns.values():
+            votes.append(np.asarray(pc.match_substring_regex(batch.texts, pattern)))
+        return np.column_stack(votes)
+
+
+def standard_voters(mined: list[str]) -> Voters:
+    """The built-in voters, and more for terms that were mined from labels, strongest first.
+
+    One rude word may be chance or a quotation, so some voters wait for several.
+    """
+    lexicons = {name: Lexicon(terms.split()) for name, terms in LEXICONS.items()}
+    stems = [term for term in mined if term.endswith("*")]
+    words = [term for term in mined if not term.endswith("*")]
+    built_in, half = " ".join(LEXICONS.values()).split(), (len(words) + 1) // 2
+    lexicons |= {
+        "strong_mined_words": Lexicon(words[:half]),
+        "weak_mined_words": Lexicon(words[half:]),
+        "mined_stems": Lexicon(stems),
+        "two_words": Lexicon(built_in + words, 2),
+        "two_terms": Lexicon(built_in + mined, 2),
+        "three_terms": Lexicon(built_in + mined, 3),
+        "recurring_terms": Lexicon(built_in + mined, 2, 1 / 1000),
+        "dense_terms": Lexicon(built_in + mined, 1, 1 / 200),
+    }
+    return Voters({name: each for name, each in lexicons.items() if each.terms}, PATTERNS)
 
 
 def _stems(words: pa.Array, length: int) -> pa.Array:
