@@ -97,7 +97,8 @@ def _level(name: str, nodes: _Nodes, parents: int, values: np.ndarray) -> Arrays
     steps = np.where(opens_run(nodes.parent), nodes.label + 1, np.diff(nodes.label, prepend=0))
     children = np.bincount(nodes.parent, minlength=parents)
     logs = np.log10(values)
-    codes = (logs / logs.min(initial=-1) * (_CODES - 1)).round().astype(np.uint8)
+    # Likely words come up most often, so the steps between their codes are the finest.
+    codes = np.rint(np.sqrt(np.abs(logs / logs.min(initial=-1))) * (_CODES - 1)).astype(np.uint8)
     sizes = np.maximum(np.bincount(codes, minlength=_CODES), 1)
     return {
         f"{name}.pointers": encode_monotone(bounds_of(children)),
