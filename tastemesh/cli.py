@@ -17,11 +17,12 @@ from tastemesh.plans import (
     pools,
     recommendations,
     reports,
+    requests,
     similarity,
 )
 from tastemesh.session import session_builder
 from tastemesh.sources.outputs import Output
-from tastemesh.sources.tables import SchemaError
+from tastemesh.sources.schemas import SchemaError
 from tastemesh.streaming import feed, sessions
 
 _JOB_MODULES = (
@@ -32,6 +33,7 @@ _JOB_MODULES = (
     pools,
     similarity,
     recommendations,
+    requests,
     learning,
     sessions,
     feed,
@@ -52,17 +54,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print where its newest tables lie."""
     parser = _parser()
     settings = vars(parser.parse_args(arguments))
-    name, source, location = (settings.pop(key) for key in ("job", "source", "output"))
+    name, source, location, export = map(settings.pop, ("job", "source", "output", "export"))
     job, spark = jobs()[name], session_builder(f"tastemesh {name}").getOrCreate()
     try:
         if "output" in inspect.signature(job).parameters:
-            job(spark, source, location, **settings)
+            result = job(spark, source, location, **settings)
         else:
-            Output(spark, location).replace(name, job(spark, source, **settings))
+            result = Output(spark, location).replace(name, job(spark, source, **settings))
     except SchemaError as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     for version in Output(spark, location).versions[-1:]:
         print(*map(version.path, sorted(version.names)), sep="\n")
+    if export:
+        result.write.parquet(export)
+        print(export)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -71,8 +76,9 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        command.add_argument("--source", required=True, help="folder of the input tables")
+        command.add_argument("--source", required=True, help="folders of the input tables")
         command.add_argument("--output", required=True, help="folder to publish to")
+        command.add_argument("--export", help="new folder for the whole, merged result as Parquet")
         for setting in inspect.signature(job).parameters.values():
             if setting.name not in ("spark", "source", "output"):
                 command.add_argument(

@@ -1,5 +1,7 @@
 """Product settings that several jobs share. Each job also takes them as arguments."""
 
+from datetime import date
+
 # A movie is popular from this many ratings on.
 MIN_RATINGS = 50
 
@@ -39,3 +41,9 @@ MIN_SUPPORT = 2
 
 # Hidden factors per user and per movie in a factor model.
 FACTORS = 10
+
+# A user likes a movie from this rating on.
+LIKE_FROM = 4.0
+
+# A backtest trains on the ratings before this day.
+BACKTEST_CUT_OFF = date(2024, 1, 1)

@@ -83,7 +83,7 @@ class _Sums:
             for users in arrays.chunks(broad, np.ones(len(broad)), _DENSE_USERS_AT_A_TIME):
                 rows, columns = left.matrix(users, self.side).T, right.matrix(users, self.side)
                 self.dots += (rows @ columns).ravel()
-                self.counts += (np.sign(rows) @ np.sign(columns)).ravel().astype(np.int64)
+                self.counts += (1.0 * (rows != 0) @ (columns != 0)).ravel().astype(np.int64)
             partners[broad] = 0
         sizes = partners[left.users]
         for chunk in arrays.chunks(np.arange(len(sizes)), sizes, _PRODUCTS_AT_A_TIME):
@@ -188,14 +188,8 @@ def score_tile(
 def _similarity(
     movies: pa.Table, left: np.ndarray, right: np.ndarray, dots: np.ndarray, size: int | None
 ) -> np.ndarray:
-    """The correlation over ``size`` users or, without a size, the cosine.
-
-    Where the movies' raters were sampled, a pair's were kept with the lower ``chance`` of the two.
-    """
+    """The correlation over ``size`` users or, without a size, the cosine."""
     totals, squares = arrays.columns(movies, "total", "squares")
-    if "chance" in movies.column_names:
-        chance = np.asarray(movies["chance"])
-        dots = dots / np.minimum(chance[left], chance[right])
     if size is not None:
         dots = size * dots - totals[left] * totals[right]
         squares = arrays.spread(size, totals, squares)

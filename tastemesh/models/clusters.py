@@ -1,21 +1,23 @@
-"""Taste groups: k-means over the shares of genres that users rate."""
+"""Taste groups: k-means over the shares of genres that users rate.
+
+Profiles are sparse, so the catalog may list any number of genres.
+"""
 
 from typing import NamedTuple
 
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh import defaults
-from tastemesh.functions.arrays import array_of, dot
 from tastemesh.operators.genres import movie_genres
 from tastemesh.operators.history import together_by_user
-from tastemesh.operators.ordering import number_rows
 from tastemesh.sources.scratch import materialize
 
-# Profiles and centres are dense vectors with one entry per genre.
-MOST_GENRES = 2_000
+# A difference of two sums of squared shares that is below this is summation noise.
+_NOISE = 1e-15
 
 
 class TasteGroups(NamedTuple):
@@ -28,35 +30,47 @@ class TasteGroups(NamedTuple):
 def taste_groups(
     cells: DataFrame, movies: DataFrame, count: int, iterations: int, seed: int = defaults.SEED
 ) -> TasteGroups:
-    """Sort the users who rated any genre into ``count`` groups."""
-    listed = movie_genres(movies)
-    genres, width = number_rows(listed.select("genre").distinct(), ["genre"], "number")
-    if width > MOST_GENRES:
-        raise ValueError(f"{width} genres are too many to cluster by; clean the genre lists first")
-    shares = array_of(f"count_if(number = {index + 1}) / count(*)" for index in range(width))
-    numbered = materialize(listed.join(genres, "genre").drop("genre"))
-    rated = together_by_user(cells).join(numbered, "movie_id")
-    profiles = materialize(rated.groupBy("user_id").agg(shares.alias("profile")))
-    assigned = materialize(_assign(profiles, count, iterations, seed))
-
-    mean = array_of(f"avg(profile[{index}])" for index in range(width)).alias("centre")
-    centres = materialize(assigned.groupBy("cluster").agg(F.count("*").alias("size"), mean))
-    users = (
-        assigned.join(centres, "cluster")
-        .withColumn("gap", F.zip_with("profile", "centre", lambda own, centre: own - centre))
-        .select("user_id", "cluster", F.sqrt(dot("gap", "gap")).alias("distance"))
+    """Sort the users who rated any genre into ``count`` groups. A centre omits shares of 0."""
+    rated = together_by_user(cells).join(materialize(movie_genres(movies)), "movie_id")
+    listed = materialize(rated.groupBy("user_id").agg(F.collect_list("genre").alias("genres")))
+    assigned = _assign(listed, count, iterations, seed)
+    members = materialize(assigned.select("user_id", "cluster", "genres"))
+    profiles = materialize(
+        members.withColumn("mentions", F.size("genres"))
+        .withColumn("genre", F.explode("genres"))
+        .groupBy("user_id", "cluster", "genre")
+        .agg((F.count("*") / F.max("mentions")).alias("own"))
     )
-    by_genre = (
-        centres.select("cluster", "size", F.posexplode("centre").alias("index", "share"))
-        .join(genres, F.col("index") + 1 == F.col("number"))
-        .select("cluster", "size", "genre", "share")
+    sizes = members.groupBy("cluster").agg(F.count("*").alias("size"))
+    centres = materialize(
+        profiles.groupBy("cluster", "genre")
+        .agg(F.sum("own").alias("total"))
+        .join(sizes, "cluster")
+        .select("cluster", "size", "genre", (F.col("total") / F.col("size")).alias("share"))
     )
-    return TasteGroups(users, by_genre)
+    return TasteGroups(_distances(profiles, centres), centres)
+
 
+def _assign(users: DataFrame, count: int, iterations: int, seed: int) -> DataFrame:
+    if users.isEmpty():
+        return users.withColumn("cluster", F.lit(0))
+    steps = [
+        CountVectorizer(inputCol="genres", outputCol="counts", vocabSize=2**31 - 1),
+        Normalizer(p=1.0, inputCol="counts", outputCol="features"),
+        KMeans(k=count, maxIter=iterations, tol=1e-3, seed=seed, predictionCol="cluster"),
+    ]
+    return Pipeline(stages=steps).fit(users).transform(users)
 
-def _assign(profiles: DataFrame, count: int, iterations: int, seed: int) -> DataFrame:
-    if profiles.isEmpty():
-        return profiles.withColumn("cluster", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector("profile"))
-    solver = KMeans(k=count, maxIter=iterations, tol=1e-3, seed=seed, predictionCol="cluster")
-    return solver.fit(points).transform(points).drop("features")
+
+def _distances(profiles: DataFrame, centres: DataFrame) -> DataFrame:
+    """The genres that a user lacks add the centre's squares, less those of the user's genres."""
+    squares, gap = F.sum(F.col("share") * F.col("share")), F.col("own") - F.col("share")
+    lacking = F.col("all_squares") - F.col("met_squares")
+    distance = F.sqrt(F.col("gaps") + F.when(lacking > _NOISE, lacking).otherwise(0))
+    return (
+        profiles.join(centres, ["cluster", "genre"])
+        .groupBy("user_id", "cluster")
+        .agg(F.sum(gap * gap).alias("gaps"), squares.alias("met_squares"))
+        .join(centres.groupBy("cluster").agg(squares.alias("all_squares")), "cluster")
+        .select("user_id", "cluster", distance.alias("distance"))
+    )

@@ -17,8 +17,8 @@ from tastemesh.functions.arrays import array_of
 from tastemesh.models.algebra import gram_matrix, times_matrix
 from tastemesh.operators.graph import MOST_PASSES, RatingGraph, rating_graph
 from tastemesh.operators.movie_pairs import movie_moments
-from tastemesh.sources.scratch import materialize, materialize_and_measure
-from tastemesh.sources.tables import small_table
+from tastemesh.sources.schemas import small_table
+from tastemesh.sources.scratch import Passes, materialize, materialize_and_measure
 
 # Vectors carried per wanted component. Spare ones speed up convergence.
 _OVERSAMPLING = 3
@@ -79,10 +79,12 @@ def _iterate(
 ) -> tuple[list[float], DataFrame]:
     """Improve a block of movie vectors. Returns the leading energies and their directions."""
     width, both = count * _OVERSAMPLING, F.concat("vector", "image")
+    passes = Passes(block.sparkSession)
     for _ in range(MOST_PASSES):
         users = graph.to_users(block, _weighted_sum(width).alias("vector"))
         images = graph.to_movies(users, _weighted_sum(width).alias("image"))
-        state = materialize(images.join(block, "movie_id"))
+        with passes.next():
+            state = materialize(images.join(block, "movie_id"))
         step = _ritz_step(gram_matrix(state, both, 2 * width))
         found = min(count, int(np.count_nonzero(step.energies)))
         if np.all(step.errors[:found] <= 2 * tolerance * step.energies[:found]):
@@ -90,7 +92,8 @@ def _iterate(
             directions = materialize(state.select("movie_id", axes.alias("vector")))
             return step.energies[:found].tolist(), directions
         successor = times_matrix(both, step.successors)
-        block = materialize(state.select("movie_id", successor.alias("vector")))
+        with passes.next():
+            block = materialize(state.select("movie_id", successor.alias("vector")))
     raise ArithmeticError(f"the tolerance was not met in {MOST_PASSES} passes")
 
 

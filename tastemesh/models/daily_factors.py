@@ -11,26 +11,36 @@ therefore worked off a week at a time, with the same result as one run per day.
 from dataclasses import replace
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.dates import utc_date_of
 from tastemesh.functions.scores import rmse
 from tastemesh.models.factors import FactorModel, FactorSettings, packed, predicted_rating
 from tastemesh.models.training import Trainer
-from tastemesh.operators.feed import PRECEDENCE, as_statements, latest_changes
-from tastemesh.sources.outputs import Output, Table
-from tastemesh.sources.scratch import materialize, materialize_and_measure
+from tastemesh.operators.feed import PRECEDENCE, as_statements, is_change, latest_changes
+from tastemesh.sources.outputs import Output
+from tastemesh.sources.scratch import materialize, materialize_and_measure, scratch_scope
+from tastemesh.sources.segments import Table
 
 # The day of the version that is trained on the history.
 ORIGIN = date(1970, 1, 1)
 
+_VECTOR = "day date, offset double, factors array<float>"
+
 STATEMENTS = Table(
     "statements",
     "user_id bigint, movie_id bigint, day date, rated_epoch bigint, feed_id bigint, rating double",
+    by="user_id",
+)
+USERS = Table("users", f"user_id bigint, {_VECTOR}", by="user_id")
+MOVIES = Table("movies", f"movie_id bigint, {_VECTOR}")
+CONSUMED = Table("consumed_messages", "feed_id bigint")
+REPORT = Table(
+    "report",
+    "version_date date, num_ratings bigint, num_withdrawals bigint, users_refitted bigint,"
+    " rmse double, stale_rmse double",
 )
-USERS = Table("users", "user_id bigint, day date, offset double, factors array<float>")
-MOVIES = Table("movies", "movie_id bigint, day date, offset double, factors array<float>")
 
 # One row with the model's mean and settings, and the last day that is published.
 _STATUS = "status"
@@ -44,24 +54,30 @@ class DailyFactors:
 
     def start(self, ratings: DataFrame, settings: FactorSettings) -> None:
         """Train the first version on the history's current ratings."""
-        with self._output.publish() as version:
-            history = version.write(STATEMENTS.name, _dated(as_statements(ratings), ORIGIN))
+        store = self._output
+        with store.publish() as version:
+            history = store.add(version, STATEMENTS, _dated(as_statements(ratings), ORIGIN))
             model = Trainer(history.select("user_id", "movie_id", "rating"), settings).train()
-            version.write(USERS.name, _dated(model.users, ORIGIN))
-            version.write(MOVIES.name, _dated(model.movies, ORIGIN))
+            store.add(version, USERS, _dated(model.users, ORIGIN))
+            store.add(version, MOVIES, _dated(model.movies, ORIGIN))
             version.write(_STATUS, _dated(model.describe(), ORIGIN))
 
-    def catch_up(self, feed: DataFrame, before: date) -> None:
-        """Publish a version for each day of the feed between the last version and ``before``."""
+    def catch_up(self, feed: DataFrame, before: date = date.max) -> None:
+        """Publish a version for each day ``before`` the given one that has new messages.
+
+        A message counts on the day it was received or, if that day is published already, on the
+        day after the last version. Its id is committed with that version, so it counts once.
+        """
         done = self._output.current(_STATUS).first().day
-        received = utc_date_of("received_at").alias("day")
-        unseen = feed.where((received > done) & (received < before))
-        changes, pending = materialize_and_measure(
-            latest_changes(unseen, received), days=F.collect_set("day")
+        day = F.greatest(utc_date_of("received_at"), F.lit(done + timedelta(days=1)))
+        fresh = feed.where(is_change()).join(self._output.read(CONSUMED), "feed_id", "left_anti")
+        messages, pending = materialize_and_measure(
+            fresh.withColumn("day", day).where(F.col("day") < before), days=F.collect_set("day")
         )
         for last_day in _commit_days(done, pending["days"]):
             due = (F.col("day") > done) & (F.col("day") <= last_day)
-            self._publish_days(changes.where(due), last_day)
+            with scratch_scope(feed.sparkSession):
+                self._publish_days(messages.where(due), last_day)
             done = last_day
 
     def load(self, day: date = date.max) -> FactorModel:
@@ -79,40 +95,64 @@ class DailyFactors:
         ``stale_rmse`` is the error of the first version on the same ratings, which shows what the
         daily updates are worth.
         """
-        first = self.load(ORIGIN)
-        changes = first.predict(self._output.read(STATEMENTS).where(F.col("day") > ORIGIN))
-        changes = _join_day_before(changes, self._output.read(USERS), "user")
-        changes = _join_day_before(changes, self._output.read(MOVIES), "movie")
-        return (
-            changes.withColumn("stars", F.nullif("rating", F.lit(0.0)))
-            .groupBy(F.col("day").alias("version_date"))
-            .agg(
-                F.count("stars").alias("num_ratings"),
-                F.count_if(F.isnull("stars")).alias("num_withdrawals"),
-                F.count_distinct("user_id").alias("users_refitted"),
-                rmse(predicted_rating(first.mean), "stars").alias("rmse"),
-                rmse(F.col("predicted"), "stars").alias("stale_rmse"),
-            )
-        )
+        return self._output.read(REPORT)
 
-    def _publish_days(self, changes: DataFrame, last_day: date) -> None:
-        model = self.load()
+    def _publish_days(self, messages: DataFrame, last_day: date) -> None:
+        store, model = self._output, self.load()
         model = replace(model, movies=materialize(model.movies))
-        with self._output.publish() as version:
-            changes = version.write(STATEMENTS.name, changes)
-            statements = self._output.read(STATEMENTS).unionByName(changes)
+        with store.publish() as version:
+            store.add(version, CONSUMED, messages.select("feed_id").distinct())
+            changes = store.add(version, STATEMENTS, latest_changes(messages, "day"))
             active = materialize(changes.select("user_id", F.col("day").alias("as_of")).distinct())
-            known = statements.join(active, "user_id").where(F.col("day") <= F.col("as_of"))
+
+            # A commit spans a week at most, so a user's ratings are needed for seven days at most.
+            said = store.read(STATEMENTS, touching=active).unionByName(changes)
+            known = said.join(active, "user_id").where(F.col("day") <= F.col("as_of"))
             users = model.fit_users(_standing(known, "as_of"), "as_of")
-            users = version.write(USERS.name, users.withColumnRenamed("as_of", "day"))
+            users = store.add(version, USERS, users.withColumnRenamed("as_of", "day"))
+            own_versions = store.read(USERS, touching=active).unionByName(users)
+            store.add(version, REPORT, self._measure(changes, active, own_versions, model))
 
             if last_day == _sunday_of(last_day):
-                everyone = _newest(self._output.read(USERS).unionByName(users), "user_id")
-                model = replace(model, users=materialize(everyone))
-                movies = model.fit_movies(_standing(statements))
-                version.write(MOVIES.name, _dated(movies, last_day))
+                everyone = materialize(_newest(store.read(USERS).unionByName(users), "user_id"))
+                ratings = _standing(store.read(STATEMENTS).unionByName(changes))
+                movies = replace(model, users=everyone).fit_movies(ratings)
+                store.add(version, MOVIES, _dated(movies, last_day))
             version.write(_STATUS, _dated(model.describe(), last_day))
 
+    def _measure(
+        self, changes: DataFrame, active: DataFrame, versions: DataFrame, model: FactorModel
+    ) -> DataFrame:
+        """The report rows of some days, between which the model's movies stand still."""
+        day = F.col("day")
+        users = (
+            packed(versions, "user")
+            .join(active, "user_id")
+            .where(day < F.col("as_of"))
+            .groupBy("user_id", "as_of")
+            .agg(
+                F.max_by("user", day).alias("user"),
+                F.max(F.when(day == ORIGIN, F.col("user"))).alias("first_user"),
+            )
+        )
+        first_movies = packed(self._output.read(MOVIES).where(day == ORIGIN), "first_movie")
+        return (
+            changes.join(users.withColumnRenamed("as_of", "day"), ["user_id", "day"], "left")
+            .join(packed(model.movies, "movie"), "movie_id", "left")
+            .join(first_movies.drop("day"), "movie_id", "left")
+            .withColumn("predicted", predicted_rating(model.mean))
+            .withColumns({"user": F.col("first_user"), "movie": F.col("first_movie")})
+            .withColumn("stars", F.nullif("rating", F.lit(0.0)))
+            .groupBy(day.alias("version_date"))
+            .agg(
+                F.count("stars").alias("num_ratings"),
+                F.count_if(F.isnull("stars")).alias("num_withdrawals"),
+                F.count_distinct("user_id").alias("users_refitted"),
+                rmse(F.col("predicted"), "stars").alias("rmse"),
+                rmse(predicted_rating(model.mean), "stars").alias("stale_rmse"),
+            )
+        )
+
 
 def _commit_days(done: date, pending: list[date]) -> list[date]:
     """The Sundays that end a week with changes, and the last pending day."""
@@ -139,14 +179,3 @@ def _standing(statements: DataFrame, *extra_keys: str) -> DataFrame:
 def _newest(side: DataFrame, key: str) -> DataFrame:
     newest = F.max_by(F.struct("offset", "factors"), "day")
     return side.groupBy(key).agg(newest.alias("newest")).select(key, "newest.*")
-
-
-def _join_day_before(changes: DataFrame, side: DataFrame, entity: str) -> DataFrame:
-    """Add the ``packed`` user or movie as it stood before each change's day."""
-    key, day = F.col(f"{entity}_id"), F.col("day")
-    replaced_on = F.lead(day).over(Window.partitionBy(key).orderBy(day))
-    periods = packed(side, entity).select(
-        key.alias("id"), day.alias("since"), replaced_on.alias("until"), entity
-    )
-    holds = (key == F.col("id")) & (F.col("since") < day) & (day <= F.coalesce("until", day))
-    return changes.join(materialize(periods), holds, "left").drop("id", "since", "until")

@@ -1,114 +1,93 @@
-"""Training factor models with MLlib's alternating least squares.
+"""Training factor models by alternating least squares, in the same way at every size.
 
-Offsets are damped means, first per movie and then per user, and the factors explain what is left.
-MLlib takes 32-bit ids, so users and movies are numbered densely. It also keeps all ratings of a
-movie in one block. Hits therefore sit out its iterations: they are fitted afterwards from sums,
-before and after the users are fitted once more to all their ratings.
+Users are dealt into shards. In a pass, a shard receives the vectors of its movies, solves its
+users, and returns its part of each movie's normal equations, which are plain sums. A hit is thus
+spread over all shards and arrives as one row from each. Ids are used as they are, in 64 bits.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh.kernels.least_squares import Objective, movie_sums, solve_movies, solve_users
+from tastemesh.models.algebra import gram_matrix
 from tastemesh.models.factors import FactorModel, FactorSettings
-from tastemesh.operators.ordering import number_rows
-from tastemesh.operators.tiles import count_parts
-from tastemesh.sources.scratch import materialize, scratch_path
+from tastemesh.operators.tiles import apply_to_tiles, by_tile, count_parts, hash_part
+from tastemesh.operators.vectors import pack_ratings
+from tastemesh.sources.scratch import Passes, materialize, materialize_and_measure
 
-# Ratings per block of users, and per block of movies, in MLlib's solver.
-BLOCK_ROWS = 2_000_000
+# The ratings in a shard of users, and the partial sums of movies that one task adds up.
+SHARD_ROWS = 1_000_000
+PART_ROWS = 100_000
 
-# A movie is a hit when it has more raters than this and more than this share of all ratings.
-HIT_RATERS = BLOCK_ROWS
-HIT_SHARE = 0.02
-
-# The solver cuts its lineage after this many iterations.
-_CHECKPOINT_INTERVAL = 5
+_VECTOR = "offset double, factors array<float>"
 
 
 class Trainer:
-    """Stored rating cells, prepared once for training models of any size."""
+    """Rating cells, prepared once for training models of any size."""
 
     def __init__(self, cells: DataFrame, settings: FactorSettings):
-        self._cells = cells
-        self._settings = settings
-        self._rows, mean = cells.agg(F.count("*"), F.avg("rating")).first()
-        self._mean = 0.0 if settings.implicit or mean is None else mean
-        self._is_hit = F.col("movie_ratings") > max(HIT_RATERS, HIT_SHARE * self._rows)
-
-        surplus = F.col("rating") - self._mean
-        self._movies = self._numbered_offsets(cells, "movie", surplus)
-        rows = cells.join(self._movies, "movie_id")
-        self._users = self._numbered_offsets(rows, "user", surplus - F.col("movie_offset"))
-
-        residual = surplus - F.col("movie_offset") - F.col("user_offset")
-        wanted = F.lit(1.0) if settings.implicit else residual
-        self._examples = (
-            rows.where(~self._is_hit)
-            .join(self._users, "user_id")
-            .select("user", "movie", wanted.alias("rating"))
+        self._spark, self._settings = cells.sparkSession, settings
+        self._users, seen = materialize_and_measure(
+            pack_ratings(cells, "user_id", F.sum("rating").alias("total")),
+            rows=F.sum("num_ratings"),
+            mean=F.sum("total") / F.sum("num_ratings"),
         )
+        self._mean = 0.0 if settings.implicit else seen["mean"] or 0.0
+        self._shards = count_parts(self._spark, seen["rows"] or 0, SHARD_ROWS)
+        self._users = self._users.withColumn("shard", hash_part("user_id", self._shards))
+        needs = self._users.select("shard", F.explode("movies").alias("movie_id")).distinct()
+        self._needs, seen = materialize_and_measure(needs, rows=F.count("*"))
+        self._parts = count_parts(self._spark, seen["rows"], PART_ROWS)
 
     def train(self, num_factors: int | None = None) -> FactorModel:
         """Learn a model, by default with the number of factors in the settings."""
-        size = num_factors or self._settings.num_factors
-        hits, others = self._movies.agg(F.count_if(self._is_hit), F.count_if(~self._is_hit)).first()
-        solved = self._factorise(size) if others else None
-        model = FactorModel(
-            replace(self._settings, num_factors=size),
-            self._mean,
-            _model_side(self._users, "user", solved.userFactors if solved else None, size),
-            _model_side(self._movies, "movie", solved.itemFactors if solved else None, size),
-        )
-        if hits:
-            model = self._fit_hits(self._fit_hits(model).fold_in(self._cells))
-        return model
-
-    def _numbered_offsets(self, rows: DataFrame, entity: str, surplus: Column) -> DataFrame:
-        offset = F.sum(surplus) / (F.count("*") + self._settings.damping)
-        offsets = rows.groupBy(f"{entity}_id").agg(
-            F.count("*").alias(f"{entity}_ratings"),
-            (F.lit(0.0) if self._settings.implicit else offset).alias(f"{entity}_offset"),
+        settings = replace(self._settings, num_factors=num_factors or self._settings.num_factors)
+        movies, passes = self._random_movies(settings), Passes(self._spark)
+        for _ in range(settings.iterations):
+            sums = self._per_shard(movies, settings, movie_sums, "movie_id bigint, sums binary")
+            with passes.next():
+                movies = materialize(self._solve_movies(sums, settings))
+        users = self._per_shard(movies, settings, solve_users, f"user_id bigint, {_VECTOR}")
+        return FactorModel(settings, self._mean, materialize(users), movies)
+
+    def _random_movies(self, settings: FactorSettings) -> DataFrame:
+        factors = F.transform(
+            F.sequence(F.lit(1), F.lit(settings.num_factors)),
+            lambda index: F.xxhash64(F.lit(settings.seed), "movie_id", index) / 2.0**64,
         )
-        numbered, count = number_rows(offsets, [f"{entity}_id"], entity)
-        if count >= 2**31:
-            raise ValueError(f"MLlib cannot number {count} {entity}s; train on a pool and fold in")
-        return numbered.withColumn(entity, F.col(entity).cast("int"))
-
-    def _factorise(self, size: int) -> ALSModel:
-        spark, settings = self._cells.sparkSession, self._settings
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(scratch_path(spark))
-        blocks = count_parts(spark, self._rows, BLOCK_ROWS)
-        solver = ALS(
-            userCol="user",
-            itemCol="movie",
-            rank=size,
-            maxIter=settings.iterations,
-            regParam=settings.penalty,
-            implicitPrefs=settings.implicit,
-            alpha=settings.confidence,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            checkpointInterval=_CHECKPOINT_INTERVAL,
-            seed=settings.seed,
+        movies = self._needs.select("movie_id").distinct()
+        return movies.withColumns({"offset": F.lit(0.0), "factors": factors})
+
+    def _per_shard(
+        self, movies: DataFrame, settings: FactorSettings, step: Callable, schema: str
+    ) -> DataFrame:
+        objective, size = self._objective(settings), settings.num_factors
+        gram = np.zeros((size, size))
+        if settings.implicit:
+            gram = gram_matrix(movies, F.col("factors"), size)
+
+        def task(users: pa.Table, own_movies: pa.Table) -> pa.Table:
+            return step(users, own_movies, objective, gram)
+
+        sent = self._needs.join(movies, "movie_id")
+        return apply_to_tiles(self._users, sent, F.col("shard"), self._shards, task, schema)
+
+    def _solve_movies(self, sums: DataFrame, settings: FactorSettings) -> DataFrame:
+        objective = self._objective(settings)
+        # A row without a movie holds sums that all movies share.
+        parts = F.when(F.isnull("movie_id"), F.sequence(F.lit(0), F.lit(self._parts - 1)))
+        own_part = F.array(hash_part("movie_id", self._parts))
+        dealt = sums.withColumn("part", F.explode(parts.otherwise(own_part)))
+        return by_tile(dealt, F.col("part"), self._parts).applyInArrow(
+            lambda rows: solve_movies(rows, objective), f"movie_id bigint, {_VECTOR}"
         )
-        return solver.fit(self._examples)
-
-    def _fit_hits(self, model: FactorModel) -> FactorModel:
-        hits = self._movies.where(self._is_hit).select("movie_id")
-        fitted = model.fit_movies(self._cells.join(hits, "movie_id"))
-        others = model.movies.join(hits, "movie_id", "left_anti")
-        return replace(model, movies=materialize(others.unionByName(fitted)))
-
-
-def _model_side(offsets: DataFrame, entity: str, learned: DataFrame | None, size: int) -> DataFrame:
-    """Offsets and factors under the real ids. Whoever the solver did not see gets zeros."""
-    factors = F.array_repeat(F.lit(0).cast("float"), size)
-    if learned is not None:
-        offsets = offsets.join(learned.withColumnRenamed("id", entity), entity, "left")
-        factors = F.coalesce("features", factors)
-    offset = F.col(f"{entity}_offset").alias("offset")
-    return materialize(offsets.select(f"{entity}_id", offset, factors.alias("factors")))
+
+    def _objective(self, settings: FactorSettings) -> Objective:
+        confidence = settings.confidence if settings.implicit else None
+        size, penalty, damping = settings.num_factors, settings.penalty, settings.damping
+        return Objective(size, self._mean, penalty, damping, confidence)

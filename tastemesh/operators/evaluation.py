@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.draws import wins_with_chance
 from tastemesh.functions.scores import comparable, rmse
-from tastemesh.operators.neighbours import UserIndex, neighbour_ratings
+from tastemesh.operators.neighbours import UserIndex
 from tastemesh.operators.ordering import top_k
 from tastemesh.operators.recommend import exclude_seen, neighbour_movie_scores
 from tastemesh.sources.scratch import materialize
@@ -43,7 +43,7 @@ def hidden_favourites(index: UserIndex, targets: DataFrame, k: int, n: int) -> D
         .select("target_id", "favourite.movie_id", "favourite.rating")
     )
     shown = materialize(exclude_seen(targets.join(hidden, "target_id", "left_semi"), hidden))
-    scores = neighbour_movie_scores(index.pool, index.nearest(shown, k))
+    scores = neighbour_movie_scores(index, index.nearest(shown, k))
     standing = F.struct((-comparable("score")).alias("order"), "movie_id")
     scores = materialize(exclude_seen(scores, shown).withColumn("standing", standing))
     found = scores.join(hidden, ["target_id", "movie_id"], "left_semi").select(
@@ -125,7 +125,7 @@ def compare_pool_sizes(
             F.count("in_full").alias("num_in_full"),
         )
     )
-    reach = neighbour_ratings(pool, chosen).groupBy(*key)
+    reach = chosen.join(pool.withColumnRenamed("user_id", "other_id"), "other_id").groupBy(*key)
     return (
         everyone.select("target_id", each_pool)
         .join(described, key, "left")

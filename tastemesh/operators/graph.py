@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.operators.ordering import top_k
 from tastemesh.operators.tiles import count_parts
-from tastemesh.sources.scratch import materialize, materialize_and_measure
+from tastemesh.sources.scratch import Passes, materialize, materialize_and_measure
 
 # Spark does not resize cached partitions, so they are cut to this many ratings.
 PARTITION_EDGES = 5_000_000
@@ -73,11 +73,13 @@ def peel_to_core(cells: DataFrame, min_links: int) -> DataFrame:
     with rating_graph(cells) as graph:
         at_once = F.when(F.count("*") < min_links, 1).alias("removed_round")
         movies = materialize(graph.edges.groupBy("movie_id").agg(at_once))
+        passes = Passes(cells.sparkSession)
         for step in count(1, 2):
-            movies, latest = materialize_and_measure(
-                _peel_twice(graph, movies.drop("core_links"), step, min_links),
-                removals=F.count_if(removed > step),
-            )
+            with passes.next():
+                movies, latest = materialize_and_measure(
+                    _peel_twice(graph, movies.drop("core_links"), step, min_links),
+                    removals=F.count_if(removed > step),
+                )
             if not latest["removals"]:
                 break
         users = materialize(_user_fates(graph, movies.drop("core_links"), min_links))
@@ -121,18 +123,21 @@ def solve_for_movies(
     state = materialize(system).withColumns(
         {"solution": F.lit(0.0), "residual": wanted, "direction": wanted / diagonal}
     )
+    passes = Passes(system.sparkSession)
     for _ in range(MOST_PASSES):
         users = graph.to_users(state, (F.sum(weight * direction) * user_scale).alias("sent"))
         returned = graph.to_movies(users, F.sum(weight * F.col("sent")).alias("returned"))
         stepped = returned.join(state, "movie_id")
-        state, sums = materialize_and_measure(
-            stepped.withColumn("image", diagonal * direction - F.col("returned")).drop("returned"),
-            unsettled=F.count_if(F.abs(residual) > F.col("allowed")),
-            curvature=F.sum(direction * image),
-            residuals=F.sum(residual * residual / diagonal),
-            mixed=F.sum(residual * image / diagonal),
-            images=F.sum(image * image / diagonal),
-        )
+        stepped = stepped.withColumn("image", diagonal * direction - F.col("returned"))
+        with passes.next():
+            state, sums = materialize_and_measure(
+                stepped.drop("returned"),
+                unsettled=F.count_if(F.abs(residual) > F.col("allowed")),
+                curvature=F.sum(direction * image),
+                residuals=F.sum(residual * residual / diagonal),
+                mixed=F.sum(residual * image / diagonal),
+                images=F.sum(image * image / diagonal),
+            )
         if not sums["unsettled"]:
             return state.select(*system.columns, "solution")
         step = sums["residuals"] / sums["curvature"]

@@ -8,7 +8,7 @@ never grows, and a movie's links are only ever aggregated, never gathered.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.sources.scratch import materialize
+from tastemesh.sources.scratch import Passes, materialize
 
 
 def describe_groups(movies: DataFrame, links: DataFrame) -> DataFrame:
@@ -38,8 +38,10 @@ def lowest_reachable(links: DataFrame, *ends: str) -> DataFrame:
     A link joins two different ids. The lowest id of a group gets no row of its own.
     """
     pairs = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    passes = Passes(links.sparkSession)
     while not _are_stars(pairs):
-        pairs = _small_star(_large_star(pairs))
+        with passes.next():
+            pairs = _small_star(_large_star(pairs))
     return pairs
 
 

@@ -3,7 +3,6 @@
 The recommenders themselves keep the matrix in long form.
 """
 
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,9 +61,3 @@ def sparse_vectors(ratings: DataFrame) -> DataFrame:
             "norm",
         )
     )
-
-
-def as_ml_vectors(vectors: DataFrame) -> DataFrame:
-    """Turn ``sparse_vectors`` into MLlib ``features``. No built-in makes sparse ones."""
-    pack = F.udf(SparseVector, VectorUDT(), useArrow=False)
-    return vectors.select("user_id", pack("vector_size", "positions", "stars").alias("features"))

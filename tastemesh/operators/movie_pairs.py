@@ -15,12 +15,11 @@ from tastemesh.operators.history import distinct_users
 from tastemesh.operators.ordering import top_k
 from tastemesh.sources.scratch import materialize
 
-# Pairs are screened on about this many raters per movie. That puts a cosine of 0.2 off by 0.014 or
-# so between movies of equal audience, and by 0.03 at worst.
-SCREEN_RATERS = 1024
+# Users are hashed into this many signed sums, which estimate a cosine to within about 0.011.
+SKETCH_WIDTH = 8192
 
 # Pairs pass the screen from this far below the wanted similarity.
-_SCREEN_MARGIN = 0.09
+_SCREEN_MARGIN = 0.05
 
 
 def movie_moments(ratings: DataFrame, min_raters: int = 1) -> DataFrame:
@@ -64,21 +63,21 @@ def screened_movie_pairs(
 ) -> DataFrame:
     """Nearly all of ``similar_movie_pairs``, without summing every pair over all users.
 
-    Cosines are first estimated by coordinated sampling: each movie is represented by its raters
-    with the lowest lots, and a user draws the same lot for every movie. Only movies that come close
-    to some partner are then compared exactly, over all their raters.
+    Cosines are first estimated from count sketches (Charikar et al., 2002): every rating adds its
+    stars to the sum that its user hashes to, with that user's sign. Their size is the same for any
+    number of users. Only the pairs that come close are then scored exactly.
     """
-    chance = F.least(SCREEN_RATERS / F.col("num_raters"), F.lit(1.0))
     movies = materialize(movies)
-    sampled = movies.withColumn("chance", chance)
-    sketch = materialize(
-        ratings.join(sampled, "movie_id")
-        .where(uniform(seed, "screen", "user_id") <= F.col("chance"))
-        .select(*ratings.columns)
+    sign = F.signum(uniform(seed, "sign", "user_id") - 0.5)
+    column = F.floor(uniform(seed, "sketch", "user_id") * SKETCH_WIDTH)
+    sketches = (
+        ratings.join(movies, "movie_id", "left_semi")
+        .groupBy(column.alias("user_id"), "movie_id")
+        .agg(F.sum(sign * F.col("rating")).alias("rating"))
     )
-    close = similar_movie_pairs(sketch, sampled, at_least - _SCREEN_MARGIN)
-    shortlist = close.select(F.explode(F.array("movie_id", "other_id")).alias("movie_id"))
-    return similar_movie_pairs(ratings, movies.join(shortlist.distinct(), "movie_id"), at_least)
+    close = similar_movie_pairs(materialize(sketches), movies, at_least - _SCREEN_MARGIN)
+    exact = _cosines(ratings, movies, close.select("movie_id", "other_id"))
+    return exact.where(comparable("similarity") >= comparable(F.lit(at_least)))
 
 
 def similarities_of(ratings: DataFrame, movie_id: int | None = None) -> DataFrame:
@@ -138,3 +137,31 @@ def liked_together(ratings: DataFrame, like_from: float, min_fans: int, n: int)
             (confidence / (F.col("other_fans") / all_fans)).alias("lift"),
         )
     )
+
+
+def _cosines(ratings: DataFrame, movies: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The exact cosine of given pairs, at the cost of the smaller audience of each."""
+    ends = pairs.withColumn("end", F.explode(F.array("movie_id", "other_id")))
+    described = F.struct("num_raters", "end", "squares")
+    oriented = materialize(
+        ends.join(movies.withColumnRenamed("movie_id", "end"), "end")
+        .groupBy("movie_id", "other_id")
+        .agg(F.min(described).alias("rarer"), F.max(described).alias("commoner"))
+        .select(
+            F.col("rarer.end").alias("rarer_id"),
+            F.col("commoner.end").alias("movie_id"),
+            F.sqrt(F.col("rarer.squares") * F.col("commoner.squares")).alias("lengths"),
+        )
+    )
+    of_rarer = ratings.withColumnsRenamed({"movie_id": "rarer_id", "rating": "rarer_rating"})
+    return (
+        oriented.join(of_rarer, "rarer_id")
+        .join(ratings.hint("merge"), ["user_id", "movie_id"])
+        .groupBy("rarer_id", "movie_id", "lengths")
+        .agg(F.sum(F.col("rating") * F.col("rarer_rating")).alias("dot"))
+        .select(
+            F.least("rarer_id", "movie_id").alias("movie_id"),
+            F.greatest("rarer_id", "movie_id").alias("other_id"),
+            F.least(F.col("dot") / F.col("lengths"), F.lit(1.0)).alias("similarity"),
+        )
+    )

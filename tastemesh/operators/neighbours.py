@@ -1,43 +1,49 @@
 """Exact nearest users by cosine or by Pearson correlation.
 
-Joining targets to users on the movie would list every pair who share a hit. Instead the pool is
-cut into shards by vector length and the targets into batches, both of bounded size. A task searches
-one shard for one batch and returns at most ``k`` users per target, so no pair list is ever built.
+Joining targets to users on the movie would list every pair who share a hit. Instead a task searches
+a shard of users for a batch of targets, both of bounded size, and returns at most ``k`` users per
+target, so no pair list is ever built.
 
-Short vectors make the closest matches, so the shards are visited in growing waves, shortest first.
-The k-th similarity found so far is a floor for the next wave, and a target is no longer sent to
-shards whose users are too long to reach it.
+Short vectors make the closest matches, so a large pool is visited in growing waves, shortest first.
+The first wave has about one task per core and meets every target. The k-th similarity found so far
+is then a floor, and ``routing`` ships only those users of a later wave who can reach one.
 
 Where many vectors are equal, each is searched for once and kept in the pool only as often as it can
 place. Visitors rate the same few starter movies, so their distinct vectors grow ever more slowly.
 """
 
 import math
-from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 from itertools import accumulate
-from typing import Literal, Self, get_args
+from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh import defaults
 from tastemesh.functions.arrays import long_array
-from tastemesh.functions.ratings import HIGHEST_RATING
-from tastemesh.functions.scores import SCORE_STEPS, comparable, pearson
-from tastemesh.kernels import neighbours as kernel
-from tastemesh.operators.ordering import expand_range, top_k
-from tastemesh.operators.tiles import apply_to_tiles, count_parts, hash_part
-from tastemesh.sources.scratch import materialize, materialize_and_measure
+from tastemesh.functions.scores import comparable
+from tastemesh.operators.ordering import top_k
+from tastemesh.operators.routing import route_by_essential_movie
+from tastemesh.operators.tiles import count_parts, every_part, hash_part
+from tastemesh.operators.vectors import (
+    Vectors,
+    each_rating,
+    pack_ratings,
+    search_tiles,
+    vector_length,
+)
+from tastemesh.sources.buckets import BUCKET, bucket_count, touched_buckets, write_buckets
+from tastemesh.sources.scratch import Passes, materialize, materialize_and_measure, scratch_path
 
 Measure = Literal["cosine", "pearson"]
 
-# The most ratings of the pool, and of the targets, that one task holds.
+# The most ratings of the pool that one task holds, and the most ratings and results of targets.
 SHARD_ROWS = 2_000_000
-BATCH_ROWS = 500_000
+BATCH_ROWS = 4_000_000
 
-# A target with more ratings than this is never held whole by one task. It is scored by a join.
-WIDE_TARGET = 50_000
+# The most ratings in one bucket of a serving index.
+BUCKET_ROWS = 2_000_000
 
 # Each wave covers this many times the shards of all waves before it.
 _WAVE_GROWTH = 8
@@ -46,223 +52,174 @@ _WAVE_GROWTH = 8
 _BAND_FACTOR = 1.05
 _BANDS = 256
 
-# Equal vectors get their own treatment once they make up this share of the pool or the targets.
-_MANY_COPIES = 0.08
-
 # Sending a target to one more shard costs about as much as sending this many pool ratings.
 _ROWS_PER_TARGET = 150
 
 
-@dataclass(frozen=True)
-class _Profiles:
-    """A stored table with one row of sums per user or target, and its size."""
-
-    table: DataFrame
-    count: int
-    ratings: int
-    widest: int
-    has_many_copies: bool
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> Self:
-        table, seen = materialize_and_measure(
-            rows,
-            count=F.count("*"),
-            ratings=F.sum("num_ratings"),
-            widest=F.max("num_ratings"),
-            vectors=F.approx_count_distinct("fingerprint.low", 0.02),
-        )
-        has_many_copies = seen["vectors"] < (1 - _MANY_COPIES) * seen["count"]
-        return cls(table, seen["count"], seen["ratings"] or 0, seen["widest"] or 0, has_many_copies)
-
-
-@dataclass(frozen=True)
-class _Search:
-    """What stays the same over all waves of one search."""
-
-    targets: DataFrame
-    k: int
-    others_only: bool
-    shards: int
-    batches: int
-
-
 class UserIndex:
-    """A pool of users, prepared once for any number of searches.
+    """A pool of users, read once and stored as packed ``users`` for any number of searches.
 
-    ``pool`` holds one rating within the scale per ``user_id`` and ``movie_id``. It is read several
-    times, so it should be a stored table.
+    ``pool`` holds one positive rating up to the highest star per ``user_id`` and ``movie_id``.
     """
 
     def __init__(self, pool: DataFrame, measure: Measure = "cosine"):
         if measure not in get_args(Measure):
             raise ValueError(f"the measure is cosine or pearson, got {measure!r}")
-        self.pool = pool
         self._spark = pool.sparkSession
         self._centred = measure == "pearson"
-        self._size = 1
-        if self._centred:
-            movies = pool.select("movie_id").distinct()
-            self._movies, counted = materialize_and_measure(movies, movies=F.count("*"))
-            self._size = max(counted["movies"], 1)
-        self._users = _Profiles.of(pool.groupBy("user_id").agg(*self._moments()))
-
-    @property
-    def num_users(self) -> int:
-        return self._users.count
+        self.users = Vectors.store(pack_ratings(pool, "user_id", *self._moments()))
+        self._size = max(self._raters[1], 1) if self._centred else 1
 
     def nearest(
         self, targets: DataFrame, k: int = defaults.NEIGHBOURS, others_only: bool = True
     ) -> DataFrame:
         """The ``k`` users with the highest positive similarity to each target.
 
-        ``targets`` holds one rating within the scale per ``target_id`` and ``movie_id``. Vectors
-        are compared whole, with 0 for unrated movies; for a correlation they run over the movies
-        of the pool and of that one target. With ``others_only`` a target is not matched to the user
+        ``targets`` holds one positive rating per ``target_id`` and ``movie_id``. Vectors are
+        compared whole, with 0 for unrated movies; for a correlation they run over the movies of
+        the pool and of that one target. With ``others_only`` a target is not matched to the user
         of the same id. Returns ``target_id``, ``other_id``, ``similarity`` and ``rank``.
         """
         if k < 1:
             raise ValueError(f"at least one neighbour is needed, got {k}")
-        profiles = _Profiles.of(self._target_profiles(targets))
-        if profiles.widest <= WIDE_TARGET:
-            return self._search_distinct(targets, profiles, k, others_only)
-
-        is_wide = F.col("num_ratings") > WIDE_TARGET
-        narrow = _Profiles.of(profiles.table.where(~is_wide))
-        scored = self._score_by_join(targets, profiles.table.where(is_wide))
-        wide = top_k_neighbours(exclude_self(scored) if others_only else scored, k)
-        return self._search_distinct(targets, narrow, k, others_only).unionByName(wide)
-
-    def _score_by_join(self, targets: DataFrame, profiles: DataFrame) -> DataFrame:
-        """The similarity of a few targets to every user they share a movie with."""
-        own = targets.select("target_id", "movie_id", F.col("rating").alias("own_rating"))
-        dots = (
-            own.join(profiles, "target_id", "left_semi")
-            .join(self.pool, "movie_id")
-            .groupBy("target_id", "user_id")
-            .agg(F.sum(F.col("own_rating") * F.col("rating")).alias("dot"))
-        )
-        sums = [(F.col(f"{side}.total"), F.col(f"{side}.squares")) for side in ("own", "other")]
-        similarity = pearson(F.col("size"), F.col("dot"), *sums)
-        return (
-            dots.join(profiles.alias("own"), "target_id")
-            .join(self._users.table.alias("other"), "user_id")
-            .select("target_id", F.col("user_id").alias("other_id"), similarity.alias("similarity"))
-            .where(comparable("similarity") > 0)
-        )
-
-    def _search_distinct(
-        self, targets: DataFrame, profiles: _Profiles, k: int, others_only: bool
-    ) -> DataFrame:
-        """Search for the targets that have a profile, and only once for many equal ones."""
-        if not profiles.has_many_copies:
-            return self._search(targets, profiles, k, others_only)
-        distinct = _Profiles.of(top_k(profiles.table, ["fingerprint"], ["target_id"], 1))
-        found = self._search(targets, distinct, k + 1, others_only=False).drop("rank")
+        packed = Vectors.store(self._pack_targets(targets))
+        if not packed.has_many_copies:
+            return self._search(packed, k, others_only)
+        distinct = Vectors.store(_lowest_of_equals(packed, "target_id", 1))
+        found = self._search(distinct, k + 1, others_only=False).drop("rank")
         shared = (
             found.join(distinct.table.select("target_id", "fingerprint"), "target_id")
             .drop("target_id")
-            .join(profiles.table.select("target_id", "fingerprint"), "fingerprint")
+            .join(packed.table.select("target_id", "fingerprint"), "fingerprint")
             .select(*found.columns)
         )
         return top_k_neighbours(exclude_self(shared) if others_only else shared, k)
 
-    def _search(
-        self, targets: DataFrame, profiles: _Profiles, k: int, others_only: bool
-    ) -> DataFrame:
-        shards, batches = self._layout(profiles)
-        search = _Search(targets, k, others_only, shards, batches)
-        cores = self._spark.sparkContext.defaultParallelism
-        wave = range(min(shards, math.ceil(cores / batches)))
-        found = self._search_wave(search, wave, profiles.table.withColumn("floor", F.lit(0.0)))
-        while wave.stop < shards:
-            best = materialize(top_k_neighbours(found, k))
-            floors = best.where(best["rank"] == k).selectExpr("target_id", "similarity AS floor")
-            floored = profiles.table.join(floors, "target_id", "left").fillna({"floor": 0.0})
-            wave = range(wave.stop, min(shards, wave.stop * (1 + _WAVE_GROWTH)))
-            found = best.drop("rank").unionByName(self._search_wave(search, wave, floored))
-        return top_k_neighbours(found, k)
+    def ratings_of(self, neighbours: DataFrame) -> DataFrame:
+        """One row for each rating of each ``other_id``."""
+        return self._with_vectors(neighbours).select(*neighbours.columns, each_rating())
+
+    def count_shared_movies(self, neighbours: DataFrame, targets: DataFrame) -> DataFrame:
+        """Add ``shared_movies``: how many movies the target and the neighbour both rated."""
+        own = targets.groupBy("target_id").agg(F.collect_list("movie_id").alias("own"))
+        shared = F.size(F.array_intersect("own", "movies")).cast("bigint").alias("shared_movies")
+        both = self._with_vectors(neighbours).join(own, "target_id")
+        return both.select(*neighbours.columns, shared)
+
+    def _with_vectors(self, neighbours: DataFrame) -> DataFrame:
+        return neighbours.join(_as_others(self.users.table), "other_id")
+
+    def _candidates(self, targets: Vectors) -> Vectors:
+        return self.users
+
+    def _search(self, targets: Vectors, k: int, others_only: bool) -> DataFrame:
+        pool = self._candidates(targets)
+        shards, batches = self._layout(pool, targets, k)
+        done = min(shards, math.ceil(self._spark.sparkContext.defaultParallelism / batches))
+        # Equal vectors tie for every target, so only their lowest ids can be neighbours.
+        users = _lowest_of_equals(pool, "user_id", k + 1) if pool.has_many_copies else pool.table
+        shard = hash_part("user_id", shards) if done == shards else self._by_length(pool, shards)
+        users = users.withColumns({"shard": shard, "length": vector_length(F.lit(self._size))})
+
+        first_wave = search_tiles(
+            targets.table.withColumns(
+                {
+                    "floor": F.lit(0.0),
+                    "batch": hash_part("target_id", batches),
+                    "shard": every_part(done),
+                }
+            ),
+            users.where(F.col("shard") < done).withColumn("batch", every_part(batches)),
+            F.col("shard") * batches + F.col("batch"),
+            done * batches,
+            k,
+            others_only,
+        )
+        best, waves = top_k_neighbours(first_wave, k), Passes(self._spark)
+        while done < shards:
+            wave = users.where(F.col("shard").between(done, done * (1 + _WAVE_GROWTH) - 1))
+            done *= 1 + _WAVE_GROWTH
+            with waves.next():
+                best = materialize(best)
+                loaded = targets.table.withColumn("load", F.col("num_ratings") + k)
+                asking, offered, tiles = route_by_essential_movie(
+                    with_floors(loaded, best, k), wave, self._raters[0], BATCH_ROWS, SHARD_ROWS
+                )
+            found = search_tiles(asking, offered, F.col("tile"), tiles, k, others_only)
+            best = best_of_both(best, found, k)
+        return best
 
     def _moments(self) -> list[Column]:
         return [
-            F.count("*").alias("num_ratings"),
             (F.sum("rating") if self._centred else F.lit(0.0)).alias("total"),
             F.sum(F.col("rating") * F.col("rating")).alias("squares"),
-            _fingerprint().alias("fingerprint"),
         ]
 
-    def _target_profiles(self, targets: DataFrame) -> DataFrame:
+    def _pack_targets(self, targets: DataFrame) -> DataFrame:
         size = F.lit(self._size)
         if self._centred:
-            known = self._movies.withColumn("known", F.lit(True))
-            targets = targets.join(known, "movie_id", "left")
-            size += F.count_if(F.isnull("known"))
-        return targets.groupBy("target_id").agg(
-            *self._moments(),
-            size.cast("double").alias("size"),
-            (F.sum("rating") * HIGHEST_RATING).alias("highest_dot"),
-        )
+            targets = targets.join(self._raters[0], "movie_id", "left")
+            size += F.count_if(F.isnull("count"))
+        return pack_ratings(targets, "target_id", *self._moments(), (size * 1.0).alias("size"))
 
-    def _layout(self, targets: _Profiles) -> tuple[int, int]:
+    def _layout(self, pool: Vectors, targets: Vectors, k: int) -> tuple[int, int]:
         """Count shards and batches: enough to bound a task, then enough to use every core."""
-        pool_rows = self._users.ratings
-        shards = max(math.ceil(pool_rows / SHARD_ROWS), 1)
-        batches = max(math.ceil(targets.ratings / BATCH_ROWS), 1)
-        tasks = count_parts(self._spark, pool_rows + targets.ratings, SHARD_ROWS + BATCH_ROWS)
-        while shards * batches < tasks:
-            if pool_rows / shards > targets.count * _ROWS_PER_TARGET / batches:
+        shards = max(math.ceil(pool.ratings / SHARD_ROWS), 1)
+        batches = max(math.ceil((targets.ratings + k * targets.count) / BATCH_ROWS), 1)
+        tasks = count_parts(self._spark, pool.ratings + targets.ratings, SHARD_ROWS + BATCH_ROWS)
+        while 2 * shards * batches <= tasks:
+            if pool.ratings / shards > targets.count * _ROWS_PER_TARGET / batches:
                 shards *= 2
             else:
                 batches *= 2
         return shards, batches
 
-    def _search_wave(self, search: _Search, wave: range, profiles: DataFrame) -> DataFrame:
-        """Each target's best users in each shard of the wave that it can still gain from."""
-        if len(wave) == search.shards:
-            shard, last_shard = hash_part("user_id", search.shards), F.lit(wave[-1])
-        else:
-            shard, last_shard = self._shards_by_length(search.shards)
-        last = F.least(last_shard, F.lit(wave[-1]))
-        batch = hash_part("target_id", search.batches)
-        profiles = profiles.withColumns({"last": last, "batch": batch})
-        targets = search.targets.join(profiles, "target_id")
-        users = self._users.table
-        if self._users.has_many_copies:
-            # Equal vectors tie for every target, so only their lowest ids can be neighbours.
-            users = top_k(users, ["fingerprint"], ["user_id"], search.k + 1)
-        users = users.withColumn("shard", shard).where(shard.between(wave[0], wave[-1]))
-        pool_rows = (
-            self.pool.join(users, "user_id")
-            .join(targets.select("batch", "movie_id").distinct(), "movie_id")
-            .select("shard", "batch", "user_id", "movie_id", "rating", "total", "squares")
-        )
-        target_rows = expand_range(targets, F.lit(wave[0]), F.col("last"), "shard").select(
-            "shard", "batch", "target_id", "movie_id", "rating", "size", "total", "squares", "floor"
-        )
-
-        tile = (F.col("shard") - wave[0]) * search.batches + F.col("batch")
-        task = partial(kernel.nearest_in_tile, k=search.k, others_only=search.others_only)
-        num_tiles = len(wave) * search.batches
-        return apply_to_tiles(target_rows, pool_rows, tile, num_tiles, task, kernel.RESULT)
-
-    def _shards_by_length(self, shards: int) -> tuple[Column, Column]:
-        """A user's shard, and the last shard with users short enough for a target's floor."""
-        edges, shard_rows = self._band_edges, math.ceil(self._users.ratings / shards)
+    def _by_length(self, pool: Vectors, shards: int) -> Column:
+        """A user's shard, if shards hold equally many ratings and the shortest users come first."""
+        length = F.greatest(vector_length(F.lit(self._size)), F.lit(1.0))
+        band = F.least(F.floor(F.log(_BAND_FACTOR, length)), F.lit(_BANDS - 1)).cast("int")
+        rows = dict(pool.table.groupBy(band).agg(F.sum("num_ratings")).collect())
+        edges = long_array(accumulate((rows.get(each, 0) for each in range(_BANDS)), initial=0))
         # A band's users are hashed over its share of the shards, so equal vectors do not pile up.
-        band = _band(_length(F.lit(self._size)))
         place = edges[band] + F.pmod(F.xxhash64("user_id"), edges[band + 1] - edges[band])
-
-        lowest_dot = (F.col("floor") - 2 / SCORE_STEPS) * _length(F.col("size"))
-        longest = F.col("highest_dot") / lowest_dot
-        last_band = F.when(lowest_dot > 0, _band(longest)).otherwise(_BANDS - 1)
-        return F.floor(place / shard_rows), F.floor((edges[last_band + 1] - 1) / shard_rows)
+        return F.floor(place / math.ceil(pool.ratings / shards))
 
     @cached_property
-    def _band_edges(self) -> Column:
-        """For each band of lengths, how many ratings the users of all shorter bands have."""
-        bands = self._users.table.groupBy(_band(_length(F.lit(self._size))))
-        rows = dict(bands.agg(F.sum("num_ratings")).collect())
-        return long_array(accumulate((rows.get(band, 0) for band in range(_BANDS)), initial=0))
+    def _raters(self) -> tuple[DataFrame, int]:
+        """The ``count`` of each movie's raters, and the number of movies."""
+        counts = self.users.table.select(F.explode("movies").alias("movie_id")).groupBy("movie_id")
+        stored, seen = materialize_and_measure(counts.count(), movies=F.count("*"))
+        return stored, seen["movies"]
+
+
+class ServingIndex(UserIndex):
+    """An index for many small searches, each of which reads only a part of the pool.
+
+    The ratings are stored once by movie, with their users' sums attached, and once by user. A
+    search reads the buckets of its targets' movies, and then those of the neighbours it found.
+    """
+
+    def __init__(self, pool: DataFrame, measure: Measure = "cosine"):
+        super().__init__(pool, measure)
+        self._buckets = bucket_count(self.users.ratings, BUCKET_ROWS)
+        postings = self.users.table.select("user_id", "total", "squares", each_rating())
+        self._by_movie, self._by_user = (
+            write_buckets(rows, scratch_path(self._spark), key, self._buckets)
+            for rows, key in ((postings, "movie_id"), (_as_others(self.users.table), "other_id"))
+        )
+
+    def _candidates(self, targets: Vectors) -> Vectors:
+        movies = targets.table.select(F.explode("movies").alias("movie_id")).distinct()
+        sums = (F.max(name).alias(name) for name in ("total", "squares"))
+        rated = self._look_up(movies, self._by_movie, "movie_id")
+        return Vectors.store(pack_ratings(rated, "user_id", *sums))
+
+    def _with_vectors(self, neighbours: DataFrame) -> DataFrame:
+        return self._look_up(materialize(neighbours), self._by_user, "other_id")
+
+    def _look_up(self, rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+        touched = F.col(BUCKET).isin(touched_buckets(rows, key, self._buckets))
+        return rows.join(stored.where(touched).drop(BUCKET), key)
 
 
 def as_targets(ratings: DataFrame, key: str = "user_id") -> DataFrame:
@@ -275,38 +232,26 @@ def top_k_neighbours(similarities: DataFrame, k: int = defaults.NEIGHBOURS) -> D
     return top_k(similarities, ["target_id"], [comparable("similarity").desc(), "other_id"], k)
 
 
-def exclude_self(similarities: DataFrame) -> DataFrame:
-    """Stop anybody from being their own neighbour."""
-    return similarities.where(F.col("target_id") != F.col("other_id"))
-
+def best_of_both(best: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """Rank ranked neighbours again together with newly found ones, which may repeat them."""
+    pairs = best.drop("rank").unionByName(found).groupBy("target_id", "other_id")
+    return top_k_neighbours(pairs.agg(F.max("similarity").alias("similarity")), k)
 
-def neighbour_ratings(pool: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """One row for each rating of each target's neighbours."""
-    return neighbours.join(pool.withColumnRenamed("user_id", "other_id"), "other_id")
 
+def with_floors(targets: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """Add each target's ``floor``: the similarity of its k-th neighbour, 0 if it has fewer."""
+    floors = best.where(F.col("rank") == k).selectExpr("target_id", "similarity AS floor")
+    return targets.join(floors, "target_id", "left").fillna({"floor": 0.0})
 
-def count_shared_movies(neighbours: DataFrame, pool: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add ``shared_movies``: how many movies the target and the neighbour both rated."""
-    return (
-        neighbour_ratings(pool, neighbours)
-        .join(targets, ["target_id", "movie_id"], "left_semi")
-        .groupBy(*neighbours.columns)
-        .agg(F.count("*").alias("shared_movies"))
-    )
 
-
-def _fingerprint() -> Column:
-    """Aggregate: 128 bits that are equal for equal vectors."""
-    halves = ("low", "high")
-    return F.struct(
-        *(F.bit_xor(F.xxhash64(F.lit(half), "movie_id", "rating")).alias(half) for half in halves)
-    )
+def exclude_self(similarities: DataFrame) -> DataFrame:
+    """Stop anybody from being their own neighbour."""
+    return similarities.where(F.col("target_id") != F.col("other_id"))
 
 
-def _length(size: Column) -> Column:
-    return F.sqrt(F.greatest(F.col("squares") - F.col("total") * F.col("total") / size, F.lit(0.0)))
+def _as_others(users: DataFrame) -> DataFrame:
+    return users.select(F.col("user_id").alias("other_id"), "movies", "stars")
 
 
-def _band(length: Column) -> Column:
-    band = F.floor(F.log(_BAND_FACTOR, F.greatest(length, F.lit(1.0))))
-    return F.least(band, F.lit(_BANDS - 1)).cast("int")
+def _lowest_of_equals(vectors: Vectors, key: str, n: int) -> DataFrame:
+    return top_k(vectors.table, ["fingerprint"], [key], n).drop("rank")

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh import defaults
+from tastemesh.functions.ratings import in_scale
 from tastemesh.functions.scores import comparable
 from tastemesh.operators.catalog import DISPLAY_COLUMNS, display_columns
 from tastemesh.operators.genres import movie_genres
-from tastemesh.operators.neighbours import UserIndex, neighbour_ratings
+from tastemesh.operators.history import highest_ratings
+from tastemesh.operators.neighbours import UserIndex
 from tastemesh.operators.ordering import first_free_places, number_rows, top_k
 from tastemesh.sources.scratch import materialize
 
@@ -29,17 +31,17 @@ def recommend(
     only_unseen: bool = False,
 ) -> DataFrame:
     """The ``n`` movies that each target's ``k`` nearest users rate highest, ready for display."""
-    scores = neighbour_movie_scores(index.pool, index.nearest(targets, k, others_only))
+    scores = neighbour_movie_scores(index, index.nearest(targets, k, others_only))
     scores = scores.where(F.col("support") >= min_support)
     if only_unseen:
         scores = exclude_seen(scores, targets)
     return attach_movie_details(top_n_movies(scores, n), movies)
 
 
-def neighbour_movie_scores(pool: DataFrame, neighbours: DataFrame) -> DataFrame:
+def neighbour_movie_scores(index: UserIndex, neighbours: DataFrame) -> DataFrame:
     """Per target and movie: the plain mean of the neighbours who rated it, and their number."""
     return (
-        neighbour_ratings(pool, neighbours.select("target_id", "other_id"))
+        index.ratings_of(neighbours.select("target_id", "other_id"))
         .groupBy("target_id", "movie_id")
         .agg(F.avg("rating").alias("score"), F.count("*").alias("support"))
     )
@@ -117,3 +119,34 @@ def fill_with_popular(
     fillers = fillers.select("target_id", rank, "movie_id", F.lit("popular").alias("origin"))
     own = lists.withColumn("origin", F.lit("neighbours"))
     return fillers.unionByName(own, allowMissingColumns=True)
+
+
+def replies(index: UserIndex, records: DataFrame, movies: DataFrame, k: int, n: int) -> DataFrame:
+    """One row per ``target_id`` of unchecked rating records: a list, or why there is none.
+
+    ``movie_ids``, ``scores`` and ``titles`` are in the order of the list, and ``status`` is ``ok``,
+    ``nothing_rated`` or ``no_match``.
+    """
+    records = materialize(records.select("target_id", "movie_id", "rating"))
+    is_usable = F.isnotnull("movie_id") & in_scale()
+    targets = highest_ratings(records.where(is_usable), "target_id")
+    scores = neighbour_movie_scores(index, index.nearest(targets, k, others_only=False))
+    entries = F.sort_array(F.collect_list(F.struct("rank", "movie_id", "score", "title")))
+    lists = (
+        top_n_movies(new_candidates(scores, targets, movies), n)
+        .join(movies.select("movie_id", "title"), "movie_id")
+        .groupBy("target_id")
+        .agg(entries.alias("list"))
+    )
+    status = F.when(F.col("usable") == 0, "nothing_rated").when(F.isnull("list"), "no_match")
+    columns = ("movie_id", "score", "title")
+    return (
+        records.groupBy("target_id")
+        .agg(F.count_if(is_usable).alias("usable"))
+        .join(lists, "target_id", "left")
+        .select(
+            "target_id",
+            status.otherwise("ok").alias("status"),
+            *(F.coalesce(f"list.{name}", F.array()).alias(f"{name}s") for name in columns),
+        )
+    )

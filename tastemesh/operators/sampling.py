@@ -34,6 +34,8 @@ def exact_pool(
     """
     if not 0 <= share <= 1:
         raise ValueError(f"a share lies between 0 and 1, got {share}")
+    if share == 1:
+        return ratings
     ticket = lottery_ticket(seed, "user_id")
     tickets, counted = materialize_and_measure(
         distinct_users(ratings).select(ticket.alias("ticket")), users=F.count("*")

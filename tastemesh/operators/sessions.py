@@ -71,7 +71,7 @@ def submitted_ratings(answers: DataFrame, presses: DataFrame) -> DataFrame:
     # Spark cannot know how far the runs expand. The hint keeps it from broadcasting them.
     return (
         expand_range(drop_unseen(runs), first, F.col("ahead"), "number")
-        .join(numbered.hint("shuffle_hash"), ["session_id", "number"])
+        .join(numbered.hint("merge"), ["session_id", "number"])
         .select("session_id", "submit_seq", "movie_id", "rating")
     )
 

@@ -24,14 +24,17 @@ def page_loads(actions: DataFrame) -> DataFrame:
 def sample_genres(
     slates: DataFrame, genres: DataFrame, size: int = defaults.SLATE_SIZE, seed: int = defaults.SEED
 ) -> DataFrame:
-    """Draw different genres into ``genre_1``, ``genre_2`` and so on, null once none is left."""
-    numbered, num_genres = number_rows(genres.select("genre"), ["genre"], "number")
+    """Draw different genres into ``genre_1``, ``genre_2`` and so on, null once none is left.
+
+    Further columns of ``genres`` come along, numbered in the same way.
+    """
+    numbered, num_genres = number_rows(genres, ["genre"], "number")
     numbers = []
     for slot in _slots(size):
         taken = [F.struct(F.col(number).alias("first"), F.lit(1)) for number in numbers]
         drawn = draw_position(F.lit(1), F.lit(num_genres), taken, _luck(seed, "genre", slot))
         numbers.append(f"number_{slot}")
-        names = numbered.toDF(f"genre_{slot}", numbers[-1])
+        names = numbered.toDF(*(f"{name}_{slot}" for name in numbered.columns))
         slates = slates.withColumn(numbers[-1], drawn).join(names, numbers[-1], "left")
     return slates.drop(*numbers)
 
@@ -48,27 +51,26 @@ def random_slates(
     The stock is numbered by genre and title. A genre is thus a span of numbers, and a title that an
     earlier slot took is a span within it, which the draw steps over.
     """
+    genres = materialize(genres)
     # A struct makes missing titles equal to each other in joins.
     stock = movies_mentioning(popular, genres).withColumn("name", F.struct("title"))
     stock, _ = number_rows(stock, ["genre", "title", "movie_id"], "number")
-    span = F.struct(F.min("number").alias("first"), F.count("*").alias("size"))
-    genre_spans = materialize(stock.groupBy("genre").agg(span.alias("span")))
+    span = F.struct(F.min("number").alias("first"), F.count("number").alias("size"))
     title_spans = materialize(stock.groupBy("genre", "name").agg(span.alias("span")))
+    every_genre = genres.select("genre").unionByName(stock, allowMissingColumns=True)
 
-    drawn = sample_genres(slates, genres, size, seed)
+    drawn = sample_genres(slates, every_genre.groupBy("genre").agg(span.alias("span")), size, seed)
     for slot in _slots(size):
-        genre = f"genre_{slot}"
-        drawn = drawn.join(genre_spans.toDF(genre, "span"), genre, "left")
-        taken = []
+        genre, span, taken = f"genre_{slot}", F.col(f"span_{slot}"), []
         for earlier in _slots(slot - 1):
             names = title_spans.toDF(genre, f"name_{earlier}", f"taken_{slot}_{earlier}")
             drawn = drawn.join(names, [genre, f"name_{earlier}"], "left")
             taken.append(F.col(f"taken_{slot}_{earlier}"))
-        luck = _luck(seed, "movie", slot)
-        pick = draw_position(F.col("span.first"), F.col("span.size"), taken, luck)
-        picks = stock.select("number", "name").toDF(f"number_{slot}", f"name_{slot}")
-        drawn = drawn.withColumn(f"number_{slot}", pick).drop("span")
-        drawn = drawn.join(picks, f"number_{slot}", "left")
+        pick = draw_position(span["first"], span["size"], taken, _luck(seed, "movie", slot))
+        drawn = drawn.withColumn(f"number_{slot}", pick)
+        if slot < size:
+            picks = stock.select("number", "name").toDF(f"number_{slot}", f"name_{slot}")
+            drawn = drawn.join(picks, f"number_{slot}", "left")
     return _one_row_per_slot(drawn, "number", size).join(stock, "number").drop("number", "name")
 
 
@@ -80,7 +82,8 @@ def top_slates(
     seed: int = defaults.SEED,
 ) -> DataFrame:
     """Fill each slot with the most popular movie of its genre. A movie may fill several slots."""
-    slots = _one_row_per_slot(sample_genres(slates, genres, size, seed), "genre", size)
+    drawn = sample_genres(slates, genres.select("genre"), size, seed)
+    slots = _one_row_per_slot(drawn, "genre", size)
     winners = top_movie_per_genre(movies_mentioning(popular, genres)).drop("rank")
     return slots.join(materialize(winners), "genre")
 

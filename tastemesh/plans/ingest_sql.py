@@ -1,6 +1,6 @@
 """What the loading and merging jobs return, in DuckDB SQL."""
 
-from tastemesh.plans.inputs_sql import CHANGES, STATS_WITH_FEED
+from tastemesh.plans.inputs_sql import CHANGES, KNOWN_RATING, STATS_WITH_FEED
 
 RATINGS_CSV_LOAD = r"""
 WITH lines AS (
@@ -87,3 +87,10 @@ FROM kept
 UNION ALL SELECT 'tags', movie_id, user_id, tagged_epoch, NULL, tag FROM tags
 UNION ALL SELECT 'movies', movie_id, NULL, NULL, NULL, title FROM movies NATURAL JOIN named
 UNION ALL SELECT 'links', movie_id, NULL, NULL, NULL, imdb_id FROM movie_links NATURAL JOIN named"""
+
+DELIVERIES_TO_POPULAR_MOVIES = f"""
+SELECT movie_id, title, genres, count(*) AS num_ratings, count(file_id) AS num_delivered,
+    avg({KNOWN_RATING}) AS avg_rating
+FROM (FROM ratings UNION ALL BY NAME FROM ({RATINGS_CSV_LOAD}) WHERE accepted)
+JOIN ({CATALOG_UPSERT}) USING (movie_id)
+GROUP BY ALL HAVING count(*) >= 50"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemesh.operators.history import distinct_users, highest_ratings
-from tastemesh.operators.neighbours import as_targets
+from tastemesh.operators.neighbours import Measure, UserIndex, as_targets
 from tastemesh.sources.scratch import materialize
 from tastemesh.sources.tables import read_table
 
@@ -13,6 +13,11 @@ def history_cells(spark: SparkSession, source: str) -> DataFrame:
     return materialize(highest_ratings(read_table(spark, source, "ratings")))
 
 
+def history_index(spark: SparkSession, source: str, measure: Measure = "cosine") -> UserIndex:
+    """All users of the history, ready to be searched."""
+    return UserIndex(highest_ratings(read_table(spark, source, "ratings")), measure)
+
+
 def visitor_targets(spark: SparkSession, source: str) -> DataFrame:
     """The visitors' rating matrix, keyed by ``target_id``."""
     return as_targets(highest_ratings(read_table(spark, source, "visitors")))

@@ -1,6 +1,6 @@
 """Jobs that learn a model from the history, measure it, save it and recommend with it."""
 
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +14,9 @@ from tastemesh.operators.history import distinct_users, highest_ratings
 from tastemesh.operators.popularity import popular_catalog
 from tastemesh.plans.inputs import history_cells
 from tastemesh.sources.outputs import Output
-from tastemesh.sources.scratch import materialize_and_measure
-from tastemesh.sources.tables import read_table, read_tables, small_table
+from tastemesh.sources.schemas import small_table
+from tastemesh.sources.scratch import materialize_and_measure, releases_scratch
+from tastemesh.sources.tables import read_table, read_tables
 
 # Users give up their latest rating for testing from this many rated movies on.
 _HOLDOUT_FROM = 5
@@ -28,6 +29,7 @@ def rating_biases(
     return offsets.adjusted_means(history_cells(spark, source), penalty, tolerance)
 
 
+@releases_scratch
 def rating_matrix_components(
     spark: SparkSession,
     source: str,
@@ -46,6 +48,7 @@ def rating_matrix_components(
         return version.write("components", found.values)
 
 
+@releases_scratch
 def factor_rating_predictions(
     spark: SparkSession, source: str, output: str | None = None, num_factors: int = defaults.FACTORS
 ) -> DataFrame:
@@ -65,6 +68,7 @@ def factor_rating_predictions(
     return predictions
 
 
+@releases_scratch
 def factor_model_selection(
     spark: SparkSession,
     source: str,
@@ -96,6 +100,7 @@ def factor_model_selection(
         return version.write("comparison", comparison)
 
 
+@releases_scratch
 def factor_recommendations(
     spark: SparkSession,
     source: str,
@@ -115,6 +120,7 @@ def factor_recommendations(
         return version.write("recommendations", lists)
 
 
+@releases_scratch
 def factor_visitor_fold_in(
     spark: SparkSession,
     source: str,
@@ -143,6 +149,7 @@ def factor_visitor_fold_in(
     return store.replace("recommendations", lists)
 
 
+@releases_scratch
 def implicit_recommendations(
     spark: SparkSession,
     source: str,
@@ -164,6 +171,7 @@ def implicit_recommendations(
     return lists
 
 
+@releases_scratch
 def factor_similar_movies(
     spark: SparkSession,
     source: str,
@@ -185,6 +193,7 @@ def factor_similar_movies(
         return version.write("similar_movies", titled)
 
 
+@releases_scratch
 def factor_model_refresh(
     spark: SparkSession,
     source: str,
@@ -195,17 +204,19 @@ def factor_model_refresh(
     """Keep a factor model in step with the feed, with one loadable version per day.
 
     The first run trains on the history. Every run then adds a version for each day of the feed
-    that is not yet published and lies ``before`` the given one, by default today. A stopped run
-    resumes after its last commit. Returns one row per day with the error of the version before.
+    that is not yet published, if given only ``before`` that day. A message for a published day
+    goes into the next version. A stopped run resumes after its last commit. Returns one row per
+    day with the error of the version before.
     """
     messages, store = read_table(spark, source, "rating_feed"), Output(spark, output)
     daily = DailyFactors(store)
     if not store.versions:
         daily.start(read_table(spark, source, "ratings"), FactorSettings(num_factors))
-    daily.catch_up(messages, before or datetime.now(UTC).date())
+    daily.catch_up(messages, before or date.max)
     return daily.report()
 
 
+@releases_scratch
 def user_taste_clusters(
     spark: SparkSession,
     source: str,
@@ -225,6 +236,7 @@ def user_taste_clusters(
         return version.write("user_clusters", groups.users)
 
 
+@releases_scratch
 def new_movie_rating_model(
     spark: SparkSession,
     source: str,

@@ -8,7 +8,7 @@ from tastemesh.operators import catalog, genres, history, sessions, slates
 from tastemesh.operators.ordering import number_within
 from tastemesh.operators.popularity import popular_catalog, popularity_order
 from tastemesh.sources.outputs import Output
-from tastemesh.sources.scratch import materialize
+from tastemesh.sources.scratch import materialize, releases_scratch
 from tastemesh.sources.tables import read_table, read_tables
 
 _SLOT_COLUMNS = ("session_id", "seq", "slot", "genre", "movie_id", "title", "num_ratings")
@@ -26,6 +26,7 @@ def genre_candidates(
     )
 
 
+@releases_scratch
 def seed_movies_random(
     spark: SparkSession,
     source: str,
@@ -47,6 +48,7 @@ def seed_movies_random(
     return _publish_slates(slots.select(*_SLOT_COLUMNS), movies, Output(spark, output))
 
 
+@releases_scratch
 def seed_movies_top(
     spark: SparkSession,
     source: str,
@@ -93,6 +95,7 @@ def latest_session_ratings(spark: SparkSession, source: str) -> DataFrame:
     return sessions.latest_answers(read_table(spark, source, "answers"), moves)
 
 
+@releases_scratch
 def submit_ratings(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Reconstruct what each submit click sent, as ratings of a user who is new to the history.
 

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from tastemesh import defaults
 from tastemesh.operators import history, matrix, sampling
 from tastemesh.sources.outputs import Output
-from tastemesh.sources.tables import read_table, read_tables, small_table
+from tastemesh.sources.schemas import small_table
+from tastemesh.sources.scratch import releases_scratch
+from tastemesh.sources.tables import read_table, read_tables
 
 
+@releases_scratch
 def sample_users_exact(
     spark: SparkSession,
     source: str,

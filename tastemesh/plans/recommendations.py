@@ -4,25 +4,42 @@ A visitor's neighbours are the users with the highest positive similarity. A mov
 its mean rating among the neighbours who rated it, and ``support`` is their number.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemesh import defaults
-from tastemesh.operators import baselines, evaluation, movie_pairs, recommend, sampling, sessions
+from tastemesh.operators import (
+    backtest,
+    baselines,
+    evaluation,
+    movie_pairs,
+    recommend,
+    sampling,
+    sessions,
+)
 from tastemesh.operators.approximate import approximate_neighbours
 from tastemesh.operators.catalog import DISPLAY_COLUMNS
 from tastemesh.operators.history import highest_ratings, of_established_users
 from tastemesh.operators.neighbours import Measure, UserIndex, as_targets
 from tastemesh.operators.ordering import number_rows
 from tastemesh.operators.popularity import popular_catalog
-from tastemesh.plans.inputs import every_visitor, history_cells, per_user, visitor_targets
+from tastemesh.plans.inputs import (
+    every_visitor,
+    history_cells,
+    history_index,
+    per_user,
+    visitor_targets,
+)
 from tastemesh.sources.csv_files import scan_movies_csv, scan_ratings_csv, with_headings
 from tastemesh.sources.outputs import Output, Version
-from tastemesh.sources.scratch import materialize
+from tastemesh.sources.scratch import materialize, releases_scratch
 from tastemesh.sources.tables import read_table, read_tables
 
 _LISTS = "recommendations"
 
 
+@releases_scratch
 def recommend_cosine(
     spark: SparkSession,
     source: str,
@@ -41,7 +58,7 @@ def recommend_cosine(
     """
     targets = visitor_targets(spark, source)
     ratings, movies = read_tables(spark, source, "ratings", "movies")
-    pool = materialize(highest_ratings(sampling.exact_pool(ratings, pool_share, seed)))
+    pool = highest_ratings(sampling.exact_pool(ratings, pool_share, seed))
     lists = recommend.recommend(
         UserIndex(pool, "cosine"),
         targets,
@@ -51,9 +68,10 @@ def recommend_cosine(
         min_support=min_support,
         only_unseen=only_unseen,
     )
-    return _publish_csv(lists, Output(spark, output))
+    return _publish_csv(lists, movies, Output(spark, output))
 
 
+@releases_scratch
 def recommend_pearson(
     spark: SparkSession,
     source: str,
@@ -72,7 +90,7 @@ def recommend_pearson(
     """
     targets = visitor_targets(spark, source)
     ratings, movies = read_tables(spark, source, "ratings", "movies")
-    pool = materialize(highest_ratings(sampling.bernoulli_pool(ratings, pool_share, seed)))
+    pool = highest_ratings(sampling.bernoulli_pool(ratings, pool_share, seed))
     lists = recommend.recommend(
         UserIndex(pool, "pearson"),
         targets,
@@ -82,9 +100,10 @@ def recommend_pearson(
         min_support=min_support,
         only_unseen=only_unseen,
     )
-    return _publish_csv(lists, Output(spark, output))
+    return _publish_csv(lists, movies, Output(spark, output))
 
 
+@releases_scratch
 def recommend_unpersonalised(
     spark: SparkSession,
     source: str,
@@ -102,9 +121,11 @@ def recommend_unpersonalised(
     ratings, visitors, movies = read_tables(spark, source, "ratings", "visitors", "movies")
     pool = materialize(sampling.exact_pool(ratings, pool_share, seed))
     lists = baselines.lowest_id_lists(pool, visitors, neighbours, list_length)
-    return _publish_csv(recommend.attach_movie_details(lists, movies), Output(spark, output))
+    lists = recommend.attach_movie_details(lists, movies)
+    return _publish_csv(lists, movies, Output(spark, output))
 
 
+@releases_scratch
 def recommend_sessions(
     spark: SparkSession,
     source: str,
@@ -112,15 +133,24 @@ def recommend_sessions(
     measure: Measure = "cosine",
     neighbours: int = defaults.NEIGHBOURS,
     list_length: int = defaults.LIST_LENGTH,
+    pool_share: float = 1.0,
+    seed: int = defaults.SEED,
+    min_support: int = 1,
+    only_unseen: bool = False,
 ) -> DataFrame:
-    """Make a list for each browser session from where its sliders ended up."""
-    answers, movies = read_tables(spark, source, "answers", "movies")
+    """Make a list for each browser session from where its sliders ended up.
+
+    By default neighbours come from all users, and a list may hold movies that the session rated.
+    """
+    answers, ratings, movies = read_tables(spark, source, "answers", "ratings", "movies")
     targets = as_targets(sessions.drop_unseen(sessions.latest_answers(answers)), "session_id")
-    index = UserIndex(history_cells(spark, source), measure)
-    lists = recommend.recommend(index, targets, movies, neighbours, list_length, others_only=False)
+    index = UserIndex(highest_ratings(sampling.exact_pool(ratings, pool_share, seed)), measure)
+    choices = {"others_only": False, "min_support": min_support, "only_unseen": only_unseen}
+    lists = recommend.recommend(index, targets, movies, neighbours, list_length, **choices)
     return Output(spark, output).replace(_LISTS, lists.withColumnRenamed("target_id", "session_id"))
 
 
+@releases_scratch
 def recommend_each_submit(
     spark: SparkSession,
     source: str,
@@ -128,21 +158,28 @@ def recommend_each_submit(
     measure: Measure = "cosine",
     neighbours: int = defaults.NEIGHBOURS,
     list_length: int = defaults.LIST_LENGTH,
+    pool_share: float = 1.0,
+    seed: int = defaults.SEED,
+    min_support: int = 1,
+    only_unseen: bool = False,
 ) -> DataFrame:
     """Answer every press of the submit button with a list from the ratings that stood then.
 
     This replays what the page shows: a visitor who goes on rating and submits again gets a new
-    list, and one who never submits gets none.
+    list, and one who never submits gets none. The settings are those of ``recommend_sessions``.
     """
     answers, actions, movies = read_tables(spark, source, "answers", "page_actions", "movies")
     presses, _ = number_rows(sessions.submits(actions), ["session_id", "seq"], "target_id")
     owners = presses.selectExpr("target_id", "session_id", "seq AS submit_seq")
     rated = sessions.submitted_ratings(answers, presses).join(owners, ["session_id", "submit_seq"])
-    targets, index = materialize(rated), UserIndex(history_cells(spark, source), measure)
-    lists = recommend.recommend(index, targets, movies, neighbours, list_length, others_only=False)
+    pool = sampling.exact_pool(read_table(spark, source, "ratings"), pool_share, seed)
+    targets, index = materialize(rated), UserIndex(highest_ratings(pool), measure)
+    choices = {"others_only": False, "min_support": min_support, "only_unseen": only_unseen}
+    lists = recommend.recommend(index, targets, movies, neighbours, list_length, **choices)
     return Output(spark, output).replace(_LISTS, owners.join(lists, "target_id").drop("target_id"))
 
 
+@releases_scratch
 def recommend_csv_to_csv(
     spark: SparkSession,
     source: str,
@@ -162,11 +199,12 @@ def recommend_csv_to_csv(
     with Output(spark, output).publish() as version:
         ratings = scan_ratings_csv(spark, ratings_csv or _export(spark, source, "ratings", version))
         movies = scan_movies_csv(spark, movies_csv or _export(spark, source, "movies", version))
-        index = UserIndex(materialize(highest_ratings(ratings)))
+        index = UserIndex(highest_ratings(ratings))
         lists = per_user(recommend.recommend(index, targets, movies, neighbours, list_length))
         return version.write_csv(_LISTS, lists.select("user_id", "rank", *DISPLAY_COLUMNS))
 
 
+@releases_scratch
 def recommend_new_movies(
     spark: SparkSession,
     source: str,
@@ -180,13 +218,15 @@ def recommend_new_movies(
     A visitor who is also a user of the history has seen the movies rated there too.
     """
     targets, movies = visitor_targets(spark, source), read_table(spark, source, "movies")
-    cells = history_cells(spark, source)
-    seen = targets.union(as_targets(cells).join(targets, "target_id", "left_semi"))
-    fresh = recommend.new_candidates(_scores(cells, targets, neighbours), seen, movies, min_support)
+    index = history_index(spark, source)
+    as_users = targets.select("target_id").distinct().toDF("other_id")
+    seen = targets.union(index.ratings_of(as_users))
+    fresh = recommend.new_candidates(_scores(index, targets, neighbours), seen, movies, min_support)
     lists = recommend.attach_movie_details(recommend.top_n_movies(fresh, list_length), movies)
     return Output(spark, output).replace(_LISTS, per_user(lists))
 
 
+@releases_scratch
 def recommend_existing_users(
     spark: SparkSession,
     source: str,
@@ -202,14 +242,15 @@ def recommend_existing_users(
     """
     movies = read_table(spark, source, "movies")
     cells = materialize(of_established_users(history_cells(spark, source), min_movies))
-    targets = as_targets(cells)
+    index, targets = UserIndex(cells), as_targets(cells)
     with Output(spark, output).publish() as version:
-        nearest = _write_neighbours(version, UserIndex(cells).nearest(targets, neighbours))
-        scores = recommend.neighbour_movie_scores(cells, nearest)
+        nearest = _write_neighbours(version, index.nearest(targets, neighbours))
+        scores = recommend.neighbour_movie_scores(index, nearest)
         fresh = recommend.new_candidates(scores, targets, movies, min_support)
         return version.write(_LISTS, per_user(recommend.top_n_movies(fresh, list_length)))
 
 
+@releases_scratch
 def approx_recommend_all_users(
     spark: SparkSession,
     source: str,
@@ -228,9 +269,10 @@ def approx_recommend_all_users(
     """
     movies, cells = read_table(spark, source, "movies"), history_cells(spark, source)
     seen, most_rated = as_targets(cells), popular_catalog(cells, movies, min_ratings=1)
-    nearest = approximate_neighbours(cells, neighbours, quality, seed)
+    index = UserIndex(cells)
+    nearest = approximate_neighbours(index, neighbours, quality, seed)
     with Output(spark, output).publish() as version:
-        scores = recommend.neighbour_movie_scores(cells, _write_neighbours(version, nearest))
+        scores = recommend.neighbour_movie_scores(index, _write_neighbours(version, nearest))
         fresh = recommend.new_candidates(scores, seen, movies)
         lists = recommend.top_n_movies(fresh, list_length, preferred_support=min_support)
         everyone = seen.select("target_id").distinct()
@@ -238,6 +280,7 @@ def approx_recommend_all_users(
         return version.write(_LISTS, per_user(filled))
 
 
+@releases_scratch
 def recommend_item_based(
     spark: SparkSession,
     source: str,
@@ -253,6 +296,7 @@ def recommend_item_based(
     return Output(spark, output).replace(_LISTS, per_user(lists))
 
 
+@releases_scratch
 def recommend_with_fallback(
     spark: SparkSession,
     source: str,
@@ -264,7 +308,7 @@ def recommend_with_fallback(
     """Never leave a visitor with a short list: top it up with popular unseen movies."""
     targets, everyone = visitor_targets(spark, source), every_visitor(spark, source)
     ratings, movies = read_tables(spark, source, "ratings", "movies")
-    scores = _scores(history_cells(spark, source), targets, neighbours)
+    scores = _scores(history_index(spark, source), targets, neighbours)
     lists = recommend.top_n_movies(recommend.new_candidates(scores, targets, movies), list_length)
     popular = popular_catalog(ratings, movies, min_ratings)
     filled = recommend.fill_with_popular(everyone, lists, targets, popular, list_length)
@@ -276,7 +320,7 @@ def recommend_per_genre(
 ) -> DataFrame:
     """Sort the neighbours' favourites that a visitor has not seen onto one shelf per genre."""
     targets, movies = visitor_targets(spark, source), read_table(spark, source, "movies")
-    scores = _scores(history_cells(spark, source), targets, neighbours)
+    scores = _scores(history_index(spark, source), targets, neighbours)
     unseen = recommend.exclude_seen(scores, targets)
     return per_user(recommend.top_n_per_genre(unseen, movies, shelf_length))
 
@@ -290,10 +334,11 @@ def recommendation_exposure(
     """Show which parts of the catalog the lists reach, and which they never do."""
     targets, movies = visitor_targets(spark, source), read_table(spark, source, "movies")
     cells = history_cells(spark, source)
-    lists = recommend.top_n_movies(_scores(cells, targets, neighbours), list_length)
+    lists = recommend.top_n_movies(_scores(UserIndex(cells), targets, neighbours), list_length)
     return evaluation.exposure(lists, cells, movies)
 
 
+@releases_scratch
 def recommendation_holdout_hits(
     spark: SparkSession,
     source: str,
@@ -306,7 +351,7 @@ def recommendation_holdout_hits(
     Publishes the ``outcomes`` and a ``summary`` with hit rate, share predicted and error.
     """
     targets = visitor_targets(spark, source)
-    index = UserIndex(history_cells(spark, source))
+    index = history_index(spark, source)
     outcomes = per_user(evaluation.hidden_favourites(index, targets, neighbours, list_length))
     with Output(spark, output).publish() as version:
         outcomes = version.write("outcomes", outcomes)
@@ -314,6 +359,28 @@ def recommendation_holdout_hits(
     return outcomes
 
 
+@releases_scratch
+def recommender_backtest(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    cut_off: date = defaults.BACKTEST_CUT_OFF,
+    neighbours: int = defaults.NEIGHBOURS,
+    list_length: int = defaults.LIST_LENGTH,
+) -> DataFrame:
+    """Find out whether neighbours would have foreseen users' later favourites better than charts.
+
+    Both methods see only the ratings before ``cut_off``. Publishes each user's ``outcomes`` and a
+    ``summary`` per method.
+    """
+    training, likes = backtest.split_at(read_table(spark, source, "ratings"), cut_off)
+    outcomes = per_user(backtest.compare_methods(training, likes, neighbours, list_length))
+    with Output(spark, output).publish() as version:
+        outcomes = version.write("outcomes", outcomes)
+        version.write("summary", backtest.summarise(outcomes))
+    return outcomes
+
+
 def neighbour_method_agreement(
     spark: SparkSession, source: str, neighbours: int = defaults.NEIGHBOURS
 ) -> DataFrame:
@@ -339,16 +406,15 @@ def pool_size_effect(
     return per_user(effects)
 
 
-def _scores(cells: DataFrame, targets: DataFrame, k: int) -> DataFrame:
-    return recommend.neighbour_movie_scores(cells, UserIndex(cells).nearest(targets, k))
+def _scores(index: UserIndex, targets: DataFrame, k: int) -> DataFrame:
+    return recommend.neighbour_movie_scores(index, index.nearest(targets, k))
 
 
-def _publish_csv(lists: DataFrame, output: Output) -> DataFrame:
-    # CSV cannot tell empty text from null, so the typed lists are what the job returns.
-    lists = materialize(per_user(lists))
+def _publish_csv(lists: DataFrame, movies: DataFrame, output: Output) -> DataFrame:
     with output.publish() as version:
-        version.write_csv(_LISTS, lists)
-    return lists
+        stored = version.write_csv(_LISTS, per_user(lists))
+    # CSV cannot tell empty text from null, so the returned details come from the catalog.
+    return recommend.attach_movie_details(stored.drop(*DISPLAY_COLUMNS), movies)
 
 
 def _write_neighbours(version: Version, nearest: DataFrame) -> DataFrame:

@@ -22,7 +22,9 @@ _RANK = "row_number() OVER (PARTITION BY target_id ORDER BY round(score, 9) DESC
 
 _VISITOR_SCORES = f"{CELLS}, {VISITOR_TARGETS}, {neighbours()}, {SCORES}"
 
-_UNSEEN = "scores ANTI JOIN targets USING (target_id, movie_id) SEMI JOIN movies USING (movie_id)"
+_NOT_RATED = "ANTI JOIN targets USING (target_id, movie_id)"
+
+UNSEEN = f"scores {_NOT_RATED} SEMI JOIN movies USING (movie_id)"
 
 
 def top_twenty(candidates: str = "scores", owner: str = "user_id") -> str:
@@ -84,7 +86,7 @@ FROM ({_displayed(top_twenty())})"""
 RECOMMEND_NEW_MOVIES = f"""
 WITH {_VISITOR_SCORES},
 candidates AS (
-    FROM {_UNSEEN} ANTI JOIN cells ON user_id = target_id AND cells.movie_id = scores.movie_id
+    FROM {UNSEEN} ANTI JOIN cells ON user_id = target_id AND cells.movie_id = scores.movie_id
     WHERE support >= 2)
 {_displayed(top_twenty("candidates"))}"""
 
@@ -92,14 +94,14 @@ RECOMMEND_EXISTING_USERS = f"""
 WITH {CELLS}, pool AS (FROM cells QUALIFY count(*) OVER (PARTITION BY user_id) >= 20),
 targets AS (SELECT user_id AS target_id, movie_id, rating FROM pool),
 {neighbours(pool="pool")}, {SCORES}
-{top_twenty(f"{_UNSEEN} WHERE support >= 2")}"""
+{top_twenty(f"{UNSEEN} WHERE support >= 2")}"""
 
 RECOMMEND_ITEM_BASED = f"""
 WITH {VISITOR_TARGETS},
 scores AS (
     SELECT target_id, other_id AS movie_id, sum(rating * correlation) AS score, count(*) AS support
     FROM targets JOIN ({MOVIE_PEARSON_NEIGHBOURS}) USING (movie_id) GROUP BY target_id, other_id)
-{top_twenty(_UNSEEN)}"""
+{top_twenty(UNSEEN)}"""
 
 RECOMMEND_WITH_FALLBACK = f"""
 WITH {_VISITOR_SCORES}, {POPULAR},
@@ -107,7 +109,7 @@ fillers AS (
     SELECT target_id, movie_id, num_ratings
     FROM (SELECT DISTINCT user_id AS target_id FROM visitors), popular),
 offers AS (
-    SELECT *, 'neighbours' AS origin FROM {_UNSEEN}
+    SELECT *, 'neighbours' AS origin FROM {UNSEEN}
     UNION ALL BY NAME SELECT *, 'popular' AS origin FROM fillers
     ANTI JOIN targets USING (target_id, movie_id) ANTI JOIN scores USING (target_id, movie_id))
 SELECT target_id AS user_id, row_number() OVER (PARTITION BY target_id
@@ -120,7 +122,7 @@ WITH {_VISITOR_SCORES}, {MOVIE_GENRES}
 SELECT target_id AS user_id, genre,
     row_number() OVER (PARTITION BY target_id, genre ORDER BY score DESC, movie_id)::INT AS rank,
     movie_id, score, support
-FROM {_UNSEEN} JOIN movie_genres USING (movie_id) QUALIFY rank <= 3"""
+FROM {UNSEEN} JOIN movie_genres USING (movie_id) QUALIFY rank <= 3"""
 
 RECOMMENDATION_EXPOSURE = f"""
 WITH {_VISITOR_SCORES}
@@ -168,3 +170,29 @@ SELECT target_id AS user_id, pool_percent, count(neighbour_id) AS num_neighbours
 FROM (SELECT DISTINCT user_id AS target_id, unnest([10, 40, 100]) AS pool_percent FROM visitors)
 LEFT JOIN reach USING (target_id, pool_percent) LEFT JOIN chosen USING (target_id, pool_percent)
 LEFT JOIN whole USING (target_id, neighbour_id) GROUP BY target_id, pool_percent"""
+
+RECOMMENDER_BACKTEST = f"""
+WITH firsts AS (
+    FROM ratings WHERE rating BETWEEN 0.5 AND 5
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, movie_id ORDER BY rated_epoch, rating DESC) = 1),
+cells AS (FROM firsts WHERE rated_epoch < 1704067200),
+likes AS (SELECT user_id, movie_id, rating FROM firsts
+    WHERE rated_epoch >= 1704067200 AND rating >= 4),
+judged AS (SELECT user_id, count(*) AS num_liked FROM likes SEMI JOIN cells USING (user_id)
+    GROUP BY ALL),
+targets AS (
+    SELECT user_id AS target_id, movie_id, rating FROM cells SEMI JOIN judged USING (user_id)),
+{neighbours()}, {SCORES},
+charts AS (SELECT user_id AS target_id, movie_id, score, 0 AS support
+    FROM judged, (SELECT movie_id, count(*) AS score FROM cells GROUP BY ALL)),
+lists AS (
+    SELECT *, 'neighbours' AS method FROM ({top_twenty(f"scores {_NOT_RATED}")})
+    UNION ALL SELECT *, 'popular' FROM ({top_twenty(f"charts {_NOT_RATED}")}))
+SELECT user_id, method, count(rank) AS num_listed, num_liked, count(rating) AS num_hits,
+    count(rating) / num_liked AS recall,
+    coalesce(sum(1 / log2(rank + 1)) FILTER (rating IS NOT NULL), 0)
+        / list_sum([1 / log2(place + 2) FOR place IN range(least(20, num_liked))]) AS ndcg
+FROM judged CROSS JOIN (VALUES ('neighbours'), ('popular')) methods(method)
+LEFT JOIN lists USING (user_id, method) LEFT JOIN likes USING (user_id, movie_id)
+GROUP BY user_id, method, num_liked"""

@@ -1,6 +1,13 @@
 """What the similarity jobs return, in DuckDB SQL that scores every pair by brute force."""
 
-from tastemesh.plans.inputs_sql import CELLS, KNOWN_RATING, VISITOR_TARGETS, neighbours
+from tastemesh.plans.inputs_sql import (
+    CELLS,
+    KNOWN_RATING,
+    MOVIE_GENRES,
+    VISITOR_TARGETS,
+    lower_case,
+    neighbours,
+)
 
 _NEIGHBOUR_ROWS = """
 SELECT target_id AS user_id, rank, neighbour_id, similarity, shared_movies FROM neighbours"""
@@ -93,3 +100,27 @@ reached AS (
 SELECT start AS movie_id, min(movie_id) AS group_id, count(*) AS group_size,
     (SELECT count(*) FROM links WHERE links.movie_id = start) AS num_links
 FROM reached GROUP BY start"""
+
+MOVIE_CONTENT_NEIGHBOURS = f"""
+WITH {MOVIE_GENRES},
+counts AS (
+    SELECT movie_id, 'genre' AS kind, genre AS term, 1 AS uses FROM movie_genres
+    WHERE genre <> '(no genres listed)'
+    UNION ALL SELECT movie_id, 'tag', {lower_case("trim(tag, ' ')")} AS term,
+        count(DISTINCT user_id)
+    FROM movie_tags SEMI JOIN movies USING (movie_id) WHERE term <> '' GROUP BY ALL),
+weights AS (
+    SELECT *, uses * ln((SELECT count(*) FROM movies) / count(*) OVER (PARTITION BY kind, term))
+        AS weight
+    FROM counts QUALIFY weight > 0),
+units AS (
+    SELECT *, weight / sqrt(sum(weight * weight) OVER (PARTITION BY movie_id)) AS unit
+    FROM weights),
+pairs AS (
+    SELECT a.movie_id, b.movie_id AS other_id, sum(a.unit * b.unit) AS similarity
+    FROM units a JOIN units b USING (kind, term) WHERE a.movie_id <> b.movie_id GROUP BY ALL)
+SELECT movie_id,
+    row_number() OVER (PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, other_id)::INT
+        AS rank,
+    other_id, similarity
+FROM pairs WHERE round(similarity, 9) > 0 QUALIFY rank <= 30"""

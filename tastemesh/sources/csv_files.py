@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastemesh.sources.tables import SCHEMAS, SchemaError
+from tastemesh.sources.schemas import SCHEMAS, SchemaError
 
 # The heading under which each column of a table is exchanged as CSV.
 HEADINGS = {

@@ -27,6 +27,12 @@ def glob(context: SparkContext, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(path) or ()]
 
 
+def size(context: SparkContext, folder: str) -> int:
+    """The bytes of all files in a folder."""
+    system, path = _resolve(context, folder)
+    return system.getContentSummary(path).getLength()
+
+
 def touch(context: SparkContext, file: str) -> None:
     """Create an empty file that does not exist yet."""
     system, path = _resolve(context, file)

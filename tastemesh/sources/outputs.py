@@ -17,36 +17,17 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.ml.util import MLWritable
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemesh.sources import filesystem
+from tastemesh.sources import filesystem, segments
+from tastemesh.sources.buckets import BUCKET
 from tastemesh.sources.csv_files import read_csv, write_csv
-from tastemesh.sources.scratch import scratch_path
-from tastemesh.sources.tables import small_table
+from tastemesh.sources.scratch import lasting_path
+from tastemesh.sources.segments import Segment, Table
 
 _COMMITTED = "_COMMITTED"
 
-# A keyed table is rewritten whole once this many sets of changes lie on top of it.
-MAX_CHANGE_SETS = 16
-
-
-@dataclass(frozen=True)
-class Table:
-    """A table that is built up over many versions.
-
-    Without a key, each version appends rows. With one, the rows that a version holds for a key
-    replace all earlier rows of that key.
-    """
-
-    name: str
-    schema: str
-    key: tuple[str, ...] = ()
-
-    @property
-    def changes(self) -> str:
-        return f"{self.name}.changes"
-
 
 @dataclass
 class Version:
@@ -62,19 +43,20 @@ class Version:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as stored."""
-        rows.write.parquet(self._claim(name))
+        rows.write.parquet(self.claim(name))
         return rows.sparkSession.read.schema(rows.schema).parquet(self.path(name))
 
     def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Write headed CSV files and return them as stored, with empty text as null."""
-        write_csv(rows, self._claim(name))
+        write_csv(rows, self.claim(name))
         return read_csv(rows.sparkSession, self.path(name), rows.schema)
 
     def write_model(self, name: str, model: MLWritable) -> None:
         """Save an MLlib model."""
-        model.save(self._claim(name))
+        model.save(self.claim(name))
 
-    def _claim(self, name: str) -> str:
+    def claim(self, name: str) -> str:
+        """Record that this version holds something of that name, and say where to write it."""
         self.names.add(name)
         return self.path(name)
 
@@ -84,9 +66,12 @@ class Output:
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
-        self.location = location or scratch_path(spark)
+        self.location = location or lasting_path(spark)
         self.versions = list(self._committed_versions())
 
+    def __contains__(self, name: str) -> bool:
+        return any(name in version.names for version in self.versions)
+
     @property
     def last_number(self) -> int:
         """The number of the current version, -1 before the first."""
@@ -107,30 +92,26 @@ class Output:
             return version.write(name, rows)
 
     def current_path(self, name: str) -> str:
-        """Where the newest copy of a table or model lies."""
-        holding = self._holding(name)
-        if not holding:
-            raise FileNotFoundError(f"nothing named {name} is published in {self.location}")
-        return holding[-1].path(name)
+        """Where a model or table lies. One that is spread over several versions is refused."""
+        stored = self._published(name)
+        if len(stored) > 1:
+            raise ValueError(f"{name} has changes in other folders; read it with Output.current")
+        return stored[0].path
 
     def current(self, name: str) -> DataFrame:
-        """The newest copy of a Parquet table that each run replaces."""
-        return self.spark.read.parquet(self.current_path(name))
-
-    def read(self, table: Table) -> DataFrame:
-        """The committed rows of a table that is built up over many versions."""
-        if not table.key:
-            return self._scan(self._holding(table.name), table.name, table.schema)
-        whole = self._scan(self._holding(table.name)[-1:], table.name, table.schema)
-        change_sets = self._change_sets(table)
-        if not change_sets:
-            return whole
-        schema = f"{table.schema}, _version bigint, _removed boolean"
-        changes = self._scan(change_sets, table.changes, schema)
-        if len(change_sets) > 1:
-            age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("_version")))
-            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        return _overlay(whole, changes, table.key)
+        """A Parquet table as it stands now, with all its changes applied."""
+        stored, changes = self._published(name), f"{name}.changes"
+        changed = [version.path(changes) for version in self.versions if changes in version.names]
+        if not changed:
+            return self.spark.read.parquet(stored[0].path).drop(BUCKET)
+        return self.read(Table.of(name, self.spark.read.parquet(changed[-1])))
+
+    def read(self, table: Table, touching: DataFrame | None = None) -> DataFrame:
+        """The committed rows of a table that is built up over many versions.
+
+        Given ``touching``, files without any of its values in the table's ``by`` may be left out.
+        """
+        return segments.read(self.spark, table, _segments(self.versions, table.name), touching)
 
     def add(
         self, version: Version, table: Table, rows: DataFrame, removed: DataFrame | None = None
@@ -139,17 +120,19 @@ class Output:
 
         ``removed`` holds other keys, whose rows are taken out.
         """
-        if not table.key or not self._holding(table.name):
-            return version.write(table.name, rows)
-        changes = rows.withColumn("_removed", F.lit(False))
-        if removed is not None:
-            markers = removed.select(*table.key, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(markers, allowMissingColumns=True)
-        stamp = F.lit(version.number).cast("bigint")
-        changes = version.write(table.changes, changes.withColumn("_version", stamp))
-        if len(self._change_sets(table)) + 1 >= MAX_CHANGE_SETS:
-            version.write(table.name, _overlay(self.read(table), changes, table.key))
-        return changes.where(~F.col("_removed")).select(*rows.columns)
+        if table.name not in self:
+            stored = version.write(table.name, rows)
+        elif not table.key:
+            stored = version.write(f"{table.name}.changes", rows)
+        else:
+            changes = table.stamp(rows, removed, version.number)
+            stored = version.write(f"{table.name}.changes", changes).where(~F.col(segments.REMOVED))
+        live = _segments([*self.versions, version], table.name)
+        if due := segments.due_for_merge(self.spark, table, live):
+            since, buckets = due[0].since, segments.count_buckets(self.spark, table, due)
+            path = version.claim(f"{table.name}.since-{since}-in-{buckets}")
+            segments.merge(self.spark, table, due, Segment(path, since, buckets, due[0].is_base))
+        return stored.select(*rows.columns)
 
     def _committed_versions(self) -> Iterator[Version]:
         contents = defaultdict(set)
@@ -161,19 +144,23 @@ class Output:
                 number = int(folder.partition("-")[0])
                 yield Version(number, f"{self.location}/{folder}", names - {_COMMITTED})
 
-    def _holding(self, name: str) -> list[Version]:
-        return [version for version in self.versions if name in version.names]
-
-    def _change_sets(self, table: Table) -> list[Version]:
-        rewritten = max((version.number for version in self._holding(table.name)), default=-1)
-        return [version for version in self._holding(table.changes) if version.number > rewritten]
-
-    def _scan(self, versions: list[Version], name: str, schema: str) -> DataFrame:
-        if not versions:
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(version.path(name) for version in versions))
-
-
-def _overlay(rows: DataFrame, changes: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    untouched = rows.join(changes, list(key), "left_anti")
-    return changes.where(~F.col("_removed")).select(*rows.columns).unionByName(untouched)
+    def _published(self, name: str) -> list[Segment]:
+        if name not in self:
+            raise FileNotFoundError(f"nothing named {name} is published in {self.location}")
+        return _segments(self.versions, name)
+
+
+def _segments(versions: list[Version], name: str) -> list[Segment]:
+    """The folders that make up a table now, oldest first."""
+    live = []
+    for version in versions:
+        for folder in sorted(version.names):
+            if folder == name:
+                live = [Segment(version.path(folder), version.number, 1, is_base=True)]
+            elif folder == f"{name}.changes":
+                live.append(Segment(version.path(folder), version.number, 1, is_base=False))
+            elif folder.startswith(f"{name}.since-"):
+                since, buckets = map(int, folder.split("-")[-3::2])
+                live = [segment for segment in live if segment.since < since]
+                live.append(Segment(version.path(folder), since, buckets, is_base=not live))
+    return live

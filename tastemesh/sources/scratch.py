@@ -6,10 +6,10 @@ The size lets Spark broadcast it while it is small and split skewed join partiti
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
 from typing import Any
 
 from pyspark import SparkContext
@@ -55,21 +55,66 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path that every executor can reach. It is removed when the application ends."""
-    folder = _scope.get() or _application_folder(spark.sparkContext, _shared_folder(spark))
+    """An unused path that every executor can reach. It is removed when its scope ends."""
+    return f"{_current_folder(spark).path}/{uuid.uuid4().hex}"
+
+
+def lasting_path(spark: SparkSession) -> str:
+    """Like ``scratch_path``, but kept until the application ends, whatever the scope."""
+    folder = _application_folder(spark.sparkContext, _shared_folder(spark))
     return f"{folder.path}/{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables made inside the block when it ends, as a long stream has to."""
-    folder = TemporaryFolder(spark.sparkContext, _shared_folder(spark))
+    """Remove the scratch tables made inside the block when it ends."""
+    with _new_scope(spark) as folder:
+        try:
+            yield
+        finally:
+            folder.remove()
+
+
+def releases_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job in a scope of its own. Its result may read only inputs and published tables."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *arguments: Any, **settings: Any) -> DataFrame:
+        with scratch_scope(spark):
+            return job(spark, *arguments, **settings)
+
+    return scoped
+
+
+class Passes:
+    """Scratch space for an iteration in which each pass reads only the one before it."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._latest: TemporaryFolder | None = None
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """Keep the tables made inside the block, and then remove those of the pass before."""
+        with _new_scope(self._spark) as folder:
+            yield
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+
+
+@contextmanager
+def _new_scope(spark: SparkSession) -> Iterator[TemporaryFolder]:
+    folder = TemporaryFolder(spark.sparkContext, _current_folder(spark).path)
     token = _scope.set(folder)
     try:
-        yield
+        yield folder
     finally:
         _scope.reset(token)
-        folder.remove()
+
+
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    return _scope.get() or _application_folder(spark.sparkContext, _shared_folder(spark))
 
 
 def _shared_folder(spark: SparkSession) -> str:

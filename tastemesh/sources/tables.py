@@ -1,48 +1,19 @@
 """The input tables, read as batches or as streams against declared schemas.
 
 A source is a folder that holds each table as ``<name>.parquet``, either one file or a folder.
+Ratings and movies may also be ``<name>.csv``, and the output of a job that publishes a table of
+that name is a source too. Of several folders, joined by commas, the first with the table is used.
 """
 
-from collections.abc import Iterable
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType, StructType
-
-SCHEMAS = {
-    "ratings": "user_id bigint, movie_id bigint, rating double, rated_epoch bigint",
-    "movies": (
-        "movie_id bigint, title string, genres string, imdb_link string, imdb_score double,"
-        " poster string"
-    ),
-    "movie_links": "movie_id bigint, imdb_id string, tmdb_id bigint",
-    "movie_tags": "user_id bigint, movie_id bigint, tag string, tagged_epoch bigint",
-    "visitors": "user_id bigint, movie_id bigint, rating double",
-    "submissions": (
-        "submission_id bigint, received_at timestamp,"
-        " records array<struct<user_id: bigint, movie_id: bigint, rating: double>>"
-    ),
-    "answers": "session_id bigint, seq bigint, ts timestamp, movie_id bigint, label string",
-    "page_actions": "session_id bigint, seq bigint, ts timestamp, kind string",
-    "rating_feed": (
-        "feed_id bigint, user_id bigint, movie_id bigint, rating double, rated_epoch bigint,"
-        " received_at timestamp"
-    ),
-    "rating_lines": "file_id bigint, line_no bigint, line_text string",
-    "catalog_lines": "file_id bigint, line_no bigint, line_text string",
-}
-
-# Stored types that the Parquet reader turns into the declared type without loss.
-_READABLE_AS = {
-    "bigint": ("int", "smallint", "tinyint"),
-    "double": ("float",),
-    "timestamp": ("timestamp_ntz",),
-}
+from pyspark.sql.types import StructType
 
+from tastemesh.sources import filesystem
+from tastemesh.sources.csv_files import scan_movies_csv, scan_ratings_csv
+from tastemesh.sources.outputs import Output
+from tastemesh.sources.schemas import SCHEMAS, SchemaError, require_columns, small_table
 
-class SchemaError(ValueError):
-    """An input lacks a required column, or holds it with another type."""
+_CSV_READERS = {"ratings": scan_ratings_csv, "movies": scan_movies_csv}
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -52,10 +23,18 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 def read_declared(spark: SparkSession, source: str, name: str, schema: str) -> DataFrame:
     """Like ``read_table``, for a table whose schema the caller declares."""
-    path = f"{source}/{name}.parquet"
     declared = StructType.fromDDL(schema)
-    require_columns(spark.read.parquet(path).schema, declared, name)
-    return spark.read.schema(declared).parquet(path).select(*declared.names)
+    for folder in source.split(","):
+        if filesystem.glob(spark.sparkContext, path := f"{folder}/{name}.parquet"):
+            require_columns(spark.read.parquet(path).schema, declared, name)
+            return spark.read.schema(declared).parquet(path).select(*declared.names)
+        if name in _CSV_READERS and filesystem.glob(spark.sparkContext, f"{folder}/{name}.csv"):
+            return _CSV_READERS[name](spark, f"{folder}/{name}.csv")
+        if name in (output := Output(spark, folder)):
+            published = output.current(name)
+            require_columns(published.schema, declared, name)
+            return published.to(declared)
+    raise SchemaError(f"cannot use {name}: there is no such table in {source}")
 
 
 def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
@@ -66,40 +45,23 @@ def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame
 def stream_table(
     spark: SparkSession, source: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow an input table as files arrive in it."""
-    reader = spark.readStream.schema(read_table(spark, source, name).schema)
+    """Follow a Parquet input table as files arrive in it."""
+    for folder in source.split(","):
+        if filesystem.glob(spark.sparkContext, f"{folder}/{name}.parquet"):
+            break
+    else:
+        raise SchemaError(f"cannot follow {name}: there is no {name}.parquet in {source}")
+    reader = spark.readStream.schema(read_table(spark, folder, name).schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
-    return reader.parquet(f"{source}/{{{name}.parquet}}")
-
-
-def require_columns(found: StructType, declared: StructType, name: str) -> None:
-    """Raise a ``SchemaError`` that lists every declared column the input cannot supply."""
-    problems = []
-    for field in declared:
-        if field.name not in found.names:
-            problems.append(f"{field.name} is missing")
-        elif not _can_read(found[field.name].dataType, field.dataType):
-            stored = found[field.name].dataType.simpleString()
-            problems.append(f"{field.name} is {stored}, not {field.dataType.simpleString()}")
-    if problems:
-        raise SchemaError(f"cannot use {name}: {'; '.join(problems)}")
+    return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
 def ratings_from_records(spark: SparkSession, records: list[dict]) -> DataFrame:
-    """Turn the ``{userId, movieId, rating}`` records of a web request into visitor ratings."""
-    rows = [(record["userId"], record["movieId"], float(record["rating"])) for record in records]
-    return small_table(spark, rows, SCHEMAS["visitors"])
+    """Turn the ``{userId, movieId, rating}`` records of a web request into visitor ratings.
 
-
-def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """A few rows as a table. Passing them through Arrow spares Spark a job on Python workers."""
-    declared = StructType.fromDDL(schema)
-    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
-
-
-def _can_read(stored: DataType, declared: DataType) -> bool:
-    wanted = declared.simpleString()
-    return stored.simpleString() in (wanted, *_READABLE_AS.get(wanted, ()))
+    An absent field is null.
+    """
+    rows = [tuple(map(record.get, ("userId", "movieId", "rating"))) for record in records]
+    return small_table(spark, rows, SCHEMAS["visitors"])

@@ -4,7 +4,7 @@ Each job works off the files that have arrived in its source tables and returns
 stands. Run again with the same ``output``, it resumes where it stopped. With ``poll_seconds`` it
 keeps running instead, and ``files_per_batch`` bounds the size of a batch.
 
-By default a row counts however late it comes, so state only grows. It is kept in RocksDB unless the
-session names another state store. Jobs that remember message ids take a ``horizon_days`` after
-which they forget them, for feeds that are known never to lag further.
+A row counts however late it comes, so state only grows. It is kept in RocksDB unless the session
+names another state store. A batch writes only the rows that it changes, and reads only the buckets
+of earlier rows that it touches.
 """

@@ -7,9 +7,11 @@ from tastemesh import defaults
 from tastemesh.operators import feed, popularity
 from tastemesh.operators.ordering import top_k
 from tastemesh.plans.ingest import MOVIE_TOTALS
-from tastemesh.sources.outputs import Output, Table, Version
-from tastemesh.sources.scratch import materialize, materialize_and_measure
-from tastemesh.sources.tables import SCHEMAS, read_table, stream_table
+from tastemesh.sources.outputs import Output, Version
+from tastemesh.sources.schemas import SCHEMAS
+from tastemesh.sources.scratch import materialize
+from tastemesh.sources.segments import Table
+from tastemesh.sources.tables import read_table, stream_table
 from tastemesh.streaming.runner import once_each, run_stream, upsert_stream
 
 _MESSAGE = f"feed_id bigint, {SCHEMAS['ratings']}, received_date date, status string, late boolean"
@@ -33,12 +35,13 @@ TRENDING = Table(
     "window_start timestamp, rank int, movie_id bigint, num_ratings bigint, avg_rating double",
     key=("window_start",),
 )
-TIMELY_RATINGS = Table("timely_ratings", SCHEMAS["ratings"])
+TIMELY_RATINGS = Table("timely_ratings", SCHEMAS["ratings"], by="user_id")
 SITTINGS = Table(
     "sittings",
     "user_id bigint, first_epoch bigint, last_epoch bigint, num_ratings bigint, num_movies bigint,"
     " avg_rating double",
     key=("user_id", "first_epoch"),
+    by="user_id",
 )
 
 
@@ -46,7 +49,6 @@ def stream_feed_ingest(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    horizon_days: int | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
@@ -64,7 +66,7 @@ def stream_feed_ingest(
         store.add(version, LANDED, checked.where(good))
         store.add(version, QUARANTINED, checked.where(~good))
 
-    run_stream(once_each(messages, "feed_id", horizon_days), store, land, poll_seconds)
+    run_stream(once_each(messages, "feed_id"), store, land, poll_seconds)
     return store.read(LANDED).unionByName(store.read(QUARANTINED))
 
 
@@ -88,7 +90,6 @@ def stream_popular_movies(
     source: str,
     output: str | None = None,
     min_ratings: int = defaults.MIN_RATINGS,
-    horizon_days: int | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
@@ -113,7 +114,7 @@ def stream_popular_movies(
     if not store.versions:
         with store.publish() as first:
             publish_totals(popularity.history_totals(read_table(spark, source, "ratings")), first)
-    ratings = once_each(messages.where(feed.gives_stars()), "feed_id", horizon_days)
+    ratings = once_each(messages.where(feed.gives_stars()), "feed_id")
     run_stream(ratings, store, count_in, poll_seconds)
     return store.read(POPULAR)
 
@@ -125,7 +126,6 @@ def stream_trending_movies(
     window_hours: int = 24,
     step_hours: int = 6,
     list_length: int = defaults.LIST_LENGTH,
-    horizon_days: int | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
@@ -135,7 +135,7 @@ def stream_trending_movies(
     leaders are among its old leaders and the movies that a batch changed.
     """
     messages = stream_table(spark, source, "rating_feed", files_per_batch)
-    stats = feed.windowed_stats(_timely_ratings(messages, horizon_days), window_hours, step_hours)
+    stats = feed.windowed_stats(_timely_ratings(messages), window_hours, step_hours)
     store = Output(spark, output)
 
     def rerank(changed: DataFrame, version: Version) -> None:
@@ -154,7 +154,6 @@ def stream_rating_sittings(
     source: str,
     output: str | None = None,
     max_pause_seconds: int = 1800,
-    horizon_days: int | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
@@ -171,23 +170,21 @@ def stream_rating_sittings(
     def regroup(new: DataFrame, version: Version) -> None:
         arrived = new.groupBy("user_id").agg(F.min("rated_epoch").alias("since"))
         in_reach = F.col("last_epoch") + max_pause_seconds >= F.col("since")
-        reopened = materialize(store.read(SITTINGS).join(arrived, "user_id").where(in_reach))
+        known = store.read(SITTINGS, touching=new)
+        reopened = materialize(known.join(arrived, "user_id").where(in_reach))
         starts = arrived.union(reopened.select("user_id", "first_epoch"))
-        starts, overall = materialize_and_measure(
-            starts.groupBy("user_id").agg(F.min("since").alias("since")), since=F.min("since")
-        )
-        # The bound lets the scan skip files that hold only older ratings.
-        earlier = store.read(TIMELY_RATINGS).where(F.col("rated_epoch") >= overall["since"])
+        starts = materialize(starts.groupBy("user_id").agg(F.min("since").alias("since")))
+        earlier = store.read(TIMELY_RATINGS, touching=new)
         log = earlier.unionByName(store.add(version, TIMELY_RATINGS, new))
         recent = log.join(starts, "user_id").where(F.col("rated_epoch") >= F.col("since"))
         sittings = feed.sittings(recent, max_pause_seconds)
         absorbed = reopened.join(sittings, list(SITTINGS.key), "left_anti")
         store.add(version, SITTINGS, sittings, removed=absorbed)
 
-    run_stream(_timely_ratings(messages, horizon_days), store, regroup, poll_seconds)
+    run_stream(_timely_ratings(messages), store, regroup, poll_seconds)
     return store.read(SITTINGS)
 
 
-def _timely_ratings(messages: DataFrame, horizon_days: int | None) -> DataFrame:
+def _timely_ratings(messages: DataFrame) -> DataFrame:
     usable = messages.where(feed.gives_stars() & feed.is_timely())
-    return once_each(usable, "feed_id", horizon_days).drop("feed_id", "received_at")
+    return once_each(usable, "feed_id").drop("feed_id", "received_at")

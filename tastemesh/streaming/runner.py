@@ -5,8 +5,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemesh.sources.outputs import Output, Table, Version
+from tastemesh.sources.outputs import Output, Version
 from tastemesh.sources.scratch import materialize, scratch_scope
+from tastemesh.sources.segments import Table
 
 # Unless the session says otherwise, state lies on disk and a batch uploads only what it changed.
 _STATE_SETTINGS = {
@@ -17,15 +18,9 @@ _STATE_SETTINGS = {
 }
 
 
-def once_each(messages: DataFrame, key: str, horizon_days: int | None = None) -> DataFrame:
-    """Drop redelivered messages, which are whole copies.
-
-    With a horizon, messages received that long before the newest are forgotten, and are left out
-    if they still arrive. Without one, every message is remembered and none is left out.
-    """
-    if horizon_days is not None:
-        messages = messages.withWatermark("received_at", f"{horizon_days} days")
-    return messages.dropDuplicates([key, "received_at"])
+def once_each(messages: DataFrame, key: str) -> DataFrame:
+    """Drop redelivered messages, which are whole copies, however late they come."""
+    return messages.dropDuplicates([key])
 
 
 def run_stream(

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from tastemesh import defaults
 from tastemesh.operators import sessions
 from tastemesh.operators.history import highest_ratings
-from tastemesh.operators.neighbours import UserIndex, as_targets
+from tastemesh.operators.neighbours import ServingIndex, as_targets
 from tastemesh.operators.recommend import LIST_COLUMNS, recommend
-from tastemesh.plans.inputs import history_cells
-from tastemesh.sources.outputs import Output, Table, Version
-from tastemesh.sources.scratch import materialize_and_measure
-from tastemesh.sources.tables import SCHEMAS, read_table, stream_table
+from tastemesh.sources.outputs import Output, Version
+from tastemesh.sources.schemas import SCHEMAS
+from tastemesh.sources.scratch import materialize, releases_scratch
+from tastemesh.sources.segments import Table
+from tastemesh.sources.tables import read_table, stream_table
 from tastemesh.streaming.runner import once_each, run_stream, upsert_stream
 
 SESSION_RATINGS = Table(
@@ -19,7 +20,7 @@ SESSION_RATINGS = Table(
     "session_id bigint, movie_id bigint, seq bigint, label string, rating double",
     key=("session_id", "movie_id"),
 )
-SESSION_EVENTS = Table("session_events", f"{SCHEMAS['answers']}, kind string")
+SESSION_EVENTS = Table("session_events", f"{SCHEMAS['answers']}, kind string", by="session_id")
 SUBMITS = Table(
     "submits",
     "session_id bigint, submit_seq bigint, submitted_at timestamp, movie_ids array<bigint>,"
@@ -63,12 +64,8 @@ def stream_submit_ratings(
     store = Output(spark, output)
 
     def correct_submits(new: DataFrame, version: Version) -> None:
-        touched, ids = materialize_and_measure(
-            new.groupBy("session_id").agg(F.min("seq").alias("changed_from")),
-            lowest=F.min("session_id"),
-        )
-        # The bound lets the scan skip files that hold only older sessions.
-        earlier = store.read(SESSION_EVENTS).where(F.col("session_id") >= ids["lowest"])
+        touched = materialize(new.groupBy("session_id").agg(F.min("seq").alias("changed_from")))
+        earlier = store.read(SESSION_EVENTS, touching=new)
         log = earlier.unionByName(store.add(version, SESSION_EVENTS, new))
         log = log.join(touched, "session_id")
         presses = sessions.submits(log.where(F.col("seq") >= F.col("changed_from")))
@@ -78,23 +75,24 @@ def stream_submit_ratings(
     return store.read(SUBMITS)
 
 
+@releases_scratch
 def stream_recommend_submissions(
     spark: SparkSession,
     source: str,
     output: str | None = None,
     neighbours: int = defaults.NEIGHBOURS,
     list_length: int = defaults.LIST_LENGTH,
-    horizon_days: int | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Serve requests for a list as they come in, each exactly once.
 
-    The history is indexed when the job starts. The stored lists also say which ``batch`` made them.
+    The history is indexed when the job starts, and a batch reads only the parts with its movies
+    and its neighbours. The stored lists also say which ``batch`` made them.
     """
     submissions = stream_table(spark, source, "submissions", files_per_batch)
     movies, store = read_table(spark, source, "movies"), Output(spark, output)
-    index = UserIndex(history_cells(spark, source))
+    index = ServingIndex(highest_ratings(read_table(spark, source, "ratings")))
 
     def answer(new: DataFrame, version: Version) -> None:
         records = new.select("submission_id", F.inline("records")).dropna(subset="movie_id")
@@ -104,5 +102,5 @@ def stream_recommend_submissions(
         lists = lists.select(*LIST_COLUMNS, "title", batch)
         store.add(version, LISTS, lists.withColumnRenamed("target_id", "submission_id"))
 
-    run_stream(once_each(submissions, "submission_id", horizon_days), store, answer, poll_seconds)
+    run_stream(once_each(submissions, "submission_id"), store, answer, poll_seconds)
     return store.read(LISTS).drop("batch")

@@ -4,10 +4,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tastemesh.session import session_builder
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import unscalable_steps, write_tables
 
 # The tests run thousands of tiny stages, for which the JVM's quick compiler is the faster one.
 _JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
@@ -36,6 +37,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -67,3 +70,15 @@ def many_partitions(spark):
     spark.conf.set(setting, "false")
     yield
     spark.conf.unset(setting)
+
+
+@pytest.fixture
+def scalable_plans(monkeypatch):
+    """Fail on a cross join, row UDF or global window in the plan of anything that is written."""
+    start_writing = DataFrameWriter.__init__
+
+    def check_and_write(writer, rows):
+        assert not unscalable_steps(rows)
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", check_and_write)

@@ -1,6 +1,9 @@
 """Building small sources, running DuckDB over them, and comparing results."""
 
+import io
+import re
 import uuid
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -43,6 +46,12 @@ COLUMNS = {
 NEW_YEAR = 1_735_689_600
 DAY = 86_400
 
+# A global window is one that sorts a single partition.
+_UNSCALABLE = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+    r"|Window \[.*\n.*Sort .*\n.*Exchange SinglePartition"
+)
+
 
 def micros(epoch: float) -> int:
     """An instant in the unit that timestamp columns are written in."""
@@ -96,6 +105,13 @@ def assert_same_table(frame: DataFrame, expected: pa.Table) -> None:
             assert not [(left, right) for left, right in pairs if left != right][:5], name
 
 
+def unscalable_steps(frame: DataFrame) -> list[str]:
+    """The cross joins, row UDFs and global windows in a plan."""
+    with redirect_stdout(io.StringIO()) as plan:
+        frame.explain()
+    return _UNSCALABLE.findall(plan.getvalue())
+
+
 def rating_matrix(source: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """User ids, movie ids and the dense matrix of each user's highest ratings."""
     cells = run_sql(source, "FROM ratings WHERE rating BETWEEN 0.5 AND 5")

@@ -6,7 +6,7 @@ from importlib.util import find_spec
 import pytest
 
 from tastemesh.cli import jobs
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, run_sql, unscalable_steps
 
 STATEMENTS = {
     name: statement
@@ -24,9 +24,11 @@ def test_sample_data(spark, medium, name):
     assert_same_table(jobs()[name](spark, medium), expected)
 
 
-@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.usefixtures("many_partitions", "scalable_plans")
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_awkward_data(spark, awkward, name):
     expected = run_sql(awkward, STATEMENTS[name])
     assert expected.num_rows
-    assert_same_table(jobs()[name](spark, awkward), expected)
+    result = jobs()[name](spark, awkward)
+    assert not unscalable_steps(result)
+    assert_same_table(result, expected)

@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tastemesh import cli
-from tests.support import run_sql
+from tastemesh.plans.ingest_sql import RATINGS_UPSERT
+from tests.support import assert_same_table, run_sql
 
 
 @pytest.fixture(autouse=True)
@@ -46,3 +47,9 @@ def test_unusable_input_ends_with_a_message(tmp_path, output, capsys):
         cli.main(["genre_counts", "--source", str(tmp_path), "--output", output])
     assert stop.value.code == 1
     assert "movie_id is string, not bigint" in capsys.readouterr().err
+
+
+def test_a_merge_can_be_exported_whole(spark, small, output, tmp_path):
+    export = str(tmp_path / "export")
+    cli.main(["ratings_upsert", "--source", small, "--output", output, "--export", export])
+    assert_same_table(spark.read.parquet(export), run_sql(small, RATINGS_UPSERT))

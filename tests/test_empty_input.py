@@ -3,7 +3,7 @@
 import pytest
 
 from tastemesh.cli import jobs
-from tests.support import COLUMNS, write_tables
+from tests.support import COLUMNS, unscalable_steps, write_tables
 
 SUMMARY_ROWS = {"ratings_quality_report": 1, "factor_model_selection": 3}
 
@@ -13,7 +13,9 @@ def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(COLUMNS, []))
 
 
-@pytest.mark.exhaustive
+@pytest.mark.usefixtures("scalable_plans")
 @pytest.mark.parametrize("name", jobs())
 def test_empty_tables_give_an_empty_result(spark, empty, name):
-    assert len(jobs()[name](spark, empty).collect()) == SUMMARY_ROWS.get(name, 0)
+    result = jobs()[name](spark, empty)
+    assert not unscalable_steps(result)
+    assert len(result.collect()) == SUMMARY_ROWS.get(name, 0)

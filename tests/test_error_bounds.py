@@ -1,6 +1,6 @@
-"""The queries without a fixed result meet their bounds on the supplied tables.
+"""The jobs that estimate or learn meet their error bounds on a sample source.
 
-CHECK_SCALE names the data set and defaults to sf0.01.
+TEST_SCALE names the source and defaults to sf0.01.
 """
 
 import os
@@ -9,16 +9,18 @@ import numpy as np
 import pandas as pd
 import pytest
 
-import __spark_entry__ as entry
+from tastemesh.cli import jobs
 from tastemesh.plans import reports_sql, similarity_sql
 from tastemesh.plans.inputs_sql import CELLS, MOVIE_GENRES
 from tastemesh.sources.outputs import Output
 from tests.support import assert_same_table, run_sql
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
+
 
 @pytest.fixture(scope="module")
 def source(data_dir):
-    return str(data_dir / os.environ.get("CHECK_SCALE", "sf0.01"))
+    return str(data_dir / os.environ.get("TEST_SCALE", "sf0.01"))
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +33,7 @@ def cells(source):
 
 @pytest.fixture
 def run(spark, source):
-    return lambda name, *output: entry.queries()[name](spark, source, *output).toArrow().to_pandas()
+    return lambda name, *output: jobs()[name](spark, source, *output).toArrow().to_pandas()
 
 
 def test_approximate_neighbours(run, cells):
@@ -53,7 +55,7 @@ def test_approximate_neighbours(run, cells):
 
 
 def test_screened_movie_pairs(spark, source):
-    found = entry.queries()["approx_similar_movies"](spark, source)
+    found = jobs()["approx_similar_movies"](spark, source)
     assert_same_table(found, run_sql(source, similarity_sql.EXACT_SIMILAR_MOVIES))
 
 

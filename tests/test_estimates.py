@@ -2,8 +2,8 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import SparseVector
 
-from tastemesh.operators.matrix import as_ml_vectors
 from tastemesh.plans import pools, reports, reports_sql
 from tests.support import rating_matrix, rows_of, run_sql
 
@@ -32,5 +32,6 @@ def test_activity_quantiles_are_real_counts_at_the_right_rank(spark, source):
 
 
 def test_ml_vectors_are_the_rows_of_the_matrix(spark, awkward):
-    vectors = as_ml_vectors(pools.user_vectors(spark, awkward)).sort("user_id").collect()
-    assert np.array_equal([row.features.toArray() for row in vectors], rating_matrix(awkward)[2])
+    rows = pools.user_vectors(spark, awkward).sort("user_id").collect()
+    vectors = [SparseVector(row.vector_size, row.positions, row.stars).toArray() for row in rows]
+    assert np.array_equal(vectors, rating_matrix(awkward)[2])

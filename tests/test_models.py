@@ -128,24 +128,15 @@ def test_visitors_are_folded_into_the_saved_model(spark, tmp_path, output):
 
 
 @pytest.mark.parametrize("implicit", [False, True])
-def test_a_hit_fitted_from_sums_is_as_good_as_a_trained_one(spark, camps, monkeypatch, implicit):
-    cells, settings = history_cells(spark, camps), FactorSettings(2, implicit=implicit)
-    direct = Trainer(cells, settings).train()
-    monkeypatch.setattr("tastemesh.models.training.HIT_RATERS", 150)
-    split = Trainer(cells, settings).train()
-
-    def scores(model: FactorModel) -> np.ndarray:
-        (generosity, tastes), (quality, traits) = _side(model.users), _side(model.movies)
-        return model.mean + generosity + quality[-1] + tastes @ traits[-1]
-
-    wanted = 1 if implicit else rating_matrix(camps)[2][:, -1]
-    assert _rmse(scores(split) - wanted) < _rmse(scores(direct) - wanted) + 0.1
-
-
-def test_fitting_users_solves_the_same_equations_as_mllib(spark, camps):
+def test_training_is_the_same_however_the_hit_is_split(spark, camps, monkeypatch, implicit):
     cells = history_cells(spark, camps)
-    model = Trainer(cells, FactorSettings(3, implicit=True)).train()
-    np.testing.assert_allclose(_side(model.fit_users(cells))[1], _side(model.users)[1], atol=1e-4)
+    settings = FactorSettings(3, iterations=3, implicit=implicit)
+    whole = Trainer(cells, settings).train()
+    monkeypatch.setattr("tastemesh.models.training.SHARD_ROWS", 500)
+    monkeypatch.setattr("tastemesh.models.training.PART_ROWS", 70)
+    split = Trainer(cells, settings).train()
+    for one, other in [(whole.movies, split.movies), (split.users, split.fit_users(cells))]:
+        np.testing.assert_allclose(*(np.column_stack(_side(s)) for s in (one, other)), atol=1e-4)
 
 
 @pytest.mark.parametrize("data", ["camps", pytest.param("medium", marks=pytest.mark.exhaustive)])
@@ -182,14 +173,33 @@ def test_similar_movies_are_nearest_in_the_saved_model_and_of_one_camp(spark, ca
     np.testing.assert_allclose(cosines[nearest.movie_id, nearest.other_id], best, atol=1e-8)
 
 
-def test_daily_versions_follow_the_feed_however_the_runs_are_cut(spark, tmp_path):
-    def message(number: int, day: int, user: int, movie: int, rating: float) -> tuple:
-        epoch = NEW_YEAR + (day - 1) * DAY
-        return number, user, movie, rating, epoch, micros(epoch)
+def _message(number: int, day: int, user: int, movie: int, rating: float) -> tuple:
+    epoch = NEW_YEAR + (day - 1) * DAY
+    return number, user, movie, rating, epoch, micros(epoch)
+
 
+def test_late_messages_reach_the_next_version_once(spark, tmp_path, output):
+    day = 40_000
+    first = [_message(1, day, 7, 0, 4.5)]
+    source = write_tables(tmp_path, ratings=_two_camps(), rating_feed=first)
+    learning.factor_model_refresh(spark, source, output, 2)
+    late = [_message(2, day, 7, 2, 4.5), _message(3, day - 1, 8, 1, 4.5)]
+    write_tables(tmp_path, rating_feed=first + late + late)
+    report = rows_of(learning.factor_model_refresh(spark, source, output, 2))
+    days = [((row[0] - date(2024, 12, 31)).days, row[1]) for row in report]
+    assert days == [(day, 1), (day + 1, 2)]
+
+    store = Output(spark, output)
+    again = learning.factor_model_refresh(spark, source, output, 2)
+    assert rows_of(again) == report and Output(spark, output).last_number == store.last_number
+    assert all("/report" in file for file in again.inputFiles())
+    assert DailyFactors(store).load().users.where("user_id = 8").count() == 1
+
+
+def test_daily_versions_follow_the_feed_however_the_runs_are_cut(spark, tmp_path):
     changes = [(2, 7, 0, 4.5), (2, 7, 2, 4.5), (2, 7, 1, 1.5), (2, 8, 1, 5.0)]
     changes += [(3, 7, 3, 1.5), (3, 8, 1, 0.0), (4, 7, 500, 5.0), (7, 7, 5, 1.5)]
-    feed = [message(number, *change) for number, change in enumerate(changes)]
+    feed = [_message(number, *change) for number, change in enumerate(changes)]
     source = write_tables(tmp_path / "source", ratings=_two_camps(), rating_feed=feed)
     at_once, in_steps = str(tmp_path / "at_once"), str(tmp_path / "in_steps")
 
@@ -231,10 +241,20 @@ def test_clusters_are_tight_and_measured_from_their_means(spark, request, output
     assert (distances.argmin(axis=1) == found.cluster).mean() >= 0.95
     assert (found.distance**2).sum() <= 0.8 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
     stored = Output(spark, output).current("centres").sort("cluster", "genre").toPandas()
-    np.testing.assert_allclose(stored.share[stored.genre.isin(table.columns)], centres.ravel())
+    shares = stored.pivot(index="cluster", columns="genre", values="share").fillna(0)
+    np.testing.assert_allclose(shares, centres)
     assert (stored["size"] == np.bincount(found.cluster)[stored.cluster]).all()
 
 
+def test_clusters_take_any_number_of_genres(spark, tmp_path):
+    movies = [(movie, None, f"Camp {movie % 2}|Own {movie}") for movie in range(3000)]
+    ratings = [(movie % 100, movie, 3.0, 0) for movie in range(3000)]
+    source = write_tables(tmp_path, movies=movies, ratings=ratings)
+    found = rows_of(learning.user_taste_clusters(spark, source, num_clusters=2))
+    assert len({(user % 2, cluster) for user, cluster, _ in found}) == 2
+    assert {cluster for _, cluster, _ in found} == {0, 1}
+
+
 def test_the_saved_regression_recovers_a_planted_rule_for_unrated_movies(spark, tmp_path, output):
     kinds = product(["Drama", "War|War|", None], [4.0, 8.0, None], ["(1980)", "(2020) ", None])
     movies, means = [], []

@@ -1,6 +1,9 @@
 """The pruned neighbour search equals scoring every pair of dense vectors."""
 
+from hashlib import md5
+from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +13,7 @@ from hypothesis import strategies as st
 
 from tastemesh.kernels import neighbours as kernel
 from tastemesh.operators import approximate, neighbours
-from tastemesh.plans import recommendations, similarity, similarity_sql
+from tastemesh.plans import recommendations, requests, similarity, similarity_sql
 from tastemesh.sources.outputs import Output
 from tests.awkward import MOVIE_IDS, awkward_tables
 from tests.support import assert_same_table, rating_matrix, rows_of, run_sql, write_tables
@@ -20,6 +23,14 @@ MEASURES = {
     "pearson": (similarity.pearson_neighbours, similarity_sql.PEARSON_NEIGHBOURS),
 }
 
+REQUESTS = [
+    [(None, 1, 1), (4, 3, 2), (4, 3, 5), (4, 5, 0)],
+    [(4, 6, 5)],
+    [(4, None, 3), (4, 1, 9), (4, 1, None)],
+    None,
+    [],
+]
+
 
 def _dense_similarity(target: np.ndarray, user: np.ndarray, centred: bool) -> float:
     if centred and (np.ptp(target) == 0 or np.ptp(user) == 0):
@@ -79,17 +90,52 @@ def test_many_shards_in_waves_change_nothing(
     spark, request, monkeypatch, job, statement, data, shard_rows
 ):
     monkeypatch.setattr(neighbours, "SHARD_ROWS", shard_rows)
-    monkeypatch.setattr(neighbours, "BATCH_ROWS", 150)
+    monkeypatch.setattr(neighbours, "BATCH_ROWS", 700)
     source = request.getfixturevalue(data)
     assert_same_table(job(spark, source), run_sql(source, statement))
 
 
 @pytest.mark.parametrize(("job", "statement"), MEASURES.values(), ids=MEASURES)
-def test_very_wide_visitors_are_scored_by_a_join(spark, awkward, monkeypatch, job, statement):
-    monkeypatch.setattr(neighbours, "WIDE_TARGET", 5)
+def test_a_serving_index_finds_the_same(spark, awkward, monkeypatch, job, statement):
+    monkeypatch.setattr(neighbours, "BUCKET_ROWS", 500)
+    monkeypatch.setattr("tastemesh.plans.inputs.UserIndex", neighbours.ServingIndex)
     assert_same_table(job(spark, awkward), run_sql(awkward, statement))
 
 
+def test_a_small_search_opens_only_its_own_buckets(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BUCKET_ROWS", 100)
+    cells = spark.range(1000).selectExpr("id DIV 2", "id % 500", "3D")
+    index = neighbours.ServingIndex(cells.toDF("user_id", "movie_id", "rating"))
+    lookups = {"movie_id = 7": index._by_movie, "other_id % 250 = 3": index._by_user}
+    for needed, stored in lookups.items():
+        files = {file for (file,) in stored.where(needed).select("_metadata.file_path").collect()}
+        others = {urlparse(f).path for f in stored.inputFiles()} - {urlparse(f).path for f in files}
+        assert len(others) > 12
+        for path in others:
+            Path(path).write_text("made unreadable for the test")
+    found = index.nearest(spark.sql("SELECT -1L AS target_id, 7L AS movie_id, 5D AS rating"))
+    assert rows_of(index.ratings_of(found), "other_id", "movie_id") == [
+        (user, movie) for user in (3, 253) for movie in (6, 7)
+    ]
+
+
+def test_later_waves_ship_under_half_of_the_grid(spark, medium, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 2000)
+    monkeypatch.setattr(neighbours, "BATCH_ROWS", 200)
+    shipped, search = [], neighbours.search_tiles
+
+    def count_and_search(targets, users, *settings):
+        shipped.append(targets.count() + users.count())
+        return search(targets, users, *settings)
+
+    monkeypatch.setattr(neighbours, "search_tiles", count_and_search)
+    expected = run_sql(medium, similarity_sql.COSINE_NEIGHBOURS)
+    assert_same_table(similarity.cosine_neighbours(spark, medium), expected)
+    matrix, targets = rating_matrix(medium)[2], len(expected["user_id"].unique())
+    shards, batches = np.count_nonzero(matrix) // 2000, expected.num_rows // 200
+    assert len(shipped) > 1 and sum(shipped) < (len(matrix) * batches + targets * shards) / 2
+
+
 def test_visitors_with_equal_ratings_share_one_search(spark, tmp_path):
     tables = awkward_tables()
     copies = [(user, movie, 4.0) for user in range(290, 340) for movie in MOVIE_IDS[:3]]
@@ -113,6 +159,8 @@ def hand_sized(tmp_path):
         ratings=[(user, *rating, 0) for user, rated in stars.items() for rating in rated.items()],
         movies=[(movie,) for movie in range(1, 7)],
         answers=[(4, seq, 0, *answer) for seq, answer in enumerate(answers)],
+        page_actions=[(4, 9, 0, "submit")],
+        submissions=[(number, 0, records) for number, records in enumerate(REQUESTS)] * 2,
         visitors=[(5, 1, 1.0), (5, 3, 5.0)],
     )
 
@@ -131,12 +179,33 @@ def test_a_session_worked_out_by_hand(spark, hand_sized, measure):
     ("settings", "expected"),
     [({"only_unseen": True}, [(1, 5), (2, 4)]), ({"min_support": 2}, [(1, 3)])],
 )
-def test_lists_can_be_narrowed(spark, hand_sized, settings, expected):
-    job = recommendations.recommend_cosine
+@pytest.mark.parametrize("name", ["cosine", "sessions", "each_submit"])
+def test_lists_can_be_narrowed(spark, hand_sized, name, settings, expected):
+    job = getattr(recommendations, f"recommend_{name}")
     lists = job(spark, hand_sized, pool_share=1, neighbours=2, **settings)
     assert rows_of(lists, "rank", "movie_id") == expected
 
 
+@pytest.mark.parametrize("name", ["recommend_sessions", "recommend_each_submit"])
+def test_submitted_ratings_can_be_matched_within_a_pool(spark, hand_sized, name):
+    drawn = min(range(1, 5), key=lambda user: md5(b"42:%d" % user).hexdigest())
+    lists = getattr(recommendations, name)(spark, hand_sized, pool_share=0.25)
+    rated = run_sql(hand_sized, f"FROM ratings WHERE user_id = {drawn} ORDER BY movie_id")
+    assert rows_of(lists, "movie_id") == [(movie,) for movie in rated["movie_id"].to_pylist()]
+
+
+def test_a_request_gets_the_same_reply_alone_as_in_the_batch(spark, hand_sized):
+    nothing = ("nothing_rated", [], [], [])
+    expected = [("ok", [5, 4], [4.5, 0.5], [None, None]), ("no_match", [], [], []), *[nothing] * 3]
+    batch = requests.request_replies(spark, hand_sized, pool_share=1, neighbours=2)
+    assert rows_of(batch) == [(number, *reply) for number, reply in enumerate(expected)]
+
+    desk = requests.RequestDesk(spark, hand_sized, pool_share=1)
+    for sent, reply in zip(REQUESTS[:4], expected):
+        records = sent and [dict(zip(("userId", "movieId", "rating"), each)) for each in sent]
+        assert tuple(desk.reply(records, neighbours=2)) == reply
+
+
 def test_given_csv_files_take_the_place_of_the_tables(spark, hand_sized, tmp_path):
     ratings, movies = tmp_path / "ratings.csv", tmp_path / "movies.csv"
     ratings.write_text("userId,movieId,rating,timestamp\n9,3,2.0,0\n9,8,4.5,0\n")
@@ -145,15 +214,11 @@ def test_given_csv_files_take_the_place_of_the_tables(spark, hand_sized, tmp_pat
     assert rows_of(lists) == [(5, 1, "Eighth, The", "War", None, None)]
 
 
-@pytest.mark.parametrize(
-    ("data", "sample"),
-    [("awkward", 180), pytest.param("medium", 500, marks=pytest.mark.exhaustive)],
-)
+@pytest.mark.parametrize(("data", "block_rows"), [("awkward", 1000), ("medium", 10_000)])
 def test_approximate_neighbours_are_true_cosines_and_nearly_the_best(
-    spark, request, monkeypatch, data, sample
+    spark, request, monkeypatch, data, block_rows
 ):
-    monkeypatch.setattr(approximate, "SAMPLE_USERS", sample)
-    monkeypatch.setattr(approximate, "SMALL_POOL", 0)
+    monkeypatch.setattr(approximate, "BLOCK_ROWS", block_rows)
     source = request.getfixturevalue(data)
     users, _, matrix = rating_matrix(source)
     units = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
@@ -171,6 +236,14 @@ def test_approximate_neighbours_are_true_cosines_and_nearly_the_best(
     assert 0.9 <= found.similarity.sum() / np.partition(cosines, -30)[:, -30:].sum(dtype=float) < 1
 
 
+def test_two_heavy_users_with_near_equal_histories_find_each_other(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(approximate, "BLOCK_ROWS", 1000)
+    twins = [(user, movie, 1.0 + movie % 5, 0) for user in (-1, -2) for movie in MOVIE_IDS[:user]]
+    source = write_tables(tmp_path, ratings=awkward_tables()["ratings"] + twins)
+    found = similarity.approx_user_neighbours(spark, source).where("user_id IN (-1, -2)")
+    assert rows_of(found.where("rank = 1"), "user_id", "neighbour_id") == [(-2, -1), (-1, -2)]
+
+
 def test_lists_for_all_users_follow_from_the_published_neighbours(spark, awkward, output):
     lists = recommendations.approx_recommend_all_users(spark, awkward, output)
     nearest = Output(spark, output).current("neighbours").toPandas()

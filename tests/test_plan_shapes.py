@@ -1,37 +1,22 @@
-"""No plan that a job runs, intermediate ones included, has a step that cannot scale."""
-
-import re
+"""No plan that a job runs has a step that cannot scale. Jobs with SQL are checked beside that."""
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from tastemesh.cli import jobs
-
-# A global window is one that sorts a single partition.
-UNSCALABLE = re.compile(
-    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
-    r"|Window \[.*\n.*Sort .*\n.*Exchange SinglePartition"
-)
+from tests.support import unscalable_steps
+from tests.test_against_sql import STATEMENTS
 
 
 @pytest.mark.parametrize(
     "query",
     ["SELECT * FROM range(9), range(9)", "SELECT row_number() OVER (ORDER BY id) FROM range(9)"],
 )
-def test_the_pattern_spots_such_steps(spark, capsys, query):
-    spark.sql(query).explain()
-    assert UNSCALABLE.search(capsys.readouterr().out)
+def test_the_pattern_spots_such_steps(spark, query):
+    assert unscalable_steps(spark.sql(query))
 
 
 @pytest.mark.exhaustive
-@pytest.mark.parametrize("name", jobs())
-def test_no_cross_join_row_udf_or_global_window(spark, awkward, monkeypatch, capsys, name):
-    start_writing = DataFrameWriter.__init__
-
-    def explain_and_write(writer, rows):
-        rows.explain()
-        start_writing(writer, rows)
-
-    monkeypatch.setattr(DataFrameWriter, "__init__", explain_and_write)
-    jobs()[name](spark, awkward).explain()
-    assert not UNSCALABLE.findall(capsys.readouterr().out)
+@pytest.mark.usefixtures("scalable_plans")
+@pytest.mark.parametrize("name", [name for name in jobs() if name not in STATEMENTS])
+def test_no_cross_join_row_udf_or_global_window(spark, awkward, name):
+    assert not unscalable_steps(jobs()[name](spark, awkward))

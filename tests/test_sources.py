@@ -8,9 +8,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tastemesh.sources import csv_files, outputs, scratch
-from tastemesh.sources.outputs import Output, Table
-from tastemesh.sources.tables import SCHEMAS, SchemaError, ratings_from_records, read_table
+from tastemesh.plans.recommendations import recommend_cosine
+from tastemesh.plans.reports import popular_movies
+from tastemesh.sources import csv_files, scratch, segments
+from tastemesh.sources.outputs import Output
+from tastemesh.sources.schemas import SCHEMAS, SchemaError
+from tastemesh.sources.segments import Table
+from tastemesh.sources.tables import ratings_from_records, read_table
 from tests.support import rows_of
 
 PAIRS = "id bigint, value string"
@@ -96,7 +100,7 @@ def test_a_stopped_run_publishes_none_of_its_tables(spark, output):
 
 
 def test_keyed_and_appended_tables_across_a_rewrite(spark, output, monkeypatch):
-    monkeypatch.setattr(outputs, "MAX_CHANGE_SETS", 3)
+    monkeypatch.setattr(segments, "FEWEST_MERGED", 3)
     keyed, log = Table("keyed", PAIRS, key=("id",)), Table("log", PAIRS)
     batches = [
         [(1, "a"), (2, "a")],
@@ -112,6 +116,43 @@ def test_keyed_and_appended_tables_across_a_rewrite(spark, output, monkeypatch):
         with store.publish() as version:
             store.add(version, keyed, store.add(version, log, spark.createDataFrame(batch, PAIRS)))
         expected = [row for row in expected if row[0] not in dict(batch)] + batch
-        assert rows_of(store.read(keyed)) == sorted(expected)
-    assert rows_of(store.read(log)) == sorted(sum(batches, []))
-    assert [version.number for version in store.versions if "keyed" in version.names] == [0, 3]
+        assert rows_of(store.read(keyed)) == rows_of(store.current("keyed")) == sorted(expected)
+    assert rows_of(store.read(log)) == rows_of(store.current("log")) == sorted(sum(batches, []))
+    assert "keyed.since-0-in-1" in store.versions[2].names
+
+
+def test_small_batches_are_merged_with_each_other_but_not_with_a_large_base(spark, output):
+    keyed, store = Table("keyed", PAIRS, key=("id",)), Output(spark, output)
+    base = store.replace("keyed", spark.range(20_000).selectExpr("id", "md5(string(id)) AS value"))
+    for number in range(18):
+        changed = spark.sql(f"SELECT {number}L AS id, 'new' AS value")
+        with store.publish() as version:
+            store.add(version, keyed, changed, removed=changed.selectExpr("id + 100 AS id"))
+    table = store.read(keyed)
+    later_files = set(table.inputFiles()) - set(base.inputFiles())
+    assert set(base.inputFiles()) < set(table.inputFiles())
+    assert len({Path(file).parent for file in later_files}) < segments.FEWEST_MERGED
+    assert (table.count(), table.where("value = 'new'").count()) == (20_000 - 18, 18)
+    with pytest.raises(ValueError, match="changes in other folders"):
+        store.current_path("keyed")
+
+
+def test_a_pass_releases_the_one_before_and_a_publishing_job_leaves_nothing(spark, small, output):
+    with scratch.scratch_scope(spark):
+        folder = Path(urlparse(scratch.scratch_path(spark)).path).parent
+        assert not recommend_cosine(spark, small, output).isEmpty()
+        assert not list(folder.iterdir())
+        passes, state = scratch.Passes(spark), spark.range(1)
+        for _ in range(3):
+            with passes.next():
+                state = scratch.materialize(state.selectExpr("id + 1 AS id"))
+        assert rows_of(state) == [(3,)] and len(list(folder.iterdir())) == 1
+
+
+def test_a_source_may_hold_csv_files(spark, tmp_path):
+    (tmp_path / "ratings.csv").write_text("userId,movieId,rating,timestamp\n1,5,2.0,0\n2,5,3.0,0\n")
+    with pytest.raises(SchemaError, match="movies: there is no such table"):
+        popular_movies(spark, str(tmp_path))
+    (tmp_path / "movies.csv").write_text("movieId,title,genres\n5,Fifth,War\n")
+    popular = popular_movies(spark, str(tmp_path), min_ratings=2)
+    assert rows_of(popular, "title", "avg_rating") == [("Fifth", 2.5)]

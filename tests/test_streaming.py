@@ -3,12 +3,14 @@
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from time import sleep
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tastemesh.cli import jobs
-from tastemesh.sources import filesystem
+from tastemesh.sources import filesystem, segments
+from tastemesh.sources.outputs import Output
 from tastemesh.streaming import feed
 from tests.awkward import awkward_tables
 from tests.support import DAY, NEW_YEAR, assert_same_table, micros, rows_of, run_sql, write_tables
@@ -67,15 +69,35 @@ def test_a_late_rating_joins_two_sittings_and_leaves_older_ones_alone(spark, tmp
     ]
 
 
-def test_a_horizon_keeps_late_messages_within_it_and_still_drops_copies(spark, tmp_path, output):
+def test_a_small_late_batch_opens_only_its_own_buckets(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(segments, "BUCKET_BYTES", 4000)
+    crowd = [(user, user, 1, 4.0, NEW_YEAR + user, micros(NEW_YEAR)) for user in range(1, 5000)]
+    source = write_tables(tmp_path, rating_feed=crowd)
+    feed.stream_rating_sittings(spark, source, output)
+    for table in (feed.SITTINGS, feed.TIMELY_RATINGS):
+        stored = Output(spark, output).read(table)
+        own = Path(stored.where("user_id = 1").select("_metadata.file_path").first()[0]).parent.name
+        others = [file for file in stored.inputFiles() if Path(file).parent.name != own]
+        assert len(others) > 6
+        for file in others:
+            Path(urlparse(file).path).write_text("made unreadable for the test")
+
+    write_tables(tmp_path, rating_feed=[_message(0, -600)])
+    feed.stream_rating_sittings(spark, source, output)
+    user = spark.range(1, 2).toDF("user_id")
+    sittings = Output(spark, output).read(feed.SITTINGS, touching=user).join(user, "user_id")
+    assert rows_of(sittings, "first_epoch", "num_ratings") == [(NEW_YEAR - 600, 2)]
+
+
+def test_messages_count_once_however_late_they_come(spark, tmp_path, output):
     deliveries = [
         [_message(1, 0), _message(2, 10 * DAY)],
         [_message(1, 0), _message(2, 10 * DAY), _message(3, 8 * DAY), _message(4, 6 * DAY)],
     ]
     for delivery in deliveries:
         source = write_tables(tmp_path, rating_feed=delivery)
-        trending = feed.stream_trending_movies(spark, source, output, horizon_days=3)
-    assert set(rows_of(trending, "movie_id", "num_ratings")) == {(1, 1), (2, 1), (3, 1)}
+        trending = feed.stream_trending_movies(spark, source, output)
+    assert set(rows_of(trending, "movie_id", "num_ratings")) == {(1, 1), (2, 1), (3, 1), (4, 1)}
 
 
 def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path, output):
