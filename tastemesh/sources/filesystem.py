@@ -27,6 +27,12 @@ def glob(context: SparkContext, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(path) or ()]
 
 
+def qualified(context: SparkContext, location: str) -> str:
+    """A location with the scheme and host that Spark would take it to have."""
+    system, path = _resolve(context, location)
+    return system.makeQualified(path).toString()
+
+
 def size(context: SparkContext, folder: str) -> int:
     """The bytes of all files in a folder."""
     system, path = _resolve(context, folder)
