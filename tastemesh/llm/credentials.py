@@ -52,21 +52,22 @@ WEAK_DETECTORS = (
     Detector(
         "identifier",
         False,
-        rf"(?i)(?<![a-z])(?:user(?:_?name)?|login|uid|(?:account|app|client|key|user)[_-]?s?id)"
+        r"(?i)(?<![a-z])(?:user(?:_?name)?|login|uid|(?:account|app|client|key|user)[_-]?s?id)"
         rf"{_ASSIGNED}[\w.@-]{{3,}}+",
         ":=",
     ),
     Detector(
         "endpoint",
         False,
-        rf"""(?i)(?<![a-z])(?:[a-z][a-z0-9+]{{1,15}}://[^\s"'<>]*[\w/]"""
+        r"""(?i)(?<![a-z])(?:[a-z][a-z0-9+]{{1,15}}://[^\s"'<>]*[\w/]"""
         rf"|(?:host(?:name)?|server|endpoint){_ASSIGNED}\w[\w.-]++(?!://)(?::[0-9]++)?)",
         ":=",
     ),
     Detector(
         "passphrase",
         True,
-        rf"""(?i)(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd?|pin|key|auth){_ASSIGNED}[^\s"',;]{{3,}}+""",
+        r"(?i)(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd?|pin|key|auth)"
+        rf"""{_ASSIGNED}[^\s"',;]{{3,}}+""",
         ":=",
     ),
     Detector("url_login", True, r"(?<=://)[^\s/:@]++:[^\s/@]++(?=@)", "@"),

@@ -127,4 +127,5 @@ def _lowest(rows: DataFrame, key: str, *columns: str) -> DataFrame:
 def _one_each(rows: DataFrame, chosen: DataFrame, column: str) -> DataFrame:
     """The column, as ``payload``, of one row for each chosen version of a document."""
     matching = rows.join(chosen, ["doc_id", "version"], "left_semi")
-    return matching.groupBy("doc_id", "version").agg(F.first(column).alias("payload")).drop("version")
+    single = matching.groupBy("doc_id", "version").agg(F.first(column).alias("payload"))
+    return single.drop("version")

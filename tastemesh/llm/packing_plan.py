@@ -2,7 +2,8 @@
 
 Every way to fill a sequence exactly with up to three lengths is a pattern. Non-negative least
 squares finds how often to repeat each pattern so that the lengths used match the histogram. The
-repeats are rounded, and the pieces that this leaves over are packed by best fit.
+repeats are rounded, and the pieces that this leaves over are packed by best fit. There are about
+``capacity ** 2 / 12`` patterns, however many documents there are.
 """
 
 from bisect import bisect_left, insort
@@ -64,8 +65,9 @@ def full_patterns(histogram: np.ndarray) -> np.ndarray:
     patterns = []
     for shortest in lengths[3 * lengths <= capacity]:
         middle = lengths[(lengths >= shortest) & (shortest + 2 * lengths <= capacity)]
-        triples = np.column_stack(np.broadcast_arrays(shortest, middle, capacity - shortest - middle))
-        patterns.append(triples[occurs[triples[:, 2]]])
+        longest = capacity - shortest - middle
+        triples = np.column_stack(np.broadcast_arrays(shortest, middle, longest))
+        patterns.append(triples[occurs[longest]])
     return np.concatenate(patterns)
 
 

@@ -69,7 +69,7 @@ class Vocabulary:
         return counts
 
     def log_shares(self, counts: np.ndarray) -> np.ndarray:
-        """Log10 unigram probabilities, with half a count added to every token and to the unknown."""
+        """Log10 unigram probabilities, adding half a count to each token and to the unknown."""
         return np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.size + 1)))
 
     def _by_part(self, numbers: np.ndarray) -> Iterator[tuple[Arrays, np.ndarray]]:

@@ -181,7 +181,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 
 def _revisits(pages: DataFrame) -> DataFrame:
-    """The pages whose payload an ``original`` with a lower id has too. Only digests are shuffled."""
+    """The pages that repeat an ``original`` with a lower id. Only digests are shuffled."""
     large = pages.where(F.length("payload") >= MIN_REVISIT_BYTES)
     digests = materialize(large.select("page_id", "digest"))
     repeated = (
