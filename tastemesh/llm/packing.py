@@ -16,29 +16,47 @@ from tastemesh.llm.corpus import (
 )
 from tastemesh.llm.numbering import bounds_of, owners_of
 from tastemesh.llm.packing_plan import Run, plan_sequences
-from tastemesh.llm.tokenizing import TokenIds, shared_encoder
+from tastemesh.llm.tokenizing import TokenIds, id_columns, shared_encoder
 from tastemesh.operators.ordering import number_rows
 from tastemesh.sources.schemas import small_table
 from tastemesh.sources.scratch import materialize
 
-_PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+_PIECES = "doc_id bigint, piece int, start bigint, length bigint"
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, with_ids: bool = False
+) -> DataFrame:
     """Give every piece of every document a ``sequence_id`` and an ``offset`` in that sequence.
 
     The other columns are those of ``cut_pieces``. A null or empty text is the end id alone. Rows
     without an id are skipped, repeated rows are each packed, and other columns are ignored. Pieces
     of equal length take their slots in the order of their ids. No rows give no sequences.
     """
-    return place_pieces(materialize(cut_pieces(docs, tokenizer, end_id, capacity)), capacity)
+    pieces = cut_pieces(docs, tokenizer, end_id, capacity, with_ids)
+    return place_pieces(materialize(pieces), capacity)
 
 
-def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
+def assemble_sequences(placed: DataFrame) -> DataFrame:
+    """Join pieces that were packed ``with_ids`` into one training row per ``sequence_id``.
+
+    Beside its ``ids`` a row has its pieces' ``doc_ids`` and ``offsets``, for attention masks.
+    """
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    return placed.groupBy("sequence_id").agg(
+        F.flatten(pieces["ids"]).alias("ids"),
+        pieces["doc_id"].alias("doc_ids"),
+        pieces["offset"].alias("offsets"),
+    )
+
+
+def cut_pieces(
+    docs: DataFrame, tokenizer: str, end_id: int, capacity: int, with_ids: bool = False
+) -> DataFrame:
     """Encode each text and cut it into pieces of ``capacity`` ids, after a shorter first one.
 
     Returns ``doc_id``, ``piece`` from 0, its ``start`` and ``length`` among the document's ids,
-    and ``ids_crc32``, with which a loader can verify the ids that it puts there.
+    their checksum ``ids_crc32`` and, if asked for, the ``ids`` themselves.
     """
     to_ids = shared_encoder(docs.sparkSession, tokenizer, end_id)
 
@@ -55,10 +73,10 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> D
                 numbers - first_pieces[doc],
                 pieces.bounds[:-1] - bounds[doc],
                 np.diff(pieces.bounds),
-                pieces.checksums(),
+                *pieces.columns(with_ids),
             )
 
-    return map_batches(identified_texts(docs), task, _PIECES)
+    return map_batches(identified_texts(docs), task, f"{_PIECES}, {id_columns(with_ids)}")
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

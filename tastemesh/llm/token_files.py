@@ -15,7 +15,6 @@ from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
-import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +30,7 @@ from tastemesh.llm.corpus import (
 from tastemesh.llm.files import create_file, open_file, unique_name
 from tastemesh.llm.numbering import bounds_of
 from tastemesh.llm.range_coder import decode, encode
-from tastemesh.llm.tokenizing import TokenIds, shared_encoder
+from tastemesh.llm.tokenizing import TokenIds, id_columns, shared_encoder
 from tastemesh.operators.ordering import running_sum
 from tastemesh.operators.tiles import count_parts
 from tastemesh.sources.scratch import materialize
@@ -89,15 +88,11 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
             with open_file(f"{folder}/{block['file']}") as source:
                 doc_ids, tokens = unpack_block(source.read_at(block["size"], block["position"]))
             starts = block["start"] + tokens.bounds[:-1]
-            columns = [doc_ids, starts, np.diff(tokens.bounds), tokens.checksums()]
-            if with_ids:
-                columns.append(pa.ListArray.from_arrays(tokens.bounds, tokens.ids.view(np.int32)))
-            yield columns
+            yield doc_ids, starts, np.diff(tokens.bounds), *tokens.columns(with_ids)
 
     manifest = spark.read.parquet(f"{folder}/manifest")
     tasks = count_parts(spark, manifest.count(), _BLOCKS_PER_TASK, fewest_rows=1)
-    schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
-    schema += ", ids array<int>" if with_ids else ""
+    schema = f"doc_id bigint, start bigint, n_tokens bigint, {id_columns(with_ids)}"
     return map_batches(manifest.repartition(tasks), read_blocks, schema)
 
 

@@ -44,10 +44,17 @@ class TokenIds(NamedTuple):
     ids: np.ndarray
     bounds: np.ndarray
 
-    def checksums(self) -> list[int]:
-        """The CRC-32 of each run of ids, as little-endian unsigned 32-bit numbers."""
+    def columns(self, with_ids: bool) -> list[list[int] | pa.Array]:
+        """The ``id_columns`` of each run of ids."""
         stored = self.ids.astype("<u4", copy=False)
-        return [zlib.crc32(stored[start:end]) for start, end in pairwise(self.bounds.tolist())]
+        checksums = [zlib.crc32(stored[start:end]) for start, end in pairwise(self.bounds.tolist())]
+        lists = pa.ListArray.from_arrays(self.bounds, stored.view("<i4"))
+        return [checksums, lists] if with_ids else [checksums]
+
+
+def id_columns(with_ids: bool) -> str:
+    """The CRC-32 of some ids as little-endian unsigned 32-bit numbers, and perhaps the ids."""
+    return "ids_crc32 bigint, ids array<int>" if with_ids else "ids_crc32 bigint"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tastemesh.llm.jobs import TRAINING_TOKENIZER, packed_sequences
-from tastemesh.llm.packing import pack_documents
+from tastemesh.llm.packing import assemble_sequences, pack_documents
 from tastemesh.llm.packing_plan import fit_repeats, full_patterns, plan_sequences
 from tastemesh.llm.tokenizing import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -92,6 +92,18 @@ def test_odd_rows_are_cut_and_placed(spark, many_partitions, capacity):
     count_sequences(rows_of(packed, "sequence_id", "offset", "length"), capacity)
 
 
+def test_sequences_hold_the_ids_of_their_pieces_at_their_offsets(spark):
+    texts, path = [prose(seed, seed) for seed in range(20)], tokenizer_file(TRAINING_TOKENIZER)
+    placed = pack_documents(documents(spark, texts), path, 0, 64, with_ids=True)
+    found = {
+        doc_id: ids[start:end]
+        for _, ids, doc_ids, offsets in assemble_sequences(placed).collect()
+        for doc_id, start, end in zip(doc_ids, offsets, [*offsets[1:], None])
+    }
+    encodings = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert found == {doc_id: [*encoding.ids, 0] for doc_id, encoding in enumerate(encodings)}
+
+
 def test_no_documents_give_no_sequences(spark):
     assert pack_documents(documents(spark, []), tokenizer_file(TRAINING_TOKENIZER), 0).isEmpty()
 
