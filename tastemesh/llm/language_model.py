@@ -170,9 +170,8 @@ def _trigram_units(texts: DataFrame, model: LanguageModel) -> DataFrame:
         for _, (doc_ids, units) in unpack(batches):
             yield sum_by([doc_ids], units)
 
-    def delivered(parcels: DataFrame) -> DataFrame:
-        """Any task can serve any route, so Spark may split the busy ones."""
-        return parcels.hint("rebalance", "route").sortWithinPartitions("route")
-
-    answers = map_batches(delivered(map_batches(texts, ask, PARCELS)), answer, PARCELS)
-    return map_batches(delivered(answers), collect, "doc_id bigint, units bigint")
+    # Any task can serve any shard, so Spark may split the requests of a busy one.
+    requests = map_batches(texts, ask, PARCELS).hint("rebalance", "route")
+    answers = map_batches(requests.sortWithinPartitions("route"), answer, PARCELS)
+    by_document = answers.repartition("route").sortWithinPartitions("route")
+    return map_batches(by_document, collect, "doc_id bigint, units bigint")
