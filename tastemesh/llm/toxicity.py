@@ -9,7 +9,7 @@ Weights are never negative, so harmless words cannot outvote an insult.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -28,18 +28,23 @@ from tastemesh.llm.corpus import (
     texts_of,
 )
 from tastemesh.llm.label_model import LabelModel, fit_label_model, logistic
-from tastemesh.llm.numbering import bounds_of, opens_run
+from tastemesh.llm.numbering import bounds_of
 from tastemesh.llm.voters import Terms, Voters, standard_voters
 from tastemesh.operators.joins import lookup_side
+from tastemesh.operators.ordering import top_k
+from tastemesh.sources.scratch import materialize
 
 THRESHOLD = 0.7
 
-# The classifier is fitted on at most this many documents, with this many terms of its own.
+# The classifier is fitted on at most this many documents.
 MOST_EXAMPLES = 40_000
+
+# The size of the model: the most mined terms that vote, and the most further terms with a weight.
 MOST_TERMS = 1024
 
 # A term is telling from this log-likelihood ratio on, which takes about five toxic mentions.
 _LEAST_EVIDENCE = 9.0
+_FEATURES_PER_TEXT = 8
 
 _SWEEPS = 60
 _L1_PENALTY, _L2_PENALTY = 0.1, 0.01
@@ -78,13 +83,10 @@ def train_toxicity_model(
     voters = standard_voters(_mine_terms(labelled.where(F.isnotnull("toxic"))))
     label_model, documents = _fit_votes(labelled, voters)
 
-    def posterior(_: pa.RecordBatch, batch: Terms) -> np.ndarray:
-        return label_model.posterior(voters.vote(batch))
-
-    lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(documents, 1)))
-    sample = texts.withColumn("doc_id", lot).where(F.col("doc_id") < most_examples)
-    terms = sorted({*voters.terms, *_telling_terms(sample, posterior, label_model.shares[1])})
-    weights, bias = _fit_classifier(sample, voters, label_model, terms, most_examples)
+    sample = _label_sample(texts, documents, most_examples, voters, label_model)
+    learned = _telling_terms(sample, label_model.shares[1], _FEATURES_PER_TEXT)
+    terms = sorted({*voters.terms, *learned})
+    weights, bias = _fit_classifier(sample, voters, terms, label_model.shares[1], most_examples)
     return ToxicityModel(voters, label_model, terms, weights, bias)
 
 
@@ -102,51 +104,45 @@ def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRES
     return filter_texts(docs, lambda texts: model.score(texts) < threshold)
 
 
-def _telling_terms(
-    texts: DataFrame, toxic: Callable[[pa.RecordBatch, Terms], np.ndarray], share: float
-) -> list[str]:
-    """The terms that are all but confined to toxic texts, strongest evidence first."""
-
-    def task(batches: Batches) -> Iterator[Columns]:
-        for rows in text_batches(batches):
-            batch = Terms(rows["text"])
-            yield batch.tally(toxic(rows, batch))
-
-    # A telling term has fifty times fewer clean mentions than any term has.
-    for_toxic, for_clean = math.log((1 - (1 - share) / 50) / share), -math.log(50)
-    evidence = for_toxic * F.sum("toxic") + for_clean * F.sum("clean")
-    strongest = (
-        map_batches(texts, task, "term string, toxic double, clean double")
-        .groupBy("term")
-        .agg(F.round(evidence, 3).alias("evidence"))
-        .where(F.col("evidence") >= _LEAST_EVIDENCE)
-        .orderBy(F.desc("evidence"), F.desc(F.length("term")), "term")
-        .limit(MOST_TERMS)
-    )
-    return [row["term"] for row in strongest.collect()]
+def _mine_terms(labelled: DataFrame) -> list[str]:
+    """The words and stems that labels mark as toxic, strongest evidence first."""
+    documents, toxic = labelled.agg(F.count("*"), F.sum("toxic")).first()
+    return _telling_terms(labelled, (toxic + 1) / (documents + 2), per_text=1) if toxic else []
 
 
-def _mine_terms(labelled: DataFrame) -> list[str]:
-    """The words and stems that labels mark as toxic, strongest evidence first.
+def _telling_terms(texts: DataFrame, share: float, per_text: int) -> list[str]:
+    """Terms that are all but confined to the ``toxic`` texts, strongest evidence first.
 
-    A term has to be the strongest of its form in some toxic document. That leaves out the rare
-    words that only stand beside an insult in a much copied text.
+    A term must be among the ``per_text`` strongest words, or stems, of some toxic text. So the rare
+    words that merely stand beside an insult in a much copied text cannot crowd out the others.
     """
-    documents, toxic = labelled.agg(F.count("*"), F.sum("toxic")).first()
-    if not toxic:
-        return []
-    share = (toxic + 1) / (documents + 2)
-    telling = _telling_terms(labelled, lambda rows, _: rows["toxic"].to_numpy(), share)
-    is_stem = np.array([term.endswith("*") for term in telling], bool)
 
-    def task(batches: Batches) -> Iterator[Columns]:
+    def tally(batches: Batches) -> Iterator[Columns]:
         for batch in text_batches(batches):
-            rows, places = Terms(batch["text"]).find(telling)
-            for of_form in (is_stem[places], ~is_stem[places]):
-                yield [places[of_form][opens_run(rows[of_form])]]
+            yield Terms(batch["text"]).tally(batch["toxic"].to_numpy())
 
-    strongest = map_batches(labelled.where(F.col("toxic") == 1), task, "place int").distinct()
-    return [telling[place] for (place,) in sorted(strongest.collect())]
+    def list_terms(batches: Batches) -> Iterator[Columns]:
+        for batch in text_batches(batches):
+            for rows, terms in Terms(batch["text"]).by_form():
+                yield batch["version"].take(rows), terms
+
+    # A telling term has fifty times fewer clean mentions than the average term.
+    for_toxic, for_clean = math.log((1 - (1 - share) / 50) / share), -math.log(50)
+    evidence = F.round(for_toxic * F.sum("toxic") + for_clean * F.sum("clean"), 3)
+    sums = map_batches(texts, tally, "term string, toxic double, clean double").groupBy("term")
+    telling = sums.agg(evidence.alias("evidence")).where(F.col("evidence") >= _LEAST_EVIDENCE)
+
+    toxic = texts.where(F.col("toxic") > 0.5).select("text", F.xxhash64("text").alias("version"))
+    mentioned = (
+        map_batches(toxic, list_terms, "version bigint, term string")
+        .join(materialize(telling), "term")
+        .withColumn("is_stem", F.col("term").endswith("*"))
+        .distinct()
+    )
+    strongest_first = [F.desc("evidence"), F.desc(F.length("term")), "term"]
+    chosen = top_k(mentioned, ["version", "is_stem"], strongest_first, per_text)
+    best = chosen.select("term", "evidence").distinct().orderBy(*strongest_first).limit(MOST_TERMS)
+    return [row["term"] for row in best.collect()]
 
 
 def _fit_votes(labelled: DataFrame, voters: Voters) -> tuple[LabelModel, int]:
@@ -173,25 +169,39 @@ def _features(batch: Terms, terms: list[str], votes: np.ndarray) -> tuple[np.nda
     return np.append(rows, voted), np.append(places, len(terms) + voters)
 
 
+def _label_sample(
+    texts: DataFrame, documents: int, size: int, voters: Voters, label_model: LabelModel
+) -> DataFrame:
+    """About ``size`` texts, each with its ``lot`` and its posterior label as ``toxic``."""
+
+    def task(batches: Batches) -> Iterator[Columns]:
+        for batch in text_batches(batches):
+            yield *batch.columns, label_model.posterior(voters.vote(Terms(batch["text"])))
+
+    lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(documents, 1))).alias("lot")
+    drawn = texts.select(lot, "text").where(F.col("lot") < size)
+    return materialize(map_batches(drawn, task, "lot bigint, text string, toxic double"))
+
+
 def _fit_classifier(
-    sample: DataFrame, voters: Voters, label_model: LabelModel, terms: list[str], most_examples: int
+    sample: DataFrame, voters: Voters, terms: list[str], share: float, most_examples: int
 ) -> tuple[np.ndarray, float]:
-    def describe(texts: pa.Array) -> Columns:
-        batch = Terms(texts)
-        votes = voters.vote(batch)
-        rows, features = _features(batch, terms, votes)
-        offsets = bounds_of(np.bincount(rows, minlength=len(texts)))
-        by_text = features[np.argsort(rows, kind="stable")].astype(np.int16)
-        return label_model.posterior(votes), pa.ListArray.from_arrays(offsets, by_text)
+    def task(batches: Batches) -> Iterator[Columns]:
+        for batch in text_batches(batches):
+            own = Terms(batch["text"])
+            rows, features = _features(own, terms, voters.vote(own))
+            offsets = bounds_of(np.bincount(rows, minlength=len(batch)))
+            by_text = features[np.argsort(rows, kind="stable")].astype(np.int16)
+            yield batch["lot"], batch["toxic"], pa.ListArray.from_arrays(offsets, by_text)
 
-    described = describe_texts(sample, describe, "target double, features array<smallint>")
+    described = map_batches(sample, task, "lot bigint, target double, features array<smallint>")
     examples = described.orderBy(*described.columns).limit(most_examples).toArrow()
     lists = examples["features"].combine_chunks()
     features = lists.flatten().to_numpy()
     rows = lists.value_parent_indices().to_numpy()[np.argsort(features, kind="stable")]
     sizes = np.bincount(features, minlength=len(terms) + len(voters.names))
     having = [rows[start:end] for start, end in pairwise(bounds_of(sizes))]
-    return _descend(having, examples["target"].to_numpy(), label_model.shares[1])
+    return _descend(having, examples["target"].to_numpy(), share)
 
 
 def _descend(

@@ -3,6 +3,7 @@
 A term is a whole word in lower case, or the first letters of one followed by ``*``.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,6 +63,11 @@ class Terms:
         rows, places = self.mentions(terms)
         return distinct_pairs(rows[np.nonzero(places >= 0)[0]], places[places >= 0])
 
+    def by_form(self) -> Iterator[tuple[np.ndarray, pa.Array]]:
+        """The texts and their different words; then the same for each length of stem."""
+        rows, words = distinct_pairs(self._rows, self._ids)
+        return ((rows, form.take(words)) for form in self._forms)
+
     def tally(self, toxic: np.ndarray) -> Columns:
         """Each term's toxic and clean mentions: one per different word of a text that has it."""
         rows, words = distinct_pairs(self._rows, self._ids)

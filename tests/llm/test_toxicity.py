@@ -68,6 +68,15 @@ def test_labels_teach_another_language_from_a_bounded_sample(spark):
     assert model.score(pa.array([f"{prose(1, 30_000)} vexab vexac vexad vexaf"]))[0] >= 0.7
 
 
+def test_a_much_copied_toxic_text_does_not_crowd_out_other_terms(spark):
+    texts = _corpus([f"vexa{ending}" for ending in "bcdfghjk"])
+    copied = " ".join(f"{number}q" for number in range(2000)) + " idiot scum"
+    docs = documents(spark, texts + [f"{copied} {number}" for number in range(300)])
+    labels = _labels(spark, [(at, int(at % 5 == 0 or at >= 600)) for at in range(0, 900, 2)])
+    scores = train_toxicity_model(docs, labels).score(pa.array([*texts, copied]))
+    assert (scores >= 0.7).tolist() == [at % 5 == 0 for at in range(601)]
+
+
 def test_odd_rows_without_any_label(spark):
     texts = _corpus(["idiot", "moron", "loser", "pathetic", "scum", "trash", "grob"])
     rows = [*enumerate([*texts, *ODD_TEXTS]), (0, texts[0]), (1, texts[1]), (None, "fine")]
