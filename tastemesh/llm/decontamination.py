@@ -9,6 +9,7 @@ Words are the runs of letters, digits and non-ASCII characters, with A to Z in l
 
 from collections.abc import Iterator
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -100,7 +101,7 @@ def longest_matches(
 
 def _store(benchmark: DataFrame) -> list[str]:
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text())
-    return materialize(items.where(F.isnotnull("item_id"))).inputFiles()
+    return list(map(unquote, materialize(items.where(F.isnotnull("item_id"))).inputFiles()))
 
 
 class _Overlaps(NamedTuple):

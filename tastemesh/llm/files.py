@@ -4,18 +4,34 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
+from pyspark.sql import SparkSession
+
+from tastemesh.sources import filesystem
 
 Arrays = dict[str, np.ndarray]
 
 
+def new_folder(spark: SparkSession, folder: str) -> str:
+    """The full address of a folder to write into. One that holds anything is refused."""
+    if filesystem.glob(spark.sparkContext, f"{folder}/*"):
+        raise FileExistsError(f"{folder} is not empty")
+    return shared_folder(spark, folder)
+
+
+def shared_folder(spark: SparkSession, folder: str) -> str:
+    """A folder's full address. A task would take a bare path for one on its own machine."""
+    return filesystem.qualified(spark.sparkContext, folder)
+
+
 @contextmanager
 def create_file(location: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears whole or not at all, also if two attempts of a task write it."""
-    system, path = FileSystem.from_uri(location)
+    system, path = _locate(location)
     folder = posixpath.dirname(path)
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
     system.create_dir(folder)
@@ -26,7 +42,7 @@ def create_file(location: str) -> Iterator[pa.NativeFile]:
 
 def open_file(location: str) -> pa.NativeFile:
     """Open a file for reading ranges. It is mapped into memory if its folder is mounted."""
-    system, path = FileSystem.from_uri(location)
+    system, path = _locate(location)
     if isinstance(system, LocalFileSystem):
         return pa.memory_map(path)
     return system.open_input_file(path)
@@ -53,3 +69,7 @@ def load_arrays(location: str) -> Arrays:
     with open_file(location) as source:
         batch = pa.ipc.open_file(source).get_batch(0)
     return {name: batch[name].values.to_numpy() for name in batch.schema.names}
+
+
+def _locate(location: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(location if location[0] == "/" else quote(location, safe=":/@"))

@@ -14,7 +14,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.llm.corpus import (
@@ -26,7 +26,14 @@ from tastemesh.llm.corpus import (
     text_batches,
     texts_of,
 )
-from tastemesh.llm.files import create_file, load_arrays, open_file, save_arrays
+from tastemesh.llm.files import (
+    create_file,
+    load_arrays,
+    new_folder,
+    open_file,
+    save_arrays,
+    shared_folder,
+)
 from tastemesh.llm.ngram_trie import Trigrams, build_trie, log_probabilities
 from tastemesh.llm.numbering import deal, owners_of, sum_by
 from tastemesh.llm.parcels import PARCELS, pack, unpack
@@ -84,6 +91,7 @@ def train_language_model(
     ignored. No rows give a model that knows no token.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
+    folder = new_folder(spark, folder)
 
     def count(batches: Batches) -> Iterator[Columns]:
         for batch in text_batches(batches):
@@ -119,8 +127,9 @@ def train_language_model(
     return model
 
 
-def load_language_model(folder: str) -> LanguageModel:
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     """A model that ``train_language_model`` has finished, also after its folder was moved."""
+    folder = shared_folder(spark, folder)
     with open_file(f"{folder}/model.json") as source:
         stored = json.loads(source.read())
     vocabulary = Vocabulary(**stored["vocabulary"] | {"folder": f"{folder}/vocabulary"})

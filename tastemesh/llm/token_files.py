@@ -27,7 +27,7 @@ from tastemesh.llm.corpus import (
     map_batches,
     text_batches,
 )
-from tastemesh.llm.files import create_file, open_file, unique_name
+from tastemesh.llm.files import create_file, new_folder, open_file, shared_folder, unique_name
 from tastemesh.llm.numbering import bounds_of
 from tastemesh.llm.range_coder import decode, encode
 from tastemesh.llm.tokenizing import TokenIds, id_columns, shared_encoder
@@ -54,6 +54,7 @@ def write_token_files(
     empty text is the end id alone. Rows without an id are skipped. Rows that share one are all
     written, in the order of their texts. Other columns are ignored. No rows give no files.
     """
+    folder = new_folder(docs.sparkSession, folder)
     to_ids = shared_encoder(docs.sparkSession, tokenizer, end_id)
 
     def write_part(batches: Batches) -> Iterator[Columns]:
@@ -82,6 +83,7 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     Returns per document ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens``,
     ``ids_crc32`` and, unless ``with_ids`` is off, the ``ids``. A damaged block fails the read.
     """
+    folder = shared_folder(spark, folder)
 
     def read_blocks(batches: Batches) -> Iterator[Columns]:
         for block in chain.from_iterable(batch.to_pylist() for batch in batches):

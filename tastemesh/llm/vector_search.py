@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from tastemesh.kernels.arrays import chunks
 from tastemesh.llm.corpus import Batches, Columns, map_batches
-from tastemesh.llm.files import Arrays, load_arrays, save_arrays, unique_name
+from tastemesh.llm.files import (
+    Arrays,
+    load_arrays,
+    new_folder,
+    save_arrays,
+    shared_folder,
+    unique_name,
+)
 from tastemesh.operators.ordering import top_k
 from tastemesh.operators.tiles import apply_to_tiles, count_parts, every_part, hash_part
 from tastemesh.sources.scratch import materialize_and_measure
@@ -53,6 +60,7 @@ def write_approximations(
 
     Every file has its own grid of ``2 ** bits`` equally full cells per dimension, 256 at most.
     """
+    folder = new_folder(vectors.sparkSession, folder)
 
     def task(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
@@ -80,6 +88,7 @@ def search_approximations(
     one the greatest vector is asked. Other columns are ignored.
     """
     spark = queries.sparkSession
+    folder = shared_folder(spark, folder)
     asked, seen = materialize_and_measure(
         queries.groupBy("vec_id").agg(F.max("vector").alias("vector")), rows=F.count("*")
     )

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.llm.corpus import Batches, Columns, map_batches, whole_text
-from tastemesh.llm.files import create_file, open_file, unique_name
+from tastemesh.llm.files import create_file, new_folder, open_file, shared_folder, unique_name
 from tastemesh.llm.warc_records import Capture, format_record, index_line, parse_record
 from tastemesh.llm.zip_directory import STORED, Member, member_lines, read_directory
 from tastemesh.operators.joins import lookup_side
@@ -60,6 +60,7 @@ def write_packages(
     Rows without an id are skipped, and a repeated row is written again as the same record. Other
     columns are ignored. No rows give no packages.
     """
+    folder = new_folder(pages.sparkSession, folder)
     moment = (captured_at or datetime.now(UTC)).astimezone(UTC)
     digested = (
         pages.where(F.isnotnull("page_id"))
@@ -81,7 +82,7 @@ def write_packages(
 
 def listed_packages(spark: SparkSession, folder: str) -> DataFrame:
     """The location of each ``package`` that ``write_packages`` has put into a folder."""
-    location = F.concat(F.lit(f"{folder}/"), "file")
+    location = F.concat(F.lit(f"{shared_folder(spark, folder)}/"), "file")
     return spark.read.parquet(f"{folder}/manifest").select(location.alias("package"))
 
 

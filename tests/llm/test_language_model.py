@@ -87,7 +87,7 @@ def test_parcels_deliver_every_entry_in_bounded_chunks(monkeypatch):
 def test_odd_texts_score_as_by_dictionaries(spark, output, many_partitions):
     training = [*ODD_TEXTS, *(prose(seed, 300) for seed in range(1, 30))]
     train_language_model(documents(spark, training), output, 40_000, words_per_part=1500)
-    model, plain = load_language_model(output), _PlainModel(training)
+    model, plain = load_language_model(spark, output), _PlainModel(training)
     assert model.shards > 1 and model.vocabulary.parts > 1
 
     texts = [*training, prose(99, 500, 50_000), "never seen before"]

@@ -108,6 +108,14 @@ def test_odd_rows_come_back_in_the_order_of_their_ids(spark, output, many_partit
     assert rows_of(read_token_files(spark, output)) == _expected_rows(rows)
 
 
+def test_any_folder_name_will_do_but_a_used_folder_is_refused(spark, tmp_path):
+    arguments = documents(spark, ["a"]), str(tmp_path / "é #1"), tokenizer_file(STORAGE_TOKENIZER)
+    write_token_files(*arguments, end_id=2)
+    with pytest.raises(FileExistsError):
+        write_token_files(*arguments, end_id=2)
+    assert read_token_files(spark, arguments[1]).count() == 1
+
+
 def test_no_documents_give_no_rows(spark, output):
     write_token_files(documents(spark, []), output, tokenizer_file(STORAGE_TOKENIZER), 2)
     assert read_token_files(spark, output).isEmpty()
