@@ -201,18 +201,24 @@ def _revisits(pages: DataFrame) -> DataFrame:
 def _fill_package(
     stream: pa.NativeFile, captures: Iterator[Capture], moment: datetime, most_records: int
 ) -> None:
-    """Write captures until the package is full, and then their index."""
-    lines, offset = [], 0
+    """Write captures until the package is full, then their index and a description of both."""
+    lines, offset, digest = [], 0, hashlib.sha256()
     with zipfile.ZipFile(stream, "w") as package:
         with package.open(f"archive/{_WARC_NAME}", "w", force_zip64=True) as warc:
             for capture in captures:
-                size = warc.write(format_record(capture, moment))
-                location = {"filename": _WARC_NAME, "offset": offset, "length": size}
+                digest.update(record := format_record(capture, moment))
+                location = {"filename": _WARC_NAME, "offset": offset, "length": len(record)}
                 lines.append(index_line(capture, moment, **location))
-                offset += size
+                offset += warc.write(record)
                 if offset >= PACKAGE_BYTES or len(lines) >= most_records:
                     break
-        package.writestr("indexes/index.cdxj", "".join(sorted(lines)))
+        package.writestr("indexes/index.cdxj", index := "".join(sorted(lines)).encode())
+        resources = [
+            {"path": info.filename, "bytes": info.file_size, "hash": f"sha256:{own.hexdigest()}"}
+            for info, own in zip(package.infolist(), (digest, hashlib.sha256(index)))
+        ]
+        description = {"profile": "data-package", "resources": resources}
+        package.writestr("datapackage.json", json.dumps(description))
 
 
 def _rows(batches: Batches) -> Iterator[dict]:
