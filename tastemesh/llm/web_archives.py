@@ -7,6 +7,7 @@ shared among tasks, and a filter on the index spares reading the other records.
 """
 
 import hashlib
+import json
 import zipfile
 from collections.abc import Iterator
 from datetime import UTC, datetime
