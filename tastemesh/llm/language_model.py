@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tastemesh.llm.corpus import (
     Batches,
     Columns,
-    describe_texts,
     identified_texts,
     map_batches,
     text_batches,
@@ -45,8 +44,8 @@ SHARD_TOKENS = 1 << 19
 _CLASS_BITS = 24
 _CLASSES_PER_SHARD = 4
 
-# Log probabilities are added up as whole multiples of this, so their order does not matter.
-_LOG_UNIT = -(2.0**-12)
+# A text's measures are added up as whole multiples of these, so their order does not matter.
+_UNITS = {"n_tokens": 1, "n_known": 1, "base_score": -(2.0**-30), "score": -(2.0**-12)}
 
 
 @dataclass(frozen=True)
@@ -67,16 +66,16 @@ class LanguageModel:
     def unigram_logs(self, ids: np.ndarray) -> np.ndarray:
         return self.vocabulary.log_shares(self.vocabulary.counts_of(ids))
 
-    def trigrams(self, texts: pa.Array) -> tuple[Trigrams, np.ndarray]:
-        """Every token with its context, and the texts' bounds. A text begins after two ends."""
+    def trigrams(self, texts: pa.Array) -> tuple[Trigrams, np.ndarray, np.ndarray]:
+        """Every token's trigram and count, and the texts' bounds. A text begins after two ends."""
         hashes, places, bounds = split_tokens(texts)
         ids = self.vocabulary.ids_of(hashes)
-        wanted = self.vocabulary.counts_of(ids) * _CLASSES_PER_SHARD // self.shard_tokens + 1
-        classes = np.minimum(wanted, 1 << _CLASS_BITS)
+        counts = self.vocabulary.counts_of(ids)
+        classes = np.minimum(counts * _CLASSES_PER_SHARD // self.shard_tokens + 1, 1 << _CLASS_BITS)
         previous, older = np.roll(places, 1), ids[np.roll(places, 2)]
         older[bounds[:-1]] = ids[-1]
         roots = ids[previous] << _CLASS_BITS | older % classes[previous]
-        return Trigrams(roots, older, ids[places]), bounds
+        return Trigrams(roots, older, ids[places]), counts[places], bounds
 
 
 def train_language_model(
@@ -95,7 +94,7 @@ def train_language_model(
 
     def count(batches: Batches) -> Iterator[Columns]:
         for batch in text_batches(batches):
-            trigrams, bounds = model.trigrams(batch["text"])
+            trigrams, _, bounds = model.trigrams(batch["text"])
             roots, *rest = sum_by(list(trigrams), np.ones(bounds[-1], np.int64))
             yield pack(deal(roots, model.shards), roots, *rest)
 
@@ -143,44 +142,45 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     word counts alone. A null or empty text is one end token. Rows without an id are skipped, and
     rows that share one add up. Other columns are ignored. No rows give no rows.
     """
+    collectors = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def by_words(texts: pa.Array) -> Columns:
-        hashes, places, bounds = split_tokens(texts)
-        counts = model.vocabulary.counts_of(model.vocabulary.ids_of(hashes))
-        known = np.add.reduceat((counts > 0)[places], bounds[:-1], dtype=np.int64)
-        logs = model.vocabulary.log_shares(counts)[places]
-        return np.diff(bounds), known, np.add.reduceat(logs, bounds[:-1])
-
-    texts = identified_texts(docs)
-    base = describe_texts(texts, by_words, "n_tokens bigint, n_known bigint, base_score double")
-    both = base.unionByName(_trigram_units(texts, model), allowMissingColumns=True)
-    totals = [F.sum(name).alias(name) for name in base.columns[1:]]
-    return both.groupBy("doc_id").agg(*totals, (F.sum("units") * _LOG_UNIT + 0.0).alias("score"))
-
-
-def _trigram_units(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """A few partial sums of ``units`` per ``doc_id``."""
-    collectors = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    def addressed(doc_ids: np.ndarray, measure: str, amounts: np.ndarray) -> Columns:
+        """Amounts on their way to their documents, by routes that come after the shards'."""
+        units = np.rint(amounts / _UNITS[measure]).astype(np.int64)
+        doc_ids, units = sum_by([doc_ids], units)
+        measures = np.full_like(units, list(_UNITS).index(measure))
+        return pack(model.shards + deal(doc_ids, collectors), doc_ids, measures, units)
 
     def ask(batches: Batches) -> Iterator[Columns]:
         for batch in text_batches(batches):
-            trigrams, bounds = model.trigrams(batch["text"])
-            doc_ids = batch["doc_id"].to_numpy()[owners_of(bounds)]
-            yield pack(deal(trigrams.root, model.shards), doc_ids, *trigrams)
+            trigrams, counts, bounds = model.trigrams(batch["text"])
+            doc_ids, rows = batch["doc_id"].to_numpy(), owners_of(bounds)
+            yield pack(deal(trigrams.root, model.shards), doc_ids[rows], *trigrams)
+            yield addressed(doc_ids, "n_tokens", np.diff(bounds))
+            yield addressed(doc_ids, "n_known", np.bincount(rows, counts > 0))
+            logs = model.vocabulary.log_shares(counts)
+            yield addressed(doc_ids, "base_score", np.bincount(rows, logs))
 
     def answer(batches: Batches) -> Iterator[Columns]:
-        for shard, (doc_ids, *columns) in unpack(batches):
-            trie, trigrams = load_arrays(model.shard_file(shard)), Trigrams(*columns)
+        for route, (doc_ids, *columns) in unpack(batches):
+            if route >= model.shards:
+                yield pack(np.full_like(doc_ids, route), doc_ids, *columns)
+                continue
+            trie, trigrams = load_arrays(model.shard_file(route)), Trigrams(*columns)
             logs = log_probabilities(trie, trigrams, model.unigram_logs(trigrams.word))
-            doc_ids, units = sum_by([doc_ids], np.rint(logs / _LOG_UNIT).astype(np.int64))
-            yield pack(deal(doc_ids, collectors), doc_ids, units)
+            yield addressed(doc_ids, "score", logs)
 
     def collect(batches: Batches) -> Iterator[Columns]:
-        for _, (doc_ids, units) in unpack(batches):
-            yield sum_by([doc_ids], units)
+        for _, (doc_ids, measures, units) in unpack(batches):
+            yield sum_by([doc_ids, measures], units)
 
     # Any task can serve any shard, so Spark may split the requests of a busy one.
-    requests = map_batches(texts, ask, PARCELS).hint("rebalance", "route")
+    requests = map_batches(identified_texts(docs), ask, PARCELS).hint("rebalance", "route")
     answers = map_batches(requests.sortWithinPartitions("route"), answer, PARCELS)
     by_document = answers.repartition("route").sortWithinPartitions("route")
-    return map_batches(by_document, collect, "doc_id bigint, units bigint")
+    sums = map_batches(by_document, collect, "doc_id bigint, measure int, units bigint")
+    totals = (
+        (F.sum(F.when(F.col("measure") == number, F.col("units"))) * unit + 0).alias(name)
+        for number, (name, unit) in enumerate(_UNITS.items())
+    )
+    return sums.groupBy("doc_id").agg(*totals)

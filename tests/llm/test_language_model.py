@@ -99,7 +99,7 @@ def test_odd_texts_score_as_by_dictionaries(spark, output, many_partitions):
 def test_a_hot_word_is_spread_over_shards_and_still_sums_to_one(spark, output):
     texts = [prose(seed, 400, 3000).replace(" ", " the ") for seed in range(30)]
     model = train_language_model(documents(spark, texts), output, shard_tokens=4000)
-    trigrams, _ = model.trigrams(pa.array(texts))
+    trigrams, *_ = model.trigrams(pa.array(texts))
     after_hot_word = trigrams.root[np.roll(trigrams.word, 1) == trigrams.word[1]]
     assert len(set(deal(after_hot_word, model.shards))) > model.shards / 2
 
@@ -113,7 +113,7 @@ def test_a_hot_word_is_spread_over_shards_and_still_sums_to_one(spark, output):
 
 def test_a_model_of_nothing_and_nothing_to_score(spark, output):
     model = train_language_model(documents(spark, []), output)
-    assert Path(model.shard_file(0)).exists()
+    assert Path(output, "trie", "0.arrow").exists()
     assert score_texts(documents(spark, []), model).isEmpty()
     assert tuple(score_texts(documents(spark, ["a b"]), model).first()) == (0, 3, 0, 0.0, 0.0)
 
