@@ -24,6 +24,8 @@ SCHEMAS = {
 # A task works on about this much text at a time. A longer text is always kept whole.
 BATCH_BYTES = 4 << 20
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
@@ -53,18 +55,24 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return texts_of(docs).where(F.isnotnull("doc_id"))
 
 
-def text_batches(batches: Batches, most_bytes: int = BATCH_BYTES) -> Batches:
-    """Cut batches by the size of their ``text`` column."""
+def text_batches(batches: Batches, size: int = BATCH_BYTES) -> Batches:
+    """Cut batches into even parts with about ``size`` bytes of ``text``."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
-        for rows in chunks(np.arange(len(batch)), sizes, most_bytes):
+        even_size = sizes.sum() // max(1, round(sizes.sum() / size)) + 1
+        for rows in chunks(np.arange(len(batch)), sizes, even_size):
             yield batch.slice(rows[0], len(rows))
 
 
 def map_batches(
     rows: DataFrame, task: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """``mapInArrow`` for a task that yields plain columns in the order of ``schema``."""
+    """``mapInArrow`` for a task that yields plain columns in the order of ``schema``.
+
+    Unless the session says otherwise, Spark is told to hand over small batches from now on.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(_ARROW_BATCH_BYTES, settings.get(_ARROW_BATCH_BYTES, str(2 * BATCH_BYTES)))
     declared = StructType.fromDDL(schema)
     fields = to_arrow_schema(declared)
 
@@ -72,6 +80,9 @@ def map_batches(
         for columns in task(batches):
             arrays = [pa.array(column, field.type) for column, field in zip(columns, fields)]
             yield pa.record_batch(arrays, schema=fields)
+        # A worker outlives its task, and would go on holding the most that it ever needed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(typed, declared)
 
