@@ -66,7 +66,8 @@ WEAK_DETECTORS = (
     Detector(
         "passphrase",
         True,
-        r"(?i)(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd?|pin|key|auth)"
+        rf"(?i)(?<![a-z])(?!passw(?:or)?d{_ASSIGNED}[A-Za-z0-9+/_.=-]{{6,}}+(?![^\s\"',;]))"
+        r"(?:pass(?:word|wd|phrase)?|pwd?|pin|(?<!api_)key|auth)"
         rf"""{_ASSIGNED}[^\s"',;]{{3,}}+""",
         ":=",
     ),

@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from tastemesh.llm import jobs, jobs_sql
 from tastemesh.llm.corpus import SCHEMAS, read_corpus
+from tastemesh.sources.outputs import Output
 from tastemesh.sources.schemas import small_table
 from tastemesh.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, with_clashes
@@ -30,7 +31,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small, sample_texts,
     stored = []
 
     def keep(rows):
-        stored.append(materialize(rows))
+        stored.append(Output(spark).replace("stage", rows))
         return stored[-1]
 
     monkeypatch.setattr(corpus_pipeline, "materialize", keep)

@@ -155,6 +155,10 @@ def test_weak_parts_need_a_complement_within_reach_in_their_scope(spark):
         f"{ACCESS_ID}\n \n{RANDOM_WORD}": [access],
         f"{ACCESS_ID}\n[other]\n{RANDOM_WORD}": [access],
         f"{ACCESS_ID}{' ' * 281}{RANDOM_WORD}": [access],
+        "user=alice password=madeup12": [
+            ("identifier", "user=alice"),
+            ("assign", "password=madeup12"),
+        ],
         "Server=db.example.org;Uid=alice;Pwd=a!b;": [
             ("endpoint", "Server=db.example.org"),
             ("identifier", "Uid=alice"),
