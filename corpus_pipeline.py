@@ -15,7 +15,7 @@ from tastemesh.llm.packing import pack_documents
 from tastemesh.llm.personal_data import mask_personal_data
 from tastemesh.llm.tokenizing import tokenizer_file
 from tastemesh.llm.toxicity import remove_toxic, train_toxicity_model
-from tastemesh.sources.scratch import materialize
+from tastemesh.sources.scratch import Passes, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +55,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, storing each result as Parquet in the shared folder."""
-    docs = read_corpus(spark, sf_dir, "documents")
+    docs, passes = read_corpus(spark, sf_dir, "documents"), Passes(spark)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with passes.next():
+            docs = materialize(stage(spark, docs, sf_dir))
     return docs
