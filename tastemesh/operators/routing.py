@@ -20,7 +20,8 @@ from tastemesh.operators.tiles import every_part, hash_part
 from tastemesh.operators.vectors import each_rating, vector_length
 from tastemesh.sources.scratch import materialize, materialize_and_measure
 
-# A target with more essential movies is sent just once, under a key that every user has.
+# A target with more essential movies is sent just once, under a key that every user has. So are
+# all targets if they fill fewer batches than this, since a user would visit as many anyway.
 MOST_KEYS = 8
 
 
@@ -39,7 +40,9 @@ def route_by_essential_movie(
 
     Targets have a ``load``, users a ``length``, and ``raters`` holds the ``count`` of each movie.
     """
-    keys = materialize(_essential_keys(targets, raters, users.agg(F.min("length")).first()[0]))
+    (load,), (shortest,) = targets.agg(F.sum("load")).first(), users.agg(F.min("length")).first()
+    most_keys = MOST_KEYS if (load or 0) >= MOST_KEYS * batch_load else 0
+    keys = materialize(_essential_keys(targets, raters, shortest, most_keys))
     in_line = running_sum(keys, [], ["key", "reach", "target_id"], F.col("load"), "batch")
     keys = materialize(in_line.withColumn("batch", F.floor(F.col("batch") / batch_load)))
     wanted = materialize(keys.groupBy("batch", "key").agg(F.max("reach").alias("reach")))
@@ -69,12 +72,14 @@ def route_by_essential_movie(
     )
 
 
-def _essential_keys(targets: DataFrame, raters: DataFrame, shortest: float | None) -> DataFrame:
+def _essential_keys(
+    targets: DataFrame, raters: DataFrame, shortest: float | None, most_keys: int
+) -> DataFrame:
     own = Window.partitionBy("target_id")
     highest_dot = HIGHEST_RATING * F.sum("rating").over(own.orderBy(F.desc("count"), "movie_id"))
     lowest_dot = (F.col("floor") - 2 / SCORE_STEPS) * vector_length(F.col("size"))
     reach = F.when(lowest_dot > 0, highest_dot / lowest_dot).otherwise(float("inf"))
-    key = F.xxhash64(F.when(F.count("*").over(own) <= MOST_KEYS, F.col("movie_id")))
+    key = F.xxhash64(F.when(F.count("*").over(own) <= most_keys, F.col("movie_id")))
     return (
         targets.select("target_id", "load", "floor", "size", "total", "squares", each_rating())
         .join(raters, "movie_id")
