@@ -4,7 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Any, Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -40,22 +40,24 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the job modules."""
     return {
         name: member
-        for module in _JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES
+) -> None:
     """Run one job and print where its newest tables lie."""
-    parser = _parser()
+    parser = _parser(jobs(modules))
     settings = vars(parser.parse_args(arguments))
     name, source, location, export = map(settings.pop, ("job", "source", "output", "export"))
-    job, spark = jobs()[name], session_builder(f"tastemesh {name}").getOrCreate()
+    job, spark = jobs(modules)[name], session_builder(f"tastemesh {name}").getOrCreate()
     try:
         if "output" in inspect.signature(job).parameters:
             result = job(spark, source, location, **settings)
@@ -70,10 +72,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print(export)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tastemesh", description="Run a job on Apache Spark.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("--source", required=True, help="folders of the input tables")
