@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from tastemesh import cli
 from tastemesh.llm import jobs, jobs_sql
 from tastemesh.llm.corpus import SCHEMAS, read_corpus
 from tastemesh.sources.outputs import Output
@@ -27,6 +28,12 @@ def test_a_job_equals_its_statement(spark, small, name):
     assert_same_table(getattr(jobs, name)(spark, small), expected)
 
 
+def test_the_command_line_publishes_a_job(spark, small, output, monkeypatch):
+    monkeypatch.setattr(cli, "session_builder", lambda name: spark.builder)
+    cli.main(["nearest_embeddings", "--source", small, "--output", output, "--k", "2"], [jobs])
+    assert set(rows_of(Output(spark, output).current("nearest_embeddings"), "rank")) == {(1,), (2,)}
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, small, sample_texts, monkeypatch):
     stored = []
 
