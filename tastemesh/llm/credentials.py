@@ -59,7 +59,7 @@ WEAK_DETECTORS = (
     Detector(
         "endpoint",
         False,
-        r"""(?i)(?<![a-z])(?:[a-z][a-z0-9+]{{1,15}}://[^\s"'<>]*[\w/]"""
+        r"""(?i)(?<![a-z])(?:[a-z][a-z0-9+]{1,15}://[^\s"'<>]*[\w/]"""
         rf"|(?:host(?:name)?|server|endpoint){_ASSIGNED}\w[\w.-]++(?!://)(?::[0-9]++)?)",
         ":=",
     ),

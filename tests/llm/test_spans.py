@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemesh.llm import credentials, personal_data
+from tastemesh.llm.corpus import read_corpus
 from tastemesh.llm.credentials import find_credentials, link_parts
 from tastemesh.llm.jobs import personal_data_report, secret_report
 from tastemesh.llm.personal_data import find_personal_data, mask_personal_data
@@ -68,7 +69,7 @@ def _assert_summary(summary, texts: dict, kinds: dict) -> None:
         assert [item for item in row["spans"].split(",") if item.split(":")[0] in kinds] == items
         assert row["base_sha256"] == hashlib.sha256(",".join(items).encode()).hexdigest()
         assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in kinds)
-    assert any(row["spans"] for row in rows.values())
+    assert all(any(row[f"n_{kind}"] for row in rows.values()) for kind in kinds)
 
 
 def _jumbles(fragments: list[str]) -> list[str | None]:
@@ -90,7 +91,6 @@ def test_personal_data_in_jumbled_text(spark):
     found = find_personal_data(documents(spark, texts))
     summary = found.select("doc_id", *span_summary(F.col("spans"), personal_data.BASE_KINDS))
     _assert_summary(summary, dict(enumerate(texts)), PERSONAL)
-    assert {span[0] for text in texts for span in plain_spans(text, PERSONAL)} == {*PERSONAL}
 
 
 def test_secrets_in_jumbled_text(spark):
@@ -99,12 +99,12 @@ def test_secrets_in_jumbled_text(spark):
     found = find_credentials(documents(spark, texts))
     summary = found.select("doc_id", *span_summary(F.col("spans"), credentials.BASE_KINDS))
     _assert_summary(summary, dict(enumerate(texts)), SECRET)
-    assert {span[0] for text in texts for span in plain_spans(text, SECRET)} == {*SECRET}
 
 
 @pytest.mark.parametrize("job, kinds", [(personal_data_report, PERSONAL), (secret_report, SECRET)])
-def test_the_jobs_report_the_sample_documents(spark, small, sample_texts, job, kinds):
-    _assert_summary(job(spark, small), sample_texts, kinds)
+def test_the_jobs_report_the_sample_documents(spark, medium, job, kinds):
+    texts = dict(rows_of(read_corpus(spark, medium, "documents"), "doc_id", "text"))
+    _assert_summary(job(spark, medium), texts, kinds)
 
 
 def test_checksums_and_context_decide_the_further_kinds(spark):
