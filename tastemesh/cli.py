@@ -77,7 +77,8 @@ def _parser(offered: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentPa
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in offered.items():
         text = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        summary = text.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=text)
         command.add_argument("--source", required=True, help="folders of the input tables")
         command.add_argument("--output", required=True, help="folder to publish to")
         command.add_argument("--export", help="new folder for the whole, merged result as Parquet")
