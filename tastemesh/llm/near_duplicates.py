@@ -23,7 +23,7 @@ from tastemesh.llm.linking import spanning_links
 from tastemesh.llm.shingles import estimate_test, jaccard_test, sketch_texts
 from tastemesh.operators.groups import lowest_reachable
 from tastemesh.operators.joins import lookup_side
-from tastemesh.sources.scratch import materialize
+from tastemesh.sources.scratch import Passes, materialize
 
 SKETCH_SIZE = 64
 
@@ -56,12 +56,15 @@ def find_near_duplicates(
             yield batch["doc_id"], batch["version"], *sketched
 
     texts = identified_texts(docs).withColumn("version", F.xxhash64("text"))
-    rows = materialize(map_batches(texts, sketch, _SKETCHES))
-    documents = materialize(_lowest(rows, "doc_id", "version", "n_shingles", "digest"))
-    with_words = documents.where(F.col("n_shingles") > 0)
-    firsts = materialize(_lowest(with_words, "digest", "doc_id", "version", "n_shingles"))
+    passes = Passes(docs.sparkSession)
+    with passes.next():
+        rows = materialize(map_batches(texts, sketch, _SKETCHES))
+    with passes.next():
+        documents = materialize(_lowest(rows, "doc_id", "version", "n_shingles", "digest"))
+        with_words = documents.where(F.col("n_shingles") > 0)
+        firsts = materialize(_lowest(with_words, "digest", "doc_id", "version", "n_shingles"))
+        sketches = materialize(_one_each(rows, firsts, "sketch"))
 
-    sketches = materialize(_one_each(rows, firsts, "sketch"))
     families = _families(sketches, sketch_size, min_percent / 100, tile_documents)
     load = F.greatest(F.col("n_shingles") / TILE_SHINGLES, F.lit(1 / tile_documents))
     members = materialize(families.join(firsts, "doc_id").withColumn("load", load))
