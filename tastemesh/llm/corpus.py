@@ -77,11 +77,12 @@ def map_batches(
     fields = to_arrow_schema(declared)
 
     def typed(batches: Batches) -> Batches:
+        # With one allocator, Arrow and NumPy reuse what the other has freed.
+        pa.set_memory_pool(pa.system_memory_pool())
         for columns in task(batches):
             arrays = [pa.array(column, field.type) for column, field in zip(columns, fields)]
             yield pa.record_batch(arrays, schema=fields)
         # A worker outlives its task, and would go on holding the most that it ever needed.
-        pa.default_memory_pool().release_unused()
         pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(typed, declared)

@@ -14,6 +14,9 @@ from tastemesh.operators.ordering import number_rows
 from tastemesh.sources.schemas import small_table
 from tastemesh.sources.scratch import materialize
 
+# The tokenizer and its remembered words take room too, so less text is held at a time.
+_BATCH_BYTES = 2 << 20
+
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint"
 
 
@@ -54,7 +57,7 @@ def cut_pieces(
     to_ids = shared_encoder(docs.sparkSession, tokenizer, end_id)
 
     def task(batches: Batches) -> Iterator[Columns]:
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, _BATCH_BYTES):
             ids, bounds = to_ids(batch["text"])
             first_pieces = bounds_of(-(-np.diff(bounds) // capacity))
             doc = owners_of(first_pieces)
