@@ -37,6 +37,7 @@ from tastemesh.llm.ngram_trie import Trigrams, build_trie, log_probabilities
 from tastemesh.llm.numbering import deal, owners_of, sum_by
 from tastemesh.llm.parcels import PARCELS, pack, unpack
 from tastemesh.llm.vocabulary import WORDS_PER_PART, Vocabulary, build_vocabulary, split_tokens
+from tastemesh.operators.tiles import MOST_TASKS
 from tastemesh.sources.scratch import materialize, scratch_scope
 
 SHARD_TOKENS = 1 << 19
@@ -119,8 +120,8 @@ def train_language_model(
         parcels = map_batches(texts, count, PARCELS).union(
             map_batches(spark.range(model.shards), open_shards, PARCELS)
         )
-        by_shard = parcels.repartition("route").sortWithinPartitions("route")
-        materialize(map_batches(by_shard, build, "shard bigint"))
+        dealt = parcels.repartitionById(min(model.shards, MOST_TASKS), F.col("route").cast("int"))
+        materialize(map_batches(dealt.sortWithinPartitions("route"), build, "shard bigint"))
     with create_file(f"{folder}/model.json") as stream:
         stream.write(json.dumps(asdict(model)).encode())
     return model
