@@ -15,7 +15,7 @@ import numpy as np
 
 from tastemesh.llm.elias_fano import MonotoneSequence, encode_monotone
 from tastemesh.llm.files import Arrays
-from tastemesh.llm.numbering import bounds_of, opens_run
+from tastemesh.llm.numbering import bounds_of, number_in_order, opens_run
 
 DISCOUNT = 0.85
 
@@ -79,7 +79,7 @@ def log_probabilities(trie: Arrays, trigrams: Trigrams, unigram_logs: np.ndarray
 
 def _nodes(parents: np.ndarray, labels: np.ndarray) -> _Nodes:
     span = int(labels.max(initial=0)) + 1
-    keys, of_pair = np.unique(parents * span + labels, return_inverse=True)
+    keys, of_pair = number_in_order(parents * span + labels)
     return _Nodes(*np.divmod(keys, span), of_pair)
 
 

@@ -27,6 +27,19 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return in_order[opens_run(in_order)]
 
 
+def number_in_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different non-negative values in ascending order, and each value's place among them."""
+    index_bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + index_bits > 63:
+        return pd.factorize(values, sort=True)[::-1]
+    # Sorting values that carry their index is several times faster than sorting the indices.
+    tagged = np.sort(values << index_bits | np.arange(len(values)))
+    in_order, places = tagged >> index_bits, np.empty(len(values), np.int64)
+    opens = opens_run(in_order)
+    places[tagged & (1 << index_bits) - 1] = opens.cumsum() - 1
+    return in_order[opens], places
+
+
 def distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different pairs of two columns of small non-negative numbers, in ascending order."""
     span = int(right.max(initial=0)) + 1
