@@ -35,7 +35,7 @@ from tastemesh.llm.files import (
 )
 from tastemesh.llm.ngram_trie import Trigrams, build_trie, log_probabilities
 from tastemesh.llm.numbering import deal, owners_of, sum_by
-from tastemesh.llm.parcels import PARCELS, pack, unpack
+from tastemesh.llm.parcels import PARCELS, Post, spread, unpack
 from tastemesh.llm.vocabulary import WORDS_PER_PART, Vocabulary, build_vocabulary, split_tokens
 from tastemesh.operators.tiles import MOST_TASKS
 from tastemesh.sources.scratch import materialize, scratch_scope
@@ -97,11 +97,11 @@ def train_language_model(
         for batch in text_batches(batches):
             trigrams, _, bounds = model.trigrams(batch["text"])
             roots, *rest = sum_by(list(trigrams), np.ones(bounds[-1], np.int64))
-            yield pack(deal(roots, model.shards), roots, *rest)
+            yield post.send(deal(roots, model.shards), roots, *rest)
 
     def open_shards(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            yield pack(batch["id"].to_numpy(), *np.zeros((4, len(batch)), np.int64))
+            yield post.send(batch["id"].to_numpy(), *np.zeros((4, len(batch)), np.int64))
 
     def build(batches: Batches) -> Iterator[Columns]:
         for shard, arriving in groupby(unpack(batches), itemgetter(0)):
@@ -116,10 +116,10 @@ def train_language_model(
     with scratch_scope(spark):
         vocabulary = build_vocabulary(texts, f"{folder}/vocabulary", words_per_part)
         model = LanguageModel(folder, shard_tokens, vocabulary)
+        post = Post(model.shards)
         # A count of zero for every shard gives a file also to those that no trigram falls into.
-        parcels = map_batches(texts, count, PARCELS).union(
-            map_batches(spark.range(model.shards), open_shards, PARCELS)
-        )
+        zeros = map_batches(spark.range(model.shards), open_shards, PARCELS)
+        parcels = post.relay(map_batches(texts, count, PARCELS).union(zeros))
         dealt = parcels.repartitionById(min(model.shards, MOST_TASKS), F.col("route").cast("int"))
         materialize(map_batches(dealt.sortWithinPartitions("route"), build, "shard bigint"))
     with create_file(f"{folder}/model.json") as stream:
@@ -144,40 +144,36 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rows that share one add up. Other columns are ignored. No rows give no rows.
     """
     collectors = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def addressed(doc_ids: np.ndarray, measure: str, amounts: np.ndarray) -> Columns:
-        """Amounts on their way to their documents, by routes that come after the shards'."""
-        units = np.rint(amounts / _UNITS[measure]).astype(np.int64)
-        doc_ids, units = sum_by([doc_ids], units)
-        measures = np.full_like(units, list(_UNITS).index(measure))
-        return pack(model.shards + deal(doc_ids, collectors), doc_ids, measures, units)
+    # Measures that need no shard travel along on a route of their own.
+    bypass, outward, homeward = model.shards, Post(model.shards + 1), Post(collectors)
 
     def ask(batches: Batches) -> Iterator[Columns]:
         for batch in text_batches(batches):
             trigrams, counts, bounds = model.trigrams(batch["text"])
             doc_ids, rows = batch["doc_id"].to_numpy(), owners_of(bounds)
-            yield pack(deal(trigrams.root, model.shards), doc_ids[rows], *trigrams)
-            yield addressed(doc_ids, "n_tokens", np.diff(bounds))
-            yield addressed(doc_ids, "n_known", np.bincount(rows, counts > 0))
-            logs = model.vocabulary.log_shares(counts)
-            yield addressed(doc_ids, "base_score", np.bincount(rows, logs))
+            yield outward.send(deal(trigrams.root, model.shards), doc_ids[rows], *trigrams)
+            base = _in_units("base_score", np.bincount(rows, model.vocabulary.log_shares(counts)))
+            settled = np.diff(bounds), np.bincount(rows, counts > 0), base
+            yield outward.send(np.full_like(doc_ids, bypass), doc_ids, *settled)
 
     def answer(batches: Batches) -> Iterator[Columns]:
         for route, (doc_ids, *columns) in unpack(batches):
-            if route >= model.shards:
-                yield pack(np.full_like(doc_ids, route), doc_ids, *columns)
-                continue
-            trie, trigrams = load_arrays(model.shard_file(route)), Trigrams(*columns)
-            logs = log_probabilities(trie, trigrams, model.unigram_logs(trigrams.word))
-            yield addressed(doc_ids, "score", logs)
+            measured = dict(zip(_UNITS, columns))
+            if route != bypass:
+                trie, trigrams = load_arrays(model.shard_file(route)), Trigrams(*columns)
+                logs = log_probabilities(trie, trigrams, model.unigram_logs(trigrams.word))
+                measured = {"score": _in_units("score", logs)}
+            for name, units in measured.items():
+                owners, sums = sum_by([doc_ids], units)
+                measures = np.full_like(sums, list(_UNITS).index(name))
+                yield homeward.send(deal(owners, collectors), owners, measures, sums)
 
     def collect(batches: Batches) -> Iterator[Columns]:
         for _, (doc_ids, measures, units) in unpack(batches):
             yield sum_by([doc_ids, measures], units)
 
-    # Any task can serve any shard, so Spark may split the requests of a busy one.
-    requests = map_batches(identified_texts(docs), ask, PARCELS).hint("rebalance", "route")
-    answers = map_batches(requests.sortWithinPartitions("route"), answer, PARCELS)
+    requests = outward.relay(map_batches(identified_texts(docs), ask, PARCELS))
+    answers = homeward.relay(map_batches(spread(requests), answer, PARCELS))
     by_document = answers.repartition("route").sortWithinPartitions("route")
     sums = map_batches(by_document, collect, "doc_id bigint, measure int, units bigint")
     totals = (
@@ -185,3 +181,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for number, (name, unit) in enumerate(_UNITS.items())
     )
     return sums.groupBy("doc_id").agg(*totals)
+
+
+def _in_units(measure: str, amounts: np.ndarray) -> np.ndarray:
+    return np.rint(amounts / _UNITS[measure]).astype(np.int64)

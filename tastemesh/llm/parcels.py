@@ -1,17 +1,20 @@
 """Sending columns of whole numbers through a shuffle as a few compressed rows.
 
 A row per token would cost a shuffle some twenty bytes and a trip through the JVM. A parcel holds
-all that one batch has for one destination, at a few bytes per entry.
+all that one batch has for one destination, at a few bytes per entry. With very many destinations
+parcels would get tiny, so entries are then sorted towards them in several hops.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import zstandard
+from pyspark.sql import DataFrame
 
-from tastemesh.llm.corpus import Batches, Columns
+from tastemesh.llm.corpus import Batches, Columns, map_batches
 from tastemesh.llm.numbering import opens_run
 
 PARCELS = "route bigint, parcel binary"
@@ -19,6 +22,33 @@ PARCELS = "route bigint, parcel binary"
 # A task unpacks about this many entries at a time.
 CHUNK_ENTRIES = 1 << 19
 
+# In one hop, a chunk is cut into at most this many parcels.
+FAN_OUT = 1024
+
+
+class Post:
+    """Carries entries to any of so many ``routes``."""
+
+    def __init__(self, routes: int):
+        self._strides = [1]
+        while self._strides[0] * FAN_OUT < routes:
+            self._strides.insert(0, self._strides[0] * FAN_OUT)
+
+    def send(self, routes: np.ndarray, *columns: np.ndarray) -> Columns:
+        """Inside a task: the parcels for the first hop."""
+        return _pack_by_stride(self._strides[0], routes, *columns)
+
+    def relay(self, parcels: DataFrame) -> DataFrame:
+        """Take sent parcels through all hops but the last, which leaves each with one route."""
+        for stride in self._strides[1:]:
+            parcels = map_batches(spread(parcels), partial(_repack, stride), PARCELS)
+        return parcels
+
+
+def spread(parcels: DataFrame) -> DataFrame:
+    """Bring the parcels of a route together, but let Spark split those of a busy one."""
+    return parcels.hint("rebalance", "route").sortWithinPartitions("route")
+
 
 def pack(routes: np.ndarray, *columns: np.ndarray) -> Columns:
     """One parcel per route, with that route's entries in their given order."""
@@ -52,6 +82,15 @@ def unpack(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
         yield route, np.concatenate(chunk, axis=1)
 
 
+def _pack_by_stride(stride: int, routes: np.ndarray, *columns: np.ndarray) -> Columns:
+    """One parcel per ``stride`` routes. Until they have their own, entries carry their route."""
+    return pack(routes, *columns) if stride == 1 else pack(routes // stride, routes, *columns)
+
+
+def _repack(stride: int, batches: Batches) -> Iterator[Columns]:
+    return (_pack_by_stride(stride, *chunk) for _, chunk in unpack(batches))
+
+
 def _byte_planes(column: np.ndarray) -> np.ndarray:
     """All lowest bytes, then all second bytes, as far as any number reaches."""
     numbers = column.astype("<u8")

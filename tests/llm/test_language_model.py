@@ -19,6 +19,7 @@ from tastemesh.llm.language_model import load_language_model, score_texts, train
 from tastemesh.llm.ngram_trie import DISCOUNT, Trigrams, log_probabilities
 from tastemesh.llm.numbering import deal
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words_of
+from tests.support import rows_of
 
 
 def _trigrams(text: str | None) -> list[tuple]:
@@ -84,6 +85,15 @@ def test_parcels_deliver_every_entry_in_bounded_chunks(monkeypatch):
     assert delivered == [(5, odd), (5, odd), (70_000, even), (70_000, even)]
 
 
+def test_scores_are_the_same_when_parcels_take_several_hops(spark, tmp_path, monkeypatch):
+    docs, scores = documents(spark, [prose(seed, 300) for seed in range(20)]), []
+    for fan_out in (1024, 3):
+        monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
+        model = train_language_model(docs, str(tmp_path / str(fan_out)), shard_tokens=500)
+        scores.append(rows_of(score_texts(docs, model)))
+    assert model.shards > 3 * 3 and scores[0] == scores[1]
+
+
 def test_odd_texts_score_as_by_dictionaries(spark, output, many_partitions):
     training = [*ODD_TEXTS, *(prose(seed, 300) for seed in range(1, 30))]
     train_language_model(documents(spark, training), output, 40_000, words_per_part=1500)
