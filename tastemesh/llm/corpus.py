@@ -22,7 +22,7 @@ SCHEMAS = {
 }
 
 # A task works on about this much text at a time. A longer text is always kept whole.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -55,9 +55,21 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return texts_of(docs).where(F.isnotnull("doc_id"))
 
 
-def text_batches(batches: Batches, size: int = BATCH_BYTES) -> Batches:
-    """Cut batches into even parts with about ``size`` bytes of ``text``."""
+def gathered(batches: Batches, size: int) -> Batches:
+    """Join consecutive batches until they have nearly ``size`` bytes."""
+    held = []
     for batch in batches:
+        held.append(batch)
+        if sum(each.nbytes for each in held) >= 0.9 * size:
+            joined, held = pa.concat_batches(held), []
+            yield joined
+    if held:
+        yield pa.concat_batches(held)
+
+
+def text_batches(batches: Batches, size: int = BATCH_BYTES) -> Batches:
+    """Regroup rows into batches with about ``size`` bytes of ``text``."""
+    for batch in gathered(batches, size):
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
         even_size = sizes.sum() // max(1, round(sizes.sum() / size)) + 1
         for rows in chunks(np.arange(len(batch)), sizes, even_size):
@@ -67,25 +79,16 @@ def text_batches(batches: Batches, size: int = BATCH_BYTES) -> Batches:
 def map_batches(
     rows: DataFrame, task: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """``mapInArrow`` for a task that yields plain columns in the order of ``schema``.
-
-    Unless the session says otherwise, Spark is told to hand over small batches from now on.
-    """
-    settings = rows.sparkSession.conf
-    settings.set(_ARROW_BATCH_BYTES, settings.get(_ARROW_BATCH_BYTES, str(2 * BATCH_BYTES)))
+    """``mapInArrow`` for a task that yields plain columns in the order of ``schema``."""
     declared = StructType.fromDDL(schema)
     fields = to_arrow_schema(declared)
 
     def typed(batches: Batches) -> Batches:
-        # With one allocator, Arrow and NumPy reuse what the other has freed.
-        pa.set_memory_pool(pa.system_memory_pool())
         for columns in task(batches):
             arrays = [pa.array(column, field.type) for column, field in zip(columns, fields)]
             yield pa.record_batch(arrays, schema=fields)
-        # A worker outlives its task, and would go on holding the most that it ever needed.
-        pa.system_memory_pool().release_unused()
 
-    return rows.mapInArrow(typed, declared)
+    return _map_frugally(rows, typed, declared)
 
 
 def describe_texts(
@@ -112,4 +115,24 @@ def filter_texts(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> Dat
         for batch in text_batches(batches):
             yield batch.drop_columns("text").filter(keep(batch["text"]))
 
-    return numbered.select("*", text).mapInArrow(task, numbered.schema).toDF(*docs.columns)
+    return _map_frugally(numbered.select("*", text), task, numbered.schema).toDF(*docs.columns)
+
+
+def _map_frugally(
+    rows: DataFrame, task: Callable[[Batches], Batches], schema: StructType
+) -> DataFrame:
+    """``mapInArrow`` that leaves little memory behind in executors and their workers.
+
+    Unless the session says otherwise, Spark hands over small batches from now on. Large ones are
+    allocated outside the heap, by many threads that each hold on to that space.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(_ARROW_BATCH_BYTES, settings.get(_ARROW_BATCH_BYTES, str(BATCH_BYTES)))
+
+    def frugal(batches: Batches) -> Batches:
+        # With one allocator, Arrow and NumPy reuse what the other has freed.
+        pa.set_memory_pool(pa.system_memory_pool())
+        yield from task(batches)
+        pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(frugal, schema)

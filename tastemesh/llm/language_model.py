@@ -36,7 +36,13 @@ from tastemesh.llm.files import (
 from tastemesh.llm.ngram_trie import Trigrams, build_trie, log_probabilities
 from tastemesh.llm.numbering import deal, owners_of, sum_by
 from tastemesh.llm.parcels import PARCELS, Post, spread, unpack
-from tastemesh.llm.vocabulary import WORDS_PER_PART, Vocabulary, build_vocabulary, split_tokens
+from tastemesh.llm.vocabulary import (
+    TOKEN_BATCH_BYTES,
+    WORDS_PER_PART,
+    Vocabulary,
+    build_vocabulary,
+    split_tokens,
+)
 from tastemesh.operators.tiles import MOST_TASKS
 from tastemesh.sources.scratch import materialize, scratch_scope
 
@@ -94,7 +100,7 @@ def train_language_model(
     folder = new_folder(spark, folder)
 
     def count(batches: Batches) -> Iterator[Columns]:
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, TOKEN_BATCH_BYTES):
             trigrams, _, bounds = model.trigrams(batch["text"])
             roots, *rest = sum_by(list(trigrams), np.ones(bounds[-1], np.int64))
             yield post.send(deal(roots, model.shards), roots, *rest)
@@ -148,7 +154,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     bypass, outward, homeward = model.shards, Post(model.shards + 1), Post(collectors)
 
     def ask(batches: Batches) -> Iterator[Columns]:
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, TOKEN_BATCH_BYTES):
             trigrams, counts, bounds = model.trigrams(batch["text"])
             doc_ids, rows = batch["doc_id"].to_numpy(), owners_of(bounds)
             yield outward.send(deal(trigrams.root, model.shards), doc_ids[rows], *trigrams)

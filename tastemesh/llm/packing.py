@@ -14,7 +14,7 @@ from tastemesh.operators.ordering import number_rows
 from tastemesh.sources.schemas import small_table
 from tastemesh.sources.scratch import materialize
 
-# The tokenizer and its remembered words take room too, so less text is held at a time.
+# Every batch is compared with all remembered words, which favours somewhat larger ones.
 _BATCH_BYTES = 2 << 20
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint"

@@ -19,14 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemesh.llm.corpus import (
-    BATCH_BYTES,
-    Batches,
-    Columns,
-    identified_texts,
-    map_batches,
-    text_batches,
-)
+from tastemesh.llm.corpus import Batches, Columns, identified_texts, map_batches, text_batches
 from tastemesh.llm.files import create_file, new_folder, open_file, shared_folder, unique_name
 from tastemesh.llm.numbering import bounds_of
 from tastemesh.llm.range_coder import decode, encode
@@ -35,6 +28,8 @@ from tastemesh.operators.ordering import running_sum
 from tastemesh.operators.tiles import count_parts
 from tastemesh.sources.scratch import materialize
 
+BLOCK_BYTES = 8 << 20
+
 _MAGIC = b"TMT1"
 _HEADER = "<4sIQII"
 _BLOCKS = "part int, file string, position bigint, size bigint, first_doc_id bigint, tokens bigint"
@@ -46,7 +41,7 @@ class CorruptBlockError(ValueError):
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer: str, end_id: int, block_bytes: int = 2 * BATCH_BYTES
+    docs: DataFrame, folder: str, tokenizer: str, end_id: int, block_bytes: int = BLOCK_BYTES
 ) -> None:
     """Encode every text with the ``tokenizer`` file, append ``end_id`` and store the ids.
 

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from tastemesh.kernels.arrays import spans
 from tastemesh.llm.numbering import bounds_of
-from tastemesh.llm.words import number_words, places_in, slices_of, text_bytes
+from tastemesh.llm.words import number_words, slices_of, text_bytes
 
 # A worker forgets the pieces it has seen once their text takes this much memory.
 MEMO_BYTES = 24 << 20
@@ -116,16 +116,15 @@ class PieceEncoder:
         """Where each piece is remembered, after learning the new ones."""
         if self._known.nbytes > MEMO_BYTES:
             self._forget()
-        # Known pieces that the batch lacks land in a spare last entry.
-        entries = np.full(len(pieces) + 1, -1)
-        entries[places_in(self._known, pieces)] = np.arange(len(self._known))
-        new = np.flatnonzero(entries[:-1] < 0)
+        entries, places = np.full(len(pieces), -1), pc.index_in(self._known, pieces)
+        entries[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid().to_numpy())
+        new = np.flatnonzero(entries < 0)
         opens_word = pc.match_substring_regex(pieces.take(new), r"^ [\pL\pN]")
         joinable = opens_word.to_numpy(zero_copy_only=False) & self._cuts_words
         for chosen, per_call in ((new[joinable], _PIECES_PER_CALL), (new[~joinable], 1)):
             entries[chosen] = len(self._known) + np.arange(len(chosen))
             self._learn(pieces.take(chosen), per_call)
-        return entries[:-1]
+        return entries
 
     def _learn(self, pieces: pa.Array, per_call: int) -> None:
         """Encode several pieces as one text, and tell their ids apart by the tokens' offsets."""

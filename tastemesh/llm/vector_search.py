@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.kernels.arrays import chunks
-from tastemesh.llm.corpus import Batches, Columns, map_batches
+from tastemesh.llm.corpus import Batches, Columns, gathered, map_batches
 from tastemesh.llm.files import (
     Arrays,
     load_arrays,
@@ -63,7 +63,7 @@ def write_approximations(
     folder = new_folder(vectors.sparkSession, folder)
 
     def task(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
+        for batch in gathered(batches, 8 * file_components):
             # Vectors of similar length go together, so that padding them costs little.
             lengths = pc.list_value_length(batch["vector"]).to_numpy()
             magnitudes = np.frexp(lengths)[1]

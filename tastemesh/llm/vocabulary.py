@@ -22,6 +22,9 @@ from tastemesh.sources.scratch import materialize, materialize_and_measure
 
 WORDS_PER_PART = 1 << 20
 
+# Each different word of a batch is hashed and looked up once, which favours large batches.
+TOKEN_BATCH_BYTES = 4 << 20
+
 UNKNOWN = 0
 
 
@@ -82,7 +85,7 @@ def build_vocabulary(texts: DataFrame, folder: str, words_per_part: int) -> Voca
     """Count the tokens of every ``text`` and store them, a part per task."""
 
     def count(batches: Batches) -> Iterator[Columns]:
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, TOKEN_BATCH_BYTES):
             hashes, places, _ = split_tokens(batch["text"])
             yield hashes, np.bincount(places)
 
