@@ -99,6 +99,8 @@ class PieceEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         if self._cuts_words:
             is_cut[1:-2] = _word_cuts(data)
+            # A blank that ends a text does not belong to the first word of the next.
+            is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = number_words(slices_of(data, cuts), np.searchsorted(cuts, offsets))
