@@ -31,9 +31,9 @@ _WORD_NORMALISERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 
-# Marks that always end a run of letters, and bytes that can open a white-space character.
+# Marks that always end a run of letters, and bytes that can open white space or a special token.
 _MARKS = b"\n.,;:!?"
-_MAY_OPEN_SPACE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_MAY_OPEN_NO_WORD = bytes([*range(0x21), ord("<"), 0xC2, 0xE1, 0xE2, 0xE3])
 
 _PIECES_PER_CALL = 64
 
@@ -154,7 +154,7 @@ def _word_cuts(data: np.ndarray) -> np.ndarray:
         return np.frombuffer(raw.translate(bytes(code in codes for code in range(256))), bool)
 
     after_letter = (data[:-2] | 0x20) - ord("a") < 26
-    before_word = ~among(_MAY_OPEN_SPACE)[2:]
+    before_word = ~among(_MAY_OPEN_NO_WORD)[2:]
     return ((data[1:-1] == ord(" ")) & before_word) | (among(_MARKS)[1:-1] & after_letter)
 
 
@@ -169,7 +169,7 @@ def _splits_at_words(settings: dict) -> bool:
 
     def spans_a_cut(token: dict) -> bool:
         looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
-        return looks_around or bool(re.search(rf"[\s{_MARKS.decode()}]", token["content"]))
+        return looks_around or bool(re.search(rf"^[^<]|[\s{_MARKS.decode()}]", token["content"]))
 
     cutting = steps("pre_tokenizer", "pretokenizers")
     return (

@@ -49,7 +49,8 @@ def test_remembered_pieces_give_the_ids_of_the_whole_text(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "MEMO_BYTES", 5_000)
     definition = Path(tokenizer_file(name)).read_text()
     encoder, tokenizer = PieceEncoder(definition), Tokenizer.from_str(definition)
-    _assert_encodes_as(encoder, tokenizer, ["\n\n", "a\u00a0 ", "a", *ODD_TEXTS[1:]])
+    blanks_before_no_word = ["\n\n", "a\u00a0 ", "a\n\n<|endoftext|>"]
+    _assert_encodes_as(encoder, tokenizer, [*blanks_before_no_word, *ODD_TEXTS[1:]])
 
     @settings(max_examples=400, deadline=None)
     @given(st.lists(st.lists(st.sampled_from(_FRAGMENTS), max_size=30).map("".join), min_size=1))
