@@ -121,7 +121,7 @@ class PieceEncoder:
         entries, places = np.full(len(pieces), -1), pc.index_in(self._known, pieces)
         entries[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid().to_numpy())
         new = np.flatnonzero(entries < 0)
-        opens_word = pc.match_substring_regex(pieces.take(new), r"^ [\pL\pN]")
+        opens_word = pc.match_substring_regex(pieces.take(new), r"^[ \n][\pL\pN]")
         joinable = opens_word.to_numpy(zero_copy_only=False) & self._cuts_words
         for chosen, per_call in ((new[joinable], _PIECES_PER_CALL), (new[~joinable], 1)):
             entries[chosen] = len(self._known) + np.arange(len(chosen))
@@ -147,7 +147,7 @@ class PieceEncoder:
 
 
 def _word_cuts(data: np.ndarray) -> np.ndarray:
-    """For each inner byte, whether it is the space before a word or the mark after one."""
+    """For each inner byte, whether it is the blank before a word or the mark after one."""
     raw = data.tobytes()
 
     def among(codes: bytes) -> np.ndarray:
@@ -155,7 +155,7 @@ def _word_cuts(data: np.ndarray) -> np.ndarray:
 
     after_letter = (data[:-2] | 0x20) - ord("a") < 26
     before_word = ~among(_MAY_OPEN_NO_WORD)[2:]
-    return ((data[1:-1] == ord(" ")) & before_word) | (among(_MARKS)[1:-1] & after_letter)
+    return (among(b" \n")[1:-1] & before_word) | (among(_MARKS)[1:-1] & after_letter)
 
 
 def _splits_at_words(settings: dict) -> bool:
