@@ -1,9 +1,10 @@
 """Training a trigram language model on a whole corpus, and scoring texts with it.
 
-No n-gram is pruned. The trie is sharded by the word before the predicted one, so a shard holds all
-that smoothing and backing off need, and a token is scored by visiting one shard. A frequent word
-is split into classes by the word before it, each with its own back-off distribution, so that no
-shard outgrows a task. Tokens travel to their shard in compressed parcels; the shards stay put.
+No n-gram is pruned. The trie is sharded by the word before the predicted one, and a token is
+scored by visiting one shard. The contexts of a frequent word are split into classes by the word
+before it, so that no shard outgrows a task. Its bigrams are added up over all classes and stored in
+parts that those shards map, so the model is the same however it is cut. Tokens travel to their
+shard in compressed parcels; the shards stay put.
 """
 
 import json
@@ -33,8 +34,17 @@ from tastemesh.llm.files import (
     save_arrays,
     shared_folder,
 )
-from tastemesh.llm.ngram_trie import Trigrams, build_trie, log_probabilities
-from tastemesh.llm.numbering import deal, owners_of, sum_by
+from tastemesh.llm.ngram_trie import (
+    CLASS_BITS,
+    MOST_CLASSES,
+    Trigrams,
+    bigram_logs,
+    build_bigram_part,
+    build_trie,
+    is_class,
+    log_probabilities,
+)
+from tastemesh.llm.numbering import deal, distinct, number_in_order, owners_of, sum_by
 from tastemesh.llm.parcels import PARCELS, Post, spread, unpack
 from tastemesh.llm.vocabulary import (
     TOKEN_BATCH_BYTES,
@@ -48,9 +58,10 @@ from tastemesh.sources.scratch import materialize, scratch_scope
 
 SHARD_TOKENS = 1 << 19
 
-_CLASS_BITS = 24
 _CLASSES_PER_SHARD = 4
 
+_BIGRAMS = "previous bigint, part bigint, word bigint, continuations bigint"
+
 # A text's measures are added up as whole multiples of these, so their order does not matter.
 _UNITS = {"n_tokens": 1, "n_known": 1, "base_score": -(2.0**-30), "score": -(2.0**-12)}
 
@@ -70,18 +81,35 @@ class LanguageModel:
     def shard_file(self, shard: int) -> str:
         return f"{self.folder}/trie/{shard}.arrow"
 
+    def bigram_file(self, previous: int, part: int) -> str:
+        return f"{self.folder}/bigrams/{previous}-{part}.arrow"
+
+    def bigram_parts(self, previous: int) -> np.ndarray:
+        """The parts of a split word's bigrams: enough for all the successors that it can have."""
+        count = self.vocabulary.counts_of(np.array([previous]))[0]
+        return np.arange(min(count, self.vocabulary.size) // self.shard_tokens + 1)
+
     def unigram_logs(self, ids: np.ndarray) -> np.ndarray:
         return self.vocabulary.log_shares(self.vocabulary.counts_of(ids))
 
+    def backoff_logs(self, trigrams: Trigrams) -> np.ndarray:
+        """What a shard backs off to: the bigram after a split word, and else the unigram."""
+        logs = self.unigram_logs(trigrams.word)
+        for previous, own in _by_split_word(trigrams.root):
+            files = (self.bigram_file(previous, part) for part in self.bigram_parts(previous))
+            parts, (words, places) = [*map(load_arrays, files)], number_in_order(trigrams.word[own])
+            logs[own] = bigram_logs(parts, words, self.unigram_logs(words))[places]
+        return logs
+
     def trigrams(self, texts: pa.Array) -> tuple[Trigrams, np.ndarray, np.ndarray]:
         """Every token's trigram and count, and the texts' bounds. A text begins after two ends."""
         hashes, places, bounds = split_tokens(texts)
         ids = self.vocabulary.ids_of(hashes)
         counts = self.vocabulary.counts_of(ids)
-        classes = np.minimum(counts * _CLASSES_PER_SHARD // self.shard_tokens + 1, 1 << _CLASS_BITS)
+        classes = np.minimum(counts * _CLASSES_PER_SHARD // self.shard_tokens + 1, MOST_CLASSES)
         previous, older = np.roll(places, 1), ids[np.roll(places, 2)]
         older[bounds[:-1]] = ids[-1]
-        roots = ids[previous] << _CLASS_BITS | older % classes[previous]
+        roots = (ids << CLASS_BITS | (classes > 1))[previous] + older % classes[previous]
         return Trigrams(roots, older, ids[places]), counts[places], bounds
 
 
@@ -115,9 +143,9 @@ def train_language_model(
             for _, chunk in arriving:
                 *keys, counts = np.hstack([merged, chunk[:, chunk[-1] > 0]])
                 merged = sum_by(keys, counts)
-            trie = build_trie(Trigrams(*merged[:3]), merged[3], model.unigram_logs)
-            save_arrays(model.shard_file(shard), trie)
-            yield [[shard]]
+            own = Trigrams(*merged[:3])
+            save_arrays(model.shard_file(shard), build_trie(own, merged[3], model.unigram_logs))
+            yield from _class_bigrams(own, model)
 
     with scratch_scope(spark):
         vocabulary = build_vocabulary(texts, f"{folder}/vocabulary", words_per_part)
@@ -127,7 +155,7 @@ def train_language_model(
         zeros = map_batches(spark.range(model.shards), open_shards, PARCELS)
         parcels = post.relay(map_batches(texts, count, PARCELS).union(zeros))
         dealt = parcels.repartitionById(min(model.shards, MOST_TASKS), F.col("route").cast("int"))
-        materialize(map_batches(dealt.sortWithinPartitions("route"), build, "shard bigint"))
+        _store_bigrams(map_batches(dealt.sortWithinPartitions("route"), build, _BIGRAMS), model)
     with create_file(f"{folder}/model.json") as stream:
         stream.write(json.dumps(asdict(model)).encode())
     return model
@@ -167,7 +195,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
             measured = dict(zip(_UNITS, columns))
             if route != bypass:
                 trie, trigrams = load_arrays(model.shard_file(route)), Trigrams(*columns)
-                logs = log_probabilities(trie, trigrams, model.unigram_logs(trigrams.word))
+                logs = log_probabilities(trie, trigrams, model.backoff_logs(trigrams))
                 measured = {"score": _in_units("score", logs)}
             for name, units in measured.items():
                 owners, sums = sum_by([doc_ids], units)
@@ -189,5 +217,35 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return sums.groupBy("doc_id").agg(*totals)
 
 
+def _by_split_word(roots: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of the few split words of a shard, with the places of its classes among the roots."""
+    split = np.flatnonzero(is_class(roots))
+    words = roots[split] >> CLASS_BITS
+    return ((word, split[words == word]) for word in distinct(words).tolist())
+
+
+def _class_bigrams(trigrams: Trigrams, model: LanguageModel) -> Iterator[Columns]:
+    """What the different trigrams of a shard add to the continuation counts of split words."""
+    for previous, own in _by_split_word(trigrams.root):
+        parts, (words, places) = model.bigram_parts(previous), number_in_order(trigrams.word[own])
+        yield np.full_like(words, previous), deal(words, len(parts)), words, np.bincount(places)
+        # A count of zero for every part gives a file also to those that no successor falls into.
+        yield np.full_like(parts, previous), parts, *np.zeros((2, len(parts)), np.int64)
+
+
+def _store_bigrams(by_class: DataFrame, model: LanguageModel) -> None:
+    """Add up continuation counts over the classes, which share no context, and store the parts."""
+
+    def store(rows: pa.Table) -> pa.Table:
+        previous, part, words, counts = (column.to_numpy() for column in rows.columns)
+        stored = build_bigram_part(words[counts > 0], counts[counts > 0])
+        save_arrays(model.bigram_file(previous[0], part[0]), stored)
+        return rows.select(["part"]).slice(0, 1)
+
+    total = F.sum("continuations").alias("continuations")
+    bigrams = by_class.groupBy("previous", "part", "word").agg(total)
+    materialize(bigrams.groupBy("previous", "part").applyInArrow(store, "part bigint"))
+
+
 def _in_units(measure: str, amounts: np.ndarray) -> np.ndarray:
     return np.rint(amounts / _UNITS[measure]).astype(np.int64)

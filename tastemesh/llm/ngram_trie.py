@@ -5,7 +5,10 @@ followed it and another the words that preceded it. Below those contexts, the la
 words that followed both, by their rank among the root's successors, which is a small number.
 
 Every level has two monotone sequences, of pointers and of labels, and one byte per node for its
-interpolated Kneser-Ney probability or its back-off weight.
+Kneser-Ney probability or its back-off weight. The last level is interpolated when it is read.
+
+A frequent word has several roots, its classes, which each see only some of its contexts. Their
+successors serve only as ranks: the word's bigrams are stored apart, summed over all its classes.
 """
 
 from collections.abc import Callable
@@ -15,10 +18,14 @@ import numpy as np
 
 from tastemesh.llm.elias_fano import MonotoneSequence, encode_monotone
 from tastemesh.llm.files import Arrays
-from tastemesh.llm.numbering import bounds_of, number_in_order, opens_run
+from tastemesh.llm.numbering import bounds_of, deal, number_in_order, opens_run
 
 DISCOUNT = 0.85
 
+# The low bits of a root hold its class, from 1, or 0 if the word is not split.
+CLASS_BITS = 24
+MOST_CLASSES = (1 << CLASS_BITS) - 1
+
 _CODES = 256
 
 
@@ -46,6 +53,11 @@ class _Found(NamedTuple):
     value: np.ndarray
 
 
+def is_class(roots: np.ndarray) -> np.ndarray:
+    """Whether each root is one of several that a word is split into."""
+    return roots & MOST_CLASSES > 0
+
+
 def build_trie(
     trigrams: Trigrams, counts: np.ndarray, unigram_logs: Callable[[np.ndarray], np.ndarray]
 ) -> Arrays:
@@ -57,8 +69,10 @@ def build_trie(
     leaves = _nodes(contexts.of_pair, successors.of_pair - first_successor)
 
     continuations, unigram = np.bincount(successors.of_pair), 10 ** unigram_logs(successors.label)
-    bigram, root_weights = _smooth(continuations, successors.parent, unigram)
-    trigram, context_weights = _smooth(counts, contexts.of_pair, bigram[successors.of_pair])
+    shares, root_weights = _discount(continuations, successors.parent)
+    bigram, split = shares + root_weights[successors.parent] * unigram, is_class(roots.label)
+    bigram[split[successors.parent]] = root_weights[split] = 1
+    trigram, context_weights = _discount(counts, contexts.of_pair)
     return {
         **_level("roots", roots, 1, root_weights),
         **_level("successors", successors, len(roots.label), bigram),
@@ -67,14 +81,36 @@ def build_trie(
     }
 
 
-def log_probabilities(trie: Arrays, trigrams: Trigrams, unigram_logs: np.ndarray) -> np.ndarray:
-    """The log10 probability of each word after its two predecessors."""
+def log_probabilities(trie: Arrays, trigrams: Trigrams, backoff_logs: np.ndarray) -> np.ndarray:
+    """The log10 probability of each word after its two predecessors.
+
+    ``backoff_logs`` is what lies outside the shard: the unigram, or under a class the bigram.
+    """
     root = _find(trie, "roots", np.zeros_like(trigrams.root), trigrams.root)
     successor = _find(trie, "successors", root.node, trigrams.word)
     context = _find(trie, "contexts", root.node, trigrams.older)
     leaf = _find(trie, "leaves", np.where(successor.node < 0, -1, context.node), successor.rank)
-    bigram = np.where(successor.node < 0, root.value + unigram_logs, successor.value)
-    return np.where(leaf.node < 0, context.value + bigram, leaf.value)
+    bigram = np.where(successor.node < 0, root.value + backoff_logs, successor.value)
+    backed_off = context.value + np.where(is_class(trigrams.root), backoff_logs, bigram)
+    return np.where(leaf.node < 0, backed_off, np.log10(10**leaf.value + 10**backed_off))
+
+
+def build_bigram_part(words: np.ndarray, continuations: np.ndarray) -> Arrays:
+    """The level for the different successors of a split word that ``deal`` puts into one part."""
+    successors, total = _nodes(np.zeros_like(words), words), continuations.sum()
+    shares = np.bincount(successors.of_pair, (continuations - DISCOUNT) / total)
+    return {**_level("successors", successors, 1, shares), "sizes": np.array([total, len(words)])}
+
+
+def bigram_logs(parts: list[Arrays], words: np.ndarray, unigram_logs: np.ndarray) -> np.ndarray:
+    """The log10 probability of each word after a split word, given all the parts of that one."""
+    total, different = np.sum([part["sizes"] for part in parts], axis=0)
+    mass, numbers = DISCOUNT * different * 10**unigram_logs, deal(words, len(parts))
+    for number, part in enumerate(parts):
+        own = np.flatnonzero(numbers == number)
+        found = _find(part, "successors", np.zeros_like(own), words[own])
+        mass[own] += np.where(found.node < 0, 0, part["sizes"][0] * 10**found.value)
+    return np.log10(mass / total)
 
 
 def _nodes(parents: np.ndarray, labels: np.ndarray) -> _Nodes:
@@ -83,13 +119,10 @@ def _nodes(parents: np.ndarray, labels: np.ndarray) -> _Nodes:
     return _Nodes(*np.divmod(keys, span), of_pair)
 
 
-def _smooth(
-    counts: np.ndarray, contexts: np.ndarray, shorter: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Discounted shares mixed with the ``shorter`` context's, and each context's weight of that."""
+def _discount(counts: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Discounted shares, and the weight that each context leaves to the shorter one."""
     totals = np.bincount(contexts, counts)
-    weights = DISCOUNT * np.bincount(contexts) / totals
-    return (counts - DISCOUNT) / totals[contexts] + weights[contexts] * shorter, weights
+    return (counts - DISCOUNT) / totals[contexts], DISCOUNT * np.bincount(contexts) / totals
 
 
 def _level(name: str, nodes: _Nodes, parents: int, values: np.ndarray) -> Arrays:

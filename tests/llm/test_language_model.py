@@ -106,6 +106,20 @@ def test_odd_texts_score_as_by_dictionaries(spark, output, many_partitions):
     assert rows == {at: {"doc_id": at, **plain.scores(text)} for at, text in enumerate(texts)}
 
 
+@pytest.mark.parametrize("shard_tokens", [150, 2000])
+def test_words_split_over_shards_score_as_by_dictionaries(spark, output, shard_tokens):
+    training = [prose(seed, 150, 1000).replace(" ", " the ") for seed in range(20)]
+    # A frequent word with a single successor leaves some of its bigram parts empty.
+    training += [prose(20, 400, 1000).replace(" ", " ad hoc "), *[""] * 40]
+    train_language_model(documents(spark, training), output, shard_tokens)
+    model, plain = load_language_model(spark, output), _PlainModel(training)
+
+    unseen = [prose(99, 200).replace(" ", f" {frequent} ") for frequent in ("the", "ad", "hoc")]
+    texts = [*training, *unseen]
+    rows = by_id(score_texts(documents(spark, texts), model))
+    assert rows == {at: {"doc_id": at, **plain.scores(text)} for at, text in enumerate(texts)}
+
+
 def test_a_hot_word_is_spread_over_shards_and_still_sums_to_one(spark, output):
     texts = [prose(seed, 400, 3000).replace(" ", " the ") for seed in range(30)]
     model = train_language_model(documents(spark, texts), output, shard_tokens=4000)
@@ -117,7 +131,7 @@ def test_a_hot_word_is_spread_over_shards_and_still_sums_to_one(spark, output):
     for root, older in zip(trigrams.root[:12], trigrams.older):
         asked = Trigrams(np.full_like(words, root), np.full_like(words, older), words)
         trie = load_arrays(model.shard_file(deal(asked.root, model.shards)[0]))
-        total = (10 ** log_probabilities(trie, asked, model.unigram_logs(words))).sum()
+        total = (10 ** log_probabilities(trie, asked, model.backoff_logs(asked))).sum()
         assert total == pytest.approx(1, abs=0.02)
 
 
