@@ -39,12 +39,8 @@ THRESHOLD = 0.7
 # The classifier is fitted on at most this many documents.
 MOST_EXAMPLES = 40_000
 
-# The size of the model: the most mined terms that vote, and the most further terms with a weight.
-MOST_TERMS = 1024
-
 # A term is telling from this log-likelihood ratio on, which takes about five toxic mentions.
 _LEAST_EVIDENCE = 9.0
-_FEATURES_PER_TEXT = 8
 
 _SWEEPS = 60
 _L1_PENALTY, _L2_PENALTY = 0.1, 0.01
@@ -80,11 +76,11 @@ def train_toxicity_model(
     known = labels.groupBy("doc_id").agg((F.max("toxic") > 0).cast("double").alias("toxic"))
     texts = texts_of(docs)
     labelled = texts.join(lookup_side(known.dropna()), "doc_id", "left")
-    voters = standard_voters(_mine_terms(labelled.where(F.isnotnull("toxic"))))
+    voters = standard_voters(*_mine_terms(labelled.where(F.isnotnull("toxic"))))
     label_model, documents = _fit_votes(labelled, voters)
 
     sample = _label_sample(texts, documents, most_examples, voters, label_model)
-    learned = _telling_terms(sample, label_model.shares[1], _FEATURES_PER_TEXT)
+    learned = _telling_terms(sample, label_model.shares[1]).toArrow()["term"].to_pylist()
     terms = sorted({*voters.terms, *learned})
     weights, bias = _fit_classifier(sample, voters, terms, label_model.shares[1], most_examples)
     return ToxicityModel(voters, label_model, terms, weights, bias)
@@ -104,51 +100,55 @@ def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRES
     return filter_texts(docs, lambda texts: model.score(texts) < threshold)
 
 
-def _mine_terms(labelled: DataFrame) -> list[str]:
-    """The words and stems that labels mark as toxic, strongest evidence first."""
-    documents, toxic = labelled.agg(F.count("*"), F.sum("toxic")).first()
-    return _telling_terms(labelled, (toxic + 1) / (documents + 2), per_text=1) if toxic else []
-
-
-def _telling_terms(texts: DataFrame, share: float, per_text: int) -> list[str]:
-    """Terms that are all but confined to the ``toxic`` texts, strongest evidence first.
+def _mine_terms(labelled: DataFrame) -> tuple[list[str], list[str]]:
+    """All words and stems that labels mark as toxic, strongest first: the leading ones, the rest.
 
-    A term must be among the ``per_text`` strongest words, or stems, of some toxic text. So the rare
-    words that merely stand beside an insult in a much copied text cannot crowd out the others.
+    A term leads if it is the strongest word, or stem, of some toxic text. The rest vote apart, so
+    that words which merely stand beside an insult in a much copied text cannot discredit those.
     """
 
-    def tally(batches: Batches) -> Iterator[Columns]:
-        for batch in text_batches(batches):
-            yield Terms(batch["text"]).tally(batch["toxic"].to_numpy())
-
     def list_terms(batches: Batches) -> Iterator[Columns]:
         for batch in text_batches(batches):
             for rows, terms in Terms(batch["text"]).by_form():
                 yield batch["version"].take(rows), terms
 
-    # A telling term has fifty times fewer clean mentions than the average term.
-    for_toxic, for_clean = math.log((1 - (1 - share) / 50) / share), -math.log(50)
-    evidence = F.round(for_toxic * F.sum("toxic") + for_clean * F.sum("clean"), 3)
-    sums = map_batches(texts, tally, "term string, toxic double, clean double").groupBy("term")
-    telling = sums.agg(evidence.alias("evidence")).where(F.col("evidence") >= _LEAST_EVIDENCE)
-
-    toxic = texts.where(F.col("toxic") > 0.5).select("text", F.xxhash64("text").alias("version"))
+    documents, toxic = labelled.agg(F.count("*"), F.sum("toxic")).first()
+    if not toxic:
+        return [], []
+    telling = materialize(_telling_terms(labelled, (toxic + 1) / (documents + 2)))
+    texts = labelled.where(F.col("toxic") > 0.5).select("text", F.xxhash64("text").alias("version"))
     mentioned = (
-        map_batches(toxic, list_terms, "version bigint, term string")
-        .join(materialize(telling), "term")
+        map_batches(texts, list_terms, "version bigint, term string")
+        .join(telling, "term")
         .withColumn("is_stem", F.col("term").endswith("*"))
         .distinct()
     )
     strongest_first = [F.desc("evidence"), F.desc(F.length("term")), "term"]
-    chosen = top_k(mentioned, ["version", "is_stem"], strongest_first, per_text)
-    best = chosen.select("term", "evidence").distinct().orderBy(*strongest_first).limit(MOST_TERMS)
-    return [row["term"] for row in best.collect()]
+    strongest = top_k(mentioned, ["version", "is_stem"], strongest_first, 1)
+    leading = {row["term"] for row in strongest.select("term").distinct().collect()}
+    terms = [row["term"] for row in telling.orderBy(*strongest_first).collect()]
+    rest = [term for term in terms if term not in leading]
+    return [term for term in terms if term in leading], rest
+
+
+def _telling_terms(texts: DataFrame, share: float) -> DataFrame:
+    """Every ``term`` that is all but confined to the ``toxic`` texts, with its ``evidence``."""
+
+    def tally(batches: Batches) -> Iterator[Columns]:
+        for batch in text_batches(batches):
+            yield Terms(batch["text"]).tally(batch["toxic"].to_numpy())
+
+    # A telling term has fifty times fewer clean mentions than the average term.
+    for_toxic, for_clean = math.log((1 - (1 - share) / 50) / share), -math.log(50)
+    evidence = F.round(for_toxic * F.sum("toxic") + for_clean * F.sum("clean"), 3)
+    sums = map_batches(texts, tally, "term string, toxic double, clean double").groupBy("term")
+    return sums.agg(evidence.alias("evidence")).where(F.col("evidence") >= _LEAST_EVIDENCE)
 
 
 def _fit_votes(labelled: DataFrame, voters: Voters) -> tuple[LabelModel, int]:
     """The label model and the number of documents.
 
-    Only a count per pattern of votes and label is collected: 3 * 2 ** 17 rows at the very most.
+    Only a count per pattern of votes and label is collected: 3 * 2 ** 18 rows at the very most.
     """
     bits = 1 << np.arange(len(voters.names))
 
@@ -191,10 +191,10 @@ def _fit_classifier(
             own = Terms(batch["text"])
             rows, features = _features(own, terms, voters.vote(own))
             offsets = bounds_of(np.bincount(rows, minlength=len(batch)))
-            by_text = features[np.argsort(rows, kind="stable")].astype(np.int16)
+            by_text = features[np.argsort(rows, kind="stable")].astype(np.int32)
             yield batch["lot"], batch["toxic"], pa.ListArray.from_arrays(offsets, by_text)
 
-    described = map_batches(sample, task, "lot bigint, target double, features array<smallint>")
+    described = map_batches(sample, task, "lot bigint, target double, features array<int>")
     examples = described.orderBy(*described.columns).limit(most_examples).toArrow()
     lists = examples["features"].combine_chunks()
     features = lists.flatten().to_numpy()

@@ -3,8 +3,9 @@
 A term is a whole word in lower case, or the first letters of one followed by ``*``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -99,16 +100,21 @@ class Voters:
     def names(self) -> list[str]:
         return [*self.lexicons, *self.patterns]
 
-    @property
+    @cached_property
     def terms(self) -> list[str]:
         return sorted({term for lexicon in self.lexicons.values() for term in lexicon.terms})
 
+    @cached_property
+    def _members(self) -> list[np.ndarray]:
+        """Per lexicon, whether it holds each of ``terms``. A last entry stands for no term."""
+        held = (set(lexicon.terms) for lexicon in self.lexicons.values())
+        return [np.array([*(term in own for term in self.terms), False]) for own in held]
+
     def vote(self, batch: Terms) -> np.ndarray:
         """Whether each voter (column) votes for each text (row)."""
-        terms, votes = self.terms, []
-        rows, places = batch.mentions(terms)
-        for lexicon in self.lexicons.values():
-            is_own = np.append(np.isin(terms, lexicon.terms), False)[places].any(1)
+        (rows, places), votes = batch.mentions(self.terms), []
+        for lexicon, members in zip(self.lexicons.values(), self._members):
+            is_own = members[places].any(1)
             needed = np.maximum(lexicon.least_mentions, lexicon.least_share * batch.lengths)
             votes.append(np.bincount(rows[is_own], minlength=len(needed)) >= needed)
         for pattern in self.patterns.values():
@@ -116,10 +122,11 @@ class Voters:
         return np.column_stack(votes)
 
 
-def standard_voters(mined: list[str]) -> Voters:
+def standard_voters(mined: list[str], accompanying: Sequence[str] = ()) -> Voters:
     """The built-in voters, and more for terms that were mined from labels, strongest first.
 
-    One rude word may be chance or a quotation, so some voters wait for several.
+    One rude word may be chance or a quotation, so some voters wait for several. Terms that were
+    seen only ``accompanying`` stronger ones have a voter of their own.
     """
     lexicons = {name: Lexicon(terms.split()) for name, terms in LEXICONS.items()}
     stems = [term for term in mined if term.endswith("*")]
@@ -129,6 +136,7 @@ def standard_voters(mined: list[str]) -> Voters:
         "strong_mined_words": Lexicon(words[:half]),
         "weak_mined_words": Lexicon(words[half:]),
         "mined_stems": Lexicon(stems),
+        "accompanying_terms": Lexicon([*accompanying]),
         "two_words": Lexicon(built_in + words, 2),
         "two_terms": Lexicon(built_in + mined, 2),
         "three_terms": Lexicon(built_in + mined, 3),

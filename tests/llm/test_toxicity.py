@@ -77,6 +77,25 @@ def test_a_much_copied_toxic_text_does_not_crowd_out_other_terms(spark):
     assert (scores >= 0.7).tolist() == [at % 5 == 0 for at in range(601)]
 
 
+def test_ordinary_words_of_a_much_copied_toxic_text_do_not_discredit_insults(spark):
+    texts = _corpus([f"vexa{ending}" for ending in "bcdfghjk"])
+    copied = f"{prose(9999, 1500)} idiot scum"
+    docs = documents(spark, texts + [f"{copied} {number}" for number in range(300)])
+    labels = _labels(spark, [(at, int(at % 5 == 0 or at >= 600)) for at in range(0, 900, 2)])
+    flagged = train_toxicity_model(docs, labels).score(pa.array(texts)) >= 0.7
+    assert flagged[::5].all() and np.delete(flagged, np.s_[::5]).mean() < 0.01
+
+
+def test_every_telling_term_votes_however_many_there_are(spark):
+    insults = [f"{number:03x}" for number in range(1200)]
+    toxic = [" ".join(insults[at : at + 3]) for at in range(0, len(insults), 3)] * 7
+    texts = [*toxic, *["fine words"] * (4 * len(toxic))]
+    labels = _labels(spark, [(at, int(at < len(toxic))) for at in range(len(texts))])
+    model = train_toxicity_model(documents(spark, texts), labels)
+    assert {*insults} <= {*model.voters.terms}
+    assert (model.score(pa.array(texts)) >= 0.7).tolist() == [text in toxic for text in texts]
+
+
 def test_odd_rows_without_any_label(spark):
     texts = _corpus(["idiot", "moron", "loser", "pathetic", "scum", "trash", "grob"])
     rows = [*enumerate([*texts, *ODD_TEXTS]), (0, texts[0]), (1, texts[1]), (None, "fine")]
