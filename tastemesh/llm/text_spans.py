@@ -19,13 +19,13 @@ def matches(text: Column, pattern: str, needs: str = "", context: int = 0) -> Co
     """The leftmost non-overlapping matches of a Java pattern, none for a null text.
 
     Each has ``start``, ``end``, its ``value`` and, as ``context``, that many characters from
-    either side, as far as the next match. A text without any of the characters that a match
+    either side, other matches included. A text without any of the characters that a match
     ``needs`` is not searched.
     """
 
     def located(values: Column, gaps: Column) -> Column:
         def match(ends: Column, value: Column, index: Column) -> Column:
-            around = F.right(gaps[index], F.lit(context)), F.left(gaps[index + 1], F.lit(context))
+            around = [_beside(values, gaps, index, context, side) for side in (-1, 1) if context]
             return F.struct(
                 (ends[index] - F.length(value)).alias("start"),
                 ends[index].alias("end"),
@@ -93,6 +93,32 @@ def span_summary(spans: Column, base_kinds: Sequence[str]) -> list[Column]:
     ]
 
 
+def _beside(values: Column, gaps: Column, index: Column, width: int, side: int) -> Column:
+    """The ``width`` characters before (``side`` -1) or after (1) a match.
+
+    They are pieced together from its neighbours, since cutting them out of the text would count
+    from its beginning for every match. No match is empty, so ``width`` neighbours are enough.
+    """
+
+    def nearest(text: Column) -> Column:
+        return (F.left if side > 0 else F.right)(text, F.lit(width))
+
+    def gap_beside(at: Column) -> Column:
+        return gaps[at + 1 if side > 0 else at]
+
+    def extend(so_far: Column, at: Column) -> Column:
+        longer = F.concat(*[so_far, values[at], gap_beside(at)][::side])
+        return F.when((at != index) & (F.length(so_far) < width), nearest(longer)).otherwise(so_far)
+
+    farthest = F.greatest(F.least(index + side * width, F.size(values) - 1), F.lit(0))
+    return let(
+        nearest(gap_beside(index)),
+        lambda own: F.when(F.length(own) == width, own).otherwise(
+            F.aggregate(F.sequence(index, farthest), own, extend)
+        ),
+    )
+
+
 def _scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Combine each element of a non-empty array with all before it, by doubling the distance."""
 

@@ -15,7 +15,7 @@ from tastemesh.llm.corpus import read_corpus
 from tastemesh.llm.credentials import find_credentials, link_parts
 from tastemesh.llm.jobs import personal_data_report, secret_report
 from tastemesh.llm.personal_data import find_personal_data, mask_personal_data
-from tastemesh.llm.text_spans import span_summary
+from tastemesh.llm.text_spans import matches, span_summary
 from tastemesh.sources.schemas import small_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
 from tests.support import rows_of
@@ -129,6 +129,28 @@ def test_nearby_words_move_the_score(spark):
     assert [rows[number]["spans"][0]["score"] for number in range(4)] == [1.0, 0.7, 0.5, 0.7]
 
 
+def test_one_cue_serves_all_numbers_close_to_it(spark):
+    ssns = [f"219-09-999{digit}" for digit in range(5)]
+    cases = {
+        f"SSN: {', '.join(ssns)}": f"SSN: [SSN], [SSN], [SSN], {ssns[3]}, {ssns[4]}",
+        f"{ssns[0]}, {ssns[1]} (SSN)": "[SSN], [SSN] (SSN)",
+        "routing 123456780, 123456780": "routing [ROUTING], [ROUTING]",
+        "call (202) 555-0143 or (202) 555-0144": "call [LOCAL_PHONE] or [LOCAL_PHONE]",
+    }
+    masked = mask_personal_data(documents(spark, [*cases]))
+    assert rows_of(masked, "doc_id", "text") == [*enumerate(cases.values())]
+
+
+def test_context_reaches_across_other_matches(spark):
+    draw = random.Random(7)
+    texts = ["1" * 30, *("".join(draw.choices("12ab é\U0001f600", k=40)) for _ in range(100))]
+    found = matches(F.col("text"), "[0-9]", context=6)["context"]
+    rows = by_id(documents(spark, texts).select("doc_id", found.alias("contexts")))
+    for number, text in enumerate(texts):
+        spans = (match.span() for match in re.finditer("[0-9]", text))
+        assert rows[number]["contexts"] == [f"{text[:a][-6:]} {text[b:][:6]}" for a, b in spans]
+
+
 def test_masking_replaces_spans_and_nothing_else(spark):
     cases = [
         ("\U0001f600 a@example.org é 10.0.0.1", "\U0001f600 [EMAIL] é [IP]"),
