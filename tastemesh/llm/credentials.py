@@ -75,7 +75,7 @@ WEAK_DETECTORS = (
     Detector(
         "random",
         True,
-        r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,128}+(?![A-Za-z0-9+/_-])",
+        r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+",
         is_valid=_looks_random,
     ),
 )
@@ -86,7 +86,7 @@ BASE_KINDS = tuple(detector.kind for detector in STRONG_DETECTORS)
 def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """Return ``doc_id`` and its ``spans``: ``start``, ``end``, ``kind`` and whether ``linked``.
 
-    A span is linked if a complementary part starts within ``reach`` characters of its start.
+    A span is linked if at most ``reach`` characters lie between it and a complementary part.
     Spans are sorted by start, then by kind as in ``DETECTORS``. A null or empty text has none.
     Rows without an id are skipped, rows that share one each get the distinct spans of all of them,
     and other columns are ignored. No rows give no rows. Only spans are shuffled, never text.
@@ -122,23 +122,28 @@ def credential_parts(texts: DataFrame) -> DataFrame:
 def link_parts(parts: DataFrame, reach: int) -> DataFrame:
     """Mark the parts that have a complementary part within reach, by an interval join.
 
-    Scopes are cut into cells as wide as the reach. A part's partner lies in its own cell or a
-    neighbouring one, and if there is one, the first or last part of that cell is one too. So each
-    part is compared with at most six positions, however densely a text is filled with parts.
+    Scopes are cut into cells as wide as the reach, and a part lies in every cell that it touches.
+    Its partner lies in one of those or a neighbouring one, and if there is one, the part of that
+    cell that starts first or ends last is one too. So a part is compared with three intervals per
+    cell, however densely a text is filled with parts.
     """
-    placed = parts.withColumn("cell", F.floor(F.col("start") / reach))
+    start, end = F.col("start"), F.col("end")
+    touched = F.sequence(F.floor(start / reach), F.floor(end / reach))
+    placed = parts.withColumn("cell", F.explode(touched))
     cell = ["doc_id", "scope", "is_secret", "cell"]
     offers = (
         placed.groupBy(*cell)
-        .agg(F.array(F.min("start"), F.max("start")).alias("ends"))
+        .agg(F.struct(F.min(start).alias("start"), F.max(end).alias("end")).alias("extent"))
         .withColumn("is_secret", ~F.col("is_secret"))
         .withColumn("cell", F.explode(F.sequence(F.col("cell") - 1, F.col("cell") + 1)))
         .groupBy(*cell)
-        .agg(F.flatten(F.collect_list("ends")).alias("partners"))
+        .agg(F.collect_list("extent").alias("partners"))
     )
-    near = F.exists("partners", lambda start: F.abs(start - F.col("start")) <= reach)
-    linked = F.coalesce(near, F.lit(False)).alias("linked")
-    return placed.join(offers, cell, "left").select(*parts.columns, linked)
+    near = F.exists(
+        "partners", lambda other: F.greatest(other["start"] - end, start - other["end"]) <= reach
+    )
+    compared = placed.join(offers, cell, "left").withColumn("near", F.coalesce(near, F.lit(False)))
+    return compared.groupBy(*parts.columns).agg(F.max("near").alias("linked"))
 
 
 def _parts(text: Column, place: int, detector: Detector) -> Column:

@@ -177,7 +177,14 @@ def test_weak_parts_need_a_complement_within_reach_in_their_scope(spark):
         f"{ACCESS_ID}\n{RANDOM_WORD}": [access, ("random", RANDOM_WORD)],
         f"{ACCESS_ID}\n \n{RANDOM_WORD}": [access],
         f"{ACCESS_ID}\n[other]\n{RANDOM_WORD}": [access],
-        f"{ACCESS_ID}{' ' * 281}{RANDOM_WORD}": [access],
+        f"{ACCESS_ID}{' ' * 300}{RANDOM_WORD}": [access, ("random", RANDOM_WORD)],
+        f"{ACCESS_ID}{' ' * 301}{RANDOM_WORD}": [access],
+        f"{ACCESS_ID}\n{RANDOM_WORD * 40}": [access, ("random", RANDOM_WORD * 40)],
+        f"{RANDOM_WORD * 5000}\n{ACCESS_ID}": [("random", RANDOM_WORD * 5000), access],
+        f"token={'madeup' * 200}\nhost=db.example.org": [
+            ("assign", f"token={'madeup' * 200}"),
+            ("endpoint", "host=db.example.org"),
+        ],
         "user=alice password=madeup12": [
             ("identifier", "user=alice"),
             ("assign", "password=madeup12"),
@@ -197,12 +204,14 @@ def test_weak_parts_need_a_complement_within_reach_in_their_scope(spark):
 
 def test_the_interval_join_equals_comparing_all_parts(spark):
     draw = random.Random(3).randrange
-    parts = sorted({(draw(3), draw(2), draw(2) > 0, draw(900)) for _ in range(400)})
-    table = small_table(spark, parts, "doc_id bigint, scope int, is_secret boolean, start int")
-
-    def is_linked(doc_id, scope, is_secret, start):
-        partners = (part[3] for part in parts if part[:3] == (doc_id, scope, not is_secret))
-        return any(abs(partner - start) <= 10 for partner in partners)
+    starts = sorted({(draw(3), draw(2), draw(2) > 0, draw(900)) for _ in range(400)})
+    parts = [(*part, part[3] + draw(4 if draw(5) else 60)) for part in starts]
+    schema = "doc_id bigint, scope int, is_secret boolean, start int, end int"
+    table = small_table(spark, parts, schema)
+
+    def is_linked(doc_id, scope, is_secret, start, end):
+        partners = (part[3:] for part in parts if part[:3] == (doc_id, scope, not is_secret))
+        return any(max(first - end, start - last) <= 10 for first, last in partners)
 
     assert rows_of(link_parts(table, 10)) == [(*part, is_linked(*part)) for part in parts]
 
