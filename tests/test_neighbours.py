@@ -136,6 +136,20 @@ def test_later_waves_ship_under_half_of_the_grid(spark, medium, monkeypatch):
     assert len(shipped) > 1 and sum(shipped) < (len(matrix) * batches + targets * shards) / 2
 
 
+def test_only_one_shard_of_a_large_pool_is_searched_without_floors(spark, awkward, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 300)
+    offered, search = [], neighbours.search_tiles
+
+    def note_and_search(targets, users, *settings):
+        offered.append(users.select("shard").distinct().count())
+        return search(targets, users, *settings)
+
+    monkeypatch.setattr(neighbours, "search_tiles", note_and_search)
+    expected = run_sql(awkward, similarity_sql.COSINE_NEIGHBOURS)
+    assert_same_table(similarity.cosine_neighbours(spark, awkward), expected)
+    assert offered[0] == 1 and sum(offered) > 4
+
+
 def test_visitors_with_equal_ratings_share_one_search(spark, tmp_path):
     tables = awkward_tables()
     copies = [(user, movie, 4.0) for user in range(290, 340) for movie in MOVIE_IDS[:3]]
