@@ -1,12 +1,14 @@
 """Sums over the users who rated both of two movies, one square tile of movie pairs at a time.
 
-A partial sum lists a tile's occupied cells with their dot products and user counts.
+A partial sum lists a tile's occupied cells with their dot products and user counts. It stays
+compressed but for the row that is being read or written, and a tile is scored in strips, so a task
+needs little more memory than the sums of one tile.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from itertools import combinations_with_replacement
-from typing import Literal, NamedTuple
+from typing import Literal, NamedTuple, Self
 
 import numpy as np
 import pandas as pd
@@ -14,11 +16,15 @@ import pyarrow as pa
 
 from tastemesh.kernels import arrays
 
-PARTIAL = "tile int, shard bigint, cells array<int>, dots array<double>, counts array<bigint>"
+PARTIAL = "tile int, shard bigint, num_cells int, cells binary"
 RESULT = "movie_id bigint, other_id bigint, similarity double, shared_users bigint"
 
 _CELLS_PER_ROW = 1 << 16
 _PRODUCTS_AT_A_TIME = 1 << 19
+_SCORES_AT_A_TIME = 1 << 18
+
+# A cell of a partial sum. Its ``step`` is the distance from the cell before.
+_CELL = np.dtype([("step", "<i4"), ("dot", "<f8"), ("count", "<i8")])
 
 # Users who touch this share of a tile's cells are cheaper to add as a matrix product.
 _DENSE_SHARE = 1 / 256
@@ -66,6 +72,24 @@ class _Block(NamedTuple):
         return matrix
 
 
+class _Pairs(NamedTuple):
+    """Pairs of a tile's movies. ``score`` is the whole number that they are compared by."""
+
+    movie: np.ndarray
+    other: np.ndarray
+    similarity: np.ndarray
+    shared: np.ndarray
+    score: np.ndarray
+
+    @classmethod
+    def joined(cls, *parts: Self) -> Self:
+        return cls._make(map(np.concatenate, zip(*parts)))
+
+    def where(self, chosen: np.ndarray) -> Self:
+        picks = np.flatnonzero(chosen)
+        return self._make(column[picks] for column in self)
+
+
 class _Sums:
     """The running sums of one tile."""
 
@@ -83,7 +107,8 @@ class _Sums:
             for users in arrays.chunks(broad, np.ones(len(broad)), _DENSE_USERS_AT_A_TIME):
                 rows, columns = left.matrix(users, self.side).T, right.matrix(users, self.side)
                 self.dots += (rows @ columns).ravel()
-                self.counts += (1.0 * (rows != 0) @ (columns != 0)).ravel().astype(np.int64)
+                rows, columns = ((each != 0).astype(np.float32) for each in (rows, columns))
+                np.add(self.counts, (rows @ columns).ravel(), out=self.counts, casting="unsafe")
             partners[broad] = 0
         sizes = partners[left.users]
         for chunk in arrays.chunks(np.arange(len(sizes)), sizes, _PRODUCTS_AT_A_TIME):
@@ -94,47 +119,44 @@ class _Sums:
 
     def add_partials(self, batches: Iterable[pa.RecordBatch]) -> None:
         for batch in batches:
-            cells = np.asarray(batch["cells"].flatten()).astype(np.int64)
-            np.add.at(self.dots, cells, np.asarray(batch["dots"].flatten()))
-            np.add.at(self.counts, cells, np.asarray(batch["counts"].flatten()))
-
-    def drain(self, tile: int, shard: int, diagonal: bool = False) -> pa.RecordBatch:
-        """Return the sums as a partial and start afresh. A block with itself keeps one half."""
+            for size, packed in zip(batch["num_cells"].to_pylist(), batch["cells"]):
+                planes = pa.decompress(packed.as_buffer(), size * _CELL.itemsize, "zstd")
+                listed = np.frombuffer(planes, np.uint8).reshape(-1, size).T.ravel().view(_CELL)
+                cells = listed["step"].cumsum()
+                self.dots[cells] += listed["dot"]
+                self.counts[cells] += listed["count"]
+
+    def drain(self, tile: int, shard: int, diagonal: bool = False) -> Iterator[pa.RecordBatch]:
+        """Give out the sums as a partial and start afresh. A block with itself keeps one half."""
         occupied = np.flatnonzero(self.counts > 0)
-        cells = occupied[occupied // self.side < occupied % self.side] if diagonal else occupied
-        offsets = np.append(np.arange(0, len(cells), _CELLS_PER_ROW), len(cells)).astype(np.int32)
-        partial = pa.record_batch(
-            {
-                "tile": np.full(len(offsets) - 1, tile, np.int32),
-                "shard": np.full(len(offsets) - 1, shard, np.int64),
-                "cells": pa.ListArray.from_arrays(offsets, cells.astype(np.int32)),
-                "dots": pa.ListArray.from_arrays(offsets, self.dots[cells]),
-                "counts": pa.ListArray.from_arrays(offsets, self.counts[cells]),
-            }
-        )
+        for first in range(0, len(occupied), _CELLS_PER_ROW):
+            cells = occupied[first : first + _CELLS_PER_ROW]
+            cells = cells[cells // self.side < cells % self.side] if diagonal else cells
+            if len(cells):
+                values = np.diff(cells, prepend=0), self.dots[cells], self.counts[cells]
+                # Like bytes of all cells are put together, since most of them are 0.
+                octets = np.frombuffer(np.rec.fromarrays(values, _CELL), np.uint8)
+                planes = octets.reshape(len(cells), -1).T.ravel()
+                yield pa.record_batch(
+                    {
+                        "tile": pa.array([tile], pa.int32()),
+                        "shard": pa.array([shard], pa.int64()),
+                        "num_cells": pa.array([len(cells)], pa.int32()),
+                        "cells": pa.array([pa.compress(planes, "zstd", asbytes=True)], pa.binary()),
+                    }
+                )
         self.dots[occupied] = self.counts[occupied] = 0
-        return partial
 
 
 def sum_shard(batches: Iterable[pa.RecordBatch], grid: Grid) -> Iterator[pa.RecordBatch]:
     """Partial sums of a shard of users, for every tile or, if the rows name one, ``only_tile``."""
-    rows = pa.Table.from_batches(batches)
-    labels = rows.slice(0, 1).to_pylist()[0]
-    user_ids, numbers, stars = arrays.columns(rows, "user_id", "number", "rating")
-    user, distinct = pd.factorize(user_ids)
-    place, block = np.divmod(numbers, grid.blocks)
-    order = np.argsort(block * len(distinct) + user)
-    rated = {
-        number: _Block(user[picks], place[picks], stars[picks])
-        for number, picks in enumerate(np.split(order, np.bincount(block).cumsum()))
-        if len(picks)
-    }
+    labels, rated, num_users = _read_shard(batches, grid)
     sums = _Sums(grid.side)
     for left, right in combinations_with_replacement(rated, 2):
         tile = math.comb(right + 1, 2) + left
         if labels.get("only_tile", tile) == tile:
-            sums.add_ratings(rated[left], rated[right], len(distinct))
-            yield sums.drain(tile, labels["shard"], diagonal=left == right)
+            sums.add_ratings(rated[left], rated[right], num_users)
+            yield from sums.drain(tile, labels["shard"], diagonal=left == right)
 
 
 def merge_partials(
@@ -143,7 +165,7 @@ def merge_partials(
     """Add up several partial sums of one tile."""
     sums = _Sums(grid.side)
     sums.add_partials(batches)
-    yield sums.drain(tile, shard)
+    yield from sums.drain(tile, shard)
 
 
 def score_tile(
@@ -159,32 +181,56 @@ def score_tile(
     wanted = (sums.counts > 0).reshape(side, side)
     if selection.at_least is None:
         wanted[: len(lefts), : len(rights)] = True
-    cells = np.flatnonzero(np.triu(wanted, 1) if block.min() == block.max() else wanted)
-    left, right, shared = lefts[cells // side], rights[cells % side], sums.counts[cells]
-
-    if selection.measure == "count":
-        similarity, scores, lowest = shared.astype(float), shared, selection.at_least
-    else:
-        size = users if selection.measure == "pearson" else None
-        similarity = _similarity(movies, left, right, sums.dots[cells], size)
-        scores, lowest = arrays.comparable(similarity), arrays.comparable(selection.at_least or 0)
-    pair = np.arange(len(cells)) if selection.at_least is None else np.flatnonzero(scores >= lowest)
-
-    movie, other = np.minimum(left[pair], right[pair]), np.maximum(left[pair], right[pair])
-    if selection.top is not None:
-        movie, other, pair = np.append(movie, other), np.append(other, movie), np.tile(pair, 2)
-        best = _is_among_top(movie, scores[pair], other, len(block), selection.top)
-        movie, other, pair = movie[best], other[best], pair[best]
-    return pa.table(
-        {
-            "movie_id": movies["movie_id"].take(movie),
-            "other_id": movies["movie_id"].take(other),
-            "similarity": pa.array(similarity[pair], from_pandas=True),
-            "shared_users": shared[pair],
-        }
+    wanted = (np.triu(wanted, 1) if block.min() == block.max() else wanted).ravel()
+
+    kept = []
+    for first in range(0, len(wanted), _SCORES_AT_A_TIME):
+        cells = first + np.flatnonzero(wanted[first : first + _SCORES_AT_A_TIME])
+        left, right, shared = lefts[cells // side], rights[cells % side], sums.counts[cells]
+        if selection.measure == "count":
+            similarity, scores, lowest = shared.astype(float), shared, selection.at_least
+        else:
+            size = users if selection.measure == "pearson" else None
+            similarity = _similarity(movies, left, right, sums.dots[cells], size)
+            scores, lowest = map(arrays.comparable, (similarity, selection.at_least or 0))
+        pairs = _Pairs(np.minimum(left, right), np.maximum(left, right), similarity, shared, scores)
+        if selection.at_least is not None:
+            pairs = pairs.where(scores >= lowest)
+        kept.append(pairs)
+        if selection.top is not None:
+            both = _Pairs.joined(*kept, pairs._replace(movie=pairs.other, other=pairs.movie))
+            best = _is_among_top(both.movie, both.score, both.other, len(block), selection.top)
+            kept = [both.where(best)]
+    return pa.concat_tables(
+        pa.table(
+            {
+                "movie_id": movies["movie_id"].take(pairs.movie),
+                "other_id": movies["movie_id"].take(pairs.other),
+                "similarity": pa.array(pairs.similarity, from_pandas=True),
+                "shared_users": pairs.shared,
+            }
+        )
+        for pairs in kept
     )
 
 
+def _read_shard(
+    batches: Iterable[pa.RecordBatch], grid: Grid
+) -> tuple[dict, dict[int, _Block], int]:
+    """A shard's first row, its ratings by block, and its number of users."""
+    rows = pa.Table.from_batches(batches)
+    user, distinct = pd.factorize(np.asarray(rows["user_id"]))
+    numbers, stars = arrays.columns(rows, "number", "rating")
+    ends = np.bincount(numbers % grid.blocks).cumsum()
+    order = np.argsort(numbers % grid.blocks * len(distinct) + user)
+    rated = {
+        number: _Block(user[picks], numbers[picks] // grid.blocks, stars[picks])
+        for number, picks in enumerate(np.split(order, ends))
+        if len(picks)
+    }
+    return rows.slice(0, 1).to_pylist()[0], rated, len(distinct)
+
+
 def _similarity(
     movies: pa.Table, left: np.ndarray, right: np.ndarray, dots: np.ndarray, size: int | None
 ) -> np.ndarray:
