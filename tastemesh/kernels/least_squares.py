@@ -1,5 +1,6 @@
 """The halves of an alternating least squares pass. A vector is an offset followed by factors."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,10 @@ from tastemesh.kernels import arrays
 # Systems of equations that are solved at a time.
 _SYSTEMS = 8192
 
+# Ratings of a shard that are unpacked at a time, and those whose vectors are looked up at a time.
+_PIECE_ROWS = 500_000
+_LOOKUPS = 1 << 15
+
 
 class Objective(NamedTuple):
     """What is minimised. With a ``confidence``, cells count by their presence and not by stars."""
@@ -21,19 +26,29 @@ class Objective(NamedTuple):
     damping: float
     confidence: float | None
 
-    def sums(self, owner: np.ndarray, others: np.ndarray, stars: np.ndarray) -> np.ndarray:
-        """Each owner's count, right-hand side and upper triangle, given a column per rating."""
-        wanted, terms = stars - self.mean - others[0], [np.ones_like(stars), *others[1:]]
-        if self.confidence:
-            wanted, terms[0] = 1 + 1 / self.confidence, np.zeros_like(stars)
-        pairs = zip(*np.triu_indices(len(terms)))
-        return np.column_stack(
-            [
-                np.bincount(owner),
-                *(np.bincount(owner, term * wanted) for term in terms),
-                *(np.bincount(owner, terms[row] * terms[column]) for row, column in pairs),
-            ]
-        )
+    def sums(
+        self, counts: np.ndarray, other: np.ndarray, stars: np.ndarray, vectors: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Some owners at a time, each with its count, right-hand side and upper triangle.
+
+        Owners have ``counts`` consecutive ratings, and ``other`` is a rating's row of ``vectors``.
+        Those with equally many are multiplied together, as a stack of matrices.
+        """
+        terms = np.empty((len(vectors), self.size + 2))
+        terms[:, 0] = 1 + 1 / self.confidence if self.confidence else -self.mean - vectors[:, 0]
+        terms[:, 1], terms[:, 2:] = not self.confidence, vectors[:, 1:]
+        triangle = np.flatnonzero(np.tri(self.size + 2).T)
+        starts, by_count = counts.cumsum() - counts, counts.argsort(kind="stable")
+        for alike in np.split(by_count, np.flatnonzero(np.diff(counts[by_count])) + 1):
+            if count := counts[alike[0]]:
+                for owners in arrays.chunks(alike, counts[alike] + self.size, _LOOKUPS):
+                    picks = starts[owners, None] + np.arange(count)
+                    stack = terms.take(other[picks], axis=0)
+                    if not self.confidence:
+                        stack[..., 0] += stars[picks]
+                    sums = (stack.mT @ stack).reshape(len(owners), -1).take(triangle, axis=1)
+                    sums[:, 0] = count
+                    yield owners, sums
 
     def empty_cells(self, gram: np.ndarray) -> np.ndarray:
         """The sums by which empty cells pull every vector of an implicit model towards 0."""
@@ -58,15 +73,21 @@ class Objective(NamedTuple):
 
 def solve_users(users: pa.Table, movies: pa.Table, aim: Objective, gram: np.ndarray) -> pa.Table:
     """The best vector for each packed user, given their movies and all movies' Gram matrix."""
-    *_, vectors = _fit_users(users, movies, aim, gram)
-    return _vector_table("user_id", users["user_id"], vectors)
+    return pa.concat_tables(
+        _vector_table("user_id", ids, vectors)
+        for ids, *_, vectors in _fit_users(users, movies, aim, gram)
+    )
 
 
 def movie_sums(users: pa.Table, movies: pa.Table, aim: Objective, gram: np.ndarray) -> pa.Table:
     """Solve the users, and return what they add to the sums of each movie, and of all (null)."""
-    user, movie, stars, vectors = _fit_users(users, movies, aim, gram)
-    shared = aim.empty_cells(vectors[:, 1:].T @ vectors[:, 1:])
-    sums = np.vstack([aim.sums(movie, vectors.T.take(user, 1), stars), shared])
+    sums = np.zeros((len(movies) + 1, len(aim.empty_cells(gram))))
+    for _, counts, movie, stars, vectors in _fit_users(users, movies, aim, gram):
+        by_movie = movie.argsort()
+        user = np.arange(len(counts)).repeat(counts)[by_movie]
+        for owners, own in aim.sums(np.bincount(movie), user, stars[by_movie], vectors):
+            sums[owners] += own
+        sums[-1] += aim.empty_cells(vectors[:, 1:].T @ vectors[:, 1:])
     ids = pa.array([*movies["movie_id"].to_pylist(), None], pa.int64())
     return pa.table({"movie_id": ids, "sums": [row.tobytes() for row in sums]})
 
@@ -82,14 +103,18 @@ def solve_movies(partial_sums: pa.Table, aim: Objective) -> pa.Table:
 
 def _fit_users(
     users: pa.Table, movies: pa.Table, aim: Objective, gram: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """The user, movie and stars of every rating, and the users' vectors."""
-    rated = arrays.long_form(users.append_column("user", pa.array(range(len(users)))), "user")
-    user, movie_ids, stars = arrays.columns(rated, "user", "movie_id", "rating")
-    movie = pd.Index(np.asarray(movies["movie_id"])).get_indexer(movie_ids)
-    fixed = np.vstack([movies["offset"], arrays.to_matrix(movies["factors"]).T])
-    sums = aim.sums(user, fixed.take(movie, 1), stars) + aim.empty_cells(gram)
-    return user, movie, stars, aim.solve(sums)
+) -> Iterator[tuple]:
+    """Per piece of a shard: its users' ids and counts, every movie and its stars, their vectors."""
+    movie_ids = pd.Index(np.asarray(movies["movie_id"]))
+    fixed = np.column_stack([movies["offset"], arrays.to_matrix(movies["factors"])])
+    sizes, shared = np.asarray(users["num_ratings"]), aim.empty_cells(gram)
+    for rows in arrays.chunks(np.arange(len(users)), sizes, _PIECE_ROWS):
+        piece = users.slice(rows[0], len(rows))
+        counts, rated, stars = arrays.unpack(piece)
+        movie, vectors = movie_ids.get_indexer(rated), np.empty((len(rows), aim.size + 1))
+        for owners, sums in aim.sums(counts, movie, stars, fixed):
+            vectors[owners] = aim.solve(sums + shared)
+        yield piece["user_id"], counts, movie, stars, vectors
 
 
 def _vector_table(key: str, ids: np.ndarray | pa.ChunkedArray, vectors: np.ndarray) -> pa.Table:

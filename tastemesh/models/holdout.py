@@ -1,6 +1,6 @@
 """Holding out each user's latest rating, and measuring models on it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemesh.functions.ratings import in_scale
@@ -13,22 +13,19 @@ def split_latest(ratings: DataFrame, min_movies: int) -> tuple[DataFrame, DataFr
     """Split the matrix cells into training and held-out ones, both stored.
 
     A cell dates from its first rating. Users with at least ``min_movies`` give up their latest
-    cell, ties going to the higher movie id.
+    cell, ties going to the higher movie id. The window sees one row per movie of a user.
     """
+    in_order = Window.partitionBy("user_id").orderBy("rated_epoch", "movie_id")
+    is_latest = F.isnull(F.lead("rating").over(in_order))
+    is_held_out = is_latest & (F.row_number().over(in_order) >= min_movies)
     cells = materialize(
         ratings.where(in_scale())
         .groupBy("user_id", "movie_id")
         .agg(F.max("rating").alias("rating"), F.min("rated_epoch").alias("rated_epoch"))
+        .select("user_id", "movie_id", "rating", is_held_out.alias("held_out"))
     )
-    latest = F.max(F.struct("rated_epoch", "movie_id", "rating"))
-    held_out = materialize(
-        cells.groupBy("user_id")
-        .agg(latest.alias("latest"), F.count("*").alias("movies"))
-        .where(F.col("movies") >= min_movies)
-        .select("user_id", "latest.movie_id", "latest.rating")
-    )
-    training = cells.drop("rated_epoch").join(held_out, ["user_id", "movie_id"], "left_anti")
-    return materialize(training), held_out
+    training, held_out = cells.where(~F.col("held_out")), cells.where("held_out")
+    return training.drop("held_out"), materialize(held_out.drop("held_out"))
 
 
 def error_summary(predictions: DataFrame, baseline: float, actual: str = "rating") -> DataFrame:

@@ -3,6 +3,8 @@
 Users are dealt into shards. In a pass, a shard receives the vectors of its movies, solves its
 users, and returns its part of each movie's normal equations, which are plain sums. A hit is thus
 spread over all shards and arrives as one row from each. Ids are used as they are, in 64 bits.
+
+The shards are dealt once and stay cached, so a pass shuffles rows of movies only and no rating.
 """
 
 from collections.abc import Callable
@@ -10,21 +12,23 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tastemesh.kernels.least_squares import Objective, movie_sums, solve_movies, solve_users
 from tastemesh.models.algebra import gram_matrix
 from tastemesh.models.factors import FactorModel, FactorSettings
-from tastemesh.operators.tiles import apply_to_tiles, by_tile, count_parts, hash_part
+from tastemesh.operators.tiles import by_tile, cached_by_tile, count_parts, hash_part
 from tastemesh.operators.vectors import pack_ratings
 from tastemesh.sources.scratch import Passes, materialize, materialize_and_measure
 
-# The ratings in a shard of users, and the partial sums of movies that one task adds up.
-SHARD_ROWS = 1_000_000
+# The ratings in a shard of users, and the partial sums of movies that one task adds up. Every shard
+# returns a wide row per movie in every pass, so shards are large and are unpacked piece by piece.
+SHARD_ROWS = 12_000_000
 PART_ROWS = 100_000
 
 _VECTOR = "offset double, factors array<float>"
+_SUMS = "movie_id bigint, sums binary"
 
 
 class Trainer:
@@ -39,8 +43,9 @@ class Trainer:
         )
         self._mean = 0.0 if settings.implicit else seen["mean"] or 0.0
         self._shards = count_parts(self._spark, seen["rows"] or 0, SHARD_ROWS)
-        self._users = self._users.withColumn("shard", hash_part("user_id", self._shards))
-        needs = self._users.select("shard", F.explode("movies").alias("movie_id")).distinct()
+        self._users = self._users.drop("total")
+        self._shard = hash_part("user_id", self._shards).alias("shard")
+        needs = self._users.select(self._shard, F.explode("movies").alias("movie_id")).distinct()
         self._needs, seen = materialize_and_measure(needs, rows=F.count("*"))
         self._parts = count_parts(self._spark, seen["rows"], PART_ROWS)
 
@@ -48,12 +53,14 @@ class Trainer:
         """Learn a model, by default with the number of factors in the settings."""
         settings = replace(self._settings, num_factors=num_factors or self._settings.num_factors)
         movies, passes = self._random_movies(settings), Passes(self._spark)
-        for _ in range(settings.iterations):
-            sums = self._per_shard(movies, settings, movie_sums, "movie_id bigint, sums binary")
-            with passes.next():
-                movies = materialize(self._solve_movies(sums, settings))
-        users = self._per_shard(movies, settings, solve_users, f"user_id bigint, {_VECTOR}")
-        return FactorModel(settings, self._mean, materialize(users), movies)
+        with cached_by_tile(self._users, self._shard, self._shards) as shards:
+            for _ in range(settings.iterations):
+                sums = self._per_shard(shards, movies, settings, movie_sums, _SUMS)
+                with passes.next():
+                    movies = materialize(self._solve_movies(sums, settings))
+            schema = f"user_id bigint, {_VECTOR}"
+            users = materialize(self._per_shard(shards, movies, settings, solve_users, schema))
+        return FactorModel(settings, self._mean, users, movies)
 
     def _random_movies(self, settings: FactorSettings) -> DataFrame:
         factors = F.transform(
@@ -64,7 +71,12 @@ class Trainer:
         return movies.withColumns({"offset": F.lit(0.0), "factors": factors})
 
     def _per_shard(
-        self, movies: DataFrame, settings: FactorSettings, step: Callable, schema: str
+        self,
+        shards: GroupedData,
+        movies: DataFrame,
+        settings: FactorSettings,
+        step: Callable,
+        schema: str,
     ) -> DataFrame:
         objective, size = self._objective(settings), settings.num_factors
         gram = np.zeros((size, size))
@@ -74,8 +86,8 @@ class Trainer:
         def task(users: pa.Table, own_movies: pa.Table) -> pa.Table:
             return step(users, own_movies, objective, gram)
 
-        sent = self._needs.join(movies, "movie_id")
-        return apply_to_tiles(self._users, sent, F.col("shard"), self._shards, task, schema)
+        sent = by_tile(self._needs.join(movies, "movie_id"), F.col("shard"), self._shards)
+        return shards.cogroup(sent).applyInArrow(task, schema)
 
     def _solve_movies(self, sums: DataFrame, settings: FactorSettings) -> DataFrame:
         objective = self._objective(settings)
