@@ -8,7 +8,13 @@ from tastemesh.functions.ratings import in_scale, spread
 from tastemesh.functions.text import lower_case, named_genres, release_year
 from tastemesh.operators.genres import movie_genres
 from tastemesh.operators.history import highest_ratings
+from tastemesh.operators.joins import lookup_side
 from tastemesh.operators.ordering import top_k
+from tastemesh.operators.tiles import count_parts
+from tastemesh.sources.scratch import materialize_and_measure
+
+# The ratings that one task breaks down by genre.
+PARTITION_ROWS = 500_000
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -40,14 +46,18 @@ def genre_tastes(cells: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user and genre: movies rated, their mean, their share of the user's movies and a rank.
 
     Every rating also counts under a null genre, which yields the user's total without a second
-    pass. The windows see one row per genre of a user.
+    pass. The windows see one row per genre of a user. Users are dealt into partitions of bounded
+    size before their ratings multiply by genre, and nothing is shuffled after that.
     """
-    lists = movies.select("movie_id", named_genres().alias("named"))
+    cells, seen = materialize_and_measure(cells, rows=F.count("*"))
+    parts = count_parts(cells.sparkSession, seen["rows"], PARTITION_ROWS)
+    lists = lookup_side(movies.select("movie_id", named_genres().alias("named")))
     genres = F.array_append(F.coalesce("named", F.array()), F.lit(None).cast("string"))
     per_user = Window.partitionBy("user_id")
     order = per_user.orderBy(F.desc("num_movies"), F.desc("avg_rating"), "genre")
     return (
-        cells.join(lists, "movie_id", "left")
+        cells.repartition(parts, "user_id")
+        .join(lists, "movie_id", "left")
         .withColumn("genre", F.explode(genres))
         .groupBy("user_id", "genre")
         .agg(F.count("*").alias("num_movies"), F.avg("rating").alias("avg_rating"))
