@@ -5,7 +5,8 @@ ratings. Each Sunday after a change the movies are fitted again too. All tables
 says from which ``day`` on it holds, so every version can still be loaded.
 
 Between Sundays the movies stand still and the days do not depend on each other. A backlog is
-therefore worked off a week at a time, with the same result as one run per day.
+therefore worked off a week at a time, with the same result as one run per day. Its weeks share one
+cached copy of the ratings, partitioned by user, so the history is shuffled once per run.
 """
 
 from dataclasses import replace
@@ -19,13 +20,18 @@ from tastemesh.functions.scores import rmse
 from tastemesh.models.factors import FactorModel, FactorSettings, packed, predicted_rating
 from tastemesh.models.training import Trainer
 from tastemesh.operators.feed import PRECEDENCE, as_statements, is_change, latest_changes
+from tastemesh.operators.joins import lookup_side
+from tastemesh.operators.tiles import count_parts
 from tastemesh.sources.outputs import Output
-from tastemesh.sources.scratch import materialize, materialize_and_measure, scratch_scope
+from tastemesh.sources.scratch import cached, materialize, materialize_and_measure, scratch_scope
 from tastemesh.sources.segments import Table
 
 # The day of the version that is trained on the history.
 ORIGIN = date(1970, 1, 1)
 
+# The ratings, changes and withdrawals in one cached partition, which returns a wide row per movie.
+PARTITION_ROWS = 5_000_000
+
 _VECTOR = "day date, offset double, factors array<float>"
 
 STATEMENTS = Table(
@@ -72,13 +78,24 @@ class DailyFactors:
         day = F.greatest(utc_date_of("received_at"), F.lit(done + timedelta(days=1)))
         fresh = feed.where(is_change()).join(self._output.read(CONSUMED), "feed_id", "left_anti")
         messages, pending = materialize_and_measure(
-            fresh.withColumn("day", day).where(F.col("day") < before), days=F.collect_set("day")
+            fresh.withColumn("day", day).where(F.col("day") < before),
+            days=F.collect_set("day"),
+            rows=F.count("*"),
         )
-        for last_day in _commit_days(done, pending["days"]):
-            due = (F.col("day") > done) & (F.col("day") <= last_day)
-            with scratch_scope(feed.sparkSession):
-                self._publish_days(messages.where(due), last_day)
-            done = last_day
+        if not (last_days := _commit_days(done, pending["days"])):
+            return
+        refits_movies = any(last_day == _sunday_of(last_day) for last_day in last_days)
+        stored = self._output.read(STATEMENTS, touching=None if refits_movies else messages)
+        said = stored.unionByName(latest_changes(messages, "day"))
+        parts = count_parts(feed.sparkSession, stored.count() + pending["rows"], PARTITION_ROWS)
+        by_user = said.repartition(parts, "user_id").sortWithinPartitions("user_id", "movie_id")
+        with cached(by_user) as said:
+            for last_day in last_days:
+                by_then = F.col("day") <= last_day
+                due = messages.where((F.col("day") > done) & by_then)
+                with scratch_scope(feed.sparkSession):
+                    self._publish_days(due, said.where(by_then), parts, last_day)
+                done = last_day
 
     def load(self, day: date = date.max) -> FactorModel:
         """The model as it stood at the end of a day, by default the latest."""
@@ -97,16 +114,18 @@ class DailyFactors:
         """
         return self._output.read(REPORT)
 
-    def _publish_days(self, messages: DataFrame, last_day: date) -> None:
+    def _publish_days(
+        self, messages: DataFrame, said: DataFrame, parts: int, last_day: date
+    ) -> None:
+        """Commit some days. ``said`` holds all statements up to them, in ``parts`` by user."""
         store, model = self._output, self.load()
-        model = replace(model, movies=materialize(model.movies))
+        model = replace(model, movies=lookup_side(model.movies))
         with store.publish() as version:
             store.add(version, CONSUMED, messages.select("feed_id").distinct())
             changes = store.add(version, STATEMENTS, latest_changes(messages, "day"))
             active = materialize(changes.select("user_id", F.col("day").alias("as_of")).distinct())
 
             # A commit spans a week at most, so a user's ratings are needed for seven days at most.
-            said = store.read(STATEMENTS, touching=active).unionByName(changes)
             known = said.join(active, "user_id").where(F.col("day") <= F.col("as_of"))
             users = model.fit_users(_standing(known, "as_of"), "as_of")
             users = store.add(version, USERS, users.withColumnRenamed("as_of", "day"))
@@ -114,9 +133,9 @@ class DailyFactors:
             store.add(version, REPORT, self._measure(changes, active, own_versions, model))
 
             if last_day == _sunday_of(last_day):
-                everyone = materialize(_newest(store.read(USERS).unionByName(users), "user_id"))
-                ratings = _standing(store.read(STATEMENTS).unionByName(changes))
-                movies = replace(model, users=everyone).fit_movies(ratings)
+                versions = store.read(USERS).unionByName(users).repartition(parts, "user_id")
+                everyone = _newest(versions, "user_id")
+                movies = replace(model, users=everyone).fit_movies(_standing(said))
                 store.add(version, MOVIES, _dated(movies, last_day))
             version.write(_STATUS, _dated(model.describe(), last_day))
 
