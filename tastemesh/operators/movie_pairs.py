@@ -13,6 +13,7 @@ from tastemesh.kernels.co_ratings import Selection
 from tastemesh.operators.co_ratings import scored_pairs
 from tastemesh.operators.history import distinct_users
 from tastemesh.operators.ordering import top_k
+from tastemesh.operators.sketches import close_pairs
 from tastemesh.sources.scratch import materialize
 
 # Users are hashed into this many signed sums, which estimate a cosine to within about 0.011.
@@ -72,11 +73,11 @@ def screened_movie_pairs(
     column = F.floor(uniform(seed, "sketch", "user_id") * SKETCH_WIDTH)
     sketches = (
         ratings.join(movies, "movie_id", "left_semi")
-        .groupBy(column.alias("user_id"), "movie_id")
-        .agg(F.sum(sign * F.col("rating")).alias("rating"))
+        .groupBy("movie_id", column.alias("place"))
+        .agg(F.sum(sign * F.col("rating")).alias("value"))
     )
-    close = similar_movie_pairs(materialize(sketches), movies, at_least - _SCREEN_MARGIN)
-    exact = _cosines(ratings, movies, close.select("movie_id", "other_id"))
+    close = close_pairs(sketches, movies, SKETCH_WIDTH, at_least - _SCREEN_MARGIN)
+    exact = _cosines(ratings, movies, close)
     return exact.where(comparable("similarity") >= comparable(F.lit(at_least)))
 
 
@@ -154,9 +155,10 @@ def _cosines(ratings: DataFrame, movies: DataFrame, pairs: DataFrame) -> DataFra
         )
     )
     of_rarer = ratings.withColumnsRenamed({"movie_id": "rarer_id", "rating": "rarer_rating"})
+    of_commoner = ratings.join(oriented.select("movie_id"), "movie_id", "left_semi")
     return (
         oriented.join(of_rarer, "rarer_id")
-        .join(ratings.hint("merge"), ["user_id", "movie_id"])
+        .join(of_commoner.hint("merge"), ["user_id", "movie_id"])
         .groupBy("rarer_id", "movie_id", "lengths")
         .agg(F.sum(F.col("rating") * F.col("rarer_rating")).alias("dot"))
         .select(
