@@ -218,17 +218,23 @@ def _read_shard(
     batches: Iterable[pa.RecordBatch], grid: Grid
 ) -> tuple[dict, dict[int, _Block], int]:
     """A shard's first row, its ratings by block, and its number of users."""
-    rows = pa.Table.from_batches(batches)
-    user, distinct = pd.factorize(np.asarray(rows["user_id"]))
-    numbers, stars = arrays.columns(rows, "number", "rating")
-    ends = np.bincount(numbers % grid.blocks).cumsum()
-    order = np.argsort(numbers % grid.blocks * len(distinct) + user)
+    labels, pieces = {}, []
+    for batch in batches:
+        labels = labels or batch.slice(0, 1).to_pylist()[0]
+        user_ids, numbers, stars = arrays.columns(batch, "user_id", "number", "rating")
+        # Copies let go of the batch, whose other columns take as much room again.
+        pieces.append((user_ids.copy(), numbers.astype(np.int32), stars.copy()))
+    user, numbers, stars = map(np.concatenate, zip(*pieces))
+    pieces.clear()
+    user, distinct = pd.factorize(user, size_hint=1)
+    user, block = user.astype(np.int32), numbers % grid.blocks
+    by_block = np.split(np.lexsort((user, block)), np.bincount(block).cumsum())
     rated = {
         number: _Block(user[picks], numbers[picks] // grid.blocks, stars[picks])
-        for number, picks in enumerate(np.split(order, ends))
+        for number, picks in enumerate(by_block)
         if len(picks)
     }
-    return rows.slice(0, 1).to_pylist()[0], rated, len(distinct)
+    return labels, rated, len(distinct)
 
 
 def _similarity(

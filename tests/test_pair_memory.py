@@ -34,3 +34,22 @@ def test_a_full_tile_stays_small(selection):
     best = np.argsort(-scores, axis=1, kind="stable")[:, :3]
     pairs = zip(found["movie_id"].to_pylist(), found["other_id"].to_pylist())
     assert sorted(pairs) == sorted(zip(ids.repeat(3), best.ravel()))
+
+
+def test_a_shard_lets_go_of_each_batch_that_it_has_read():
+    held, before = [], pa.total_allocated_bytes()
+
+    def batches():
+        for first in range(0, 200_000, 10_000):
+            ids = np.arange(first, first + 10_000)
+            rows = {"user_id": ids // 2, "number": ids % 2, "rating": ids % 2 + 2.0}
+            batch = pa.record_batch(rows | {"shard": 0 * ids}).take(np.arange(len(ids)))
+            held.append((pa.total_allocated_bytes() - before) / batch.nbytes)
+            yield batch
+
+    partials = pa.Table.from_batches(sum_shard(batches(), Grid(1, 2)))
+    assert max(held) < 3
+    moments = {"total": [2e5, 3e5], "squares": [4e5, 9e5]}
+    movies = pa.table({"movie_id": [7, 8], "number": [0, 1], **moments})
+    found = score_tile(partials, movies, Grid(1, 2), 100_000, Selection("cosine"))
+    assert [tuple(row.values()) for row in found.to_pylist()] == [(7, 8, 1.0, 100_000)]
