@@ -3,7 +3,7 @@
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemesh.functions.draws import wins_with_chance
@@ -33,7 +33,7 @@ def exposure(lists: DataFrame, pool: DataFrame, movies: DataFrame) -> DataFrame:
 def hidden_favourites(index: UserIndex, targets: DataFrame, k: int, n: int) -> DataFrame:
     """Hide each target's best rated movie and report where the recommender ranks it.
 
-    The place is one more than the number of movies ahead, which needs no sort.
+    The place is one more than the number of movies ahead, counted where they are scored.
     """
     favourite = F.min(F.struct((-F.col("rating")).alias("order"), "movie_id", "rating"))
     hidden = materialize(
@@ -45,14 +45,15 @@ def hidden_favourites(index: UserIndex, targets: DataFrame, k: int, n: int) -> D
     shown = materialize(exclude_seen(targets.join(hidden, "target_id", "left_semi"), hidden))
     scores = neighbour_movie_scores(index, index.nearest(shown, k))
     standing = F.struct((-comparable("score")).alias("order"), "movie_id")
-    scores = materialize(exclude_seen(scores, shown).withColumn("standing", standing))
-    found = scores.join(hidden, ["target_id", "movie_id"], "left_semi").select(
-        "target_id", F.col("score").alias("predicted"), F.col("standing").alias("own_standing")
-    )
+    is_hidden, own = F.col("movie_id") == F.col("hidden_id"), Window.partitionBy("target_id")
+    own_standing = F.struct((-comparable("predicted")).alias("order"), "hidden_id")
     places = (
-        scores.join(found, "target_id")
+        exclude_seen(scores, shown)
+        .join(hidden.selectExpr("target_id", "movie_id AS hidden_id"), "target_id")
+        .withColumn("predicted", F.max(F.when(is_hidden, F.col("score"))).over(own))
+        .where(F.isnotnull("predicted"))
         .groupBy("target_id", "predicted")
-        .agg(F.count_if(F.col("standing") <= F.col("own_standing")).cast("int").alias("rank"))
+        .agg(F.count_if(standing <= own_standing).cast("int").alias("rank"))
     )
     hit = F.coalesce(F.col("rank") <= n, F.lit(False))
     return hidden.join(places, "target_id", "left").withColumn("hit", hit)
