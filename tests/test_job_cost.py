@@ -52,3 +52,7 @@ def _assert_one_pass(shuffled: list[int], most_other_rows: int = 3 * USERS) -> N
 
 def test_hidden_favourites_are_placed_where_they_are_scored(shuffles):
     _assert_one_pass(shuffles(recommendations.recommendation_holdout_hits))
+
+
+def test_both_measures_share_one_packing(shuffles):
+    _assert_one_pass(shuffles(recommendations.neighbour_method_agreement))
