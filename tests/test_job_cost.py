@@ -56,3 +56,7 @@ def test_hidden_favourites_are_placed_where_they_are_scored(shuffles):
 
 def test_both_measures_share_one_packing(shuffles):
     _assert_one_pass(shuffles(recommendations.neighbour_method_agreement))
+
+
+def test_only_likes_are_shuffled(shuffles):
+    assert shuffles(similarity.movies_liked_together)[0] == RATINGS // 4
