@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tastemesh.functions.scores import SCORE_STEPS
 from tastemesh.kernels import arrays
@@ -18,28 +19,34 @@ _CELLS = 1 << 19
 _PILES = 8
 
 
-def best_movies(targets: pa.Table, movies: pa.Table, n: int) -> pa.Table:
-    """Rank each target's ``n`` movies with the highest dot product, except its ``seen`` ones."""
+def best_movies(targets: pa.Table, movies: pa.Table, n: int, carried: list[str]) -> pa.Table:
+    """Rank each target's ``n`` movies with the highest dot product, except its ``seen`` ones.
+
+    The ``carried`` columns of a target follow in each of its rows.
+    """
     found = [(np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0))]
     if targets.num_rows and movies.num_rows:
         found.extend(_rank_chunks(targets, movies, n))
-    columns = [np.concatenate(parts) for parts in zip(*found)]
-    return pa.table(columns, names=["target_id", "rank", "movie_id", "score"])
+    rows, *ranked = (np.concatenate(parts) for parts in zip(*found))
+    ids, *others = targets.select(["target_id", *carried]).take(rows).columns
+    names = ["target_id", "rank", "movie_id", "score", *carried]
+    return pa.table([ids, *ranked, *others], names=names)
 
 
 def _rank_chunks(targets: pa.Table, movies: pa.Table, n: int) -> Iterator[tuple[np.ndarray, ...]]:
-    target_ids, tastes = np.asarray(targets["target_id"]), arrays.to_matrix(targets["vector"])
+    tastes = arrays.to_matrix(targets["vector"])
     movies = movies.sort_by("movie_id")
     movie_ids, traits = np.asarray(movies["movie_id"]), arrays.to_matrix(movies["vector"]).T.copy()
 
     seen = targets["seen"].combine_chunks()
-    seen_rows = np.asarray(seen.value_parent_indices())
-    seen_columns = movie_ids.searchsorted(np.asarray(seen.flatten()))
+    places = pc.index_in(seen.flatten(), movies["movie_id"].combine_chunks())
+    seen_rows = np.asarray(seen.value_parent_indices().filter(places.is_valid()))
+    seen_columns = np.asarray(places.drop_null())
 
     piles = _PILES * n
     width = math.ceil(len(movie_ids) / piles) * piles
     buffer = np.full((max(_CELLS // width, 1), width), -np.inf)
-    for first in range(0, len(target_ids), len(buffer)):
+    for first in range(0, len(tastes), len(buffer)):
         chunk = tastes[first : first + len(buffer)]
         scores = buffer[: len(chunk)]
         np.matmul(chunk, traits, out=scores[:, : len(movie_ids)])
@@ -52,7 +59,7 @@ def _rank_chunks(targets: pa.Table, movies: pa.Table, n: int) -> Iterator[tuple[
         score = arrays.comparable(scores[row, column]) / SCORE_STEPS
         rank = (np.arange(len(row)) - row.searchsorted(row) + 1).astype(np.int32)
         kept = np.lexsort((-score, row))[rank <= n]
-        yield target_ids[first + row[kept]], rank[rank <= n], movie_ids[column[kept]], score[kept]
+        yield first + row[kept], rank[rank <= n], movie_ids[column[kept]], score[kept]
 
 
 def solve_normal_equations(

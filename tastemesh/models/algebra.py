@@ -77,31 +77,25 @@ def ridge_per_key(
     return equations.select(*keys, solve("products", "moments", "counts").alias("solution"))
 
 
-def highest_products(targets: DataFrame, movies: DataFrame, seen: DataFrame, n: int) -> DataFrame:
+def highest_products(targets: DataFrame, num_targets: int, movies: DataFrame, n: int) -> DataFrame:
     """Rank, for each target, the ``n`` unseen movies whose ``vector`` best matches its own.
 
     Batches of targets meet blocks of movies as matrix products, and a task returns only its
-    winners. The work grows linearly with the targets. Scores have nine decimals.
+    winners. The work grows linearly with the targets. Scores have nine decimals. A target lists
+    its ``seen`` movies, and any further columns of it are repeated in its rows of the result.
     """
     movies = movies.select("movie_id", "vector")
     movies, counted = materialize_and_measure(movies, movies=F.count("*"))
     blocks = max(math.ceil(counted["movies"] / BLOCK_MOVIES), 1)
-    batches = count_parts(targets.sparkSession, targets.count(), BATCH_TARGETS, _FEWEST_TARGETS)
+    batches = count_parts(targets.sparkSession, num_targets, BATCH_TARGETS, _FEWEST_TARGETS)
     block = hash_part("movie_id", blocks).alias("block")
 
-    # A list holds movies of one block, so its length is bounded.
-    seen_lists = (
-        seen.join(movies, "movie_id", "left_semi")
-        .groupBy("target_id", block)
-        .agg(F.collect_list("movie_id").alias("seen"))
-    )
-    target_rows = (
-        expand_range(targets.select("target_id", "vector"), F.lit(0), F.lit(blocks - 1), "block")
-        .join(seen_lists, ["target_id", "block"], "left")
-        .withColumn("batch", hash_part("target_id", batches))
-    )
+    batched = targets.withColumn("batch", hash_part("target_id", batches))
+    target_rows = expand_range(batched, F.lit(0), F.lit(blocks - 1), "block")
     movie_rows = expand_range(movies.select("*", block), F.lit(0), F.lit(batches - 1), "batch")
     tile = F.col("block") * batches + F.col("batch")
-    task = partial(kernel.best_movies, n=n)
-    best = apply_to_tiles(target_rows, movie_rows, tile, blocks * batches, task, kernel.BEST_MOVIES)
+    carried = targets.drop("target_id", "vector", "seen").schema
+    task = partial(kernel.best_movies, n=n, carried=carried.names)
+    schema = f"{kernel.BEST_MOVIES}, {carried.toDDL()}" if carried.names else kernel.BEST_MOVIES
+    best = apply_to_tiles(target_rows, movie_rows, tile, blocks * batches, task, schema)
     return best if blocks == 1 else top_k(best, ["target_id"], [F.desc("score"), "movie_id"], n)

@@ -17,7 +17,6 @@ from tastemesh.functions.arrays import dot
 from tastemesh.functions.ratings import clip_to_scale
 from tastemesh.models.algebra import gram_matrix, highest_products, ridge_per_key
 from tastemesh.operators.history import together_by_user
-from tastemesh.operators.neighbours import as_targets
 from tastemesh.sources.outputs import Output, Version
 from tastemesh.sources.scratch import materialize
 
@@ -55,16 +54,26 @@ class FactorModel:
             .select(*pairs.columns, predicted_rating(self.mean).alias("predicted"))
         )
 
-    def recommend(self, candidates: DataFrame, seen: DataFrame, n: int) -> DataFrame:
-        """Rank each user's ``n`` unseen candidates with the highest unclipped prediction."""
-        users = self.users.select(
-            F.col("user_id").alias("target_id"),
-            _before_factors(self.mean + F.col("offset"), F.lit(1.0)).alias("vector"),
-        )
+    def recommend(
+        self, candidates: DataFrame, seen: DataFrame, n: int, carried: DataFrame | None = None
+    ) -> DataFrame:
+        """Rank each user's ``n`` unseen candidates with the highest unclipped prediction.
+
+        ``seen`` has a row per user and ``movie_id``, or one per user with their ``movies``.
+        ``carried`` has at most one row per user, whose columns are added to that user's list.
+        """
+        if "movies" not in seen.columns:
+            seen = seen.groupBy("user_id").agg(F.collect_set("movie_id").alias("movies"))
+        vector = _before_factors(self.mean + F.col("offset"), F.lit(1.0)).alias("vector")
+        users = self.users.join(seen.select("user_id", "movies"), "user_id", "left")
+        users = users.select("user_id", vector, F.col("movies").alias("seen"))
+        if carried is not None:
+            users = users.join(carried, "user_id", "left")
         movies = self.movies.join(candidates, "movie_id", "left_semi").select(
             "movie_id", _before_factors(F.lit(1.0), F.col("offset")).alias("vector")
         )
-        lists = highest_products(users, movies, as_targets(seen), n)
+        targets = users.withColumnRenamed("user_id", "target_id")
+        lists = highest_products(targets, self.users.count(), movies, n)
         return lists.withColumnRenamed("target_id", "user_id")
 
     def similar_movies(self, candidates: DataFrame, n: int) -> DataFrame:
@@ -74,9 +83,10 @@ class FactorModel:
             self.movies.join(candidates, "movie_id", "left_semi")
             .withColumn("length", F.sqrt(dot("factors", "factors")))
             .where(F.col("length") > 0)
-            .select("movie_id", F.col("movie_id").alias("target_id"), unit.alias("vector"))
+            .select("movie_id", unit.alias("vector"))
         )
-        nearest = highest_products(movies, movies, seen=movies.drop("vector"), n=n)
+        targets = movies.selectExpr("movie_id AS target_id", "vector", "array(movie_id) AS seen")
+        nearest = highest_products(targets, movies.count(), movies, n)
         return nearest.select(
             F.col("target_id").alias("movie_id"),
             "rank",

@@ -1,31 +1,44 @@
 """Holding out each user's latest rating, and measuring models on it."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.ratings import in_scale
 from tastemesh.functions.scores import rmse
+from tastemesh.models.factors import FactorModel
+from tastemesh.operators.joins import lookup_side
 from tastemesh.operators.ordering import number_rows
+from tastemesh.operators.vectors import pack_ratings
 from tastemesh.sources.scratch import materialize
 
 
 def split_latest(ratings: DataFrame, min_movies: int) -> tuple[DataFrame, DataFrame]:
-    """Split the matrix cells into training and held-out ones, both stored.
+    """Split the matrix into a packed training row per user and held-out cells, both stored.
 
     A cell dates from its first rating. Users with at least ``min_movies`` give up their latest
-    cell, ties going to the higher movie id. The window sees one row per movie of a user.
+    cell, ties going to the higher movie id. The ratings are shuffled once, by user.
     """
-    in_order = Window.partitionBy("user_id").orderBy("rated_epoch", "movie_id")
-    is_latest = F.isnull(F.lead("rating").over(in_order))
-    is_held_out = is_latest & (F.row_number().over(in_order) >= min_movies)
-    cells = materialize(
+    cells = (
         ratings.where(in_scale())
+        .repartition("user_id")
         .groupBy("user_id", "movie_id")
         .agg(F.max("rating").alias("rating"), F.min("rated_epoch").alias("rated_epoch"))
-        .select("user_id", "movie_id", "rating", is_held_out.alias("held_out"))
     )
-    training, held_out = cells.where(~F.col("held_out")), cells.where("held_out")
-    return training.drop("held_out"), materialize(held_out.drop("held_out"))
+    latest = F.max(F.struct("rated_epoch", "movie_id", "rating"))
+    given_up = F.when(F.count("*") >= min_movies, latest).alias("latest")
+    users = materialize(pack_ratings(cells, "user_id", given_up))
+
+    def trains(_: Column, place: Column) -> Column:
+        return F.isnull("latest") | ~users["movies"][place].eqNullSafe(F.col("latest.movie_id"))
+
+    training = users.select(
+        "user_id",
+        (F.col("num_ratings") - F.isnotnull("latest").cast("int")).alias("num_ratings"),
+        *(F.filter(name, trains).alias(name) for name in ("movies", "stars")),
+    )
+    tested = users.where(F.isnotnull("latest"))
+    held_out = tested.select("user_id", "latest.movie_id", "latest.rating")
+    return training.where(F.col("num_ratings") > 0), materialize(held_out)
 
 
 def error_summary(predictions: DataFrame, baseline: float, actual: str = "rating") -> DataFrame:
@@ -37,25 +50,32 @@ def error_summary(predictions: DataFrame, baseline: float, actual: str = "rating
     )
 
 
-def mark_held_out(lists: DataFrame, held_out: DataFrame) -> DataFrame:
-    """Add ``held_out``: whether a listed movie is the one that its user gave up."""
+def marked_lists(model: FactorModel, training: DataFrame, held_out: DataFrame, n: int) -> DataFrame:
+    """The model's lists with ``held_out``: whether a movie is the one that its user gave up.
+
+    That movie travels with its user while they are scored, so the lists are never shuffled.
+    """
     hidden = held_out.select("user_id", F.col("movie_id").alias("hidden_id"))
+    lists = model.recommend(model.movies, training, n, carried=hidden)
     found = F.col("movie_id").eqNullSafe(F.col("hidden_id"))
-    return lists.join(hidden, "user_id", "left").select(*lists.columns, found.alias("held_out"))
+    return lists.withColumn("held_out", found).drop("hidden_id")
 
 
 def hit_rates(lists: DataFrame, training: DataFrame, held_out: DataFrame, n: int) -> DataFrame:
     """How often the held-out movie is in marked ``lists``, and in lists of the most rated movies.
 
     The latter are not built: a movie's place for a user is its overall place less the number of
-    the user's own movies ahead of it.
+    the user's own movies ahead of it. ``training`` holds a packed row per user.
     """
-    counts = training.groupBy("movie_id").count()
+    each_movie = F.explode("movies").alias("movie_id")
+    counts = training.select(each_movie).groupBy("movie_id").count()
     places, _ = number_rows(counts, [F.desc("count"), "movie_id"], "place")
+    places = lookup_side(places.drop("count"))
     hidden = held_out.join(places, "movie_id").selectExpr("user_id", "place AS hidden_place")
     popular_hits = (
-        training.join(places, "movie_id")
-        .join(hidden, "user_id")
+        training.join(hidden, "user_id")
+        .select("user_id", "hidden_place", each_movie)
+        .join(places, "movie_id")
         .groupBy("user_id", "hidden_place")
         .agg(F.count_if(F.col("place") < F.col("hidden_place")).alias("ahead"))
         .where(F.col("hidden_place") - F.col("ahead") <= n)

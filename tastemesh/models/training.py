@@ -19,7 +19,7 @@ from tastemesh.kernels.least_squares import Objective, movie_sums, solve_movies,
 from tastemesh.models.algebra import gram_matrix
 from tastemesh.models.factors import FactorModel, FactorSettings
 from tastemesh.operators.tiles import by_tile, cached_by_tile, count_parts, hash_part
-from tastemesh.operators.vectors import pack_ratings
+from tastemesh.operators.vectors import each_rating, packed_users
 from tastemesh.sources.scratch import Passes, materialize, materialize_and_measure
 
 # The ratings in a shard of users, and the partial sums of movies that one task adds up. Every shard
@@ -32,28 +32,33 @@ _SUMS = "movie_id bigint, sums binary"
 
 
 class Trainer:
-    """Rating cells, prepared once for training models of any size."""
+    """Rating cells, single or packed, stored once as ``users`` for models of any size."""
 
     def __init__(self, cells: DataFrame, settings: FactorSettings):
         self._spark, self._settings = cells.sparkSession, settings
-        self._users, seen = materialize_and_measure(
-            pack_ratings(cells, "user_id", F.sum("rating").alias("total")),
+        self.users, seen = materialize_and_measure(
+            packed_users(cells).drop("squares"),
             rows=F.sum("num_ratings"),
             mean=F.sum("total") / F.sum("num_ratings"),
         )
         self._mean = 0.0 if settings.implicit else seen["mean"] or 0.0
         self._shards = count_parts(self._spark, seen["rows"] or 0, SHARD_ROWS)
-        self._users = self._users.drop("total")
+        self.users = self.users.drop("total")
         self._shard = hash_part("user_id", self._shards).alias("shard")
-        needs = self._users.select(self._shard, F.explode("movies").alias("movie_id")).distinct()
+        needs = self.users.select(self._shard, F.explode("movies").alias("movie_id")).distinct()
         self._needs, seen = materialize_and_measure(needs, rows=F.count("*"))
         self._parts = count_parts(self._spark, seen["rows"], PART_ROWS)
 
+    @property
+    def cells(self) -> DataFrame:
+        """The stored ratings, one row per user and movie."""
+        return self.users.select("user_id", each_rating())
+
     def train(self, num_factors: int | None = None) -> FactorModel:
         """Learn a model, by default with the number of factors in the settings."""
         settings = replace(self._settings, num_factors=num_factors or self._settings.num_factors)
         movies, passes = self._random_movies(settings), Passes(self._spark)
-        with cached_by_tile(self._users, self._shard, self._shards) as shards:
+        with cached_by_tile(self.users, self._shard, self._shards) as shards:
             for _ in range(settings.iterations):
                 sums = self._per_shard(shards, movies, settings, movie_sums, _SUMS)
                 with passes.next():

@@ -90,7 +90,7 @@ def factor_model_selection(
         best = min(errors, key=lambda size: errors[size].rmse or 0)
         models[best].save(version)
 
-        num_train = training.count()
+        num_train = trainer.cells.count()
         comparison = small_table(
             spark,
             [(size, num_train, *error, size == best) for size, error in errors.items()],
@@ -164,10 +164,11 @@ def implicit_recommendations(
     """
     training, held_out = holdout.split_latest(read_table(spark, source, "ratings"), _HOLDOUT_FROM)
     with Output(spark, output).publish() as version:
-        model = Trainer(training, FactorSettings(num_factors, implicit=True)).train().save(version)
-        lists = model.recommend(model.movies, training, list_length)
-        lists = version.write("recommendations", holdout.mark_held_out(lists, held_out))
-        version.write("hit_rates", holdout.hit_rates(lists, training, held_out, list_length))
+        trainer = Trainer(training, FactorSettings(num_factors, implicit=True))
+        model = trainer.train().save(version)
+        lists = holdout.marked_lists(model, trainer.users, held_out, list_length)
+        lists = version.write("recommendations", lists)
+        version.write("hit_rates", holdout.hit_rates(lists, trainer.users, held_out, list_length))
     return lists
 
 

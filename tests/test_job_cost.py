@@ -60,3 +60,7 @@ def test_both_measures_share_one_packing(shuffles):
 
 def test_only_likes_are_shuffled(shuffles):
     assert shuffles(similarity.movies_liked_together)[0] == RATINGS // 4
+
+
+def test_lists_are_marked_without_a_shuffle(shuffles):
+    _assert_one_pass(shuffles(learning.implicit_recommendations))
