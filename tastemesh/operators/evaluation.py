@@ -102,10 +102,10 @@ def compare_pool_sizes(
     holds them, and a sample's neighbours are the best of its rings.
     """
     edges = sorted({*percents, 100})
-    rings = []
+    index, rings = UserIndex(pool), []
     for inner, outer in pairwise([0, *edges]):
         inside, within = (wins_with_chance(edge / 100, seed, "user_id") for edge in (inner, outer))
-        found = UserIndex(pool.where(within & ~inside)).nearest(targets, k)
+        found = UserIndex(index.users.table.where(within & ~inside)).nearest(targets, k)
         rings.append(found.drop("rank").withColumn("ring", F.lit(outer)))
     each_pool = F.explode(F.lit(edges)).alias("pool_percent")
     offered = reduce(DataFrame.unionByName, rings).select("*", each_pool)
@@ -126,7 +126,7 @@ def compare_pool_sizes(
             F.count("in_full").alias("num_in_full"),
         )
     )
-    reach = chosen.join(pool.withColumnRenamed("user_id", "other_id"), "other_id").groupBy(*key)
+    reach = index.ratings_by_target(chosen, "pool_percent").groupBy(*key)
     return (
         everyone.select("target_id", each_pool)
         .join(described, key, "left")

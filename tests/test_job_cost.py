@@ -64,3 +64,7 @@ def test_only_likes_are_shuffled(shuffles):
 
 def test_lists_are_marked_without_a_shuffle(shuffles):
     _assert_one_pass(shuffles(learning.implicit_recommendations))
+
+
+def test_all_pools_share_one_packing(shuffles):
+    _assert_one_pass(shuffles(recommendations.pool_size_effect), 6 * 30 * VISITORS)
