@@ -113,10 +113,12 @@ def factor_recommendations(
 
     Publishes the ``recommendations`` together with the model that they were scored from.
     """
-    movies, cells = read_table(spark, source, "movies"), history_cells(spark, source)
+    movies, ratings = read_tables(spark, source, "movies", "ratings")
+    trainer = Trainer(highest_ratings(ratings), FactorSettings(num_factors))
+    popular = popular_catalog(trainer.cells, movies, min_raters)
     with Output(spark, output).publish() as version:
-        model = Trainer(cells, FactorSettings(num_factors)).train().save(version)
-        lists = model.recommend(popular_catalog(cells, movies, min_raters), cells, list_length)
+        model = trainer.train().save(version)
+        lists = model.recommend(popular, trainer.users, list_length)
         return version.write("recommendations", lists)
 
 

@@ -68,3 +68,7 @@ def test_lists_are_marked_without_a_shuffle(shuffles):
 
 def test_all_pools_share_one_packing(shuffles):
     _assert_one_pass(shuffles(recommendations.pool_size_effect), 6 * 30 * VISITORS)
+
+
+def test_seen_movies_come_from_the_packed_training_rows(shuffles):
+    _assert_one_pass(shuffles(learning.factor_recommendations))
