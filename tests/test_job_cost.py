@@ -72,3 +72,7 @@ def test_all_pools_share_one_packing(shuffles):
 
 def test_seen_movies_come_from_the_packed_training_rows(shuffles):
     _assert_one_pass(shuffles(learning.factor_recommendations))
+
+
+def test_latest_ratings_are_held_out_of_packed_rows(shuffles):
+    _assert_one_pass(shuffles(learning.factor_rating_predictions))
