@@ -76,3 +76,7 @@ def test_seen_movies_come_from_the_packed_training_rows(shuffles):
 
 def test_latest_ratings_are_held_out_of_packed_rows(shuffles):
     _assert_one_pass(shuffles(learning.factor_rating_predictions))
+
+
+def test_cosine_neighbours_pack_the_history_where_it_is_cleaned(shuffles):
+    _assert_one_pass(shuffles(similarity.cosine_neighbours))
