@@ -80,3 +80,7 @@ def test_latest_ratings_are_held_out_of_packed_rows(shuffles):
 
 def test_cosine_neighbours_pack_the_history_where_it_is_cleaned(shuffles):
     _assert_one_pass(shuffles(similarity.cosine_neighbours))
+
+
+def test_csv_ratings_are_packed_where_they_are_cleaned(shuffles):
+    _assert_one_pass(shuffles(recommendations.recommend_csv_to_csv))
