@@ -139,10 +139,11 @@ def factor_visitor_fold_in(
     """
     visitors, store = read_table(spark, source, "visitors"), Output(spark, output)
     if retrain or not store.versions:
-        movies, cells = read_table(spark, source, "movies"), history_cells(spark, source)
-        popular = popular_catalog(cells, movies, min_raters)
+        movies, ratings = read_tables(spark, source, "movies", "ratings")
+        trainer = Trainer(highest_ratings(ratings), FactorSettings(num_factors))
+        popular = popular_catalog(trainer.cells, movies, min_raters)
         with store.publish() as version:
-            Trainer(cells, FactorSettings(num_factors)).train().save(version)
+            trainer.train().save(version)
             version.write("candidates", popular.select("movie_id"))
     rated = highest_ratings(visitors)
     everyone = distinct_users(visitors).join(rated, "user_id", "left")

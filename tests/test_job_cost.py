@@ -84,3 +84,7 @@ def test_cosine_neighbours_pack_the_history_where_it_is_cleaned(shuffles):
 
 def test_csv_ratings_are_packed_where_they_are_cleaned(shuffles):
     _assert_one_pass(shuffles(recommendations.recommend_csv_to_csv))
+
+
+def test_a_model_for_visitors_is_trained_from_one_packing(shuffles):
+    _assert_one_pass(shuffles(learning.factor_visitor_fold_in))
