@@ -88,3 +88,7 @@ def test_csv_ratings_are_packed_where_they_are_cleaned(shuffles):
 
 def test_a_model_for_visitors_is_trained_from_one_packing(shuffles):
     _assert_one_pass(shuffles(learning.factor_visitor_fold_in))
+
+
+def test_pearson_neighbours_pack_the_history_where_it_is_cleaned(shuffles):
+    _assert_one_pass(shuffles(similarity.pearson_neighbours))
