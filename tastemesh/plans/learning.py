@@ -188,7 +188,8 @@ def factor_similar_movies(
     The factors describe a movie's audience, so two movies can be near without a common rater.
     Publishes the model and ``similar_movies``, with the cosine and the other movie's title.
     """
-    movies, cells = read_table(spark, source, "movies"), history_cells(spark, source)
+    movies, ratings = read_tables(spark, source, "movies", "ratings")
+    cells = highest_ratings(ratings)
     titles = movies.select(F.col("movie_id").alias("other_id"), F.col("title").alias("other_title"))
     with Output(spark, output).publish() as version:
         model = Trainer(cells, FactorSettings(num_factors, implicit=True)).train().save(version)

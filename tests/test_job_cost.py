@@ -92,3 +92,7 @@ def test_a_model_for_visitors_is_trained_from_one_packing(shuffles):
 
 def test_pearson_neighbours_pack_the_history_where_it_is_cleaned(shuffles):
     _assert_one_pass(shuffles(similarity.pearson_neighbours))
+
+
+def test_a_model_of_similar_movies_is_trained_from_one_packing(shuffles):
+    _assert_one_pass(shuffles(learning.factor_similar_movies))
