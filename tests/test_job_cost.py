@@ -96,3 +96,7 @@ def test_pearson_neighbours_pack_the_history_where_it_is_cleaned(shuffles):
 
 def test_a_model_of_similar_movies_is_trained_from_one_packing(shuffles):
     _assert_one_pass(shuffles(learning.factor_similar_movies))
+
+
+def test_lists_with_fallback_pack_the_history_where_it_is_cleaned(shuffles):
+    _assert_one_pass(shuffles(recommendations.recommend_with_fallback))
