@@ -8,7 +8,7 @@ from tastemesh.functions.scores import rmse
 from tastemesh.models.factors import FactorModel
 from tastemesh.operators.joins import lookup_side
 from tastemesh.operators.ordering import number_rows
-from tastemesh.operators.vectors import pack_ratings
+from tastemesh.operators.vectors import pack_highest_ratings
 from tastemesh.sources.scratch import materialize
 
 
@@ -18,18 +18,12 @@ def split_latest(ratings: DataFrame, min_movies: int) -> tuple[DataFrame, DataFr
     A cell dates from its first rating. Users with at least ``min_movies`` give up their latest
     cell, ties going to the higher movie id. The ratings are shuffled once, by user.
     """
-    cells = (
-        ratings.where(in_scale())
-        .repartition("user_id")
-        .groupBy("user_id", "movie_id")
-        .agg(F.max("rating").alias("rating"), F.min("rated_epoch").alias("rated_epoch"))
-    )
-    latest = F.max(F.struct("rated_epoch", "movie_id", "rating"))
-    given_up = F.when(F.count("*") >= min_movies, latest).alias("latest")
-    users = materialize(pack_ratings(cells, "user_id", given_up))
+    given_up = F.when(F.col("num_ratings") >= min_movies, F.col("latest"))
+    users = pack_highest_ratings(ratings, "user_id", dated=True)
+    users = materialize(users.withColumn("latest", given_up))
 
     def trains(_: Column, place: Column) -> Column:
-        return F.isnull("latest") | ~users["movies"][place].eqNullSafe(F.col("latest.movie_id"))
+        return ~place.eqNullSafe(F.col("latest"))
 
     training = users.select(
         "user_id",
@@ -37,7 +31,7 @@ def split_latest(ratings: DataFrame, min_movies: int) -> tuple[DataFrame, DataFr
         *(F.filter(name, trains).alias(name) for name in ("movies", "stars")),
     )
     tested = users.where(F.isnotnull("latest"))
-    held_out = tested.select("user_id", "latest.movie_id", "latest.rating")
+    held_out = tested.selectExpr("user_id", "movies[latest] AS movie_id", "stars[latest] AS rating")
     return training.where(F.col("num_ratings") > 0), materialize(held_out)
 
 

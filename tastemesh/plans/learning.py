@@ -114,7 +114,7 @@ def factor_recommendations(
     Publishes the ``recommendations`` together with the model that they were scored from.
     """
     movies, ratings = read_tables(spark, source, "movies", "ratings")
-    trainer = Trainer(highest_ratings(ratings), FactorSettings(num_factors))
+    trainer = Trainer(highest_ratings(ratings, packed=True), FactorSettings(num_factors))
     popular = popular_catalog(trainer.cells, movies, min_raters)
     with Output(spark, output).publish() as version:
         model = trainer.train().save(version)
@@ -140,7 +140,7 @@ def factor_visitor_fold_in(
     visitors, store = read_table(spark, source, "visitors"), Output(spark, output)
     if retrain or not store.versions:
         movies, ratings = read_tables(spark, source, "movies", "ratings")
-        trainer = Trainer(highest_ratings(ratings), FactorSettings(num_factors))
+        trainer = Trainer(highest_ratings(ratings, packed=True), FactorSettings(num_factors))
         popular = popular_catalog(trainer.cells, movies, min_raters)
         with store.publish() as version:
             trainer.train().save(version)
@@ -189,7 +189,7 @@ def factor_similar_movies(
     Publishes the model and ``similar_movies``, with the cosine and the other movie's title.
     """
     movies, ratings = read_tables(spark, source, "movies", "ratings")
-    cells = highest_ratings(ratings)
+    cells = highest_ratings(ratings, packed=True)
     titles = movies.select(F.col("movie_id").alias("other_id"), F.col("title").alias("other_title"))
     with Output(spark, output).publish() as version:
         model = Trainer(cells, FactorSettings(num_factors, implicit=True)).train().save(version)
