@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from tastemesh.models.holdout import split_latest
 from tastemesh.operators import vectors
 from tastemesh.operators.history import highest_ratings
+from tastemesh.plans import recommendations
 from tastemesh.sources.schemas import SCHEMAS
+from tests.support import rows_of, write_tables
 
 
 @pytest.fixture
@@ -49,3 +51,24 @@ def test_the_latest_cell_is_held_out_across_batches(ratings):
     assert _rows(held_out) == _rows(expected)
     others = cells.drop("first").exceptAll(expected)
     assert _rows(training.select("user_id", vectors.each_rating())) == _rows(others)
+
+
+def test_csv_ratings_are_packed_in_parts_and_parsed_once(spark, tmp_path, monkeypatch):
+    history = [(user, movie, 1.0 + movie, 0) for user in range(40) for movie in range(3)]
+    source = write_tables(tmp_path, ratings=history, visitors=[(-1, 0, 4.0)], movies=[(2, "Two")])
+    scan, index, parts = recommendations.scan_ratings_csv, recommendations.UserIndex, []
+
+    def scan_without_count(*arguments):
+        scanned = scan(*arguments)
+        scanned.count = None
+        return scanned
+
+    def note_and_index(pool):
+        parts.append(pool.rdd.getNumPartitions())
+        return index(pool)
+
+    monkeypatch.setattr(vectors, "PACKING_ROWS", 25)
+    monkeypatch.setattr(recommendations, "scan_ratings_csv", scan_without_count)
+    monkeypatch.setattr(recommendations, "UserIndex", note_and_index)
+    lists = recommendations.recommend_csv_to_csv(spark, source)
+    assert (rows_of(lists, "rank", "title"), parts) == ([(1, "Two")], [5])
