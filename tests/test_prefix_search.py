@@ -58,6 +58,23 @@ def test_targets_of_any_length_get_their_exact_cosines(monkeypatch, stars, floor
     _assert_exact_without_bit_sets(monkeypatch, stars, False, floor)
 
 
+@pytest.mark.parametrize("stars", STARS)
+@pytest.mark.parametrize("floor", [0.0, 0.413])
+def test_targets_of_any_length_get_their_exact_correlations(monkeypatch, stars, floor):
+    _assert_exact_without_bit_sets(monkeypatch, stars, True, floor)
+
+
+def test_constant_vectors_correlate_with_nobody(monkeypatch):
+    monkeypatch.setattr(kernel, "_SUBSET_COST", 0.001)
+    monkeypatch.setattr(kernel, "_MANY_TARGETS", 1)
+    monkeypatch.setattr(kernel, "_LOOKUP_COST", 0)
+    matrix = np.array([[5, 1, 0], [4, 2, 0], [0, 0, 3], [3, 3, 3]], float)
+    batch, shard = _table(matrix, "target_id", True), _table(matrix, "user_id", True)
+    found = kernel.nearest_in_tile(batch, shard, 3, others_only=True).to_pydict()
+    assert (found["target_id"], found["other_id"]) == ([0, 1], [1, 0])
+    assert found["similarity"] == pytest.approx([np.corrcoef(matrix[:2])[0, 1]] * 2)
+
+
 def test_pairs_with_equal_names_change_nothing(monkeypatch):
     monkeypatch.setattr(prefixes, "_HASHES", (64, 1))
     _assert_exact_without_bit_sets(monkeypatch, STARS[1], False, 0.413)
