@@ -2,9 +2,12 @@
 
 from pyspark.sql import functions as F
 
+from tastemesh.kernels import neighbours as kernel
+from tastemesh.operators import neighbours, routing
 from tastemesh.operators.routing import route_by_essential_movie
+from tastemesh.plans import recommendations, recommendations_sql
 from tests.shuffles import shuffled_rows
-from tests.support import rows_of
+from tests.support import assert_same_table, rows_of, run_sql
 
 
 def test_targets_go_to_the_shards_in_reach_without_a_shuffle_of_users(spark):
@@ -21,3 +24,14 @@ def test_targets_go_to_the_shards_in_reach_without_a_shuffle_of_users(spark):
     met = asking.select("target_id", "tile").join(offered, "tile").groupBy("target_id", "shard")
     expected = [(1, 1), (1, 2), (1, 4), (2, 1), (2, 2), (3, 1)]
     assert rows_of(met.count()) == [(*pair, 1000) for pair in expected]
+
+
+def test_lists_with_fallback_stay_exact_when_routed_by_reach(spark, awkward, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 150)
+    monkeypatch.setattr(neighbours, "BATCH_ROWS", 1000)
+    monkeypatch.setattr(routing, "_essential_keys", None)
+    monkeypatch.setattr(kernel, "_MANY_TARGETS", 1)
+    monkeypatch.setattr(kernel, "_SUBSET_COST", 0.001)
+    monkeypatch.setattr(kernel, "_LOOKUP_COST", 0)
+    expected = run_sql(awkward, recommendations_sql.RECOMMEND_WITH_FALLBACK)
+    assert_same_table(recommendations.recommend_with_fallback(spark, awkward), expected)
