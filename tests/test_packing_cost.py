@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tastemesh.models.holdout import split_latest
 from tastemesh.operators import vectors
 from tastemesh.operators.history import highest_ratings
+from tastemesh.operators.neighbours import UserIndex
 from tastemesh.plans import recommendations
 from tastemesh.sources.schemas import SCHEMAS
 from tests.support import rows_of, write_tables
@@ -72,3 +73,14 @@ def test_csv_ratings_are_packed_in_parts_and_parsed_once(spark, tmp_path, monkey
     monkeypatch.setattr(recommendations, "UserIndex", note_and_index)
     lists = recommendations.recommend_csv_to_csv(spark, source)
     assert (rows_of(lists, "rank", "title"), parts) == ([(1, "Two")], [5])
+
+
+def test_a_pool_is_packed_in_batches_of_rows_and_the_settings_come_back(spark):
+    rows, size = (f"spark.sql.execution.arrow.max{unit}PerBatch" for unit in ("Records", "Bytes"))
+    session = spark.newSession()
+    session.conf.set(size, "64")
+    numbers = session.range(500, numPartitions=1)
+    cells = numbers.selectExpr("id AS user_id", "id AS movie_id", "3D AS rating")
+    first_batch = cells.mapInArrow(lambda batches: iter(list(batches)[:1]), cells.schema)
+    assert UserIndex(first_batch).users.count == 500
+    assert (session.conf.get(rows, None), session.conf.get(size)) == (None, "64")
